@@ -32,5 +32,5 @@ def start_of(unit: str, name: str) -> Column:
 
     ``date_trunc`` would pass through the session's zone and move times in a daylight-saving gap.
     """
-    whole_units = f"timestampdiff({unit}, {_EPOCH}, {quoted(name)})"
-    return F.expr(f"{_EPOCH} + {whole_units} * INTERVAL '1' {unit}")
+    step = f"INTERVAL '1' {unit}"
+    return F.expr(f"{_EPOCH} + (({quoted(name)} - {_EPOCH}) DIV {step}) * {step}")
