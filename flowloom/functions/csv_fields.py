@@ -4,7 +4,7 @@ Commas separate fields. A field either holds no double quote or lies wholly betw
 inner ones doubled. Nothing is trimmed. Spark's CSV reader repairs bad quoting silently, reads
 ``1d`` as a number and misses ``inf``, so these rules are spelled out as expressions instead.
 
-Arguments are SQL text, so that a wide table costs one call into the JVM per column.
+Arguments are SQL text, so they may also be the variables of SQL lambdas.
 """
 
 from __future__ import annotations
@@ -54,27 +54,29 @@ def has_sound_quotes(line: str) -> Column:
     return F.expr(f"""NOT contains({line}, '"') OR {line} RLIKE r'{_SOUND_LINE}'""")
 
 
+def _quoted_contents(line: str) -> str:
+    return f"regexp_extract_all(',' || {line}, r'{_FIELD_CONTENT}', 1)"
+
+
 def count_fields(line: str) -> Column:
-    """The number of fields of a soundly quoted line, found without splitting it."""
-    bare = f"""IF(contains({line}, '"'), regexp_replace({line}, '"[^"]*+"', ''), {line})"""
-    return F.expr(f"octet_length({bare}) - octet_length(replace({bare}, ',')) + 1")
+    """The number of fields of a soundly quoted line. One without quotes need not be split."""
+    commas = f"octet_length({line}) - octet_length(replace({line}, ','))"
+    return F.expr(f"""IF(contains({line}, '"'), size({_quoted_contents(line)}), {commas} + 1)""")
 
 
 def split_fields(line: str) -> Column:
     """The unquoted fields of a soundly quoted line. Lines without quotes take a short cut."""
-    contents = f"regexp_extract_all(',' || {line}, r'{_FIELD_CONTENT}', 1)"
-    unescaped = f"""transform({contents}, content -> replace(content, '""', '"'))"""
+    unescaped = f"""transform({_quoted_contents(line)}, text -> replace(text, '""', '"'))"""
     return F.expr(f"""IF(contains({line}, '"'), {unescaped}, split({line}, ','))""")
 
 
-def is_missing(field: str) -> Column:
-    """True for an absent field or a missing token."""
-    return F.expr(f"coalesce({field} IN ({MISSING_TOKEN_LIST}), true)")
+def is_missing(field: str) -> str:
+    """SQL that is true for an absent field or a missing token."""
+    return f"coalesce({field} IN ({MISSING_TOKEN_LIST}), true)"
 
 
-def typed_value(field: str, sql_type: str) -> Column:
-    """The field as a bigint, double, boolean or string; null if missing or of another type."""
+def typed_value(field: str, sql_type: str) -> str:
+    """SQL for the field as a bigint, double, boolean or string; null if missing or not of it."""
     if sql_type == "string":
-        return F.expr(f"IF({field} IN ({MISSING_TOKEN_LIST}), NULL, {field})")
-    spelling = _SPELLINGS[sql_type]
-    return F.expr(f"IF({field} RLIKE r'{spelling}', try_cast({field} AS {sql_type}), NULL)")
+        return f"IF({is_missing(field)}, NULL, {field})"
+    return f"IF({field} RLIKE r'{_SPELLINGS[sql_type]}', try_cast({field} AS {sql_type}), NULL)"

@@ -82,6 +82,7 @@ def learn_embeddings(
         cells = matrix.join(_orthonormalise(materialize(contexts), dimensions).for_join(), "context")
 
     length = F.expr(f"sqrt({' + '.join(f'vector[{i}] * vector[{i}]' for i in range(dimensions))})")
+    unit_vector = ", ".join(f"vector[{i}] / length" for i in range(dimensions))
     learnt = F.when(length > _NOISE, F.col("vector"))
     return (
         flows.select(endpoints())
@@ -91,7 +92,7 @@ def learn_embeddings(
         .join(_weighted_sum(cells, "ip", dimensions), "ip", "left")
         .withColumn("vector", learnt.otherwise(_random_signs("ip", dimensions, seed)))
         .withColumn("length", length)
-        .selectExpr("ip", "occurrences", "transform(vector, x -> x / length) AS embedding")
+        .selectExpr("ip", "occurrences", f"array({unit_vector}) AS embedding")
     )
 
 

@@ -8,6 +8,7 @@ and all files are parsed in one scan without a shuffle, however large any one of
 from __future__ import annotations
 
 import itertools
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from flowloom.functions import csv_fields
 from flowloom.functions.labels import record_class
+from flowloom.functions.values import quoted
 from flowloom.operators.sizing import Measured, materialize
 from flowloom.schema import (
     ADDRESS_HEADERS,
@@ -69,9 +71,29 @@ def under_headers(
     return lines.join(layouts, "file_name").where("line_no != header_no").withColumn("fault", fault)
 
 
-def well_formed(checked: DataFrame) -> DataFrame:
-    """The well-formed records among the lines of :func:`under_headers`, with their ``fields``."""
-    return checked.where("fault IS NULL").withColumn("fields", csv_fields.split_fields("line_text"))
+def parse_records(checked: DataFrame, columns: Sequence[CsvColumn]) -> DataFrame:
+    """The well-formed records of :func:`under_headers`, ready for :func:`typed_columns`."""
+    return _with_values(checked.where("fault IS NULL"), columns)
+
+
+def _with_values(checked: DataFrame, columns: Sequence[CsvColumn]) -> DataFrame:
+    """Add each line's ``fields`` and, for each type, the array of the columns' values.
+
+    With an expression per column, the generated code would outgrow what the JVM compiles.
+    """
+    arrays = [
+        f"""transform(transform({_positions(columns, sql_type)}, position -> get(fields, position)),
+                      field -> {csv_fields.typed_value("field", sql_type)}) AS {sql_type}_values"""
+        for sql_type in sorted({column.type for column in columns})
+    ]
+    split = checked.withColumn("fields", csv_fields.split_fields("line_text"))
+    return split.selectExpr("*", *arrays)
+
+
+def _positions(columns: Sequence[CsvColumn], sql_type: str) -> str:
+    """SQL for the array of the places that the columns of one type have in a file's header."""
+    chosen = [f"positions[{i}]" for i, column in enumerate(columns) if column.type == sql_type]
+    return f"array({', '.join(chosen)})"
 
 
 def malformed(checked: DataFrame) -> DataFrame:
@@ -93,15 +115,12 @@ def count_records(checked: DataFrame, headers: Measured) -> DataFrame:
     )
 
 
-def _field(index: int) -> str:
-    return f"get(fields, positions[{index}])"
-
-
-def typed_columns(columns: Sequence[CsvColumn] = FLOW_COLUMNS) -> list[Column]:
+def typed_columns(columns: Sequence[CsvColumn]) -> list[Column]:
     """A record's values. Absent fields, missing tokens and values of another type are null."""
+    places = defaultdict(itertools.count)
     return [
-        csv_fields.typed_value(_field(index), column.type).alias(column.name)
-        for index, column in enumerate(columns)
+        F.expr(f"{column.type}_values[{next(places[column.type])}] AS {quoted(column.name)}")
+        for column in columns
     ]
 
 
@@ -119,7 +138,7 @@ def classified_flows(checked: DataFrame, columns: Sequence[CsvColumn]) -> DataFr
     All flows of a file without a label column are benign, while a missing label is an attack.
     """
     names = [column.name for column in columns]
-    typed = well_formed(checked).select(
+    typed = parse_records(checked, columns).select(
         "source_day",
         "line_no",
         F.when(~F.col("has_label"), BENIGN).alias("record_class"),
@@ -154,32 +173,20 @@ def validate_lines(lines: DataFrame, columns: Sequence[CsvColumn] = FLOW_COLUMNS
     'repeated_header', 'bad_quotes', 'too_many_fields', 'too_few_fields' and 'bad_number'; for the
     last, ``bad_column`` is the header name of the leftmost offending field.
     """
-    typed = (
-        under_headers(lines, file_headers(lines), columns)
-        .withColumn("fields", csv_fields.split_fields("line_text"))
-        .withColumn("typed", F.struct(*typed_columns(columns)))
-    )
+    parsed = _with_values(under_headers(lines, file_headers(lines), columns), columns)
     unreadable = [
-        F.when(
-            F.isnull(F.col("typed")[column.name]) & ~csv_fields.is_missing(_field(index)),
-            F.expr(f"positions[{index}]"),
-        )
-        for index, column in enumerate(columns)
-        if column.type != "string"
+        f"""filter({_positions(columns, sql_type)}, (position, i) -> {sql_type}_values[i] IS NULL
+                   AND NOT {csv_fields.is_missing("get(fields, position)")})"""
+        for sql_type in sorted({column.type for column in columns} - {"string"})
     ]
+    leftmost = f"array_min(concat({', '.join(['array(int(NULL))', *unreadable])}))"
     reason = """CASE WHEN line_text = header_line THEN 'repeated_header'
                      WHEN fault IS NOT NULL THEN fault
                      WHEN size(fields) < size(header) THEN 'too_few_fields'
                      WHEN bad_position IS NOT NULL THEN 'bad_number' END"""
+    bad_column = F.expr("IF(reason = 'bad_number', header[bad_position], NULL) AS bad_column")
     return (
-        typed.withColumn("bad_position", F.array_min(F.array(*unreadable).cast("array<int>")))
+        parsed.withColumn("bad_position", F.expr(leftmost))
         .withColumn("reason", F.expr(reason))
-        .selectExpr(
-            "file_name",
-            "line_no",
-            "reason",
-            "IF(reason = 'bad_number', header[bad_position], NULL) AS bad_column",
-            "line_text",
-            "typed.*",
-        )
+        .select("file_name", "line_no", "reason", bad_column, "line_text", *typed_columns(columns))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowloom.functions.csv_fields import is_missing, typed_value
-from flowloom.operators.csv_records import add_extra_columns, under_headers, well_formed
+from flowloom.operators.csv_records import add_extra_columns, parse_records, under_headers
 from flowloom.operators.sizing import Measured, collect_bounded
 from flowloom.schema import FLOW_COLUMNS, LABEL_HEADER, CsvColumn
 
@@ -18,12 +18,12 @@ _BIGINT, _DOUBLE, _BOOLEAN, _STRING = 1, 2, 4, 8
 
 
 def _type_bit(field: str) -> Column:
-    return (
-        F.when(is_missing(field), 0)
-        .when(typed_value(field, "bigint").isNotNull(), _BIGINT)
-        .when(typed_value(field, "double").isNotNull(), _DOUBLE)
-        .when(typed_value(field, "boolean").isNotNull(), _BOOLEAN)
-        .otherwise(_STRING)
+    return F.expr(
+        f"""CASE WHEN {is_missing(field)} THEN 0
+                 WHEN {typed_value(field, "bigint")} IS NOT NULL THEN {_BIGINT}
+                 WHEN {typed_value(field, "double")} IS NOT NULL THEN {_DOUBLE}
+                 WHEN {typed_value(field, "boolean")} IS NOT NULL THEN {_BOOLEAN}
+                 ELSE {_STRING} END"""
     )
 
 
@@ -39,7 +39,7 @@ def _type_name(bits: str) -> Column:
 def _column_evidence(lines: DataFrame, headers: Measured) -> DataFrame:
     """Type bits and counts per file and header field; 'clean' ones leave out repeated headers."""
     seen = (
-        well_formed(under_headers(lines, headers, columns=()))
+        parse_records(under_headers(lines, headers, columns=()), columns=())
         .selectExpr("file_name", "line_text != header_line AS clean", "fields")
         .selectExpr("file_name", "clean", "posexplode(fields) AS (position, field)")
         .withColumn("bit", _type_bit("field"))

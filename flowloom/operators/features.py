@@ -83,7 +83,7 @@ def _label_as_text() -> Column:
 def fit_labels(flows: DataFrame) -> Measured:
     """Number the distinct labels from 0 in code point order. A null label counts as '0'."""
     labels = flows.select(_label_as_text().alias("label_text")).distinct()
-    return number_rows(labels, ["label_text"], "label_code")
+    return number_rows(labels, "label_text", "label_code")
 
 
 def encode_labels(flows: DataFrame, labels: Measured) -> DataFrame:

@@ -16,24 +16,40 @@ from flowloom.operators.sizing import Measured, collect_bounded, materialize, ro
 from flowloom.session import checkpoint
 
 
-def number_rows(table: DataFrame, order: Sequence[str], name: str) -> Measured:
-    """Add the column ``name``, counting from 0 in the order of columns that identify a row."""
+def number_rows(table: DataFrame, order: str, name: str) -> Measured:
+    """Add the column ``name``, which counts from 0 in the order of a column without repeats."""
+    numbered = number_groups(table.withColumn("_group", F.lit("")), "_group", [""], order, name)
+    return numbered[""]
+
+
+def number_groups(
+    table: DataFrame, by: str, groups: Sequence[str], order: str, name: str
+) -> dict[str, Measured]:
+    """Like :func:`number_rows` for each of a few ``groups``, the values of the column ``by``."""
     ranged = checkpoint(
-        table.orderBy(*order).withColumns(
-            {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+        table.orderBy(by, order).selectExpr(
+            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"
         )
     )
-    ranges = ranged.groupBy("_range").agg(
-        F.min("_id"), F.count("*"), F.sum(row_bytes(ranged.schema))
+    extents = ranged.groupBy(by, "_range").agg(
+        F.min("_id").alias("first_id"),
+        F.count("*").alias("rows"),
+        F.sum(row_bytes(table.schema)).alias("size_bytes"),
     )
-    shifts, rows, size_bytes = {}, 0, 0
-    for index, first_id, range_rows, range_bytes in sorted(collect_bounded(ranges, "partitions")):
-        shifts[index] = rows - first_id
-        rows += range_rows
-        size_bytes += range_bytes
-    listed = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
-    numbered = ranged.withColumn(name, F.expr(f"_id + array({listed})[_range]"))
-    return Measured(numbered.drop("_range", "_id"), rows, size_bytes)
+    pieces = sorted(collect_bounded(extents, "partitions"))
+    numbered = {}
+    for group in groups:
+        shifts, rows, size_bytes = {0: 0}, 0, 0
+        for piece in pieces:
+            if piece[by] == group:
+                shifts[piece["_range"]] = rows - piece.first_id
+                rows += piece.rows
+                size_bytes += piece.size_bytes
+        listed = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts) + 1))
+        members = ranged.where(F.col(by) == group)
+        members = members.withColumn(name, F.expr(f"_id + array({listed})[_range]"))
+        numbered[group] = Measured(members.drop(by, "_range", "_id"), rows, size_bytes)
+    return numbered
 
 
 def running_totals(

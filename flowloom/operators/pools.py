@@ -8,6 +8,7 @@ addresses are a function of seed, day and entry number, so they need not be stor
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,8 @@ from flowloom.functions.addresses import private_address
 from flowloom.functions.hashing import keyed_hash
 from flowloom.operators.days import count_days
 from flowloom.operators.feeds import Feeds, FeedStatus, feed_statuses, loaded_lines, with_addresses
-from flowloom.operators.ordering import number_rows
-from flowloom.operators.sizing import Measured, local_table, row_bytes
+from flowloom.operators.ordering import number_groups
+from flowloom.operators.sizing import Measured, local_table, measure
 from flowloom.schema import BENIGN, DEFAULT_SEED, MALICIOUS, POOL_KINDS
 
 logger = logging.getLogger(__name__)
@@ -29,7 +30,7 @@ FALLBACK_ADDRESSES = {MALICIOUS: "198.51.100.1", BENIGN: "8.8.8.8"}
 # A day has as many private addresses as it has flows, up to this number.
 MAX_PRIVATE_ADDRESSES = 10_000
 
-_POOL_SCHEMA = "kind string, ip string, feed_count bigint, is_static boolean, slot bigint"
+_POOL_SCHEMA = "kind string, ip string, feed_count bigint, is_static boolean"
 
 
 @dataclass(frozen=True)
@@ -39,13 +40,14 @@ class AddressPools:
     malicious: Measured
     benign: Measured
 
-    def table(self) -> DataFrame:
-        """All addresses with their ``kind``, ``feed_count`` and ``is_static``."""
-        return self.malicious.table.unionByName(self.benign.table).drop("slot")
 
+def build_pools(feeds: Feeds) -> AddressPools:
+    """Build both pools, ready for drawing, from the feeds and the static addresses."""
+    return index_pools(current_addresses(feeds))
 
-def build_pools(feeds: Feeds, statuses: list[FeedStatus] | None = None) -> AddressPools:
-    """Build both pools from the enabled feeds' newest fetches and the static addresses.
+
+def current_addresses(feeds: Feeds, statuses: list[FeedStatus] | None = None) -> DataFrame:
+    """Unite the enabled feeds' newest fetches with the static addresses.
 
     A feed that did not load is logged and left out. Pass ``statuses`` if they are already known.
     """
@@ -55,15 +57,14 @@ def build_pools(feeds: Feeds, statuses: list[FeedStatus] | None = None) -> Addre
         if feed.status not in ("loaded", "disabled"):
             logger.warning("Skipping feed %s: %s", feed.feed_name, feed.status)
     listings = with_addresses(loaded_lines(feeds.lines, statuses))
-    return index_pools(unite_addresses(listings, feeds.static_addresses))
+    return unite_addresses(listings, feeds.static_addresses)
 
 
 def unite_addresses(listings: DataFrame, static_addresses: DataFrame) -> DataFrame:
-    """One row per ``kind`` and ``ip`` that a feed lists or that was added by hand."""
-    by_hand = static_addresses.select("kind", "ip")
+    """One row per ``kind`` and ``ip``, with its ``feed_count`` and whether it ``is_static``."""
     return (
         listings.select("kind", "ip", "fetch_id")
-        .unionByName(by_hand, allowMissingColumns=True)
+        .union(static_addresses.selectExpr("kind", "ip", "NULL"))
         .where(F.col("kind").isin(*POOL_KINDS))
         .groupBy("kind", "ip")
         .agg(
@@ -73,27 +74,32 @@ def unite_addresses(listings: DataFrame, static_addresses: DataFrame) -> DataFra
     )
 
 
+def with_fallbacks(addresses: DataFrame) -> DataFrame:
+    """The pools as a table: the rows of :func:`unite_addresses` and any fallback address."""
+    addresses = checkpoint(addresses)
+    fallbacks = _needed_fallbacks(dict(addresses.groupBy("kind").count().collect()))
+    rows = [(kind, ip, 0, False) for kind, ip in fallbacks.items()]
+    return addresses.union(local_table(addresses.sparkSession, rows, _POOL_SCHEMA))
+
+
 def index_pools(addresses: DataFrame) -> AddressPools:
-    """Number the rows of :func:`unite_addresses` for drawing; an empty pool gets its fallback."""
-    numbered = number_rows(addresses, ["kind", "ip"], "slot").table
-    extents = numbered.groupBy("kind").agg(
-        F.struct(F.min("slot"), F.count("*"), F.sum(row_bytes(numbered.schema)))
-    )
-    found = dict(extents.collect())
-    pools = {}
+    """Number distinct rows of ``kind`` and ``ip`` for drawing; an empty pool gets its fallback."""
+    pools = number_groups(addresses.select("kind", "ip"), "kind", POOL_KINDS, "ip", "slot")
+    for kind, ip in _needed_fallbacks({kind: pool.rows for kind, pool in pools.items()}).items():
+        only_entry = local_table(addresses.sparkSession, [(ip, 0)], "ip string, slot bigint")
+        pools[kind] = measure(only_entry)
+    return AddressPools(**pools)
+
+
+def _needed_fallbacks(sizes: Mapping[str, int]) -> dict[str, str]:
+    """Log the size of each pool, and return the fallback address of each empty one."""
+    fallbacks = {kind: ip for kind, ip in FALLBACK_ADDRESSES.items() if not sizes.get(kind)}
     for kind in POOL_KINDS:
-        if kind in found:
-            first_slot, rows, size_bytes = found[kind]
-            pool = numbered.where(F.col("kind") == kind)
-            pool = pool.withColumn("slot", F.col("slot") - first_slot)
+        if kind in fallbacks:
+            logger.warning("The %s pool is empty; falling back to %s", kind, fallbacks[kind])
         else:
-            fallback = FALLBACK_ADDRESSES[kind]
-            logger.warning("The %s pool is empty; falling back to %s", kind, fallback)
-            pool = local_table(numbered.sparkSession, [(kind, fallback, 0, False, 0)], _POOL_SCHEMA)
-            rows, size_bytes = 1, len(fallback)
-        logger.info("The %s pool has %d addresses", kind, rows)
-        pools[kind] = Measured(pool, rows, size_bytes)
-    return AddressPools(**pools)
+            logger.info("The %s pool has %d addresses", kind, sizes[kind])
+    return fallbacks
 
 
 def private_entry_bits(seed: int, entry_no: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowloom.functions.addresses import address_range, is_present
 from flowloom.functions.labels import record_class
 from flowloom.operators.feeds import Feeds, usable_fetches, with_addresses
-from flowloom.operators.pools import AddressPools
+from flowloom.operators.pools import current_addresses, with_fallbacks
 from flowloom.operators.reshaping import endpoints
 from flowloom.operators.sizing import materialize
 from flowloom.schema import ATTACK, MALICIOUS, RECORD_CLASSES
@@ -42,20 +42,21 @@ def audit_days(stored_flows: DataFrame, store_files: DataFrame) -> DataFrame:
     )
 
 
-def attack_source_standing(stored_flows: DataFrame, feeds: Feeds, pools: AddressPools) -> DataFrame:
+def attack_source_standing(stored_flows: DataFrame, feeds: Feeds) -> DataFrame:
     """Count each day's attacks by how the blocklists see their sources today.
 
     A source is 'listed' if it is in the current malicious pool, 'listed_elsewhere_or_before' if
     any usable fetch of a registered blocklist has it, and else 'never_listed' or 'no_address'.
     A day with few listed sources has gone stale.
     """
+    pool = with_fallbacks(current_addresses(feeds)).where(F.col("kind") == MALICIOUS)
     blocklists = feeds.registry.where(F.col("kind") == MALICIOUS)
     fetches = feeds.fetches.join(blocklists, "feed_name", "left_semi")
     usable = materialize(usable_fetches(fetches, feeds.lines)).for_join()
     ever_listed = with_addresses(feeds.lines.join(usable, "fetch_id", "left_semi"))
     listings = (
         ever_listed.selectExpr("ip AS src_ip", "false AS in_pool")
-        .union(pools.malicious.table.selectExpr("ip AS src_ip", "true AS in_pool"))
+        .union(pool.selectExpr("ip AS src_ip", "true AS in_pool"))
         .groupBy("src_ip")
         .agg(F.bool_or("in_pool").alias("in_pool"))
     )

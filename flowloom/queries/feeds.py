@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowloom.operators import feed_history, pool_audit
 from flowloom.operators.feeds import (
@@ -12,10 +13,10 @@ from flowloom.operators.feeds import (
     loaded_lines,
     usable_fetches,
 )
-from flowloom.operators.pools import build_pools
+from flowloom.operators.pools import current_addresses, with_fallbacks
 from flowloom.operators.sizing import materialize
 from flowloom.plans.address_history import merge_new_fetches
-from flowloom.schema import BENIGN
+from flowloom.schema import BENIGN, MALICIOUS
 from flowloom.session import scratch_folder
 from flowloom.sources.tables import read_feeds, read_table
 from flowloom.sources.versions import SnapshotTable
@@ -27,7 +28,7 @@ def _downloads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def build_address_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malicious and the benign pool, from the enabled feeds and the static addresses."""
-    return build_pools(read_feeds(spark, data_dir)).table()
+    return with_fallbacks(current_addresses(read_feeds(spark, data_dir)))
 
 
 def extract_feed_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def blocked_in_allowed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = read_feeds(spark, data_dir)
     statuses = feed_statuses(feeds.registry, feeds.fetches, feeds.lines)
     allowlists = loaded_lines(feeds.lines, [feed for feed in statuses if feed.kind == BENIGN])
-    blocked = build_pools(feeds, statuses).malicious.table
+    blocked = with_fallbacks(current_addresses(feeds, statuses)).where(F.col("kind") == MALICIOUS)
     return pool_audit.longest_containing_blocks(blocked, pool_audit.listed_blocks(allowlists))
 
 

@@ -103,9 +103,8 @@ def audit_day_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_attack_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored day's attacks by whether the blocklists still list their sources."""
-    feeds = read_feeds(spark, data_dir)
     stored = read_table(spark, data_dir, "stored_flows")
-    return store_audit.attack_source_standing(stored, feeds, build_pools(feeds))
+    return store_audit.attack_source_standing(stored, read_feeds(spark, data_dir))
 
 
 def address_range_mix(spark: SparkSession, data_dir: str) -> DataFrame:

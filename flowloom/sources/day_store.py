@@ -183,5 +183,5 @@ def _missing_as_null(flows: DataFrame) -> DataFrame:
         if isinstance(field.dataType, FLOATING_TYPES):
             values[field.name] = nan_as_null(field.name)
         elif isinstance(field.dataType, T.StringType) and field.name not in FOLDER_COLUMNS:
-            values[field.name] = typed_value(quoted(field.name), "string")
+            values[field.name] = F.expr(typed_value(quoted(field.name), "string"))
     return flows.withColumns(values)

@@ -127,7 +127,7 @@ class CsvSource:
         checked, day_sizes = self._check(files, lines, headers, columns)
         if skipped := [day for day in days if day not in day_sizes]:
             logger.warning("Skipping unknown or unavailable days: %s", skipped)
-        return csv_records.well_formed(checked).select(
+        return csv_records.parse_records(checked, columns).select(
             "source_day", "line_no", *csv_records.typed_columns(columns), csv_records.extra_fields()
         )
 

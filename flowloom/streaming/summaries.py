@@ -17,7 +17,7 @@ from flowloom.functions.addresses import find_addresses, is_blank_or_comment
 from flowloom.operators.features import scaler_statistics
 from flowloom.operators.feeds import Feeds, download_statuses, line_text, loaded_lines
 from flowloom.operators.label_reports import hourly_label_counts
-from flowloom.operators.pools import index_pools, unite_addresses
+from flowloom.operators.pools import unite_addresses, with_fallbacks
 from flowloom.operators.sizing import collect_bounded
 from flowloom.schema import MEASURES
 from flowloom.session import checkpoint
@@ -60,6 +60,6 @@ def start_address_pools(feeds: Feeds, run: StreamRun, *, table: SnapshotTable) -
         state = checkpoint(state)
         corrupt = [row.fetch_id for row in collect_bounded(state.where("ip IS NULL"), "feeds")]
         listings = state.where(~F.col("fetch_id").isin(corrupt))
-        table.publish(index_pools(unite_addresses(listings, feeds.static_addresses)).table())
+        table.publish(with_fallbacks(unite_addresses(listings, feeds.static_addresses)))
 
     return run.publish(seen, publish_pools)

@@ -69,10 +69,8 @@ def assert_matches_sql(table, sql, data_dir):
 
 def make_pools(spark, malicious=(), benign=()):
     """Pools of the given addresses."""
-    rows = [("malicious", ip, 0, True) for ip in malicious]
-    rows += [("benign", ip, 0, True) for ip in benign]
-    schema = "kind string, ip string, feed_count bigint, is_static boolean"
-    return index_pools(local_table(spark, rows, schema))
+    rows = [("malicious", ip) for ip in malicious] + [("benign", ip) for ip in benign]
+    return index_pools(local_table(spark, rows, "kind string, ip string"))
 
 
 def files_under(folder):
