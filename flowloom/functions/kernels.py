@@ -18,12 +18,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
-# Rows compared with all pivots at a time, which bounds the memory that this takes.
+# Rows that are turned into a dense matrix at a time, which bounds the memory that a task needs.
 _BLOCK_ROWS = 512
 
 # Bounds on distances are loosened by this much, so that floating-point error excludes nothing.
 _SLACK = 1e-6
 
+# A vector that is shorter than this is floating-point error and has no direction.
+_NOISE = 1e-12
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix."""
@@ -50,20 +53,40 @@ def local_roots(batches: Batches) -> Batches:
     yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
 
-def gram_cells(batches: Batches) -> Batches:
-    """A partition's share of each cell of the matrix of inner products of ``vector``'s columns."""
-    matrices = (to_matrix(batch["vector"]) for batch in batches if batch.num_rows)
-    cells = np.ravel(sum((matrix.T @ matrix for matrix in matrices), 0.0))
-    yield pa.record_batch({"cell": np.arange(len(cells)), "value": cells})
+def _blocks(batches: Batches) -> Batches:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _BLOCK_ROWS):
+            yield batch.slice(start, _BLOCK_ROWS)
+
+
+def _profiles(block: pa.RecordBatch, width: int) -> np.ndarray:
+    """The square roots of the shares of each row's sparse ``cells`` of counts."""
+    cells = pc.list_flatten(block["cells"])
+    rows = np.repeat(np.arange(len(block)), pc.list_value_length(block["cells"]))
+    counts = np.zeros((len(block), width))
+    counts[rows, cells.field("column").to_numpy()] = cells.field("count").to_numpy()
+    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
-def multiply_vectors(factor: np.ndarray, batches: Batches) -> Batches:
-    """Each row's ``vector`` times a square matrix."""
-    for batch in batches:
-        if batch.num_rows:
-            product = to_matrix(batch["vector"]) @ factor
-            vectors = _to_lists(product.ravel(), np.full(len(product), len(factor)))
-            yield batch.set_column(batch.schema.get_field_index("vector"), "vector", vectors)
+def profile_products(width: int, batches: Batches) -> Batches:
+    """A partition's share of the lower triangle of the inner products of the profiles' columns."""
+    products = np.zeros((width, width))
+    for block in _blocks(batches):
+        profiles = _profiles(block, width)
+        products += profiles.T @ profiles
+    entries = np.flatnonzero(np.tril(products))
+    yield pa.record_batch({"entry": entries, "value": products.flat[entries]})
+
+
+def project_profiles(directions: np.ndarray, batches: Batches) -> Batches:
+    """Replace ``cells`` by the profile's unit-length ``embedding`` along the given directions."""
+    width, dimensions = directions.shape
+    for block in _blocks(batches):
+        vectors = _profiles(block, width) @ directions
+        vectors[np.linalg.norm(vectors, axis=1) < _NOISE] = np.eye(dimensions)[-1]
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        embedding = _to_lists(vectors.ravel(), np.full(len(block), dimensions))
+        yield block.drop_columns("cells").append_column("embedding", embedding)
 
 
 def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -73,16 +96,14 @@ def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def assign_cells(pivots: Broadcast, batches: Batches) -> Batches:
     """Add the number of each ``embedding``'s nearest pivot, ``cell``, and its ``distance``."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, _BLOCK_ROWS):
-            block = batch.slice(start, _BLOCK_ROWS)
-            distances = _distances(to_matrix(block["embedding"]), pivots.value)
-            placed = block.append_column("cell", pa.array(distances.argmin(axis=1)))
-            yield placed.append_column("distance", pa.array(distances.min(axis=1)))
+    for block in _blocks(batches):
+        distances = _distances(to_matrix(block["embedding"]), pivots.value)
+        placed = block.append_column("cell", pa.array(distances.argmin(axis=1)))
+        yield placed.append_column("distance", pa.array(distances.min(axis=1)))
 
 
 def best_matches(k: int, seekers: pa.Table, members: pa.Table) -> pa.Table:
-    """Each seeker's ``matches``: its k most similar members, best first and without itself."""
+    """Each seeker's ``matches``: up to k other members above its ``to_beat``, best first."""
     similarity = to_matrix(seekers["embedding"]) @ to_matrix(members["embedding"]).T
     itself = pc.index_in(seekers["ip"], members["ip"]).fill_null(-1).to_numpy()
     similarity[np.flatnonzero(itself >= 0), itself[itself >= 0]] = -np.inf
@@ -90,7 +111,7 @@ def best_matches(k: int, seekers: pa.Table, members: pa.Table) -> pa.Table:
     best = np.argpartition(similarity, -width, axis=1)[:, -width:]
     best = np.take_along_axis(best, np.argsort(-np.take_along_axis(similarity, best, 1), axis=1), 1)
     scores = np.take_along_axis(similarity, best, 1)
-    found = scores > -np.inf
+    found = scores > seekers["to_beat"].to_numpy()[:, None]
     pairs = pa.StructArray.from_arrays(
         [members["ip"].combine_chunks().take(best[found]), pa.array(scores[found].clip(-1, 1))],
         ["neighbour", "similarity"],
@@ -104,16 +125,14 @@ def promising_cells(k: int, pivots: Broadcast, radii: Broadcast, batches: Batche
     A cell lies within its radius of its pivot and beyond the plane midway to the row's own pivot;
     both give a least distance. Pivots are members, so the nearest k + 1 also limit the search.
     """
-    for batch in batches:
-        for start in range(0, batch.num_rows, _BLOCK_ROWS):
-            block = batch.slice(start, _BLOCK_ROWS)
-            distances = _distances(to_matrix(block["embedding"]), pivots.value)
-            apart = _distances(pivots.value[distances.argmin(axis=1)], pivots.value)
-            nearest = distances.min(axis=1, keepdims=True)
-            to_plane = (distances**2 - nearest**2) / (2 * apart + _SLACK)
-            least = np.maximum(np.maximum(distances - radii.value, to_plane) - _SLACK, 0)
-            promising = 1 - least**2 / 2 > block["to_beat"].to_numpy()[:, None]
-            if len(pivots.value) > k:
-                promising &= least <= np.partition(distances, k, axis=1)[:, [k]]
-            cells = _to_lists(np.nonzero(promising)[1], promising.sum(axis=1))
-            yield block.append_column("cells", cells)
+    for block in _blocks(batches):
+        distances = _distances(to_matrix(block["embedding"]), pivots.value)
+        apart = _distances(pivots.value[distances.argmin(axis=1)], pivots.value)
+        nearest = distances.min(axis=1, keepdims=True)
+        to_plane = (distances**2 - nearest**2) / (2 * apart + _SLACK)
+        least = np.maximum(np.maximum(distances - radii.value, to_plane) - _SLACK, 0)
+        promising = 1 - least**2 / 2 > block["to_beat"].to_numpy()[:, None]
+        if len(pivots.value) > k:
+            promising &= least <= np.partition(distances, k, axis=1)[:, [k]]
+        cells = _to_lists(np.nonzero(promising)[1], promising.sum(axis=1))
+        yield block.append_column("cells", cells)

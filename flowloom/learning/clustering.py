@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.values import quoted
 from flowloom.operators.features import Scale, clean, scaler_statistics, standardise
-from flowloom.operators.sizing import collect_bounded, materialize
+from flowloom.operators.sizing import collect_bounded, local_lookup
 from flowloom.schema import DEFAULT_SEED, MEASURES
 
+_MEAN_SCHEMA = "cluster_id int, prediction int, mean array<double>"
+
 
 def cluster_by_behaviour(
     flows: DataFrame,
@@ -36,16 +38,16 @@ def cluster_by_behaviour(
         .select(*keys, F.array(*map(quoted, measures)).alias("point"))
         .withColumn("features", array_to_vector(F.col("point")))
     )
-    assigned = KMeans(k=clusters, maxIter=100, tol=0.02, seed=seed).fit(points).transform(points)
+    model = KMeans(k=clusters, maxIter=100, tol=0.02, solver="row", seed=seed).fit(points)
+    assigned = model.transform(points)
 
     # The model's centres lag one step behind its assignment, so the means are taken afresh.
     axes = range(len(measures))
-    means = (
-        assigned.groupBy("prediction")
-        .agg(F.expr(f"array({', '.join(f'avg(point[{i}])' for i in axes)}) AS mean"))
-        .selectExpr("*", "row_number() OVER (ORDER BY prediction) - 1 AS cluster_id")
-    )
+    mean = F.expr(f"array({', '.join(f'avg(point[{i}])' for i in axes)})")
+    found = collect_bounded(assigned.groupBy("prediction").agg(mean), "clusters", clusters)
+    numbered = [(cluster_id, *row) for cluster_id, row in enumerate(sorted(found))]
+    means = local_lookup(flows.sparkSession, numbered, _MEAN_SCHEMA)
     squared_distance = " + ".join(f"pow(point[{i}] - mean[{i}], 2)" for i in axes)
-    return assigned.join(materialize(means).for_join(), "prediction", "left").selectExpr(
+    return assigned.join(means, "prediction", "left").selectExpr(
         *keys, "cluster_id", f"{squared_distance} AS squared_distance"
     )

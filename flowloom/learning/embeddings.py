@@ -1,10 +1,10 @@
 """Vectors for addresses, learnt from the peers, ports and protocols that they occur with.
 
-Each address is a row of a sparse matrix that holds the square roots of its contexts' shares, and
-its vector is that row projected onto the leading singular vectors (Hellinger PCA; Lebret and
-Collobert, 2014). Those are found by subspace iteration (Halko, Martinsson and Tropp, 2011), in
-which every product is a join and a sum. Unlike MLlib's Word2Vec, this never holds the vocabulary
-or the model on one machine.
+An address's *profile* holds the square roots of its contexts' shares, and its vector is that
+profile projected onto the leading principal directions of all profiles (Hellinger PCA; Lebret and
+Collobert, 2014). The commonest contexts have a column each and the others share columns by hash,
+so a profile has a fixed width even for an address with a billion peers. Unlike MLlib's Word2Vec,
+this never holds the addresses or their vectors on one machine.
 """
 
 from __future__ import annotations
@@ -12,17 +12,19 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.functions import kernels
-from flowloom.functions.addresses import is_present
-from flowloom.operators.reshaping import endpoints, with_totals
-from flowloom.operators.sizing import Measured, materialize
+from flowloom.functions.hashing import keyed_hash
+from flowloom.operators.reshaping import with_totals
+from flowloom.operators.sizing import local_lookup
 from flowloom.schema import DEFAULT_SEED
 from flowloom.session import checkpoint
 
 DEFAULT_DIMENSIONS = 32
+OWN_COLUMNS = 256
+SHARED_COLUMNS = 256
 
 # Which of a flow's tokens is paired with which, as (token, context).
 CONTEXT_PAIRS = (
@@ -33,100 +35,98 @@ CONTEXT_PAIRS = (
     ("proto", "destination"),
 )
 
-# Directions and vectors that are this small in relation are taken for floating-point noise.
-_NOISE = 1e-13
+_PROFILE_WIDTH = OWN_COLUMNS + SHARED_COLUMNS
 
 
-def count_context_pairs(flows: DataFrame) -> DataFrame:
-    """How often each ``token`` occurs with each ``context``. Null and empty values give none."""
+def _tokens(flows: DataFrame) -> DataFrame:
+    return flows.selectExpr(
+        "'ip:' || nullif(src_ip, '') AS source",
+        "'ip:' || nullif(dst_ip, '') AS destination",
+        "'port:' || dst_port AS port",
+        "'proto:' || protocol AS proto",
+    )
+
+
+def context_pairs(flows: DataFrame) -> DataFrame:
+    """How often each ``token`` occurs with each ``context``, and what share of its pairs that is.
+
+    Null and empty values give no token.
+    """
     pairs = ", ".join(name for pair in CONTEXT_PAIRS for name in pair)
-    return (
-        flows.selectExpr(
-            "'ip:' || nullif(src_ip, '') AS source",
-            "'ip:' || nullif(dst_ip, '') AS destination",
-            "'port:' || dst_port AS port",
-            "'proto:' || protocol AS proto",
-        )
+    counts = (
+        _tokens(flows)
         .selectExpr(f"stack({len(CONTEXT_PAIRS)}, {pairs}) AS (token, context)")
         .dropna()
         .groupBy("token", "context")
         .agg(F.count("*").alias("pair_count"))
     )
-
-
-def context_shares(flows: DataFrame) -> DataFrame:
-    """:func:`count_context_pairs` with each pair's share of all pairs of its token."""
-    totalled = with_totals(count_context_pairs(flows), ["token"], {"token_count": "pair_count"})
-    return totalled.selectExpr(
-        "token", "context", "pair_count", "pair_count / token_count AS token_share"
+    return with_totals(counts, ["token"], {"token_count": "pair_count"}).selectExpr(
+        *counts.columns, "pair_count / token_count AS token_share"
     )
 
 
 def learn_embeddings(
-    flows: DataFrame,
-    dimensions: int = DEFAULT_DIMENSIONS,
-    *,
-    iterations: int = 2,
-    seed: int = DEFAULT_SEED,
+    flows: DataFrame, dimensions: int = DEFAULT_DIMENSIONS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Each address's ``occurrences`` and unit-length ``embedding``, however rare it is.
 
-    Addresses are opaque tokens, and labels play no part. An address about which nothing could be
-    learnt gets a random direction.
+    Addresses are opaque tokens, and labels play no part. Those about which nothing could be
+    learnt share the last, least telling direction.
     """
-    matrix = checkpoint(_context_matrix(flows))
-    cells = matrix.withColumn("vector", _random_signs("context", dimensions, seed))
-    for _ in range(iterations):
-        addresses = materialize(_weighted_sum(cells, "ip", dimensions))
-        contexts = _weighted_sum(matrix.join(addresses.for_join(), "ip"), "context", dimensions)
-        cells = matrix.join(_orthonormalise(materialize(contexts), dimensions).for_join(), "context")
-
-    length = F.expr(f"sqrt({' + '.join(f'vector[{i}] * vector[{i}]' for i in range(dimensions))})")
-    unit_vector = ", ".join(f"vector[{i}] / length" for i in range(dimensions))
-    learnt = F.when(length > _NOISE, F.col("vector"))
+    if not 1 <= dimensions <= _PROFILE_WIDTH:
+        raise ValueError(f"An embedding has from 1 to {_PROFILE_WIDTH} dimensions")
+    profiles = checkpoint(_profiles(_sightings(flows, seed)))
+    project = partial(kernels.project_profiles, _principal_directions(profiles)[:, :dimensions])
+    return profiles.mapInArrow(project, "ip string, occurrences bigint, embedding array<double>")
+
+
+def _sightings(flows: DataFrame, seed: int) -> DataFrame:
+    """For each end of each flow, its ``ip`` and the hashes of its three ``contexts``.
+
+    Calling a port and being called on it are different contexts.
+    """
+    ends = []
+    for end in ("source", "destination"):
+        others = [name for pair in CONTEXT_PAIRS if end in pair for name in pair if name != end]
+        contexts = [F.when(F.isnotnull(name), keyed_hash(seed, end, name)) for name in others]
+        ends += [F.expr(f"substr({end}, length('ip:') + 1)"), F.array(*contexts)]
+    both_ends = F.stack(F.lit(2), *ends).alias("ip", "contexts")
+    return _tokens(flows).select(both_ends).where("ip IS NOT NULL")
+
+
+def _profiles(sightings: DataFrame) -> DataFrame:
+    """Each address's ``occurrences`` and the non-zero ``cells`` of its row of counts."""
+    seen = sightings.selectExpr("ip", "posexplode(contexts) AS (position, context)")
+    commonest = (
+        seen.where("context IS NOT NULL")
+        .groupBy("context")
+        .count()
+        .orderBy(F.desc("count"), "context")
+        .take(OWN_COLUMNS)
+    )
+    own_columns = [(row.context, column) for column, row in enumerate(commonest)]
+    vocabulary = local_lookup(seen.sparkSession, own_columns, "context bigint, own_column bigint")
+    column = f"coalesce(own_column, {OWN_COLUMNS} + pmod(context, {SHARED_COLUMNS})) AS column"
     return (
-        flows.select(endpoints())
-        .where(is_present(F.col("ip")))
+        seen.join(vocabulary, "context", "left")
+        .groupBy("ip", F.expr(column))
+        .agg(F.count("context").alias("count"), F.expr("count_if(position = 0) AS occurrences"))
         .groupBy("ip")
-        .agg(F.count("*").alias("occurrences"))
-        .join(_weighted_sum(cells, "ip", dimensions), "ip", "left")
-        .withColumn("vector", learnt.otherwise(_random_signs("ip", dimensions, seed)))
-        .withColumn("length", length)
-        .selectExpr("ip", "occurrences", f"array({unit_vector}) AS embedding")
+        .agg(
+            F.sum("occurrences").alias("occurrences"),
+            F.expr("collect_list(IF(count > 0, struct(column, count), NULL)) AS cells"),
+        )
     )
 
 
-def _context_matrix(flows: DataFrame) -> DataFrame:
-    """The non-zero cells. Calling a port and being called on it are different contexts."""
-    sides = "stack(2, token, xxhash64('to', context), context, xxhash64('from', token))"
-    counts = (
-        count_context_pairs(flows)
-        .selectExpr(f"{sides} AS (token, context)", "pair_count")
-        .where(F.col("token").startswith("ip:"))
-        .selectExpr("substr(token, 4) AS ip", "context", "pair_count")
+def _principal_directions(profiles: DataFrame) -> np.ndarray:
+    """The eigenvectors of the profiles' small matrix of inner products, strongest first."""
+    shares = profiles.select("cells").mapInArrow(
+        partial(kernels.profile_products, _PROFILE_WIDTH), "entry bigint, value double"
     )
-    totalled = with_totals(counts, ["ip"], {"ip_count": "pair_count"})
-    return totalled.selectExpr("ip", "context", "sqrt(pair_count / ip_count) AS weight")
-
-
-def _random_signs(key: str, dimensions: int, seed: int) -> Column:
-    signs = [f"IF(xxhash64({seed}L, {i}, {key}) < 0, -1d, 1d)" for i in range(dimensions)]
-    return F.expr(f"array({', '.join(signs)})")
-
-
-def _weighted_sum(cells: DataFrame, key: str, dimensions: int) -> DataFrame:
-    sums = ", ".join(f"sum(weight * vector[{i}])" for i in range(dimensions))
-    return cells.groupBy(key).agg(F.expr(f"array({sums}) AS vector"))
-
-
-def _orthonormalise(vectors: Measured, dimensions: int) -> Measured:
-    """Make the columns of a tall matrix orthonormal by way of its small matrix of inner products."""
-    cells = vectors.table.mapInArrow(kernels.gram_cells, "cell bigint, value double")
-    gram = np.zeros((dimensions, dimensions))
-    for cell, value in cells.groupBy("cell").sum("value").collect():
-        gram.flat[cell] = value
-    strengths, directions = np.linalg.eigh(gram)
-    real = strengths > _NOISE * strengths.max()
-    factor = directions[:, real] / np.sqrt(strengths[real]) @ directions[:, real].T
-    table = vectors.table.mapInArrow(partial(kernels.multiply_vectors, factor), vectors.table.schema)
-    return Measured(table, vectors.rows, vectors.size_bytes)
+    entries = shares.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
+    products = np.zeros((_PROFILE_WIDTH, _PROFILE_WIDTH))
+    products.flat[entries["entry"].to_numpy()] = entries["value"].to_numpy()
+    directions = np.linalg.eigh(products, UPLO="L").eigenvectors[:, ::-1]
+    # An eigenvector's sign is arbitrary; fixing it makes runs comparable.
+    return directions * np.where(directions.sum(axis=0) < 0, -1, 1)

@@ -18,15 +18,21 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.kernels import assign_cells, best_matches, promising_cells, to_matrix
 from flowloom.operators.sampling import sample_exact
-from flowloom.operators.sizing import Measured, local_table, materialize
+from flowloom.operators.sizing import local_lookup, look_up, materialize
 from flowloom.session import checkpoint
 
 # A task compares about this many seekers with about this many members at a time.
 SHARD_ROWS = 2048
+
+# One address in so many becomes a pivot. Their number is limited because they are broadcast.
+CELL_ROWS = 512
 MAX_PIVOTS = 16_384
 
 _MATCHES = "ip string, matches array<struct<neighbour: string, similarity: double>>"
-_PLACE = "embedding array<double>, cell bigint, shard bigint"
+_SEEKER = f"{_MATCHES}, embedding array<double>, cell bigint, shard bigint, to_beat double"
+
+# Below the cosine of any two vectors.
+_ANY_MATCH = -2.0
 
 
 def nearest_addresses(vectors: DataFrame, k: int = 10, tolerance: float = 1e-3) -> DataFrame:
@@ -38,10 +44,9 @@ def nearest_addresses(vectors: DataFrame, k: int = 10, tolerance: float = 1e-3)
         tolerance: At each rank, the true neighbour is at most this much more similar than the
             reported one. It spares searching through crowds of all but equal vectors; 0 is exact.
     """
-    members, copy_matches = _set_copies_aside(vectors.select("ip", "embedding"), k)
-    matches = copy_matches
-    if members.rows:
-        matches = matches.union(_search(members, k, tolerance))
+    members, matches = _set_copies_aside(vectors.select("ip", "embedding"), k)
+    if member_count := members.count():
+        matches = matches.union(_search(members, member_count, k, tolerance))
     best_first = Window.partitionBy("ip").orderBy(F.desc("similarity"), "neighbour")
     return (
         matches.select("ip", F.inline("matches"))
@@ -50,25 +55,33 @@ def nearest_addresses(vectors: DataFrame, k: int = 10, tolerance: float = 1e-3)
     )
 
 
-def _set_copies_aside(vectors: DataFrame, k: int) -> tuple[Measured, DataFrame]:
-    """Search with only k + 1 addresses of each vector; any others match k of those perfectly."""
-    copy_no = F.row_number().over(Window.partitionBy("embedding").orderBy("ip"))
-    members = materialize(vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
-    crowds = members.table.groupBy("embedding").agg(F.expr("sort_array(collect_list(ip)) AS ips"))
-    perfect = f"transform(slice(ips, 1, {k}), other -> struct(other AS neighbour, 1d AS similarity))"
-    copy_matches = (
-        vectors.join(materialize(crowds.where(F.size("ips") > k)).for_join(), "embedding")
-        .where("NOT array_contains(ips, ip)")
-        .selectExpr("ip", f"{perfect} AS matches")
+def _set_copies_aside(vectors: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """The addresses to search among, at most k + 1 per vector, and the matches of the others.
+
+    Those others have k perfect matches among their own copies, and no one needs them as a match.
+    """
+    vectors = vectors.withColumn("vector_id", F.xxhash64("embedding"))
+    crowds = (
+        vectors.withColumn("n", F.row_number().over(Window.partitionBy("vector_id").orderBy("ip")))
+        .where(F.col("n") <= k + 1)
+        .groupBy("vector_id")
+        .agg(F.sort_array(F.collect_list("ip")).alias("crowd"))
+        .where(F.size("crowd") > k)
+    )
+    tagged = look_up(vectors, materialize(crowds), ["vector_id"])
+    is_surplus = F.expr("array_contains(crowd, ip) IS FALSE")
+    twins = f"slice(crowd, 1, {k})"
+    perfect = f"transform({twins}, twin -> struct(twin AS neighbour, 1d AS similarity))"
+    return (
+        tagged.where(~is_surplus).select("ip", "embedding"),
+        tagged.where(is_surplus).selectExpr("ip", f"{perfect} AS matches"),
     )
-    return members, copy_matches
 
 
-def _search(members: Measured, k: int, tolerance: float) -> DataFrame:
-    vectors = members.table.select("ip", "embedding")
+def _search(vectors: DataFrame, count: int, k: int, tolerance: float) -> DataFrame:
     spark = vectors.sparkSession
-    pivot_count = min(MAX_PIVOTS, math.ceil(4 * members.rows / SHARD_ROWS))
-    chosen = sample_exact(vectors, pivot_count, ["ip"], row_count=members.rows).toArrow()
+    pivot_count = min(count, MAX_PIVOTS, math.ceil(count / CELL_ROWS))
+    chosen = sample_exact(vectors, pivot_count, ["ip"], row_count=count).toArrow()
     pivots = spark.sparkContext.broadcast(to_matrix(chosen.sort_by("ip")["embedding"]))
     placed = checkpoint(
         vectors.mapInArrow(
@@ -81,25 +94,31 @@ def _search(members: Measured, k: int, tolerance: float) -> DataFrame:
     radii = np.full(pivot_count, -np.inf)
     radii[[cell for cell, _, _ in cells]] = [radius for _, _, radius in cells]
     shard_counts = [(cell, math.ceil(rows / SHARD_ROWS)) for cell, rows, _ in cells]
-    shards = local_table(spark, shard_counts, "cell bigint, shards bigint")
+    shards = local_lookup(spark, shard_counts, "cell bigint, shards bigint")
     sharded = placed.join(shards, "cell").selectExpr(
-        "ip", "embedding", "cell", "pmod(xxhash64(ip), shards) AS shard"
+        "ip",
+        "embedding",
+        "cell",
+        "pmod(xxhash64(ip), shards) AS shard",
+        f"{_ANY_MATCH}d AS to_beat",
     )
 
     def search_own_shard(shard: pa.Table) -> pa.Table:
         return shard.append_column("matches", best_matches(k, shard, shard)["matches"])
 
+    to_beat = F.coalesce(F.get("matches", k - 1).similarity + tolerance, "to_beat")
     at_home = checkpoint(
         sharded.groupBy("cell", "shard")
-        .applyInArrow(search_own_shard, f"{_MATCHES}, {_PLACE}")
-        .selectExpr("*", f"coalesce(get(matches, {k - 1}).similarity + {tolerance}d, -2) AS to_beat")
+        .applyInArrow(search_own_shard, _SEEKER)
+        .withColumn("to_beat", to_beat)
         .mapInArrow(
             partial(promising_cells, k, pivots, spark.sparkContext.broadcast(radii)),
-            f"{_MATCHES}, {_PLACE}, to_beat double, cells array<bigint>",
+            f"{_SEEKER}, cells array<bigint>",
         )
     )
     visits = (
-        at_home.selectExpr("ip", "embedding", "struct(cell, shard) AS home", "explode(cells) AS cell")
+        at_home.withColumn("home", F.struct("cell", "shard"))
+        .withColumn("cell", F.explode("cells"))
         .join(shards, "cell")
         .withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
         .where("struct(cell, shard) != home")
