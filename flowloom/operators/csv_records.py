@@ -8,6 +8,7 @@ and all files are parsed in one scan without a shuffle, however large any one of
 from __future__ import annotations
 
 import itertools
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
@@ -151,23 +152,23 @@ def classified_flows(checked: DataFrame, columns: Sequence[CsvColumn]) -> DataFr
 def add_extra_columns(columns: Sequence[CsvColumn], header_names: Iterable[str]) -> list[CsvColumn]:
     """``columns`` and a text column for every other header name but those of the addresses.
 
-    Spark ignores case in names, so a name that is taken in any case gets a number: ``label_2``.
+    'Vlan.Id' becomes ``vlan_id``. A name that is already taken gets a number: ``label_2``.
     """
     result = list(columns)
     known_headers = {*ADDRESS_HEADERS, *(column.header for column in columns)}
     taken = {*_RESERVED_NAMES, *(column.name.lower() for column in columns)}
     for header in dict.fromkeys(header_names):
         if header not in known_headers:
-            stem = header or "unnamed"
+            stem = re.sub(r"\W+", "_", header.lower()).strip("_") or "unnamed"
             names = itertools.chain([stem], (f"{stem}_{number}" for number in itertools.count(2)))
-            name = next(name for name in names if name.lower() not in taken)
-            taken.add(name.lower())
+            name = next(name for name in names if name not in taken)
+            taken.add(name)
             result.append(CsvColumn(name, header, "string"))
     return result
 
 
 def validate_lines(lines: DataFrame, columns: Sequence[CsvColumn] = FLOW_COLUMNS) -> DataFrame:
-    """Judge every line after a header strictly, and type its values.
+    """Check every line after a header strictly, and type its values.
 
     ``reason`` is null for an accepted line. Otherwise it is the first that applies of 'empty',
     'repeated_header', 'bad_quotes', 'too_many_fields', 'too_few_fields' and 'bad_number'; for the

@@ -69,7 +69,8 @@ def match_flows(original: DataFrame, lab: DataFrame) -> DataFrame:
         *_rows_per_edition(),
         F.expr("count(label) != 1 AND min(label) <=> max(label) AS labels_agree"),
     )
-    outcome = f"""CASE WHEN {" OR ".join(f"{name} IS NULL" for name in SIGNATURE)} THEN 'unmatchable'
+    incomplete = " OR ".join(f"{name} IS NULL" for name in SIGNATURE)
+    outcome = f"""CASE WHEN {incomplete} THEN 'unmatchable'
                        WHEN lab_rows = 0 THEN 'only_original'
                        WHEN original_rows = 0 THEN 'only_lab'
                        WHEN original_rows + lab_rows > 2 THEN 'ambiguous'

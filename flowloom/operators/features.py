@@ -8,7 +8,7 @@ describes the sample, a column of 0 and null survives as zeros, and inserted zer
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ from flowloom.functions.values import FLOATING_TYPES, quoted, zero_filled
 from flowloom.operators.ordering import number_rows
 from flowloom.operators.profiles import find_constants, numeric_columns, summarise_measures
 from flowloom.operators.sampling import sample_exact
-from flowloom.operators.sizing import Measured, collect_bounded
+from flowloom.operators.sizing import Measured, collect_bounded, look_up
 from flowloom.schema import DEFAULT_SEED
 from flowloom.session import checkpoint
 
@@ -51,10 +51,7 @@ class FeatureFit:
         """The feature table of ``flows``. A label that the fit has not seen becomes null."""
         names = [quoted(name) for name in self.columns]
         features = standardise(clean(flows.selectExpr(*names)), self.scales)
-        if self.labels is None:
-            return features
-        encoded = encode_labels(features, self.labels)
-        return encoded.withColumn("label", F.col("label_code")).selectExpr(*names)
+        return features if self.labels is None else encode_labels(features, self.labels)
 
 
 def clean(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -86,10 +83,12 @@ def fit_labels(flows: DataFrame) -> Measured:
     return number_rows(labels, "label_text", "label_code")
 
 
-def encode_labels(flows: DataFrame, labels: Measured) -> DataFrame:
-    """Add each flow's ``label_text`` and ``label_code``."""
-    texts = flows.withColumn("label_text", _label_as_text())
-    return texts.join(labels.for_join(), "label_text", "left")
+def encode_labels(flows: DataFrame, labels: Measured, into: str = "label") -> DataFrame:
+    """Put the code of each flow's label into a column, by default in place of the label."""
+    codes = labels.table.selectExpr("label_text AS _text", "label_code AS _code")
+    texts = flows.withColumn("_text", _label_as_text())
+    coded = look_up(texts, replace(labels, table=codes), ["_text"])
+    return coded.withColumn(into, F.col("_code")).drop("_text", "_code")
 
 
 def scaler_statistics(flows: DataFrame, measures: Sequence[str]) -> DataFrame:

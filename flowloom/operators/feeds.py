@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowloom.functions.addresses import find_addresses, is_blank_or_comment
-from flowloom.operators.sizing import collect_bounded, local_table
+from flowloom.operators.sizing import collect_bounded, local_lookup, local_table
 
 HTTP_OK = 200
 
@@ -124,7 +124,7 @@ def _of_loaded_feeds(lines: DataFrame, statuses: list[FeedStatus]) -> DataFrame:
 
 def loaded_lines(lines: DataFrame, statuses: list[FeedStatus]) -> DataFrame:
     """The lines of the loaded feeds, with their ``feed_name`` and ``kind``."""
-    names = local_table(lines.sparkSession, statuses, _STATUS_SCHEMA).drop("status")
+    names = local_lookup(lines.sparkSession, statuses, _STATUS_SCHEMA).drop("status")
     return _of_loaded_feeds(lines, statuses).join(names, "fetch_id")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.addresses import address_number, find_blocks, is_private, is_valid
 from flowloom.operators.feeds import content_lines, line_text
-from flowloom.operators.sizing import materialize
+from flowloom.operators.sizing import look_up, materialize
 
 _ADDRESS_BITS = 32
 
@@ -33,6 +33,7 @@ def find_problems(pool_addresses: DataFrame) -> DataFrame:
 
 def listed_blocks(lines: DataFrame) -> DataFrame:
     """Each ``feed_name``'s distinct valid CIDR blocks; a bare address is a block of length 32."""
+    written_length = "try_cast(split_part(block, '/', 2) AS int)"
     blocks = (
         content_lines(lines)
         .select("feed_name", F.explode(find_blocks(line_text())).alias("block"))
@@ -40,8 +41,7 @@ def listed_blocks(lines: DataFrame) -> DataFrame:
         .selectExpr(
             "feed_name",
             "split_part(block, '/', 1) AS block_address",
-            f"""IF(contains(block, '/'), try_cast(split_part(block, '/', 2) AS int), {_ADDRESS_BITS})
-                AS prefix_length""",
+            f"IF(contains(block, '/'), {written_length}, {_ADDRESS_BITS}) AS prefix_length",
         )
     )
     return blocks.where(is_valid(F.col("block_address"))).where(f"prefix_length <= {_ADDRESS_BITS}")
@@ -60,12 +60,14 @@ def longest_containing_blocks(addresses: DataFrame, blocks: DataFrame) -> DataFr
         .agg(F.min("block_address").alias("block_address"))
     )
     lengths = networks.table.agg(F.collect_set("prefix_length")).collect()[0][0]
-    return (
+    prefixes = (
         addresses.where(is_valid(F.col("ip")))
         .select("ip", address_number(F.col("ip")).alias("number"))
         .withColumn("prefix_length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
         .withColumn("network", network)
-        .join(networks.for_join(), ["prefix_length", "network"])
+    )
+    return (
+        look_up(prefixes, networks, ["prefix_length", "network"], "inner")
         .groupBy("ip", "feed_name")
         .agg(
             F.max_by("block_address", "prefix_length").alias("block_address"),

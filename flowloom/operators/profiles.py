@@ -45,10 +45,14 @@ def name_at(names: Sequence[str], position: str = "position") -> Column:
     return F.get(F.lit(list(names)).cast("array<string>"), F.col(position))
 
 
+def _as_doubles(measures: Sequence[str]) -> Column:
+    values = ", ".join(f"double({quoted(name)})" for name in measures)
+    return F.expr(f"CAST(array({values}) AS array<double>)")
+
+
 def measure_values(measures: Sequence[str]) -> Column:
     """One row per measure: its ``position`` in ``measures`` and its ``value`` as a double."""
-    values = ", ".join(f"double({quoted(name)})" for name in measures)
-    return F.expr(f"posexplode(CAST(array({values}) AS array<double>)) AS (position, value)")
+    return F.posexplode(_as_doubles(measures)).alias("position", "value")
 
 
 def summarise_measures(
@@ -67,9 +71,10 @@ def summarise_measures(
         quoted(name) if isinstance(table.schema[name].dataType, T.IntegralType) else "NULL"
         for name in measures
     )
+    as_integers = F.expr(f"CAST(array({integers}) AS array<bigint>) AS integers")
     totals = (
-        table.withColumn("integers", F.expr(f"CAST(array({integers}) AS array<bigint>)"))
-        .select(*by, "integers", measure_values(measures))
+        table.select(*by, as_integers, _as_doubles(measures).alias("doubles"))
+        .selectExpr(*by, "integers", "posexplode(doubles) AS (position, value)")
         .withColumn("finite", finite_or_null("value"))
         .groupBy(*by, "position")
         .agg(*map(F.expr, _MEASURE_AGGREGATES))

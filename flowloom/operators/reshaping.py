@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowloom.functions.values import quoted
-from flowloom.operators.sizing import materialize
+from flowloom.operators.sizing import look_up, materialize
 from flowloom.session import checkpoint
 
 
@@ -69,4 +69,4 @@ def with_totals(table: DataFrame, by: Sequence[str], totals: Mapping[str, str])
     """
     rows = checkpoint(table)
     sums = rows.groupBy(*by).agg(*[F.sum(source).alias(name) for name, source in totals.items()])
-    return rows.join(materialize(sums).for_join(), list(by))
+    return look_up(rows, materialize(sums), by)

@@ -1,4 +1,4 @@
-"""Size checks. Every broadcast and every collected list of the library passes through here."""
+"""Size checks for broadcasts and collected lists, and the join to use when a lookup is large."""
 
 from __future__ import annotations
 
@@ -14,12 +14,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from flowloom.functions.values import quoted
 from flowloom.session import checkpoint
 
-BROADCAST_LIMIT_SETTING = "spark.flowloom.broadcastLimitBytes"
+BROADCAST_SETTING = "spark.flowloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 # Lists of days, files, feeds and columns steer a job; none may be longer than this.
 CONTROL_ROW_LIMIT = 200_000
 
+# In a shuffled lookup, the rows of one key are spread over tasks in shares of this size.
+ROWS_PER_SALT = 100_000
+
 _BYTES_PER_VALUE = 16
 
 
@@ -31,14 +34,14 @@ class Measured:
     rows: int
     size_bytes: int
 
-    def for_join(self) -> DataFrame:
-        """The table as the lookup side of a join: broadcast if it is small, else shuffled.
-
-        In the shuffled join, adaptive execution splits any hot key of the other side.
-        """
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
         conf = self.table.sparkSession.conf
-        limit = int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        return F.broadcast(self.table) if self.size_bytes <= limit else self.table.hint("merge")
+        return self.size_bytes <= int(conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+    def for_join(self) -> DataFrame:
+        """The table as the lookup side of a join: broadcast if it is small, else shuffled."""
+        return F.broadcast(self.table) if self.is_small() else self.table.hint("merge")
 
 
 def row_bytes(schema: T.StructType) -> Column:
@@ -70,6 +73,28 @@ def materialize(table: DataFrame) -> Measured:
     return measure(checkpoint(table))
 
 
+def look_up(rows: DataFrame, lookup: Measured, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows to a lookup table of any size, however many of them share a key.
+
+    A small lookup is broadcast. Otherwise the keys are counted, the rows of each hot key are
+    salted into shares, and its lookup rows are copied to every share.
+    """
+    keys = list(on)
+    if lookup.is_small():
+        return rows.join(lookup.for_join(), keys, how)
+    shares = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS _shares"))
+    hot_keys = materialize(shares.where("_shares > 1")).for_join()
+
+    def with_shares(table: DataFrame) -> DataFrame:
+        return table.join(hot_keys, keys, "left").fillna({"_shares": 1})
+
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
+    salt = F.pmod(F.xxhash64(*map(quoted, plain)), "_shares")
+    salted = with_shares(rows).withColumn("_salt", salt)
+    copied = with_shares(lookup.table).selectExpr("*", "explode(sequence(0, _shares - 1)) AS _salt")
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_shares")
+
+
 def collect_bounded(table: DataFrame, what: str, limit: int = CONTROL_ROW_LIMIT) -> list[Row]:
     """Fetch a short list that steers a job. A list over the limit is an error, never cut off."""
     rows = table.limit(limit + 1).collect()
@@ -78,8 +103,19 @@ def collect_bounded(table: DataFrame, what: str, limit: int = CONTROL_ROW_LIMIT)
     return rows
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A table of a few given rows. Spark knows its size and reads it without Python workers."""
+def _local(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Measured:
     struct = T.StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    data = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    size_bytes = data.nbytes + _BYTES_PER_VALUE * data.num_rows * data.num_columns
+    return Measured(spark.createDataFrame(data, struct), data.num_rows, size_bytes)
+
+
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of a few given rows, which Spark reads without starting Python workers."""
+    return _local(spark, rows, schema).table
+
+
+def local_lookup(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """:func:`local_table` as the lookup side of a join."""
+    return _local(spark, rows, schema).for_join()

@@ -114,7 +114,7 @@ def frequent_addresses(editions: Mapping[str, DataFrame], share: float = 0.002)
         .groupBy("edition")
         .agg(F.expr(f"array({summaries}) AS ends"))
         .selectExpr("edition", "posexplode(ends) AS (position, summary)")
-        .selectExpr("edition", "position", "summary.n", "inline(summary.top) AS (ip, flow_estimate)")
+        .selectExpr("*", "summary.n", "inline(summary.top) AS (ip, flow_estimate)")
         .where(F.isnotnull("ip") & (F.col("flow_estimate") >= 0.75 * share * F.col("n")))
         .select("edition", name_at(ends).alias("endpoint"), "ip", "flow_estimate")
     )

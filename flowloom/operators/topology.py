@@ -13,7 +13,7 @@ from flowloom.functions import kernels
 from flowloom.functions.addresses import is_present, is_private
 from flowloom.functions.labels import is_attack
 from flowloom.operators.reshaping import union_tagged, with_totals
-from flowloom.operators.sizing import Measured, materialize, measure
+from flowloom.operators.sizing import Measured, look_up, materialize, measure
 from flowloom.session import checkpoint
 
 # A task that merges links gets about this many: fewer are not worth a task, more take much memory.
@@ -46,8 +46,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     components = passes.pop()
     for earlier in reversed(passes):
-        merged = materialize(components.toDF("component", "merged_into")).for_join()
-        components = earlier.join(merged, "component", "left").selectExpr(
+        merged = materialize(components.toDF("component", "merged_into"))
+        components = look_up(earlier, merged, ["component"]).selectExpr(
             "node", "coalesce(merged_into, component) AS component"
         )
     return components

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flowloom.operators.feed_history import HISTORY_SCHEMA, merge_listings
 from flowloom.operators.feeds import fetch_addresses, usable_fetches
-from flowloom.operators.sizing import collect_bounded, local_table
+from flowloom.operators.sizing import collect_bounded, local_lookup, local_table
 from flowloom.sources.versions import SnapshotTable
 
 logger = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ def merge_new_fetches(
     """
     spark = lines.sparkSession
     merged = [tuple(fetch) for note in history.notes() for fetch in note]
-    merged_ids = local_table(spark, [(fetch[1],) for fetch in merged], "fetch_id bigint")
+    merged_ids = local_lookup(spark, [(fetch[1],) for fetch in merged], "fetch_id bigint")
     unseen = usable_fetches(fetches.join(merged_ids, "fetch_id", "left_anti"), lines)
     pending = collect_bounded(unseen.select("fetched_at", "fetch_id", "feed_name"), "new fetches")
     pending.sort()
@@ -43,9 +43,9 @@ def merge_new_fetches(
         newest = {feed_name: fetch_id for _, fetch_id, feed_name in sorted(merged)}
         listings = fetch_addresses(
             lines.where(F.col("fetch_id").isin([fetch.fetch_id for fetch in batch])),
-            local_table(spark, batch, _FETCH_SCHEMA),
+            local_lookup(spark, batch, _FETCH_SCHEMA),
         )
-        newest_table = local_table(spark, newest.items(), "feed_name string, fetch_id bigint")
+        newest_table = local_lookup(spark, newest.items(), "feed_name string, fetch_id bigint")
         history.publish(merge_listings(rows, listings, newest_table), note=note)
         rows = history.read()
         logger.info("Merged %d fetches into the address history", len(batch))

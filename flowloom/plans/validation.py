@@ -34,14 +34,14 @@ def load_strictly(
 
     Both are written by one job, so each line is parsed once and ends up in exactly one of them.
     """
-    judged = validate_lines(lines, columns).withColumns(
+    checked = validate_lines(lines, columns).withColumns(
         {
             "verdict": F.expr("IF(reason IS NULL, 'accepted', 'rejected')"),
             "line_text": F.expr("IF(reason IS NULL, NULL, line_text)"),
         }
     )
-    judged.write.partitionBy("verdict").parquet(path)
-    stored = lines.sparkSession.read.schema(judged.schema).parquet(path)
+    checked.write.partitionBy("verdict").parquet(path)
+    stored = lines.sparkSession.read.schema(checked.schema).parquet(path)
 
     is_accepted = F.col("verdict") == "accepted"
     tallies = stored.groupBy("file_name").agg(F.count_if(is_accepted), F.count_if(~is_accepted))

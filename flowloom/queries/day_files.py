@@ -15,7 +15,7 @@ from flowloom.queries.features import FEATURE_TYPES
 from flowloom.schema import ADDRESS_TYPES, FLOW_TYPES
 from flowloom.session import scratch_folder
 from flowloom.sources.day_store import DayStore
-from flowloom.sources.deliveries import QUARANTINE_SCHEMA, CsvSource, numbered_parts
+from flowloom.sources.deliveries import QUARANTINE_SCHEMA, CsvSource, archived_lines, numbered_parts
 from flowloom.sources.tables import read_catalog, read_feeds, read_requested_days, read_table
 from flowloom.sources.text_lines import write_numbered_parts
 from flowloom.sources.versions import AppendTable, SnapshotTable
@@ -60,6 +60,13 @@ def scan_selected_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return _restored_day_files(spark, data_dir).scan(read_requested_days(spark, data_dir))
 
 
+def csv_infer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested days' records with every column of their files, each typed by its values."""
+    lines = archived_lines(read_table(spark, data_dir, "flow_csv_lines"))
+    source = CsvSource(read_catalog(spark, data_dir), lines, columns=None)
+    return source.scan(read_requested_days(spark, data_dir))
+
+
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day file's column types, from all its values, with and without repeated headers."""
     lines = read_table(spark, data_dir, "flow_csv_lines")

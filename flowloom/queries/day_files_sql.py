@@ -90,7 +90,7 @@ REJECTED_LINES = f"""WITH {DAY_FILE_VIEWS},
 bad_numbers AS (
     SELECT file_name, line_no, arg_min(column_name, column_no) AS leftmost
     FROM cells WHERE NOT {_FITS} GROUP BY ALL),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN line_text = '' THEN 'empty'
                    WHEN line_text = header_line THEN 'repeated_header'
                    WHEN NOT sound THEN 'bad_quotes'
@@ -100,4 +100,4 @@ judged AS (
     FROM lines LEFT JOIN bad_numbers USING (file_name, line_no))
 SELECT file_name, line_no, reason, CASE WHEN reason = 'bad_number' THEN leftmost END AS bad_column,
        line_text
-FROM judged WHERE reason IS NOT NULL"""
+FROM checked WHERE reason IS NOT NULL"""

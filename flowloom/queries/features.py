@@ -7,10 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowloom.functions.labels import label_text
 from flowloom.operators import features, profiles
 from flowloom.operators.reshaping import conform
 from flowloom.operators.sampling import sample_exact
-from flowloom.operators.sizing import local_table
+from flowloom.operators.sizing import collect_bounded, local_table
 from flowloom.schema import DEFAULT_SAMPLE_SIZE, FLOW_NAMES, MEASURES
 from flowloom.session import scratch_folder
 from flowloom.sources.feature_files import load_fit, save_fit
@@ -23,6 +24,8 @@ logger = logging.getLogger(__name__)
 FEATURE_TYPES = dict.fromkeys(FLOW_NAMES, "double") | {"flow_time": "string", "label": "bigint"}
 ID_TYPES = {"flow_id": "bigint", "source_day": "string"}
 
+_CONSTANT_REPORT_SCHEMA = "column_name string, is_dropped boolean, constant_days bigint"
+
 
 def _half_sample_size(row_count: int) -> int:
     return min(DEFAULT_SAMPLE_SIZE, (row_count + 1) // 2)
@@ -76,20 +79,22 @@ def drop_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     ``constant_days`` counts the days on which a run over that day alone would lose the column.
     """
     flows = read_table(spark, data_dir, "flows")
-    narrowed = profiles.drop_constants(flows, keep=["flow_id"])
-    path = scratch_folder(spark, "flows-without-constants")
-    narrowed.write.parquet(path)
-    logger.info("Wrote the flows without their constant columns to %s", path)
-
     columns = ["source_day", *FLOW_NAMES]
-    verdicts = [(name, name not in narrowed.columns) for name in columns]
-    constant_days = (
+    tallies = (
         profiles.constant_flags(flows, columns, by=["source_day"])
         .groupBy("column_name")
-        .agg(F.count_if("is_constant").alias("constant_days"))
+        .agg(F.count_if("is_constant"))
     )
-    report = local_table(spark, verdicts, "column_name string, is_dropped boolean")
-    return report.join(constant_days, "column_name", "left").fillna(0)
+    constant_days = dict.fromkeys(columns, 0) | dict(collect_bounded(tallies, "columns"))
+    # Only a column that, like the day itself, is constant on every day can be so throughout.
+    candidates = [name for name in columns if constant_days[name] == constant_days["source_day"]]
+    dropped = profiles.find_constants(flows, candidates)
+
+    path = scratch_folder(spark, "flows-without-constants")
+    flows.drop(*dropped).write.parquet(path)
+    logger.info("Wrote the flows without %s to %s", dropped, path)
+    report = [(name, name in dropped, days) for name, days in constant_days.items()]
+    return local_table(spark, report, _CONSTANT_REPORT_SCHEMA)
 
 
 def clean_missing_and_infinite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +106,8 @@ def clean_missing_and_infinite(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flow's label as an integer: its place among all labels in code point order."""
     flows = read_table(spark, data_dir, "flows")
-    encoded = features.encode_labels(flows, features.fit_labels(flows))
-    return encoded.select("flow_id", "label_text", "label_code")
+    encoded = features.encode_labels(flows, features.fit_labels(flows), into="label_code")
+    return encoded.select("flow_id", label_text().alias("label_text"), "label_code")
 
 
 def fit_standard_scaler(spark: SparkSession, data_dir: str) -> DataFrame:

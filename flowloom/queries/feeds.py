@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from flowloom.operators import feed_history, pool_audit
 from flowloom.operators.feeds import (
+    content_lines,
     feed_health,
     feed_statuses,
     fetch_addresses,
+    line_text,
     loaded_lines,
     usable_fetches,
 )
@@ -31,6 +33,13 @@ def build_address_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_fallbacks(current_addresses(read_feeds(spark, data_dir)))
 
 
+def feed_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text that the pools are built from, for tracing an address back to its feed and line."""
+    feeds = read_feeds(spark, data_dir)
+    lines = loaded_lines(feeds.lines, feed_statuses(feeds.registry, feeds.fetches, feeds.lines))
+    return content_lines(lines).select("kind", "feed_name", "line_no", line_text().alias("line"))
+
+
 def extract_feed_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct IPv4 addresses of every usable download, whatever its feed."""
     fetches, lines = _downloads(spark, data_dir)

@@ -33,11 +33,15 @@ given AS (
           UNION SELECT kind, ip, NULL FROM static_addresses)
     WHERE kind IN ('malicious', 'benign') GROUP BY kind, ip),
 pools AS (
-    SELECT * FROM given
-    UNION ALL SELECT kind, ip, 0, false FROM fallbacks WHERE kind NOT IN (SELECT kind FROM given))"""
+    SELECT * FROM given UNION ALL
+    SELECT kind, ip, 0, false FROM fallbacks WHERE kind NOT IN (SELECT kind FROM given))"""
 
 ADDRESS_POOLS = f"WITH {FEED_VIEWS} SELECT * FROM pools"
 
+LOADED_FEED_TEXT = f"""WITH {FEED_VIEWS}
+SELECT kind, feed_name, line_no, text AS line
+FROM loaded JOIN texts USING (fetch_id) SEMI JOIN content USING (fetch_id, line_no)"""
+
 ADDRESSES_PER_FETCH = f"""WITH {FEED_VIEWS}
 SELECT fetch_id, ip, feed_name, count(*) AS occurrences, min(line_no) AS first_line_no
 FROM matches JOIN usable USING (fetch_id) GROUP BY ALL"""
@@ -66,8 +70,8 @@ UNION ALL SELECT a.kind, ip, 'both_pools' FROM pools a JOIN pools b USING (ip)
 
 BLOCKED_IN_ALLOWED_BLOCKS = rf"""WITH {FEED_VIEWS},
 written AS (
-    SELECT DISTINCT feed_name,
-           unnest(regexp_extract_all(text, '\b(?:[0-9]{{1,3}}\.){{3}}[0-9]{{1,3}}\b(/[0-9]+)?')) AS b
+    SELECT DISTINCT feed_name, unnest(
+        regexp_extract_all(text, '\b(?:[0-9]{{1,3}}\.){{3}}[0-9]{{1,3}}\b(/[0-9]+)?')) AS b
     FROM content JOIN loaded USING (fetch_id) WHERE kind = 'benign'),
 blocks AS (
     SELECT feed_name, split_part(b, '/', 1) AS ip,

@@ -52,7 +52,8 @@ _EDITIONS = f"""editions AS (
         UNION ALL
         SELECT false, source_day, date_trunc('second', started_at), label, {", ".join(LAB_MEASURES)}
         FROM lab_flows)
-    WHERE source_day IN (SELECT source_day FROM flows INTERSECT SELECT source_day FROM lab_flows))"""
+    WHERE source_day IN (SELECT source_day FROM flows
+                         INTERSECT SELECT source_day FROM lab_flows))"""
 
 EDITION_LABELS = f"""WITH {_EDITIONS},
 counts AS (
@@ -65,7 +66,7 @@ SELECT *, lab_rows - original_rows AS row_change,
 FROM counts"""
 
 EDITION_MATCHES = f"""WITH {_EDITIONS},
-judged AS (
+matched AS (
     SELECT source_day, original, CASE
         WHEN start IS NULL OR dst_port IS NULL OR protocol IS NULL OR flow_duration IS NULL
             THEN 'unmatchable'
@@ -78,7 +79,7 @@ judged AS (
     WINDOW signature AS (PARTITION BY source_day, start, dst_port, protocol, flow_duration))
 SELECT source_day, outcome, count(*) FILTER (original) AS original_rows,
        count(*) FILTER (NOT original) AS lab_rows
-FROM judged GROUP BY source_day, outcome"""
+FROM matched GROUP BY source_day, outcome"""
 
 EDITION_DISTANCES = f"WITH {_EDITIONS} " + for_each(
     LAB_MEASURES,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flowloom.operators import csv_records
 from flowloom.operators.csv_schemas import infer_columns
 from flowloom.operators.days import count_days, distinct_days
-from flowloom.operators.sizing import Measured, collect_bounded, local_table
+from flowloom.operators.sizing import Measured, collect_bounded, local_lookup
 from flowloom.schema import FLOW_COLUMNS, CsvColumn
 from flowloom.sources.text_lines import read_numbered_parts, read_text_files
 from flowloom.sources.versions import AppendTable
@@ -79,7 +79,7 @@ def archived_lines(lines: DataFrame) -> LineReader:
 
 def tag_days(lines: DataFrame, catalog: Mapping[str, str]) -> DataFrame:
     """The rows of catalogued files, with the ``source_day`` that each file stands for."""
-    days = local_table(lines.sparkSession, catalog.items(), "source_day string, file_name string")
+    days = local_lookup(lines.sparkSession, catalog.items(), "source_day string, file_name string")
     return lines.join(days, "file_name")
 
 
@@ -99,7 +99,7 @@ class CsvSource:
         read_lines: How the files are read.
         quarantine: Where malformed records are set aside. They are counted in the log in any case.
         columns: The typed columns. If None, all columns are typed by their values.
-        drop_repeated_headers: By default a repeated header is a record and, by its label, an attack.
+        drop_repeated_headers: By default such a line is a record and, by its label, an attack.
     """
 
     catalog: Mapping[str, str]

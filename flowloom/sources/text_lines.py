@@ -8,7 +8,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowloom.operators.sizing import local_table, materialize
+from flowloom.operators.sizing import local_lookup, local_table, materialize
 from flowloom.session import scratch_folder
 from flowloom.sources.filesystem import Folder, locate_file
 
@@ -45,7 +45,7 @@ def read_text_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
         .withColumn("shift", lines_so_far - F.col("last_id"))
         .withColumn("uri", F.expr("url_decode(replace(file_path, '+', '%2B'))"))
-        .join(local_table(spark, present, "file_name string, uri string"), "uri")
+        .join(local_lookup(spark, present, "file_name string, uri string"), "uri")
         .select(*block, "file_name", "shift")
     )
     numbered = lines.join(materialize(blocks).for_join(), block)
@@ -64,7 +64,7 @@ def write_numbered_parts(lines: DataFrame, root: str) -> None:
 
 
 def read_numbered_parts(spark: SparkSession, root: str, file_names: Collection[str]) -> DataFrame:
-    """The lines of the named files as :func:`write_numbered_parts` left them; no other is opened."""
+    """The lines of the named files of :func:`write_numbered_parts`; no other file is opened."""
     folders = Folder(spark, root).partitions("file_name")
     paths = [folders[name] for name in sorted(set(file_names) & set(folders))]
     if not paths:

@@ -1,8 +1,8 @@
 """Replacing stored data without deleting any.
 
-Each write goes to a new ``store_version=<id>`` folder and counts only once a small commit record names
-it. A job that dies midway thus changes nothing that readers see, a reader is never left with half
-of the old files and half of the new, and no day name or mistyped path can cause a delete.
+Each write goes to a new ``store_version=<id>`` folder and counts only once a small commit record
+names it. A job that dies midway thus changes nothing that readers see, a reader is never left with
+half of the old files and half of the new, and no day name or mistyped path can cause a delete.
 """
 
 from __future__ import annotations
