@@ -6,7 +6,7 @@ All of it is made up for the tests, including the deliberately corrupted lines a
 import random
 from datetime import datetime
 
-from flowloom.schema import MEASURES
+from flowloom.schema import MEASURES, RECORD_CLASSES
 from tests.support import INF, NAN
 
 DAYS = ["Monday", "monday", "Monday ", "../up", "007", "a=b/c%41+", "Märchen {1} [*]", "", "it's"]
@@ -106,11 +106,13 @@ def _feed_tables(chance):
         time = datetime(2025, 3, 30, chance.randrange(6), 30)
         status = chance.choice([200] * 8 + [404, None])
         fetches.append((fetch_id, names[len(fetches) % len(names)], time, status))
-        content = [text.encode() for text in chance.choices(FEED_TEXTS, k=chance.choice([0, 9, 30]))]
+        texts = chance.choices(FEED_TEXTS, k=chance.choice([0, 9, 30]))
+        content = [text.encode() for text in texts]
         if chance.random() < 0.15:
             content.append(chance.choice([b"# \xff", b"\xed\xa0\x80 192.0.2.1", b"\xc0\xaf"]))
         lines += [(fetch_id, 3 * index, raw) for index, raw in enumerate(content)]
-    by_hand = [("benign", "192.0.2.1")] * 2 + [("malicious", "not an address"), ("other", "1.1.1.1")]
+    by_hand = [("benign", "192.0.2.1")] * 2
+    by_hand += [("malicious", "not an address"), ("other", "1.1.1.1")]
     return {
         "feed_registry": registry,
         "feed_fetches": fetches,
@@ -134,7 +136,7 @@ def build(seed=7):
     ]
     lab = [row for row in lab if row["source_day"] != DAYS[1]]
     stored = [
-        _flow(chance, flow_id) | _ends(chance) | {"record_class": chance.choice(["benign", "attack"])}
+        _flow(chance, flow_id) | _ends(chance) | {"record_class": chance.choice(RECORD_CLASSES)}
         for flow_id in range(60)
     ]
     lines = [

@@ -1,6 +1,8 @@
 """Helpers for building small tables and for comparing results."""
 
+import ipaddress
 import math
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from flowloom.operators.pools import index_pools
 from flowloom.operators.sizing import local_table
+from flowloom.queries.feeds_sql import ADDRESS_POOLS
 from flowloom.sources.tables import TABLE_SCHEMAS
 
 INF = math.inf
@@ -82,3 +85,31 @@ def final_plan(table):
     """The physical plan with which a table was computed."""
     table.collect()
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def private_network(ip):
+    """The private network that an address lies in, or None."""
+    networks = map(ipaddress.ip_network, ["10.0.0.0/8", "172.16.0.0/12", "192.168.0.0/16"])
+    return next((network for network in networks if ipaddress.ip_address(ip) in network), None)
+
+
+def read_pools(data_dir):
+    """The addresses of each pool according to SQL."""
+    rows = run_sql(ADDRESS_POOLS, data_dir)
+    return {kind: {row[1] for row in rows if row[0] == kind} for kind in ("malicious", "benign")}
+
+
+def assert_drawn_from_pools(rows, data_dir, private_count=None):
+    """Enriched rows have addresses that suit their class, and not too many private ones."""
+    pools = read_pools(data_dir)
+    mixed = defaultdict(set)
+    for row in rows:
+        mixed[row.source_day].add(row.dst_ip)
+        if row.record_class == "attack":
+            assert row.src_ip in pools["malicious"]
+        else:
+            mixed[row.source_day].add(row.src_ip)
+    for day, size in Counter(row.source_day for row in rows).items():
+        private = mixed[day] - pools["benign"]
+        assert all(map(private_network, private))
+        assert len(private) <= (private_count or min(size, 10_000))
