@@ -18,6 +18,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
+# A set of the shards of one district is a mask of this many bits.
+SHARDS_PER_DISTRICT = 64
+
 # Rows that are turned into a dense matrix at a time, which bounds the memory that a task needs.
 _BLOCK_ROWS = 512
 
@@ -103,36 +106,61 @@ def assign_cells(pivots: Broadcast, batches: Batches) -> Batches:
 
 
 def best_matches(k: int, seekers: pa.Table, members: pa.Table) -> pa.Table:
-    """Each seeker's ``matches``: up to k other members above its ``to_beat``, best first."""
-    similarity = to_matrix(seekers["embedding"]) @ to_matrix(members["embedding"]).T
+    """Each seeker's ``matches``: up to k other members above its ``to_beat``, best first.
+
+    The members are those of one district, and a seeker's ``mask`` says which shards it searches.
+    """
+    wanted, offered = to_matrix(seekers["embedding"]), to_matrix(members["embedding"])
+    masks, bits = seekers["mask"].to_numpy(), members["shard"].to_numpy() % SHARDS_PER_DISTRICT
     itself = pc.index_in(seekers["ip"], members["ip"]).fill_null(-1).to_numpy()
-    similarity[np.flatnonzero(itself >= 0), itself[itself >= 0]] = -np.inf
-    width = min(k, len(members))
-    best = np.argpartition(similarity, -width, axis=1)[:, -width:]
-    best = np.take_along_axis(best, np.argsort(-np.take_along_axis(similarity, best, 1), axis=1), 1)
-    scores = np.take_along_axis(similarity, best, 1)
-    found = scores > seekers["to_beat"].to_numpy()[:, None]
+    scores = np.repeat(seekers["to_beat"].to_numpy()[:, None], k, axis=1)
+    matches = np.full(scores.shape, -1)
+    for bit in np.unique(bits):
+        shard, visitors = np.flatnonzero(bits == bit), np.flatnonzero(masks >> bit & 1)
+        for rows in np.split(visitors, range(_BLOCK_ROWS, len(visitors), _BLOCK_ROWS)):
+            similarity = wanted[rows] @ offered[shard].T
+            gains = similarity.max(axis=1) > scores[rows].min(axis=1)
+            rows, similarity = rows[gains], similarity[gains]
+            similarity[shard == itself[rows, None]] = -np.inf
+            similarity = np.hstack([scores[rows], similarity])
+            candidates = np.hstack([matches[rows], np.tile(shard, (len(rows), 1))])
+            best = np.argpartition(similarity, -k, axis=1)[:, -k:]
+            scores[rows] = np.take_along_axis(similarity, best, axis=1)
+            matches[rows] = np.take_along_axis(candidates, best, axis=1)
+    return pa.table({"ip": seekers["ip"], "matches": _match_lists(members["ip"], matches, scores)})
+
+
+def _match_lists(names: pa.ChunkedArray, matches: np.ndarray, scores: np.ndarray) -> pa.Array:
+    order = np.argsort(-scores, axis=1)
+    matches, scores = (np.take_along_axis(values, order, axis=1) for values in (matches, scores))
+    found = (matches >= 0) & (scores > -np.inf)
     pairs = pa.StructArray.from_arrays(
-        [members["ip"].combine_chunks().take(best[found]), pa.array(scores[found].clip(-1, 1))],
+        [names.combine_chunks().take(matches[found]), pa.array(scores[found].clip(-1, 1))],
         ["neighbour", "similarity"],
     )
-    return pa.table({"ip": seekers["ip"], "matches": _to_lists(pairs, found.sum(axis=1))})
+    return _to_lists(pairs, found.sum(axis=1))
 
 
-def promising_cells(k: int, pivots: Broadcast, radii: Broadcast, batches: Batches) -> Batches:
-    """Add the ``cells`` that may hold a vector more similar to a row's than its ``to_beat``.
+def promising_shards(k: int, stretch: float, cells: Broadcast, batches: Batches) -> Batches:
+    """Add ``masks``, one per district, of the other shards that may beat a row's ``to_beat``.
 
-    A cell lies within its radius of its pivot and beyond the plane midway to the row's own pivot;
-    both give a least distance. Pivots are members, so the nearest k + 1 also limit the search.
+    ``cells`` holds the cells' pivots, radii and numbers of shards. A cell lies within its radius
+    of its pivot and beyond the plane midway to the row's own pivot; both give a least distance.
+    Pivots are members, so the nearest k + 1 of them also limit the search.
     """
+    pivots, radii, shard_counts = cells.value
+    padding = -shard_counts.sum() % SHARDS_PER_DISTRICT
     for block in _blocks(batches):
-        distances = _distances(to_matrix(block["embedding"]), pivots.value)
-        apart = _distances(pivots.value[distances.argmin(axis=1)], pivots.value)
+        distances = _distances(to_matrix(block["embedding"]), pivots)
+        apart = _distances(pivots[distances.argmin(axis=1)], pivots)
         nearest = distances.min(axis=1, keepdims=True)
         to_plane = (distances**2 - nearest**2) / (2 * apart + _SLACK)
-        least = np.maximum(np.maximum(distances - radii.value, to_plane) - _SLACK, 0)
-        promising = 1 - least**2 / 2 > block["to_beat"].to_numpy()[:, None]
-        if len(pivots.value) > k:
+        least = np.maximum(np.maximum(distances - radii, to_plane) - _SLACK, 0)
+        promising = 1 - (stretch * least) ** 2 / 2 > block["to_beat"].to_numpy()[:, None]
+        if len(pivots) > k:
             promising &= least <= np.partition(distances, k, axis=1)[:, [k]]
-        cells = _to_lists(np.nonzero(promising)[1], promising.sum(axis=1))
-        yield block.append_column("cells", cells)
+        shards = np.pad(np.repeat(promising, shard_counts, axis=1), [(0, 0), (0, padding)])
+        shards[np.arange(len(block)), block["shard"].to_numpy()] = False
+        masks = np.packbits(shards.ravel(), bitorder="little").view("<i8")
+        districts = np.full(len(block), shards.shape[1] // SHARDS_PER_DISTRICT)
+        yield block.append_column("masks", _to_lists(masks, districts))

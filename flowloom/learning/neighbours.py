@@ -3,7 +3,8 @@
 The search follows the pivot-based k-nearest-neighbour join of Lu, Shen, Chen and Ooi (2012).
 Vectors are put into the cell of their nearest pivot, and large cells are cut into shards. An
 address first searches its own shard. It then visits every other shard that distance bounds cannot
-rule out, so no candidate is ever passed over for lack of room.
+rule out, so no candidate is ever passed over for lack of room. Shards are grouped into districts,
+and an address travels to a district once, however many of its shards it has to search.
 """
 
 from __future__ import annotations
@@ -13,40 +14,47 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowloom.functions.kernels import assign_cells, best_matches, promising_cells, to_matrix
+from flowloom.functions import kernels
 from flowloom.operators.sampling import sample_exact
-from flowloom.operators.sizing import local_lookup, look_up, materialize
+from flowloom.operators.sizing import collect_bounded, local_lookup, look_up, materialize
 from flowloom.session import checkpoint
 
-# A task compares about this many seekers with about this many members at a time.
+# About the most members of a shard, and the most visitors that one task takes to a district.
 SHARD_ROWS = 2048
+LANE_ROWS = 32_768
 
 # One address in so many becomes a pivot. Their number is limited because they are broadcast.
 CELL_ROWS = 512
 MAX_PIVOTS = 16_384
+_REGION_WIDTH = 0.25
 
 _MATCHES = "ip string, matches array<struct<neighbour: string, similarity: double>>"
-_SEEKER = f"{_MATCHES}, embedding array<double>, cell bigint, shard bigint, to_beat double"
+_SEEKER = f"{_MATCHES}, embedding array<double>, shard bigint, mask bigint, to_beat double"
 
-# Below the cosine of any two vectors.
-_ANY_MATCH = -2.0
 
-
-def nearest_addresses(vectors: DataFrame, k: int = 10, tolerance: float = 1e-3) -> DataFrame:
+def nearest_addresses(
+    vectors: DataFrame, k: int = 10, *, tolerance: float = 1e-3, stretch: float = 1.0
+) -> DataFrame:
     """Rows of ``ip``, ``rank``, ``neighbour`` and ``similarity``: k for each address.
 
     Args:
-        vectors: A unique ``ip`` and its unit-length ``embedding``.
+        vectors: A stored table of each ``ip`` and its unit-length ``embedding``.
         k: The number of neighbours.
         tolerance: At each rank, the true neighbour is at most this much more similar than the
             reported one. It spares searching through crowds of all but equal vectors; 0 is exact.
+        stretch: Also accept a neighbour up to this many times as far away as the true one. Where
+            vectors form no clusters, bounds rule out little and the work nears all pairs. As the
+            bounds are loose, 2 or 3 then saves most of it and seldom changes a neighbour.
     """
+    if k < 1 or tolerance < 0 or stretch < 1:
+        raise ValueError("k and stretch must be at least 1, and tolerance at least 0")
     members, matches = _set_copies_aside(vectors.select("ip", "embedding"), k)
     if member_count := members.count():
-        matches = matches.union(_search(members, member_count, k, tolerance))
+        matches = matches.union(_search(members, member_count, k, tolerance, stretch))
     best_first = Window.partitionBy("ip").orderBy(F.desc("similarity"), "neighbour")
     return (
         matches.select("ip", F.inline("matches"))
@@ -78,65 +86,76 @@ def _set_copies_aside(vectors: DataFrame, k: int) -> tuple[DataFrame, DataFrame]
     )
 
 
-def _search(vectors: DataFrame, count: int, k: int, tolerance: float) -> DataFrame:
+def _choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
+    """Draw half of the pivots among the addresses and half among the regions that they occupy.
+
+    The first half cuts crowded places into cells of even size. The second gives small, remote
+    groups cells of their own; without it they would be scattered over the cells of a crowd.
+    """
+    half = min(MAX_PIVOTS // 2, math.ceil(count / CELL_ROWS / 2))
+    region = F.expr(f"xxhash64(transform(embedding, x -> rint(x / {_REGION_WIDTH}d))) AS region")
+    regions = materialize(vectors.groupBy(region).agg(F.expr("min_by(embedding, ip) AS embedding")))
+    by_address = sample_exact(vectors, half, ["ip"], row_count=count)
+    by_region = sample_exact(regions.table, half, ["region"], row_count=regions.rows)
+    chosen = by_address.select("embedding").union(by_region.select("embedding")).toArrow()
+    return np.unique(kernels.to_matrix(chosen["embedding"]), axis=0)
+
+
+def _into_shards(vectors: DataFrame, pivots: np.ndarray) -> tuple[DataFrame, Broadcast]:
+    """The vectors with their ``shard``, and the cells' pivots, radii and numbers of shards."""
     spark = vectors.sparkSession
-    pivot_count = min(count, MAX_PIVOTS, math.ceil(count / CELL_ROWS))
-    chosen = sample_exact(vectors, pivot_count, ["ip"], row_count=count).toArrow()
-    pivots = spark.sparkContext.broadcast(to_matrix(chosen.sort_by("ip")["embedding"]))
     placed = checkpoint(
         vectors.mapInArrow(
-            partial(assign_cells, pivots),
+            partial(kernels.assign_cells, spark.sparkContext.broadcast(pivots)),
             "ip string, embedding array<double>, cell bigint, distance double",
         )
     )
-
-    cells = placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect()
-    radii = np.full(pivot_count, -np.inf)
-    radii[[cell for cell, _, _ in cells]] = [radius for _, _, radius in cells]
-    shard_counts = [(cell, math.ceil(rows / SHARD_ROWS)) for cell, rows, _ in cells]
-    shards = local_lookup(spark, shard_counts, "cell bigint, shards bigint")
+    radii, shard_counts = np.full(len(pivots), -np.inf), np.zeros(len(pivots), int)
+    extents = placed.groupBy("cell").agg(F.count("*"), F.max("distance"))
+    for cell, rows, radius in collect_bounded(extents, "cells", MAX_PIVOTS):
+        radii[cell], shard_counts[cell] = radius, math.ceil(rows / SHARD_ROWS)
+    layout = zip(range(len(pivots)), shard_counts.cumsum() - shard_counts, shard_counts)
+    shards = local_lookup(spark, layout, "cell bigint, first_shard bigint, shards bigint")
     sharded = placed.join(shards, "cell").selectExpr(
-        "ip",
-        "embedding",
-        "cell",
-        "pmod(xxhash64(ip), shards) AS shard",
-        f"{_ANY_MATCH}d AS to_beat",
+        "ip", "embedding", "first_shard + pmod(xxhash64(ip), shards) AS shard"
     )
+    return sharded, spark.sparkContext.broadcast((pivots, radii, shard_counts))
+
+
+def _search(vectors: DataFrame, count: int, k: int, tolerance: float, stretch: float) -> DataFrame:
+    members, cells = _into_shards(vectors, _choose_pivots(vectors, count))
 
     def search_own_shard(shard: pa.Table) -> pa.Table:
-        return shard.append_column("matches", best_matches(k, shard, shard)["matches"])
+        return shard.append_column("matches", kernels.best_matches(k, shard, shard)["matches"])
 
     to_beat = F.coalesce(F.get("matches", k - 1).similarity + tolerance, "to_beat")
+    find_promising = partial(kernels.promising_shards, k, stretch, cells)
     at_home = checkpoint(
-        sharded.groupBy("cell", "shard")
+        members.selectExpr("*", "-1L AS mask", "double('-inf') AS to_beat")
+        .groupBy("shard")
         .applyInArrow(search_own_shard, _SEEKER)
         .withColumn("to_beat", to_beat)
-        .mapInArrow(
-            partial(promising_cells, k, pivots, spark.sparkContext.broadcast(radii)),
-            f"{_SEEKER}, cells array<bigint>",
-        )
+        .mapInArrow(find_promising, f"{_SEEKER}, masks array<bigint>")
     )
-    visits = (
-        at_home.withColumn("home", F.struct("cell", "shard"))
-        .withColumn("cell", F.explode("cells"))
-        .join(shards, "cell")
-        .withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
-        .where("struct(cell, shard) != home")
-        .select(*sharded.columns)
-    )
-    return at_home.select("ip", "matches").union(_visit(visits, sharded, k))
+    visits = at_home.selectExpr(
+        "ip", "embedding", "to_beat", "posexplode(masks) AS (district, mask)"
+    ).where("mask != 0")
+    return at_home.select("ip", "matches").union(_visit(visits, members, k))
 
 
 def _visit(visits: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Match visitors with members. A shard with many visitors is copied into several lanes."""
-    shard = ["cell", "shard"]
-    lane_counts = visits.groupBy(*shard).agg(F.expr(f"ceil(count(*) / {SHARD_ROWS}) AS lanes"))
-    lanes = materialize(lane_counts).for_join()
-    visitors = visits.join(lanes, shard).selectExpr("*", "pmod(xxhash64(ip, 1), lanes) AS lane")
-    hosts = members.join(lanes, shard).selectExpr("*", "explode(sequence(0L, lanes - 1)) AS lane")
+    """Match visitors with members. A district with many visitors is copied into several lanes."""
+    lane_count = F.expr(f"ceil(count(*) / {LANE_ROWS}) AS lanes")
+    lanes = materialize(visits.groupBy("district").agg(lane_count)).for_join()
+    visitors = visits.join(lanes, "district").selectExpr("*", "pmod(hash(ip), lanes) AS lane")
+    hosts = (
+        members.withColumn("district", F.expr(f"int(shard DIV {kernels.SHARDS_PER_DISTRICT})"))
+        .join(lanes, "district")
+        .selectExpr("*", "explode(sequence(0L, lanes - 1)) AS lane")
+    )
 
     def search_lane(seekers: pa.Table, residents: pa.Table) -> pa.Table:
-        return best_matches(k, seekers, residents) if len(seekers) else pa.table({})
+        return kernels.best_matches(k, seekers, residents) if len(seekers) else pa.table({})
 
-    lane = [*shard, "lane"]
+    lane = ["district", "lane"]
     return visitors.groupBy(*lane).cogroup(hosts.groupBy(*lane)).applyInArrow(search_lane, _MATCHES)

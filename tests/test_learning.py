@@ -127,10 +127,11 @@ def test_similar_addresses(spark, any_dir):
     assert_nearest(models.similar_addresses(spark, any_dir).collect(), vectors, 10, 1e-3)
 
 
-@pytest.mark.parametrize("count", [1, 4, 900])
-def test_the_search_is_exact_without_tolerance(spark, monkeypatch, count):
-    monkeypatch.setattr(neighbours, "SHARD_ROWS", 40)
-    monkeypatch.setattr(neighbours, "CELL_ROWS", 25)
+def search_clusters(spark, monkeypatch, count, **accuracy):
+    """Search tight and loose clusters, a third of all in one point, over several districts."""
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 8)
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 12)
+    monkeypatch.setattr(neighbours, "LANE_ROWS", 100)
     chance = np.random.default_rng(3)
     points = chance.normal(size=(12, 6))[chance.integers(12, size=count)]
     points += chance.normal(size=points.shape) * chance.choice([1e-7, 0.1, 1], size=(count, 1))
@@ -138,7 +139,21 @@ def test_the_search_is_exact_without_tolerance(spark, monkeypatch, count):
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     vectors = {f"host{number}": point for number, point in enumerate(points)}
     table = local_table(spark, vectors.items(), "ip string, embedding array<double>")
-    assert_nearest(neighbours.nearest_addresses(table, 5, tolerance=0).collect(), vectors, 5, 0)
+    return neighbours.nearest_addresses(table, 5, **accuracy).collect(), vectors
+
+
+@pytest.mark.parametrize("count", [1, 4, 900])
+def test_the_search_is_exact_without_tolerance(spark, monkeypatch, count):
+    assert_nearest(*search_clusters(spark, monkeypatch, count, tolerance=0), 5, 0)
+
+
+def test_a_stretched_search_keeps_its_promise(spark, monkeypatch):
+    rows, vectors = search_clusters(spark, monkeypatch, 900, tolerance=0, stretch=3)
+    assert len(rows) == 5 * 900
+    matrix = np.array(list(vectors.values()))
+    for row in rows:
+        true_distance = np.sort(np.linalg.norm(matrix - vectors[row.ip], axis=1))[row.rank]
+        assert np.linalg.norm(vectors[row.neighbour] - vectors[row.ip]) <= 3 * true_distance + 1e-6
 
 
 def test_detection_quality(spark, as_if_large):
