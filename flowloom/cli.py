@@ -63,6 +63,7 @@ def _build(options: argparse.Namespace) -> None:
         sample_size=settings.sample_size if options.sample is None else options.sample,
         feature_table=SnapshotTable(spark, f"{settings.output}/features") if writes else None,
         seed=settings.seed,
+        days_per_commit=settings.days_per_commit,
     )
     print(json.dumps(dataset.summary(), indent=2))
 

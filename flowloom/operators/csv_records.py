@@ -102,16 +102,24 @@ def malformed(checked: DataFrame) -> DataFrame:
     return checked.where("fault != 'empty'")
 
 
-def count_records(checked: DataFrame, headers: Measured) -> DataFrame:
+def count_verdicts(checked: DataFrame) -> DataFrame:
+    """The ``count`` of each file's lines by ``fault``, with a row for each malformed record.
+
+    One pass over the lines thus gives both the sizes of the days and the records to set aside.
+    """
+    details = [f"IF(fault != 'empty', {name}, NULL) AS {name}" for name in ("line_no", "line_text")]
+    return checked.groupBy("file_name", "fault", *map(F.expr, details)).count()
+
+
+def count_records(verdicts: DataFrame, headers: Measured) -> DataFrame:
     """Each file's numbers of well-formed ``records`` and ``malformed`` ones, even if both are 0."""
-    header_lines = headers.table.selectExpr("file_name", "'empty' AS fault")
     return (
-        checked.select("file_name", "fault")
-        .union(header_lines)
+        verdicts.select("file_name", "fault", "count")
+        .union(headers.table.selectExpr("file_name", "NULL", "0"))
         .groupBy("file_name")
         .agg(
-            F.expr("count_if(fault IS NULL) AS records"),
-            F.expr("count_if(fault != 'empty') AS malformed"),
+            F.expr("sum(IF(fault IS NULL, count, 0)) AS records"),
+            F.expr("sum(IF(fault != 'empty', count, 0)) AS malformed"),
         )
     )
 

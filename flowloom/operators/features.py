@@ -21,7 +21,7 @@ from flowloom.operators.profiles import find_constants, numeric_columns, summari
 from flowloom.operators.sampling import sample_exact
 from flowloom.operators.sizing import Measured, collect_bounded, look_up
 from flowloom.schema import DEFAULT_SEED
-from flowloom.session import checkpoint
+from flowloom.session import checkpoint, concurrently
 
 
 class Scale(NamedTuple):
@@ -119,18 +119,23 @@ def fit_features(flows: DataFrame, keep: Sequence[str] = ()) -> FeatureFit:
     """
     measures = numeric_columns(flows, exclude=[*keep, "label"])
     others = [name for name in flows.columns if name not in keep and name not in measures]
-    statistics = collect_bounded(scaler_statistics(flows, measures), "columns")
+    statistics, constant_others, labels = concurrently(
+        flows.sparkSession,
+        lambda: collect_bounded(scaler_statistics(flows, measures), "columns"),
+        lambda: find_constants(flows, others),
+        lambda: fit_labels(flows) if "label" in others else None,
+    )
     scales = {
         row.measure_name: Scale(row.mean_value, row.std_value)
         for row in statistics
         if not row.is_constant
     }
-    dropped = {*measures} - {*scales} | {*find_constants(flows, others)}
+    dropped = (set(measures) - set(scales)) | set(constant_others)
     return FeatureFit(
         columns=tuple(name for name in flows.columns if name not in dropped),
         dropped=tuple(name for name in flows.columns if name in dropped),
         scales={name: scales[name] for name in measures if name in scales},
-        labels=fit_labels(flows) if "label" in others and "label" not in dropped else None,
+        labels=None if "label" in dropped else labels,
     )
 
 

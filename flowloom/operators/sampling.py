@@ -26,6 +26,12 @@ _HIGHEST_TICKET = 2**63 - 1
 BAND_DEVIATIONS = 6
 
 
+def check_sample_size(size: int | None) -> None:
+    """Reject a negative size, which a long job should do before it starts."""
+    if size is not None and size < 0:
+        raise ValueError(f"The sample size must not be negative, but is {size}")
+
+
 def sample_exact(
     table: DataFrame,
     size: int | None,
@@ -44,8 +50,7 @@ def sample_exact(
         seed: Chooses the sample.
         row_count: The number of rows, if known.
     """
-    if size is not None and size < 0:
-        raise ValueError(f"The sample size must not be negative, but is {size}")
+    check_sample_size(size)
     if not size:
         return table
     row_count = table.count() if row_count is None else row_count

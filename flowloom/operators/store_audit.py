@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowloom.functions.addresses import address_range, is_present
 from flowloom.functions.labels import record_class
 from flowloom.operators.feeds import Feeds, usable_fetches, with_addresses
-from flowloom.operators.pools import current_addresses, with_fallbacks
+from flowloom.operators.pools import AddressPools, current_addresses, with_fallbacks
 from flowloom.operators.reshaping import endpoints
 from flowloom.operators.sizing import materialize
 from flowloom.schema import ATTACK, MALICIOUS, RECORD_CLASSES
@@ -79,6 +79,18 @@ def attack_source_standing(stored_flows: DataFrame, feeds: Feeds) -> DataFrame:
     )
 
 
+def listed_shares(stored_flows: DataFrame, pools: AddressPools) -> DataFrame:
+    """For each day with attacks, the ``listed_share`` of them that come from the malicious pool."""
+    return (
+        stored_flows.where(F.col("record_class") == ATTACK)
+        .groupBy("source_day", F.col("src_ip").alias("ip"))
+        .count()
+        .join(pools.malicious.for_join(), "ip", "left")
+        .groupBy("source_day")
+        .agg(F.expr("sum(IF(slot IS NULL, 0, count)) / sum(count) AS listed_share"))
+    )
+
+
 def range_mix(stored_flows: DataFrame) -> DataFrame:
     """Flows and distinct addresses per day, class, end of the flow and address range."""
     group = ["source_day", "record_class", "endpoint"]

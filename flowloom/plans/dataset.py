@@ -8,11 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from flowloom.operators.days import distinct_days
 from flowloom.operators.features import preprocess
 from flowloom.operators.feeds import Feeds
-from flowloom.operators.pools import build_pools
-from flowloom.plans.ingest import IngestResult, ingest
+from flowloom.operators.sampling import check_sample_size
+from flowloom.plans.ingest import DEFAULT_DAYS_PER_COMMIT, IngestResult, ingest
 from flowloom.schema import ADDRESS_NAMES, DEFAULT_SAMPLE_SIZE, DEFAULT_SEED
 from flowloom.sources.day_store import DayStore
 from flowloom.sources.deliveries import DaySource
@@ -53,11 +52,12 @@ def build_dataset(
     sample_size: int | None = DEFAULT_SAMPLE_SIZE,
     feature_table: SnapshotTable | None = None,
     seed: int = DEFAULT_SEED,
+    days_per_commit: int = DEFAULT_DAYS_PER_COMMIT,
 ) -> Dataset:
     """Build the address pools, ingest the days and preprocess them together.
 
     Args:
-        days: At least one day.
+        days: At least one day; an empty list is an error.
         source: Where raw flows come from.
         feeds: What the address pools are built from.
         store: Where enriched flows are kept between runs.
@@ -65,9 +65,12 @@ def build_dataset(
         sample_size: The most rows that the feature table may have; None or 0 keeps all.
         feature_table: Where to write the features, by day. With None they are not written.
         seed: Chooses the addresses and the sample.
+        days_per_commit: How many days are ingested together.
     """
-    days = distinct_days(days)
-    ingested = ingest(days, source, build_pools(feeds), store, force=force, seed=seed)
+    check_sample_size(sample_size)
+    ingested = ingest(
+        days, source, feeds, store, force=force, seed=seed, days_per_commit=days_per_commit
+    )
     # The class is left out because it would give the label away.
     features = preprocess(
         ingested.flows.drop("record_class"),

@@ -3,25 +3,30 @@
 from __future__ import annotations
 
 import dataclasses
+import functools
 import itertools
 import logging
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.operators.days import complete_days, distinct_days
 from flowloom.operators.enrichment import enrich
-from flowloom.operators.pools import AddressPools
+from flowloom.operators.feeds import Feeds
+from flowloom.operators.pools import AddressPools, build_pools
 from flowloom.operators.reshaping import conform
 from flowloom.operators.sizing import collect_bounded, local_table
+from flowloom.operators.store_audit import listed_shares
 from flowloom.schema import ADDRESS_NAMES, DEFAULT_SEED, RECORD_CLASSES
+from flowloom.session import concurrently
 from flowloom.sources.day_store import FOLDER_COLUMNS, DayStore
-from flowloom.sources.deliveries import DaySource
+from flowloom.sources.deliveries import DaySource, TableSource
 
 logger = logging.getLogger(__name__)
 
-DEFAULT_ROWS_PER_COMMIT = 2_000_000_000
+DEFAULT_DAYS_PER_COMMIT = 50
+DEFAULT_MIN_LISTED_SHARE = 0.5
 
 
 @dataclasses.dataclass(frozen=True)
@@ -38,12 +43,12 @@ class IngestResult:
 def ingest(
     days: Iterable[str] | None,
     source: DaySource,
-    pools: AddressPools,
+    addresses: AddressPools | Feeds,
     store: DayStore,
     *,
     force: bool = False,
     seed: int = DEFAULT_SEED,
-    rows_per_commit: int = DEFAULT_ROWS_PER_COMMIT,
+    days_per_commit: int = DEFAULT_DAYS_PER_COMMIT,
 ) -> IngestResult:
     """Enrich and store the requested days that the store lacks, then read all of them back.
 
@@ -54,20 +59,26 @@ def ingest(
     Args:
         days: At least one day. Repeats count once; names compare exactly.
         source: Where raw flows come from.
-        pools: The addresses to draw from.
+        addresses: The pools to draw from, or the feeds to build them from if any day needs it.
         store: Where enriched flows are kept.
         force: Recompute complete days too. A day that the source lacks keeps its old rows.
         seed: Chooses the addresses.
-        rows_per_commit: Days are written together until they reach this many rows, which bounds
-            the work that a stopped run loses.
+        days_per_commit: How many days are read, written and committed together. A stopped run
+            loses the work on at most this many, so lower it if days are large.
     """
     days = distinct_days(days)
     complete = store.day_sizes()
+    pending = [day for day in days if force or day not in complete]
+
+    @functools.cache
+    def prepare_pools() -> AddressPools:
+        return build_pools(addresses) if isinstance(addresses, Feeds) else addresses
+
     written: set[str] = set()
-    if pending := [day for day in days if force or day not in complete]:
-        delivery = source.deliver(pending)
-        for sizes in _commit_groups(delivery.day_sizes, rows_per_commit):
-            flows = delivery.flows.where(F.col("source_day").isin(list(sizes)))
+    for group in itertools.batched(pending, days_per_commit):
+        deliver = functools.partial(source.deliver, group)
+        pools, (flows, sizes) = concurrently(store.spark, prepare_pools, deliver)
+        if sizes:
             store.replace(enrich(flows, pools, source.keys, seed=seed, day_sizes=sizes), sizes)
             written.update(sizes)
 
@@ -85,17 +96,27 @@ def ingest(
     return result
 
 
-def _commit_groups(day_sizes: Mapping[str, int], rows_per_commit: int) -> Iterator[dict[str, int]]:
-    group: dict[str, int] = {}
-    rows = 0
-    for day in sorted(day_sizes):
-        group[day] = day_sizes[day]
-        rows += day_sizes[day]
-        if rows >= rows_per_commit:
-            yield group
-            group, rows = {}, 0
-    if group:
-        yield group
+def readdress_stale(
+    store: DayStore,
+    feeds: Feeds,
+    keys: Sequence[str] = (),
+    *,
+    min_listed_share: float = DEFAULT_MIN_LISTED_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> tuple[str, ...]:
+    """Give new addresses to the stored days that have gone stale, and return those days.
+
+    A day is stale if less than ``min_listed_share`` of its attacks come from the current malicious
+    pool. Its stored flows are the input, so this works long after the raw files are gone.
+    """
+    if not store.day_sizes():
+        return ()
+    flows, pools = store.read(), build_pools(feeds)
+    stale = listed_shares(flows, pools).where(F.col("listed_share") < min_listed_share)
+    days = sorted(row.source_day for row in collect_bounded(stale, "stale days"))
+    if not days:
+        return ()
+    return ingest(days, TableSource(flows, keys), pools, store, force=True, seed=seed).written
 
 
 def import_store(stored_flows: DataFrame, store_files: DataFrame, store: DayStore) -> None:

@@ -11,9 +11,8 @@ from flowloom.operators import store_audit
 from flowloom.operators.days import count_run, plan_ingest
 from flowloom.operators.enrichment import classify
 from flowloom.operators.features import preprocess
-from flowloom.operators.pools import build_pools
 from flowloom.operators.reshaping import conform
-from flowloom.plans.ingest import IngestResult, import_store, ingest
+from flowloom.plans.ingest import import_store, ingest, readdress_stale
 from flowloom.queries.features import FEATURE_TYPES, ID_TYPES
 from flowloom.schema import ADDRESS_TYPES, FLOW_TYPES
 from flowloom.session import scratch_folder
@@ -32,11 +31,13 @@ def _existing_store(spark: SparkSession, data_dir: str) -> DayStore:
     return store
 
 
-def _update(spark: SparkSession, data_dir: str, store: DayStore, force: bool) -> IngestResult:
+def _update(store: DayStore, data_dir: str, days: Sequence[str], force: bool) -> Sequence[str]:
+    """Ingest the days from the typed flows, and return those that were written."""
+    spark = store.spark
     flows = read_table(spark, data_dir, "flows")
     source = TableSource(flows, ["flow_id"], read_catalog(spark, data_dir))
-    pools = build_pools(read_feeds(spark, data_dir))
-    return ingest(read_requested_days(spark, data_dir), source, pools, store, force=force)
+    feeds = read_feeds(spark, data_dir)
+    return ingest(days, source, feeds, store, force=force).written if days else ()
 
 
 def _with_origin(flows: DataFrame, written: Sequence[str], otherwise: str) -> DataFrame:
@@ -48,15 +49,23 @@ def _with_origin(flows: DataFrame, written: Sequence[str], otherwise: str) -> Da
 
 def ingest_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested days, after reusing the complete ones and writing the others that exist."""
-    result = _update(spark, data_dir, _existing_store(spark, data_dir), force=False)
-    return _with_origin(result.flows, result.written, "reused")
+    store, days = _existing_store(spark, data_dir), read_requested_days(spark, data_dir)
+    written = _update(store, data_dir, days, force=False)
+    return _with_origin(store.read(days), written, "reused")
 
 
 def force_refresh_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole store, after recomputing the requested days with current feeds and flows."""
     store = _existing_store(spark, data_dir)
-    result = _update(spark, data_dir, store, force=True)
-    return _with_origin(store.read(), result.written, "kept")
+    written = _update(store, data_dir, read_requested_days(spark, data_dir), force=True)
+    return _with_origin(store.read(), written, "kept")
+
+
+def readdress_stale_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole store, after redrawing the days on which most attackers are no longer listed."""
+    store = _existing_store(spark, data_dir)
+    written = readdress_stale(store, read_feeds(spark, data_dir), ["flow_id"])
+    return _with_origin(store.read(), written, "kept")
 
 
 def read_day_store(spark: SparkSession, data_dir: str) -> DataFrame:

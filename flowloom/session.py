@@ -5,8 +5,11 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
@@ -54,3 +57,14 @@ def checkpoint(table: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, where it outlives any executor."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side and return their results.
+
+    Executors then stay busy while one step is between jobs or down to its last tasks. Each step
+    inherits the caller's job group and tags.
+    """
+    with ThreadPoolExecutor(len(steps)) as threads:
+        runs = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [run.result() for run in runs]

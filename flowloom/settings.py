@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 
+from flowloom.plans.ingest import DEFAULT_DAYS_PER_COMMIT
 from flowloom.schema import DEFAULT_SAMPLE_SIZE, DEFAULT_SEED, POOL_KINDS
 from flowloom.sources.feed_files import FeedFile
 
@@ -25,6 +26,7 @@ class Settings:
         store_format: 'parquet' or 'csv'.
         infer_types: Type all columns by their values, instead of just the standard ones.
         drop_repeated_headers: Leave out header lines in the middle of a file.
+        days_per_commit: How many days are ingested together, and so lost if the run stops.
         sample_size: The most rows that the feature table may have; 0 keeps all.
         write_features: Whether the feature table is stored.
         seed: Chooses the addresses and the sample.
@@ -39,6 +41,7 @@ class Settings:
     store_format: str = "parquet"
     infer_types: bool = True
     drop_repeated_headers: bool = False
+    days_per_commit: int = DEFAULT_DAYS_PER_COMMIT
     sample_size: int = DEFAULT_SAMPLE_SIZE
     write_features: bool = True
     seed: int = DEFAULT_SEED

@@ -62,7 +62,7 @@ class DayStore:
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet") -> None:
         if file_format not in _WRITE_OPTIONS:
             raise ValueError(f"Unknown file format {file_format!r}; use 'parquet' or 'csv'")
-        self._spark = spark
+        self.spark = spark
         self._root = Folder(spark, root)
         self._log = CommitLog(self._root)
         self._file_format = file_format
@@ -90,6 +90,13 @@ class DayStore:
         if not self._log.has_batch(batch):
             self.commit(dataclasses.replace(self.stage(flows, day_sizes), batch=batch))
 
+    def compact(self) -> None:
+        """Rewrite the days that many appends have left in many small files."""
+        days = {day for day, writes in self._writes_by_day().items() if len(writes) > 1}
+        if days:
+            sizes = {day: rows for day, rows in self.day_sizes().items() if day in days}
+            self.replace(self.read(days), sizes)
+
     def stage(self, flows: DataFrame, day_sizes: Mapping[str, int] | None = None) -> Write:
         """Write flows with a ``source_day`` and a ``record_class``, unseen by readers as yet.
 
@@ -128,7 +135,7 @@ class DayStore:
                 path for day, path in folders.items() if day in wanted and write in stored[day]
             ]
         if not paths:
-            return local_table(self._spark, [], "source_day string, record_class string")
+            return local_table(self.spark, [], "source_day string, record_class string")
         return union_widened([self._scan(*layout, found) for layout, found in paths.items()])
 
     def unused_folders(self) -> list[str]:
@@ -168,9 +175,9 @@ class DayStore:
 
     def _scan(self, file_format: str, ddl: str, paths: list[str]) -> DataFrame:
         if not paths:
-            return local_table(self._spark, [], ddl)
+            return local_table(self.spark, [], ddl)
         schema = T.StructType.fromDDL(ddl)
-        reader = self._spark.read.format(file_format).schema(schema)
+        reader = self.spark.read.format(file_format).schema(schema)
         flows = reader.options(basePath=self.path, **_READ_OPTIONS[file_format]).load(paths)
         if file_format == "csv":
             flows = _missing_as_null(flows)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar, Protocol
+from typing import ClassVar, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from flowloom.operators.csv_schemas import infer_columns
 from flowloom.operators.days import count_days, distinct_days
 from flowloom.operators.sizing import Measured, collect_bounded, local_lookup
 from flowloom.schema import FLOW_COLUMNS, CsvColumn
+from flowloom.session import checkpoint
 from flowloom.sources.text_lines import read_numbered_parts, read_text_files
 from flowloom.sources.versions import AppendTable
 
@@ -28,8 +29,7 @@ QUARANTINE_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
-class Delivery:
+class Delivery(NamedTuple):
     """Raw flows with their ``source_day``, and the size of each day that was found, even if 0."""
 
     flows: DataFrame
@@ -147,11 +147,12 @@ class CsvSource:
         checked = csv_records.under_headers(lines, headers, columns)
         if self.drop_repeated_headers:
             checked = checked.where("line_text != header_line")
-        tallies = collect_bounded(csv_records.count_records(checked, headers), "files")
-        records = {row.file_name: row.records for row in tallies}
-        checked = tag_days(checked, files)
+        verdicts = checkpoint(csv_records.count_verdicts(checked))
+        tallies = collect_bounded(csv_records.count_records(verdicts, headers), "files")
         if malformed_count := sum(row.malformed for row in tallies):
             logger.warning("Setting %d malformed records aside", malformed_count)
             if self.quarantine is not None:
-                self.quarantine.append(csv_records.malformed(checked))
-        return checked, {day: records[name] for day, name in files.items() if name in records}
+                self.quarantine.append(tag_days(csv_records.malformed(verdicts), files))
+        records = {row.file_name: row.records for row in tallies}
+        day_sizes = {day: records[name] for day, name in files.items() if name in records}
+        return tag_days(checked, files), day_sizes

@@ -6,7 +6,6 @@ is no watermark: a flow counts however late it is, and the state is only as larg
 
 from __future__ import annotations
 
-import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -34,7 +33,6 @@ def start_scaler_statistics(
     flows: DataFrame, run: StreamRun, *, table: SnapshotTable, measures: Sequence[str] = MEASURES
 ) -> StreamingQuery:
     """Keep each measure's mean, deviation and constant flag. The state is one row per measure."""
-    run = dataclasses.replace(run, state_partitions=run.state_partitions or 1)
     return run.publish(scaler_statistics(flows, measures), table.publish)
 
 

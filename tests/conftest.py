@@ -6,7 +6,7 @@ import pytest
 
 from flowloom.session import build_session
 from tests import awkward_tables
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,14 +45,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Take the paths meant for large data: no broadcasts, and no merging of small partitions."""
-    configure(
-        {
-            "spark.flowloom.broadcastLimitBytes": "-1",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

@@ -19,6 +19,14 @@ from flowloom.sources.tables import TABLE_SCHEMAS
 INF = math.inf
 NAN = math.nan
 
+# Settings under which small tables take the paths meant for large ones: no broadcasts, and no
+# merging of small partitions.
+AS_IF_LARGE = {
+    "spark.flowloom.broadcastLimitBytes": "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def write_tables(folder, tables):
     """Write every input table from tuples or dicts; those not given are empty."""

@@ -11,6 +11,7 @@ from flowloom.queries import store as jobs
 from flowloom.queries.common_sql import COMPLETE_DAYS, FLOW_LIST, RECORD_CLASS
 from flowloom.queries.day_files_sql import DAY_FILE_VIEWS, REQUESTED_RECORDS
 from flowloom.queries.features_sql import feature_table
+from flowloom.queries.store_sql import ATTACK_SOURCE_STANDING
 from flowloom.sources.day_store import DayStore
 from flowloom.sources.deliveries import TableSource
 from tests.awkward_tables import DAYS
@@ -81,7 +82,7 @@ def test_a_refresh_replaces_whole_days_and_only_those(flows, pools, store):
 def test_a_restart_finishes_a_run_that_died(spark, flows, pools, store, tmp_path):
     dying = flows.withColumn("label", F.expr("IF(id = 398, raise_error('lost'), label)"))
     with pytest.raises(PySparkException, match="lost"):
-        ingest(WEEK, TableSource(dying, ["id"]), pools, store, rows_per_commit=1)
+        ingest(WEEK, TableSource(dying, ["id"]), pools, store, days_per_commit=1)
     assert store.day_sizes() == {"day0": 100, "day1": 100}
 
     source = TableSource(flows, ["id"])
@@ -165,6 +166,21 @@ def test_force_refresh_days(spark, any_dir):
     assert_store_holds(rows, any_dir, f"{REQUESTED} INTERSECT {AVAILABLE}", COMPLETE_DAYS, "kept")
 
 
+def test_readdress_stale_days(spark, any_dir):
+    rows = jobs.readdress_stale_days(spark, any_dir).collect()
+    stale = f"""SELECT source_day FROM ({ATTACK_SOURCE_STANDING}) GROUP BY source_day
+                HAVING sum(day_share * (standing = 'listed')::INT) < 0.5"""
+    expected = run_sql(
+        f"""SELECT src_ip, dst_ip, source_day, flow_id,
+                   IF(source_day IN ({stale}), 'written', 'kept'), record_class, {FLOW_LIST}
+            FROM stored_flows WHERE source_day IN ({COMPLETE_DAYS})""",
+        any_dir,
+    )
+    assert_same_rows([row[2:] for row in rows], [row[2:] for row in expected])
+    assert {row[:5] for row in rows if row.origin == "kept"} <= {row[:5] for row in expected}
+    assert_drawn_from_pools([row for row in rows if row.origin == "written"], any_dir)
+
+
 def test_ingest_days_and_the_data_set_built_from_them(spark, any_dir):
     rows = day_files.ingest_days(spark, any_dir).collect()
     expected = f"""WITH {DAY_FILE_VIEWS}

@@ -70,7 +70,10 @@ def test_a_replayed_batch_of_flows_is_stored_once(spark, tmp_path, deliver, monk
     deliver(flows.where("id < 100"), job)
     in_one_go = enrich(flows, pools, ["id"], day_sizes=10_000)
     assert sorted(store.read().collect()) == sorted(in_one_go.collect())
-    assert store.day_sizes() == {"0": 150, "1": 150}
+
+    store.compact()
+    assert store.day_sizes() == {"0": 150, "1": 150} and len(store.read().inputFiles()) == 2
+    assert sorted(store.read().collect()) == sorted(in_one_go.collect())
 
 
 def test_a_stop_between_store_and_quarantine_loses_nothing(spark, tmp_path, deliver, monkeypatch):
