@@ -26,9 +26,9 @@ from flowloom.schema import FLOW_COLUMNS
 from flowloom.session import build_session
 from flowloom.settings import load_settings
 from flowloom.sources.day_store import DayStore
-from flowloom.sources.deliveries import QUARANTINE_SCHEMA, CsvSource, plain_files
+from flowloom.sources.deliveries import CsvSource, plain_files
 from flowloom.sources.feed_files import read_feed_files
-from flowloom.sources.versions import AppendTable, SnapshotTable
+from flowloom.sources.versions import SnapshotTable
 
 _JOB_MODULES = (day_files, store, feeds, enrichment, features, profiles, addresses, streams, models)
 
@@ -49,7 +49,7 @@ def _build(options: argparse.Namespace) -> None:
     source = CsvSource(
         settings.catalog,
         plain_files(spark, settings.day_files),
-        AppendTable(spark, f"{settings.output}/quarantine", QUARANTINE_SCHEMA),
+        DayStore(spark, f"{settings.output}/quarantine"),
         columns=None if settings.infer_types else FLOW_COLUMNS,
         drop_repeated_headers=settings.drop_repeated_headers,
     )

@@ -98,8 +98,13 @@ def _positions(columns: Sequence[CsvColumn], sql_type: str) -> str:
 
 
 def malformed(checked: DataFrame) -> DataFrame:
-    """The records that cannot be parsed. Empty lines are no records at all."""
-    return checked.where("fault != 'empty'")
+    """The unparsable records of lines with a ``source_day``, as a class of their own.
+
+    Empty lines are no records at all.
+    """
+    return checked.where("fault != 'empty'").selectExpr(
+        "source_day", "'malformed' AS record_class", "file_name", "line_no", "fault", "line_text"
+    )
 
 
 def count_verdicts(checked: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -139,7 +139,7 @@ def fit_features(flows: DataFrame, keep: Sequence[str] = ()) -> FeatureFit:
     )
 
 
-def preprocess(
+def fit_and_apply(
     flows: DataFrame,
     *,
     sample_size: int | None = None,
@@ -147,8 +147,8 @@ def preprocess(
     keep: Sequence[str] = (),
     seed: int = DEFAULT_SEED,
     row_count: int | None = None,
-) -> DataFrame:
-    """Build the feature table of ``flows``. A table without rows is returned as it is.
+) -> tuple[DataFrame, FeatureFit | None]:
+    """The feature table of ``flows`` and its fit. A table without rows stays as it is, unfitted.
 
     Args:
         flows: Any table; a column named ``label`` is encoded and other numbers are scaled.
@@ -162,5 +162,11 @@ def preprocess(
     if sample is not flows:
         sample = checkpoint(sample)
     elif not row_count and flows.isEmpty():
-        return flows
-    return fit_features(sample, keep=[*keys, *keep]).apply(sample)
+        return flows, None
+    fit = fit_features(sample, keep=[*keys, *keep])
+    return fit.apply(sample), fit
+
+
+def preprocess(flows: DataFrame, **options: Any) -> DataFrame:
+    """Just the feature table of :func:`fit_and_apply`, which describes the options."""
+    return fit_and_apply(flows, **options)[0]

@@ -73,6 +73,12 @@ def materialize(table: DataFrame) -> Measured:
     return measure(checkpoint(table))
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with too many rows for one task, and the number of ``_shares`` that each needs."""
+    shares = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS _shares"))
+    return shares.where("_shares > 1")
+
+
 def look_up(rows: DataFrame, lookup: Measured, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a lookup table of any size, however many of them share a key.
 
@@ -82,11 +88,10 @@ def look_up(rows: DataFrame, lookup: Measured, on: Sequence[str], how: str = "le
     keys = list(on)
     if lookup.is_small():
         return rows.join(lookup.for_join(), keys, how)
-    shares = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS _shares"))
-    hot_keys = materialize(shares.where("_shares > 1")).for_join()
+    hot = materialize(hot_keys(rows, keys)).for_join()
 
     def with_shares(table: DataFrame) -> DataFrame:
-        return table.join(hot_keys, keys, "left").fillna({"_shares": 1})
+        return table.join(hot, keys, "left").fillna({"_shares": 1})
 
     plain = [field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
     salt = F.pmod(F.xxhash64(*map(quoted, plain)), "_shares")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,7 @@ from flowloom.functions import kernels
 from flowloom.functions.addresses import is_present, is_private
 from flowloom.functions.labels import is_attack
 from flowloom.operators.reshaping import union_tagged, with_totals
-from flowloom.operators.sizing import Measured, look_up, materialize, measure
+from flowloom.operators.sizing import Measured, hot_keys, look_up, materialize, measure
 from flowloom.session import checkpoint
 
 # A task that merges links gets about this many: fewer are not worth a task, more take much memory.
@@ -21,7 +22,7 @@ MIN_LINKS_PER_TASK = 25_000
 MAX_LINKS_PER_TASK = 2_000_000
 
 # The most hops that are explored between two checkpoints.
-MAX_STRIDE = 8
+MAX_STRIDE = 9
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -102,30 +103,31 @@ def shortest_hops(steps: DataFrame, origins: DataFrame) -> DataFrame:
     """Search breadth first along steps from ``ip`` to ``next_ip``, from all origins at once.
 
     Steps into addresses already reached are dropped as the search goes on. The first levels are
-    wide and the later ones thin, so ever more hops are taken between two checkpoints.
+    wide and the later ones thin, so ever more hops are taken between two checkpoints. As long as
+    a hub remains, hops are taken one by one, because only the first of a stride can be salted.
     """
     starts = origins.distinct().selectExpr("ip", "0 AS hops", "ip AS nearest_origin")
     newest = frontier = materialize(starts)
     reached = [newest.table]
     open_steps = steps.distinct()
-    depth, stride = 0, 2
+    depth, stride, has_hub = 0, 1, True
     while frontier.rows:
-        closed = newest.for_join().selectExpr("ip AS next_ip")
-        open_steps = checkpoint(open_steps.join(closed, "next_ip", "left_anti"))
-        levels = [_advance(frontier.for_join(), open_steps)]
+        closed = replace(newest, table=newest.table.selectExpr("ip AS next_ip"))
+        open_steps = checkpoint(look_up(open_steps, closed, ["next_ip"], "left_anti"))
+        has_hub = has_hub and not hot_keys(open_steps, ["ip"]).isEmpty()
+        stride = 1 if has_hub else min(3 * stride, MAX_STRIDE)
+        levels = [_arrivals(look_up(open_steps, frontier, ["ip"], "inner"))]
         while len(levels) < stride:
-            levels.append(_advance(levels[-1], open_steps))
+            levels.append(_arrivals(open_steps.join(levels[-1], "ip")))
         newest = materialize(_nearest(reduce(DataFrame.union, levels)))
         reached.append(newest.table)
         depth += stride
-        stride = min(2 * stride, MAX_STRIDE)
         frontier = measure(newest.table.where(F.col("hops") == depth))
     return reduce(DataFrame.union, reached)
 
 
-def _advance(level: DataFrame, steps: DataFrame) -> DataFrame:
-    arrivals = steps.join(level, "ip")
-    return _nearest(arrivals.selectExpr("next_ip AS ip", "hops + 1 AS hops", "nearest_origin"))
+def _arrivals(steps_taken: DataFrame) -> DataFrame:
+    return _nearest(steps_taken.selectExpr("next_ip AS ip", "hops + 1 AS hops", "nearest_origin"))
 
 
 def _nearest(arrivals: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from flowloom.operators.features import preprocess
+from flowloom.operators.features import fit_and_apply
 from flowloom.operators.feeds import Feeds
 from flowloom.operators.sampling import check_sample_size
 from flowloom.plans.ingest import DEFAULT_DAYS_PER_COMMIT, IngestResult, ingest
@@ -72,7 +72,7 @@ def build_dataset(
         days, source, feeds, store, force=force, seed=seed, days_per_commit=days_per_commit
     )
     # The class is left out because it would give the label away.
-    features = preprocess(
+    features, fit = fit_and_apply(
         ingested.flows.drop("record_class"),
         sample_size=sample_size,
         keys=["source_day", *source.keys] if source.keys else (),
@@ -82,7 +82,7 @@ def build_dataset(
     )
     path = None
     if feature_table is not None:
-        path = write_features(features, feature_table)
+        path = write_features(features, feature_table, fit)
         features = feature_table.read()
     kept_rows = min(ingested.total_rows, sample_size or ingested.total_rows)
     dataset = Dataset(ingested, features, kept_rows, path)

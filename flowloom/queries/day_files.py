@@ -14,10 +14,10 @@ from flowloom.queries.features import FEATURE_TYPES
 from flowloom.schema import ADDRESS_TYPES, FLOW_TYPES
 from flowloom.session import scratch_folder
 from flowloom.sources.day_store import DayStore
-from flowloom.sources.deliveries import QUARANTINE_SCHEMA, CsvSource, archived_lines, numbered_parts
+from flowloom.sources.deliveries import CsvSource, archived_lines, numbered_parts
 from flowloom.sources.tables import read_catalog, read_feeds, read_requested_days, read_table
 from flowloom.sources.text_lines import write_numbered_parts
-from flowloom.sources.versions import AppendTable, SnapshotTable
+from flowloom.sources.versions import SnapshotTable
 
 _LINE_KEY_TYPES = {"source_day": "string", "line_no": "bigint"}
 
@@ -26,7 +26,7 @@ def _restored_day_files(spark: SparkSession, data_dir: str) -> CsvSource:
     """Restore the archived lines to CSV files, and read days from those."""
     root = scratch_folder(spark, "day-files")
     write_numbered_parts(read_table(spark, data_dir, "flow_csv_lines"), root)
-    quarantine = AppendTable(spark, scratch_folder(spark, "quarantine"), QUARANTINE_SCHEMA)
+    quarantine = DayStore(spark, scratch_folder(spark, "quarantine"))
     return CsvSource(read_catalog(spark, data_dir), numbered_parts(spark, root), quarantine)
 
 

@@ -16,9 +16,9 @@ from flowloom.queries.features import ID_TYPES
 from flowloom.schema import ADDRESS_TYPES, FLOW_TYPES
 from flowloom.session import scratch_folder
 from flowloom.sources.day_store import DayStore
-from flowloom.sources.deliveries import QUARANTINE_SCHEMA, tag_days
+from flowloom.sources.deliveries import tag_days
 from flowloom.sources.tables import read_catalog, read_feeds, read_table
-from flowloom.sources.versions import AppendTable, SnapshotTable
+from flowloom.sources.versions import SnapshotTable
 from flowloom.streaming import ingest, summaries
 from flowloom.streaming.backfill import backfill
 from flowloom.streaming.sinks import StreamRun
@@ -38,7 +38,7 @@ def stream_ingest_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's stored and quarantined records after all lines have been parsed on arrival."""
     folder = scratch_folder(spark, "day-file-stream")
     store = DayStore(spark, f"{folder}/store")
-    quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
+    quarantine = DayStore(spark, f"{folder}/quarantine")
     lines = read_table(spark, data_dir, "flow_csv_lines")
     headers, catalog = file_headers(lines), read_catalog(spark, data_dir)
     job = partial(
@@ -52,7 +52,7 @@ def stream_ingest_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         store.read()
         .selectExpr("source_day", "record_class AS fate")
-        .union(quarantine.read().selectExpr("source_day", "'malformed'"))
+        .union(quarantine.read().select("source_day", "record_class"))
         .union(tag_days(headers.table, catalog).selectExpr("source_day", "'header'"))
         .groupBy("source_day")
         .agg(

@@ -28,8 +28,6 @@ from flowloom.sources.versions import CommitLog, new_version, restore_columns, v
 
 FOLDER_COLUMNS = ("source_day", "record_class")
 
-# CSV files may hold line breaks within quotes. Such a file is read by one task, so it is kept
-# to a moderate number of rows.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -37,6 +35,8 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# CSV files may hold line breaks within quotes. Such a file is read by one task, so it is kept
+# to a moderate number of rows.
 _WRITE_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "maxRecordsPerFile": 1_000_000}}
 _READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": True}}
 
@@ -87,7 +87,7 @@ class DayStore:
         self, flows: DataFrame, batch: str, day_sizes: Mapping[str, int] | None = None
     ) -> None:
         """Add flows to their days, unless a batch of this name has been added before."""
-        if not self._log.has_batch(batch):
+        if day_sizes != {} and all(record["batch"] != batch for record in self._log.records()):
             self.commit(dataclasses.replace(self.stage(flows, day_sizes), batch=batch))
 
     def compact(self) -> None:
@@ -125,25 +125,20 @@ class DayStore:
 
         Days that are not complete give nothing, and the folders of other days are not opened.
         """
-        stored = self._writes_by_day()
-        wanted = set(stored) if days is None else set(days) & set(stored)
-        writes = {write.version: write for day in sorted(wanted) for write in stored[day]}
         paths: dict[tuple[str, str], list[str]] = defaultdict(list)
-        for write in writes.values():
+        for write, its_days in self._current_writes(days):
             folders = self._root.partitions("source_day", write.version)
-            paths[write.file_format, write.schema] += [
-                path for day, path in folders.items() if day in wanted and write in stored[day]
-            ]
+            filled = [day for day in its_days if write.day_sizes[day]]
+            if lost := [day for day in filled if day not in folders]:
+                raise FileNotFoundError(f"{self.path} has lost the files of {lost}; refresh them")
+            paths[write.file_format, write.schema] += [folders[day] for day in filled]
         if not paths:
             return local_table(self.spark, [], "source_day string, record_class string")
         return union_widened([self._scan(*layout, found) for layout, found in paths.items()])
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced days and unfinished writes, which a retention job may remove."""
-        days_in_use = defaultdict(set)
-        for day, writes in self._writes_by_day().items():
-            for write in writes:
-                days_in_use[write.version].add(day)
+        days_in_use = {write.version: set(days) for write, days in self._current_writes()}
         replaced = [
             path
             for version, days in days_in_use.items()
@@ -162,6 +157,15 @@ class DayStore:
                 current[day].append(write)
         return current
 
+    def _current_writes(self, days: Iterable[str] | None = None) -> list[tuple[Write, list[str]]]:
+        """The writes that hold the given days, or all, each with those of them that it holds."""
+        stored = self._writes_by_day()
+        found: dict[str, tuple[Write, list[str]]] = {}
+        for day in sorted(stored if days is None else stored.keys() & set(days)):
+            for write in stored[day]:
+                found.setdefault(write.version, (write, []))[1].append(day)
+        return list(found.values())
+
     def _add_empty_classes(self, version: str, columns: list[str]) -> None:
         """Give a class without rows a file with just the header, so that other tools find both."""
         header = io.StringIO()

@@ -16,18 +16,14 @@ from flowloom.operators.days import count_days, distinct_days
 from flowloom.operators.sizing import Measured, collect_bounded, local_lookup
 from flowloom.schema import FLOW_COLUMNS, CsvColumn
 from flowloom.session import checkpoint
+from flowloom.sources.day_store import DayStore
 from flowloom.sources.text_lines import read_numbered_parts, read_text_files
-from flowloom.sources.versions import AppendTable
 
 logger = logging.getLogger(__name__)
 
 # Takes file names and gives the lines of those files that exist.
 LineReader = Callable[[Collection[str]], DataFrame]
 
-QUARANTINE_SCHEMA = (
-    "source_day string, file_name string, line_no bigint, fault string, line_text string"
-)
-
 
 class Delivery(NamedTuple):
     """Raw flows with their ``source_day``, and the size of each day that was found, even if 0."""
@@ -83,6 +79,27 @@ def tag_days(lines: DataFrame, catalog: Mapping[str, str]) -> DataFrame:
     return lines.join(days, "file_name")
 
 
+class DayTally(NamedTuple):
+    """Each day's numbers of well-formed and of malformed records, and the malformed ones."""
+
+    day_sizes: dict[str, int]
+    malformed_counts: dict[str, int]
+    malformed: DataFrame
+
+
+def tally_days(checked: DataFrame, headers: Measured, catalog: Mapping[str, str]) -> DayTally:
+    """Go once through checked lines, for the catalogued days whose files have a header."""
+    verdicts = checkpoint(csv_records.count_verdicts(checked))
+    rows = collect_bounded(csv_records.count_records(verdicts, headers), "files")
+    by_file = {row.file_name: row for row in rows}
+    by_day = {day: by_file[name] for day, name in catalog.items() if name in by_file}
+    return DayTally(
+        day_sizes={day: counts.records for day, counts in by_day.items()},
+        malformed_counts={day: counts.malformed for day, counts in by_day.items()},
+        malformed=csv_records.malformed(tag_days(verdicts, catalog)),
+    )
+
+
 def header_names(headers: Measured) -> list[str]:
     """The distinct names in the headers, leftmost first."""
     names = headers.table.select(F.posexplode("header")).groupBy("col").agg(F.min("pos"))
@@ -97,14 +114,14 @@ class CsvSource:
     Attributes:
         catalog: The name of each day's file; names cannot be derived from days.
         read_lines: How the files are read.
-        quarantine: Where malformed records are set aside. They are counted in the log in any case.
+        quarantine: Where each day's malformed records are kept. The log counts them in any case.
         columns: The typed columns. If None, all columns are typed by their values.
         drop_repeated_headers: By default such a line is a record and, by its label, an attack.
     """
 
     catalog: Mapping[str, str]
     read_lines: LineReader
-    quarantine: AppendTable | None = None
+    quarantine: DayStore | None = None
     columns: Sequence[CsvColumn] | None = FLOW_COLUMNS
     drop_repeated_headers: bool = False
     keys: ClassVar[Sequence[str]] = ("line_no",)
@@ -147,12 +164,15 @@ class CsvSource:
         checked = csv_records.under_headers(lines, headers, columns)
         if self.drop_repeated_headers:
             checked = checked.where("line_text != header_line")
-        verdicts = checkpoint(csv_records.count_verdicts(checked))
-        tallies = collect_bounded(csv_records.count_records(verdicts, headers), "files")
-        if malformed_count := sum(row.malformed for row in tallies):
-            logger.warning("Setting %d malformed records aside", malformed_count)
-            if self.quarantine is not None:
-                self.quarantine.append(tag_days(csv_records.malformed(verdicts), files))
-        records = {row.file_name: row.records for row in tallies}
-        day_sizes = {day: records[name] for day, name in files.items() if name in records}
-        return tag_days(checked, files), day_sizes
+        tally = tally_days(checked, headers, files)
+        self._set_aside(tally.malformed, tally.malformed_counts)
+        return tag_days(checked, files), tally.day_sizes
+
+    def _set_aside(self, malformed: DataFrame, counts: Mapping[str, int]) -> None:
+        """Replace the days in the quarantine, which also clears those whose file was repaired."""
+        if any(counts.values()):
+            logger.warning("Setting %d malformed records aside", sum(counts.values()))
+        if self.quarantine is not None:
+            earlier = self.quarantine.day_sizes()
+            if changed := {day: rows for day, rows in counts.items() if rows or earlier.get(day)}:
+                self.quarantine.replace(malformed, changed)

@@ -10,21 +10,29 @@ from flowloom.operators.sizing import measure
 from flowloom.sources.filesystem import Folder
 from flowloom.sources.versions import SnapshotTable
 
+FIT_FOLDER = "_fit"
+
 _FIT_FILE = "fit.json"
 _LABEL_SCHEMA = "label_text string, label_code bigint"
 
 
-def write_features(features: DataFrame, target: SnapshotTable) -> str:
+def write_features(
+    features: DataFrame, target: SnapshotTable, fit: FeatureFit | None = None
+) -> str:
     """Publish one snapshot per ``source_day``, or a single one if there is no such column.
 
     All earlier snapshots are replaced, because features scaled in different runs do not mix.
-    Returns the folder that holds the new ones.
+    Returns the folder of the new ones. The ``fit``, which says what the label codes mean, is
+    saved in its subfolder ``_fit``.
     """
-    if "source_day" not in features.columns or len(features.columns) == 1:
-        return target.publish(features)
-    folders = ["source_day"]
-    gathered = gather_small_days(features, count_days(features), folders)
-    return target.publish(gathered, folders=folders)
+    if "source_day" in features.columns and len(features.columns) > 1:
+        gathered = gather_small_days(features, count_days(features), ["source_day"])
+        path = target.publish(gathered, folders=["source_day"])
+    else:
+        path = target.publish(features)
+    if fit is not None:
+        save_fit(features.sparkSession, fit, f"{path}/{FIT_FOLDER}")
+    return path
 
 
 def save_fit(spark: SparkSession, fit: FeatureFit, path: str) -> None:

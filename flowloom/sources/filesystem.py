@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from typing import Any
 from urllib.parse import unquote
@@ -70,12 +71,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file, which readers see whole or not at all. It must not exist yet."""
-        target = self._locate(name)
-        draft = self._hadoop_path(target.getParent(), f".draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = posixpath.join(posixpath.dirname(name), f".draft-{uuid.uuid4().hex}")
+        stream = self._system.create(self._locate(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a finished file or folder its public name, which must not be taken."""
+        target = self._locate(new_name)
+        if not self._system.exists(target.getParent()):
+            self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._locate(name), target):
+            raise FileExistsError(f"{self.path}/{new_name}")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowloom.functions.values import quoted
-from flowloom.operators.sizing import local_table
 from flowloom.sources.filesystem import Folder
 
 VERSION_COLUMN = "store_version"
@@ -38,10 +37,6 @@ class CommitLog:
             self._records.append(self._root.read_json(self._next_name()))
         return list(self._records)
 
-    def has_batch(self, batch: str) -> bool:
-        """Whether a record names this batch."""
-        return any(record.get("batch") == batch for record in self.records())
-
     def append(self, record: dict[str, Any]) -> None:
         """Add a record after the last one."""
         self.records()
@@ -109,28 +104,3 @@ class SnapshotTable:
         """Folders of replaced or unfinished writes, which a retention job may remove."""
         current = {record["version"] for record in self._log.records()[-1:]}
         return versions_other_than(self._root, current)
-
-
-class AppendTable:
-    """A Parquet table with a fixed schema that grows by whole batches."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
-        self._spark = spark
-        self._root = Folder(spark, root)
-        self._log = CommitLog(self._root)
-        self._schema = schema
-
-    def append(self, table: DataFrame, batch: str | None = None) -> None:
-        """Add the schema's columns of ``table``, unless a batch of this name has been added."""
-        if batch is not None and self._log.has_batch(batch):
-            return
-        version = new_version()
-        table.to(T.StructType.fromDDL(self._schema)).write.parquet(f"{self._root.path}/{version}")
-        self._log.append({"version": version, "batch": batch})
-
-    def read(self) -> DataFrame:
-        """All rows added so far."""
-        paths = [f"{self._root.path}/{record['version']}" for record in self._log.records()]
-        if not paths:
-            return local_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-import itertools
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flowloom.sources.filesystem import Folder
 from flowloom.streaming.sinks import StreamRun
 
+_MIN_ROWS_PER_FILE = 10_000
+
 
 def backfill(
     table: DataFrame,
@@ -24,13 +27,24 @@ def backfill(
     The parts are of about equal size and follow the non-null numeric column ``arrival``. The job
     stops after each and resumes from ``<folder>/checkpoint``, as it will for any later delivery.
     """
-    inbox = f"{folder}/inbox"
-    run = StreamRun(f"{folder}/checkpoint")
+    spark = table.sparkSession
+    _stage_deliveries(table, arrival, f"{folder}/staged", deliveries)
+    root, run = Folder(spark, folder), StreamRun(f"{folder}/checkpoint")
+    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+    for delivery in sorted(root.partitions("delivery", "staged"), key=int):
+        root.move(f"staged/delivery={delivery}", f"inbox/{delivery}")
+        start(reader.parquet(f"{folder}/inbox"), run).awaitTermination()
+
+
+def _stage_deliveries(table: DataFrame, arrival: str, path: str, deliveries: int) -> None:
+    """Write all parts in one job, each as enough files to keep every core busy."""
     shares = F.lit([step / deliveries for step in range(deliveries)])
-    starts = table.agg(F.percentile_approx(arrival, shares, 100)).collect()[0][0] or []
-    for low, high in itertools.pairwise([None, *starts[1:], None]):
-        part = table if low is None else table.where(F.col(arrival) > low)
-        part = part if high is None else part.where(F.col(arrival) <= high)
-        part.write.mode("append").parquet(inbox)
-        stream = table.sparkSession.readStream.schema(table.schema).parquet(inbox)
-        start(stream, run).awaitTermination()
+    rows, starts = table.agg(F.count("*"), F.percentile_approx(arrival, shares, 100)).collect()[0]
+    if not rows:
+        table.write.parquet(f"{path}/delivery=0")
+        return
+    delivery = sum(((F.col(arrival) > start).cast("int") for start in starts[1:]), F.lit(0))
+    files = deliveries * table.sparkSession.sparkContext.defaultParallelism
+    rows_per_file = max(_MIN_ROWS_PER_FILE, math.ceil(rows / files))
+    writer = table.withColumn("delivery", delivery).write.partitionBy("delivery")
+    writer.option("maxRecordsPerFile", rows_per_file).parquet(path)

@@ -14,8 +14,7 @@ from flowloom.operators.pools import MAX_PRIVATE_ADDRESSES, AddressPools
 from flowloom.operators.sizing import Measured
 from flowloom.schema import DEFAULT_SEED, FLOW_COLUMNS, CsvColumn
 from flowloom.sources.day_store import DayStore
-from flowloom.sources.deliveries import tag_days
-from flowloom.sources.versions import AppendTable
+from flowloom.sources.deliveries import tag_days, tally_days
 from flowloom.streaming.sinks import StreamRun
 
 
@@ -50,7 +49,7 @@ def start_day_file_ingest(
     headers: Measured,
     catalog: Mapping[str, str],
     store: DayStore,
-    quarantine: AppendTable,
+    quarantine: DayStore,
     columns: Sequence[CsvColumn] = FLOW_COLUMNS,
 ) -> StreamingQuery:
     """Parse a stream of day file lines into a store, and malformed records into a quarantine.
@@ -60,8 +59,14 @@ def start_day_file_ingest(
     """
 
     def write(batch: DataFrame, name: str) -> None:
-        checked = tag_days(csv_records.under_headers(batch, headers, columns), catalog)
-        store.append(csv_records.classified_flows(checked, columns), name)
-        quarantine.append(csv_records.malformed(checked), name)
+        checked = csv_records.under_headers(batch, headers, columns)
+        tally = tally_days(checked, headers, catalog)
+        flows = csv_records.classified_flows(tag_days(checked, catalog), columns)
+        store.append(flows, name, _non_empty(tally.day_sizes))
+        quarantine.append(tally.malformed, name, _non_empty(tally.malformed_counts))
 
     return run.append(lines, write)
+
+
+def _non_empty(day_sizes: Mapping[str, int]) -> dict[str, int]:
+    return {day: rows for day, rows in day_sizes.items() if rows}

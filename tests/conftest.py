@@ -11,9 +11,10 @@ from tests.support import AS_IF_LARGE, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # A failed task is tried again, as on a cluster.
     # A zone with daylight saving time shows up any result that depends on the session's zone.
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Berlin",
         "spark.ui.showConsoleProgress": "false",

@@ -14,11 +14,11 @@ from flowloom.queries.day_files import csv_infer_scan
 from flowloom.queries.day_files_sql import DAY_FILE_VIEWS, REQUESTED_RECORDS
 from flowloom.settings import load_settings
 from flowloom.sources.day_store import DayStore
-from flowloom.sources.deliveries import QUARANTINE_SCHEMA, CsvSource, plain_files
+from flowloom.sources.deliveries import CsvSource, plain_files
+from flowloom.sources.feature_files import FIT_FOLDER, load_fit
 from flowloom.sources.feed_files import FeedFile, read_feed_files
 from flowloom.sources.tables import read_table
 from flowloom.sources.text_lines import read_text_files
-from flowloom.sources.versions import AppendTable
 from tests.support import assert_same_rows, run_sql
 
 # Both files are made up for the tests, as are the broken quote and the repeated header.
@@ -149,8 +149,9 @@ def test_a_build_from_the_command_line(spark, raw, capsys):
 
     report, attackers = build("192.0.2.1", "--no-features")
     assert (report["total_rows"], report["features_path"], attackers) == (3, None, {"192.0.2.1"})
-    quarantine = AppendTable(spark, f"{raw}/out/quarantine", QUARANTINE_SCHEMA).read()
-    assert quarantine.collect() == [("Mon", "mon.csv", 5, "bad_quotes", '22,3,false,"Bo')]
+    quarantine = DayStore(spark, f"{raw}/out/quarantine")
+    [set_aside] = quarantine.read().collect()
+    assert set_aside == ("Mon", "malformed", "mon.csv", 5, "bad_quotes", '22,3,false,"Bo')
 
     report, attackers = build("192.0.2.2", "--days", *CATALOG, "--sample", "4")
     days = [report[f"{outcome}_days"] for outcome in ("reused", "written", "skipped")]
@@ -158,9 +159,13 @@ def test_a_build_from_the_command_line(spark, raw, capsys):
     features = spark.read.parquet(report["features_path"])
     assert (report["total_rows"], report["preprocessed_rows"], features.count()) == (5, 4, 4)
     assert sum(row.tot_bytes for row in features.collect()) == pytest.approx(0)
+    fit = load_fit(spark, f"{report['features_path']}/{FIT_FOLDER}")
+    assert set(fit.columns) == set(features.columns) and "tot_bytes" in fit.scales
 
+    (raw / CATALOG["Mon"]).write_text(MONDAY.replace('"Bo', "Bot"))
     report, attackers = build("192.0.2.3", "--force", "--no-features")
     assert (report["written_days"], attackers) == (["Mon"], {"192.0.2.3"})
+    assert (report["total_rows"], quarantine.read().count()) == (4, 0)
 
 
 def test_ready_made_jobs_from_the_command_line(spark, awkward_dir, tmp_path, capsys):

@@ -1,9 +1,13 @@
 """The day store and the jobs that fill it."""
 
+import dataclasses
+
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from flowloom.operators.enrichment import enrich
 from flowloom.operators.sizing import local_table
 from flowloom.plans.ingest import ingest, take_stock
 from flowloom.queries import day_files
@@ -96,6 +100,17 @@ def test_a_restart_finishes_a_run_that_died(spark, flows, pools, store, tmp_path
     }
 
 
+def test_tasks_that_fail_midway_and_are_retried_change_nothing(spark, flows, pools, store):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    flaky = TableSource(flows.mapInArrow(fail_at_first, flows.schema), ["id"])
+    stored = ingest(WEEK, flaky, pools, store).flows
+    assert sorted(stored.collect()) == sorted(enrich(flows, pools, ["id"]).collect())
+
+
 def test_staged_files_are_unseen_until_committed(flows, store):
     write = store.stage(flows.withColumn("record_class", F.lit("benign")))
     assert store.day_sizes() == {} and store.read().count() == 0
@@ -104,6 +119,14 @@ def test_staged_files_are_unseen_until_committed(flows, store):
     assert store.read().count() == 400 and store.unused_folders() == []
 
 
+def test_a_day_whose_files_are_gone_is_an_error(flows, store):
+    write = store.stage(flows.withColumn("record_class", F.lit("benign")))
+    store.commit(dataclasses.replace(write, day_sizes={"day0": 100, "gone": 5}))
+    assert store.read(["day0"]).count() == 100
+    with pytest.raises(FileNotFoundError, match="gone"):
+        store.read()
+
+
 def test_only_requested_days_are_opened(flows, pools, store):
     ingest(WEEK, TableSource(flows, ["id"]), pools, store)
     opened = store.read(["day2", "unknown"]).inputFiles()

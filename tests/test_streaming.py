@@ -13,10 +13,9 @@ from flowloom.operators.sizing import local_table
 from flowloom.queries import streams
 from flowloom.queries.common_sql import FLOW_LIST, RECORD_CLASS
 from flowloom.sources.day_store import DayStore
-from flowloom.sources.deliveries import QUARANTINE_SCHEMA
 from flowloom.sources.tables import TABLE_SCHEMAS, read_feeds
 from flowloom.sources.text_lines import LINE_SCHEMA
-from flowloom.sources.versions import AppendTable, SnapshotTable
+from flowloom.sources.versions import SnapshotTable
 from flowloom.streaming.ingest import start_day_file_ingest, start_enrichment
 from flowloom.streaming.sinks import StreamRun
 from flowloom.streaming.summaries import start_address_pools, start_scaler_statistics
@@ -80,7 +79,7 @@ def test_a_stop_between_store_and_quarantine_loses_nothing(spark, tmp_path, deli
     texts = ["Label", "Benign", "too,many", "Bot"]
     lines = local_table(spark, [("a.csv", *line) for line in enumerate(texts)], LINE_SCHEMA)
     store = DayStore(spark, str(tmp_path / "store"))
-    quarantine = AppendTable(spark, str(tmp_path / "quarantine"), QUARANTINE_SCHEMA)
+    quarantine = DayStore(spark, str(tmp_path / "quarantine"))
     job = partial(
         start_day_file_ingest,
         headers=file_headers(lines),
@@ -94,7 +93,8 @@ def test_a_stop_between_store_and_quarantine_loses_nothing(spark, tmp_path, deli
     deliver(lines.where("line_no < 2"), job)
     stored = store.read().select("line_no", "record_class").collect()
     assert sorted(stored) == [(1, "benign"), (3, "attack")]
-    assert quarantine.read().collect() == [("day", "a.csv", 2, "too_many_fields", "too,many")]
+    [set_aside] = quarantine.read().collect()
+    assert set_aside == ("day", "malformed", "a.csv", 2, "too_many_fields", "too,many")
 
 
 def test_a_replayed_batch_counts_once_in_an_aggregate(spark, tmp_path, deliver, monkeypatch):

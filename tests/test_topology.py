@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from flowloom.operators import topology
+from flowloom.operators import sizing, topology
 from flowloom.operators.sizing import local_table
 from flowloom.queries import addresses
 from flowloom.queries.common_sql import BOTH_EDITIONS, IS_ATTACK
@@ -76,9 +76,11 @@ def test_attack_reach(spark, any_dir):
     assert sorted(addresses.attack_reach(spark, any_dir).collect()) == sorted(expected)
 
 
-def test_hops_along_a_long_chain_with_cycles_and_ties(spark, as_if_large):
+def test_hops_along_a_long_chain_with_a_hub_cycles_and_ties(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_SALT", 5)
     steps = [(f"n{number}", f"n{number + 1}") for number in range(17)]
     steps += [("n9", "n2"), ("n3", "n3"), ("b", "n1"), ("a", "x"), ("x", "n2"), ("lost", "n5")]
+    steps += [("x", f"leaf{number}") for number in range(20)]
     origins = ["n0", "a", "b"]
     found = topology.shortest_hops(
         local_table(spark, steps, "ip string, next_ip string"),
