@@ -1,9 +1,10 @@
-"""Missing and infinite values. A value is *missing* if it is null or NaN."""
+"""Missing and infinite values. A value is *missing* if it is null or NaN.
+
+These functions return SQL text, so that a wide table costs one call into the JVM per column.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FLOATING_TYPES = (T.DoubleType, T.FloatType)
@@ -14,33 +15,34 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def finite_or_null(name: str) -> Column:
-    """The number itself, or null in place of NaN and the infinities."""
+def finite_or_null(value: str) -> str:
+    """A number itself, or null in place of NaN and the infinities."""
     # Spark orders NaN above infinity, so one comparison rules out all three.
-    return F.expr(f"IF(abs({quoted(name)}) < double('inf'), {quoted(name)}, NULL)")
+    return f"IF(abs(double({value})) < double('inf'), {value}, NULL)"
+
+
+def nan_as_null(value: str) -> str:
+    """A number itself, or null in place of NaN."""
+    return f"IF(isnan({value}), NULL, {value})"
 
 
-def nan_as_null(name: str) -> Column:
-    """The number itself, or null in place of NaN."""
-    return F.expr(f"IF(isnan({quoted(name)}), NULL, {quoted(name)})")
+def comparable(field: T.StructField) -> str:
+    """A column in the form in which values are told apart: NaN as null and -0.0 as 0.0."""
+    name = quoted(field.name)
+    return f"({nan_as_null(name)} + 0)" if isinstance(field.dataType, FLOATING_TYPES) else name
 
 
-def comparable(field: T.StructField) -> Column:
-    """The value in the form in which values are told apart: NaN as null and -0.0 as 0.0."""
-    if isinstance(field.dataType, FLOATING_TYPES):
-        return nan_as_null(field.name) + 0
-    return F.col(quoted(field.name))
+def finite(field: T.StructField) -> str:
+    """A column without NaN and the infinities, which only floating-point ones can hold."""
+    name = quoted(field.name)
+    return finite_or_null(name) if isinstance(field.dataType, FLOATING_TYPES) else name
 
 
-def zero_filled(field: T.StructField) -> Column:
-    """The value, or its type's zero (0, '0' or false) if it is missing or infinite.
+def zero_filled(field: T.StructField) -> str:
+    """A column with its type's zero (0, '0' or false) in place of missing and infinite values.
 
     Types without a zero, such as timestamps and arrays, are left as they are.
     """
-    name = quoted(field.name)
-    zero = f"CAST(0 AS {field.dataType.simpleString()})"
-    if isinstance(field.dataType, FLOATING_TYPES):
-        return F.coalesce(finite_or_null(field.name), F.expr(zero))
     if isinstance(field.dataType, (T.NumericType, T.StringType, T.BooleanType)):
-        return F.expr(f"coalesce({name}, {zero})")
-    return F.col(name)
+        return f"coalesce({finite(field)}, CAST(0 AS {field.dataType.simpleString()}))"
+    return quoted(field.name)

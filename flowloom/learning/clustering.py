@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.functions.values import quoted
-from flowloom.operators.features import Scale, clean, scaler_statistics, standardise
+from flowloom.operators.features import clean, fit_scales, standardise
 from flowloom.operators.sizing import collect_bounded, local_lookup
 from flowloom.schema import DEFAULT_SEED, MEASURES
 
@@ -29,10 +29,11 @@ def cluster_by_behaviour(
     Returns each flow's ``keys``, its ``cluster_id``, counted from 0 without gaps, and its
     ``squared_distance`` from the mean of that cluster's flows.
     """
-    statistics = collect_bounded(scaler_statistics(flows, measures), "columns")
-    if not statistics:
+    scales = fit_scales(flows, measures)
+    if not scales:
         return flows.selectExpr(*keys, "0 AS cluster_id", "0d AS squared_distance")
-    scales = {row.measure_name: Scale(row.mean_value, row.std_value) for row in statistics}
+    # A constant measure adds nothing to any distance.
+    measures = list(scales)
     points = (
         standardise(clean(flows, measures), scales)
         .select(*keys, F.array(*map(quoted, measures)).alias("point"))

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.labels import label_text
 from flowloom.functions.times import parse_flow_time, start_of
-from flowloom.functions.values import finite_or_null
+from flowloom.functions.values import finite_or_null, quoted
 from flowloom.operators.ordering import running_totals
-from flowloom.operators.profiles import measure_values, name_at
-from flowloom.operators.reshaping import union_tagged, with_totals
+from flowloom.operators.reshaping import name_at, union_tagged, with_totals
 from flowloom.operators.sizing import materialize
 from flowloom.schema import LAB_MEASURES
 
@@ -89,9 +88,9 @@ def compare_measures(
     Only finite values count, and the distance is null if an edition has none.
     """
     group = ["source_day", "position"]
+    values = ", ".join(finite_or_null(f"double({quoted(name)})") for name in measures)
     counts = (
-        _on_shared_days(original, lab, measure_values(measures))
-        .withColumn("value", finite_or_null("value"))
+        _on_shared_days(original, lab, F.expr(f"posexplode(array({values})) AS (position, value)"))
         .withColumn("edition", F.when(F.isnotnull("value"), F.col("edition")))
         .groupBy(*group, "value")
         .agg(*_rows_per_edition())

@@ -21,7 +21,7 @@ from flowloom.operators.profiles import find_constants, numeric_columns, summari
 from flowloom.operators.sampling import sample_exact
 from flowloom.operators.sizing import Measured, collect_bounded, look_up
 from flowloom.schema import DEFAULT_SEED
-from flowloom.session import checkpoint, concurrently
+from flowloom.session import columnar_copy, concurrently
 
 
 class Scale(NamedTuple):
@@ -57,7 +57,7 @@ class FeatureFit:
 def clean(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Replace missing and infinite values with zero, in the given columns or in all."""
     names = table.columns if columns is None else columns
-    return table.withColumns({name: zero_filled(table.schema[name]) for name in names})
+    return table.withColumns({name: F.expr(zero_filled(table.schema[name])) for name in names})
 
 
 def count_repairs(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -102,6 +102,17 @@ def scaler_statistics(flows: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
 
 
+def fit_scales(flows: DataFrame, measures: Sequence[str]) -> dict[str, Scale]:
+    """The scale of each of the measures that is not constant."""
+    rows = collect_bounded(scaler_statistics(flows, measures), "columns") if measures else []
+    varying = {row.measure_name: row for row in rows if not row.is_constant}
+    return {
+        name: Scale(varying[name].mean_value, varying[name].std_value)
+        for name in measures
+        if name in varying
+    }
+
+
 def standardise(cleaned: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     """Subtract each column's mean and divide by its deviation, or by 1 if that is 0."""
     return cleaned.withColumns(
@@ -119,22 +130,17 @@ def fit_features(flows: DataFrame, keep: Sequence[str] = ()) -> FeatureFit:
     """
     measures = numeric_columns(flows, exclude=[*keep, "label"])
     others = [name for name in flows.columns if name not in keep and name not in measures]
-    statistics, constant_others, labels = concurrently(
+    scales, constant_others, labels = concurrently(
         flows.sparkSession,
-        lambda: collect_bounded(scaler_statistics(flows, measures), "columns"),
+        lambda: fit_scales(flows, measures),
         lambda: find_constants(flows, others),
         lambda: fit_labels(flows) if "label" in others else None,
     )
-    scales = {
-        row.measure_name: Scale(row.mean_value, row.std_value)
-        for row in statistics
-        if not row.is_constant
-    }
     dropped = (set(measures) - set(scales)) | set(constant_others)
     return FeatureFit(
         columns=tuple(name for name in flows.columns if name not in dropped),
         dropped=tuple(name for name in flows.columns if name in dropped),
-        scales={name: scales[name] for name in measures if name in scales},
+        scales=scales,
         labels=None if "label" in dropped else labels,
     )
 
@@ -160,7 +166,7 @@ def fit_and_apply(
     """
     sample = sample_exact(flows, sample_size, keys, seed=seed, row_count=row_count)
     if sample is not flows:
-        sample = checkpoint(sample)
+        sample = columnar_copy(sample)
     elif not row_count and flows.isEmpty():
         return flows, None
     fit = fit_features(sample, keep=[*keys, *keep])

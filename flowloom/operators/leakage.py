@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowloom.functions.labels import is_attack
-from flowloom.operators.profiles import name_at
-from flowloom.operators.reshaping import union_tagged
+from flowloom.operators.reshaping import name_at, union_tagged
 
 IDENTIFYING_FIELDS = ("src_ip", "dst_ip", "dst_port", "protocol", "src_port")
 

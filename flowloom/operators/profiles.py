@@ -1,34 +1,23 @@
-"""Statistics of columns: missing values, moments, distinct values and constants.
-
-Measures are aggregated in long form, one row per flow and measure. The plan is then equally small
-for 16 columns or 160 and stays within generated code, which hundreds of aggregates side by side
-do not. Rows are combined before the shuffle, so it carries only a few per task.
-"""
+"""Statistics of columns: missing values, moments, distinct values and constants."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowloom.functions.values import FLOATING_TYPES, comparable, finite_or_null, quoted
+from flowloom.functions.values import FLOATING_TYPES, comparable, finite, quoted
+from flowloom.operators.reshaping import name_at
 from flowloom.operators.sizing import collect_bounded, local_table
 
-_MEASURE_AGGREGATES = (
-    "count(*) AS row_count",
-    "count(value) AS present_count",
-    "count_if(isnan(value)) AS nan_count",
-    "count_if(value = double('inf')) AS plus_infinite_count",
-    "count(finite) AS finite_count",
-    "min(finite) AS min_value",
-    "max(finite) AS max_value",
-    "avg(finite) AS mean",
-    "var_pop(finite) AS variance",
-    "min(integers[position]) < max(integers[position]) AS integers_differ",
-)
+# Spark compiles an aggregation into one tight loop only if it keeps at most 100 running values;
+# a larger one is several times slower. A summary keeps up to 11 per column, a constant check 3.
+_SUMMARIES_PER_SCAN = 8
+_CONSTANT_CHECKS_PER_SCAN = 30
 
 
 def numeric_columns(table: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -40,25 +29,53 @@ def numeric_columns(table: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     ]
 
 
-def name_at(names: Sequence[str], position: str = "position") -> Column:
-    """The name that a zero-based position in ``names`` stands for."""
-    return F.get(F.lit(list(names)).cast("array<string>"), F.col(position))
+def describe_columns(
+    table: DataFrame,
+    column_sets: Sequence[Sequence[str]],
+    describe: Callable[[T.StructField], str],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """One row per group and ``column_name``, with the aggregates that ``describe`` lists in SQL.
+
+    Each set of columns gets a scan of its own, which in a columnar table reads only those.
+    """
+
+    def scan(names: Sequence[str]) -> DataFrame:
+        structs = ", ".join(f"struct({describe(table.schema[name])})" for name in names)
+        return (
+            table.groupBy(*by)
+            .agg(F.expr(f"array({structs}) AS columns"))
+            .selectExpr(*by, "posexplode(columns) AS (position, described)")
+            .select(*by, name_at(names).alias("column_name"), "described.*")
+        )
+
+    return reduce(DataFrame.union, [scan(names) for names in column_sets if names])
 
 
-def _as_doubles(measures: Sequence[str]) -> Column:
-    values = ", ".join(f"double({quoted(name)})" for name in measures)
-    return F.expr(f"CAST(array({values}) AS array<double>)")
+def has_one_value(field: T.StructField) -> str:
+    """An aggregate that tells, without counting them, if a column has at most one value."""
+    value = comparable(field)
+    if isinstance(field.dataType, T.MapType):
+        value = f"sort_array(map_entries({value}))"
+    return f"(count({value}) = 0 OR count({value}) = count(*) AND min({value}) = max({value}))"
 
 
-def measure_values(measures: Sequence[str]) -> Column:
-    """One row per measure: its ``position`` in ``measures`` and its ``value`` as a double."""
-    return F.posexplode(_as_doubles(measures)).alias("position", "value")
+def _measure_aggregates(field: T.StructField) -> str:
+    name, value = quoted(field.name), finite(field)
+    nans = plus_infinities = "0L"
+    if isinstance(field.dataType, FLOATING_TYPES):
+        nans, plus_infinities = f"count_if(isnan({name}))", f"count_if({name} = double('inf'))"
+    return f"""count(*) AS row_count, count({name}) AS present_count, {nans} AS nan_count,
+               {plus_infinities} AS plus_infinite_count, count({value}) AS finite_count,
+               double(min({value})) AS min_value, double(max({value})) AS max_value,
+               min({value}) = max({value}) AS all_equal,
+               avg(double({value})) AS mean, stddev_pop({value}) AS std"""
 
 
 def summarise_measures(
     table: DataFrame, measures: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per group and ``measure_name``, from one aggregation that also works on streams.
+    """One row per group and ``measure_name``, for at least one measure of a table or a stream.
 
     ``null_count``, ``nan_count``, ``infinite_count`` and ``finite_count`` add up to ``row_count``.
     ``min_value``, ``max_value``, ``mean_value`` and ``std_value`` describe the finite values;
@@ -66,31 +83,20 @@ def summarise_measures(
     are those of the population and exactly 0 for equal values. ``is_constant`` is as in
     :func:`constant_flags`.
     """
-    # Integers are also compared as they are, since large ones can share a double.
-    integers = ", ".join(
-        quoted(name) if isinstance(table.schema[name].dataType, T.IntegralType) else "NULL"
-        for name in measures
-    )
-    as_integers = F.expr(f"CAST(array({integers}) AS array<bigint>) AS integers")
-    totals = (
-        table.select(*by, as_integers, _as_doubles(measures).alias("doubles"))
-        .selectExpr(*by, "integers", "posexplode(doubles) AS (position, value)")
-        .withColumn("finite", finite_or_null("value"))
-        .groupBy(*by, "position")
-        .agg(*map(F.expr, _MEASURE_AGGREGATES))
-    )
-    described = totals.withColumn("measure_name", name_at(measures)).selectExpr(
+    per_scan = len(measures) if table.isStreaming else _SUMMARIES_PER_SCAN
+    sets = list(itertools.batched(measures, per_scan))
+    described = describe_columns(table, sets, _measure_aggregates, by).selectExpr(
         "*",
         "row_count - present_count AS null_count",
         "present_count - nan_count - finite_count AS infinite_count",
         "IF(min_value = max_value, min_value, mean) AS mean_value",
-        "IF(min_value = max_value, 0d, sqrt(variance)) AS std_value",
-        "finite_count / row_count AS finite_share",
-        "(row_count - finite_count) / row_count AS filled_share",
+        "IF(min_value = max_value, 0d, std) AS std_value",
+        "finite_count / nullif(row_count, 0) AS finite_share",
+        "(row_count - finite_count) / nullif(row_count, 0) AS filled_share",
     )
-    return described.selectExpr(
+    return described.where("row_count > 0").selectExpr(
         *by,
-        "measure_name",
+        "column_name AS measure_name",
         "row_count",
         "null_count",
         "nan_count",
@@ -105,8 +111,7 @@ def summarise_measures(
            AS filled_std""",
         """row_count IN (null_count + nan_count, plus_infinite_count,
                          infinite_count - plus_infinite_count)
-           OR (finite_count = row_count AND min_value = max_value AND integers_differ IS NOT TRUE)
-           AS is_constant""",
+           OR (finite_count = row_count AND all_equal) AS is_constant""",
     )
 
 
@@ -115,29 +120,11 @@ def constant_flags(table: DataFrame, columns: Sequence[str], by: Sequence[str] =
 
     Null and NaN together are one value, so a column of 0 and null is not constant.
     """
-    summarised = (T.IntegralType, *FLOATING_TYPES)
-    measures = [name for name in columns if isinstance(table.schema[name].dataType, summarised)]
-    others = [name for name in columns if name not in measures]
-    summary = summarise_measures(table, measures, by)
-    parts = [summary.selectExpr(*by, "measure_name AS column_name", "is_constant")]
-    if others:
-        flags = F.array(*[has_one_value(table.schema[name]) for name in others])
-        parts.append(
-            table.groupBy(*by)
-            .agg(flags.alias("flags"))
-            .select(*by, F.posexplode("flags").alias("position", "is_constant"))
-            .select(*by, name_at(others).alias("column_name"), "is_constant")
-        )
-    return reduce(DataFrame.union, parts if measures else parts[-1:])
-
-
-def has_one_value(field: T.StructField) -> Column:
-    """An aggregate that tells, without counting them, if a column has at most one value."""
-    value = comparable(field)
-    if isinstance(field.dataType, T.MapType):
-        value = F.sort_array(F.map_entries(value))
-    present = F.count(value)
-    return (present == 0) | ((present == F.count("*")) & (F.min(value) == F.max(value)))
+    # Text is kept apart from the numbers, because grouping its minimum makes Spark sort the rows.
+    numbers = [name for name in numeric_columns(table) if name in columns]
+    others = [name for name in columns if name not in numbers]
+    sets = [*itertools.batched(numbers, _CONSTANT_CHECKS_PER_SCAN), others]
+    return describe_columns(table, sets, lambda field: f"{has_one_value(field)} AS is_constant", by)
 
 
 def find_constants(table: DataFrame, columns: Sequence[str]) -> list[str]:
@@ -164,7 +151,7 @@ def distinct_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         for index, field in enumerate(fields)
     )
     counts = (
-        table.select(*map(comparable, fields))
+        table.selectExpr(*map(comparable, fields))
         .toDF(*[f"c{index}" for index in range(len(fields))])
         .selectExpr(f"stack({len(fields)}, {cells}) AS (position, {', '.join(slots)})")
         .distinct()

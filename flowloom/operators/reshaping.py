@@ -56,6 +56,11 @@ def union_tagged(tables: Mapping[str, DataFrame], tag: str, *columns: Column | s
     return reduce(DataFrame.union, tagged)
 
 
+def name_at(names: Sequence[str]) -> Column:
+    """The one of ``names`` that the zero-based column ``position`` stands for."""
+    return F.get(F.lit(list(names)), F.col("position"))
+
+
 def endpoints() -> Column:
     """Two rows for each flow: ``endpoint`` 'src' or 'dst', and the ``ip`` at that end."""
     return F.expr("stack(2, 'src', src_ip, 'dst', dst_ip) AS (endpoint, ip)")

@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from flowloom.functions.values import comparable, finite_or_null
-from flowloom.operators.profiles import has_one_value, name_at
-from flowloom.operators.reshaping import union_tagged
+from flowloom.functions.values import comparable, finite
+from flowloom.operators.profiles import describe_columns, has_one_value
+from flowloom.operators.reshaping import name_at, union_tagged
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%, and almost none for small counts.
 HLL_PRECISION = 14
@@ -30,17 +31,13 @@ def estimate_distinct_values(
     Null and NaN together count as one value.
     """
 
-    def describe(name: str) -> Column:
+    def describe(field: T.StructField) -> str:
         # Hashing first lets any type, null and the empty text into the sketch.
-        sketch = F.hll_sketch_agg(F.xxhash64(comparable(table.schema[name])), HLL_PRECISION)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-            has_one_value(table.schema[name]).alias("is_constant"),
-        )
+        sketch = f"hll_sketch_agg(xxhash64({comparable(field)}), {HLL_PRECISION})"
+        return f"""hll_sketch_estimate({sketch}) AS distinct_estimate,
+                   {has_one_value(field)} AS is_constant"""
 
-    described = table.groupBy(*by).agg(F.array(*map(describe, columns)).alias("columns"))
-    return described.select(*by, F.inline("columns"))
+    return describe_columns(table, [columns], describe, by)
 
 
 def sketch_addresses(stored_flows: DataFrame) -> DataFrame:
@@ -76,23 +73,18 @@ def estimate_quantiles(
     percentages: Sequence[int] = DEFAULT_PERCENTAGES,
 ) -> DataFrame:
     """Quantiles of each measure's finite values per group. Each is one of those values."""
-    shares = F.lit([percentage / 100 for percentage in percentages])
+    shares = ", ".join(f"{percentage / 100}d" for percentage in percentages)
 
-    def describe(name: str) -> Column:
-        value = finite_or_null(name).cast("double")
-        return F.struct(
-            F.lit(name).alias("measure_name"),
-            F.count(value).alias("value_count"),
-            F.percentile_approx(value, shares, QUANTILE_ACCURACY).alias("quantiles"),
-        )
+    def describe(field: T.StructField) -> str:
+        value = f"double({finite(field)})"
+        return f"""count({value}) AS value_count,
+                   percentile_approx({value}, array({shares}), {QUANTILE_ACCURACY}) AS quantiles"""
 
     return (
-        table.groupBy(*by)
-        .agg(F.array(*map(describe, measures)).alias("measures"))
-        .select(*by, F.inline("measures"))
-        .select("*", F.posexplode("quantiles").alias("position", "quantile_value"))
+        describe_columns(table, [measures], describe, by)
+        .selectExpr("*", "posexplode(quantiles) AS (position, quantile_value)")
         .withColumn("pct", F.get(F.lit(list(percentages)), "position"))
-        .select(*by, "measure_name", "pct", "value_count", "quantile_value")
+        .selectExpr(*by, "column_name AS measure_name", "pct", "value_count", "quantile_value")
     )
 
 

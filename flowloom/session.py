@@ -59,6 +59,13 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def columnar_copy(table: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: dearer to write and cheaper to read in part."""
+    path = scratch_folder(table.sparkSession, "table")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side and return their results.
 

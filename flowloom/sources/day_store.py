@@ -193,7 +193,7 @@ def _missing_as_null(flows: DataFrame) -> DataFrame:
     values = {}
     for field in flows.schema:
         if isinstance(field.dataType, FLOATING_TYPES):
-            values[field.name] = nan_as_null(field.name)
+            values[field.name] = F.expr(nan_as_null(quoted(field.name)))
         elif isinstance(field.dataType, T.StringType) and field.name not in FOLDER_COLUMNS:
             values[field.name] = F.expr(typed_value(quoted(field.name), "string"))
     return flows.withColumns(values)

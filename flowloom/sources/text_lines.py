@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowloom.operators.sizing import local_lookup, local_table, materialize
-from flowloom.session import scratch_folder
+from flowloom.session import columnar_copy
 from flowloom.sources.filesystem import Folder, locate_file
 
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
@@ -34,9 +34,7 @@ def read_text_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         "monotonically_increasing_id() AS id",
         "value AS line_text",
     )
-    landing = scratch_folder(spark, "lines")
-    raw.write.parquet(landing)
-    lines = spark.read.schema(raw.schema).parquet(landing)
+    lines = columnar_copy(raw)
 
     block = ["file_path", "file_block_start"]
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
