@@ -64,8 +64,8 @@ def address_range(address: Column) -> Column:
 
 def address_number(address: Column) -> Column:
     """The 32-bit value of a valid address."""
-    parts = F.split(address, r"\.")
-    a, b, c, d = (F.get(parts, index).try_cast("bigint") for index in range(4))
+    octets = (F.split_part(address, F.lit("."), F.lit(place)) for place in (1, 2, 3, 4))
+    a, b, c, d = (octet.try_cast("bigint") for octet in octets)
     return ((a * 256 + b) * 256 + c) * 256 + d
 
 
