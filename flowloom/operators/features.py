@@ -8,7 +8,7 @@ describes the sample, a column of 0 and null survives as zeros, and inserted zer
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -85,9 +85,8 @@ def fit_labels(flows: DataFrame) -> Measured:
 
 def encode_labels(flows: DataFrame, labels: Measured, into: str = "label") -> DataFrame:
     """Put the code of each flow's label into a column, by default in place of the label."""
-    codes = labels.table.selectExpr("label_text AS _text", "label_code AS _code")
     texts = flows.withColumn("_text", _label_as_text())
-    coded = look_up(texts, replace(labels, table=codes), ["_text"])
+    coded = look_up(texts, labels.renamed(label_text="_text", label_code="_code"), ["_text"])
     return coded.withColumn(into, F.col("_code")).drop("_text", "_code")
 
 

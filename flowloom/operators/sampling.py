@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.hashing import keyed_hash
 from flowloom.functions.values import quoted
-from flowloom.operators.enrichment import ROW_KEY, with_row_key
+from flowloom.operators.row_keys import ROW_KEY, with_row_key
 from flowloom.schema import DEFAULT_SEED
 from flowloom.session import checkpoint
 

@@ -34,6 +34,10 @@ class Measured:
     rows: int
     size_bytes: int
 
+    def renamed(self, **new_names: str) -> Measured:
+        """The same table with other names for some of its columns."""
+        return Measured(self.table.withColumnsRenamed(new_names), self.rows, self.size_bytes)
+
     def is_small(self) -> bool:
         """Whether the table may be broadcast."""
         conf = self.table.sparkSession.conf

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -112,7 +111,7 @@ def shortest_hops(steps: DataFrame, origins: DataFrame) -> DataFrame:
     open_steps = steps.distinct()
     depth, stride, has_hub = 0, 1, True
     while frontier.rows:
-        closed = replace(newest, table=newest.table.selectExpr("ip AS next_ip"))
+        closed = newest.renamed(ip="next_ip")
         open_steps = checkpoint(look_up(open_steps, closed, ["next_ip"], "left_anti"))
         has_hub = has_hub and not hot_keys(open_steps, ["ip"]).isEmpty()
         stride = 1 if has_hub else min(3 * stride, MAX_STRIDE)

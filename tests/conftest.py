@@ -1,6 +1,8 @@
 """The session and the data folders that the tests share."""
 
+import functools
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -68,3 +70,25 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
 def any_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def rows_by_folder(spark, sample_dir, awkward_dir, empty_dir):
+    """Run a ready-made job once on all three data folders, side by side."""
+    folders = [sample_dir, awkward_dir, empty_dir]
+
+    @functools.lru_cache(maxsize=4)
+    def run(job):
+        def collect(folder):
+            return job(spark, folder).collect()
+
+        with ThreadPoolExecutor(len(folders)) as threads:
+            return {folder: threads.submit(collect, folder) for folder in folders}
+
+    return run
+
+
+@pytest.fixture
+def rows_of(rows_by_folder, any_dir):
+    """The rows that a ready-made job gives for ``any_dir``."""
+    return lambda job: rows_by_folder(job)[any_dir].result()

@@ -7,8 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from flowloom.operators import enrichment
-from flowloom.operators.enrichment import classify, enrich, with_row_key
+from flowloom.operators import row_keys
+from flowloom.operators.enrichment import classify, enrich
 from flowloom.operators.pools import mixed_pools
 from flowloom.operators.sizing import local_table
 from flowloom.queries import enrichment as jobs
@@ -133,36 +133,37 @@ def test_old_addresses_are_overwritten_and_come_first(spark, pools):
 
 def test_row_keys_tell_all_rows_apart_and_change_no_value(spark):
     rows = [(0.0, 1, None), (-0.0, 1, None), (0.0, None, 1), (NAN, 1, 1), (NAN, 1, 1), (None, 1, 1)]
-    keyed = with_row_key(local_table(spark, rows, "x double, a bigint, b bigint")).collect()
+    table = local_table(spark, rows, "x double, a bigint, b bigint")
+    keyed = row_keys.with_row_key(table).collect()
     assert sorted(repr(row[:3]) for row in keyed) == sorted(map(repr, rows))
     assert len({row[3:] for row in keyed}) == len(rows)
 
 
 def test_the_copies_of_one_row_spread_over_tasks(spark, monkeypatch):
-    monkeypatch.setattr(enrichment, "COPIES_PER_CHUNK", 100)
-    keyed = with_row_key(spark.range(10_050).selectExpr("least(id, 100) AS x"))
+    monkeypatch.setattr(row_keys, "COPIES_PER_CHUNK", 100)
+    keyed = row_keys.with_row_key(spark.range(10_050).selectExpr("least(id, 100) AS x"))
     rows = keyed.withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row.copy_no for row in rows if row.x == 100) == list(range(9950))
     assert max(Counter(row.task for row in rows).values()) < 3000
 
 
-def test_enrich_flows(spark, any_dir):
-    rows = jobs.enrich_flows(spark, any_dir).collect()
+def test_enrich_flows(rows_of, any_dir):
+    rows = rows_of(jobs.enrich_flows)
     unchanged = f"SELECT flow_id, source_day, {RECORD_CLASS}, {FLOW_LIST} FROM flows"
     assert_same_rows([row[2:] for row in rows], run_sql(unchanged, any_dir))
     assert_drawn_from_pools(rows, any_dir)
 
 
-def test_replace_lab_addresses(spark, any_dir):
-    rows = jobs.replace_lab_addresses(spark, any_dir).collect()
+def test_replace_lab_addresses(rows_of, any_dir):
+    rows = rows_of(jobs.replace_lab_addresses)
     unchanged = f"SELECT source_day, {RECORD_CLASS}, * EXCLUDE (source_day, src_ip, dst_ip)"
     assert_same_rows([row[2:] for row in rows], run_sql(f"{unchanged} FROM lab_flows", any_dir))
     assert_drawn_from_pools(rows, any_dir)
 
 
-def test_build_mixed_pools(spark, any_dir):
+def test_build_mixed_pools(rows_of, any_dir):
     entries = defaultdict(dict)
-    for day, origin, entry_no, ip in jobs.build_mixed_pools(spark, any_dir).collect():
+    for day, origin, entry_no, ip in rows_of(jobs.build_mixed_pools):
         entries[day, origin][entry_no] = ip
     day_sizes = run_sql("SELECT source_day, count(*) FROM flows GROUP BY 1", any_dir)
     public = dict(enumerate(sorted(read_pools(any_dir)["benign"])))
@@ -173,8 +174,8 @@ def test_build_mixed_pools(spark, any_dir):
         assert all(map(private_network, entries[day, "private"].values()))
 
 
-def test_label_address_summary(spark, any_dir):
-    rows = jobs.label_address_summary(spark, any_dir).collect()
+def test_label_address_summary(rows_of, any_dir):
+    rows = rows_of(jobs.label_address_summary)
     counts = run_sql(f"SELECT label, {RECORD_CLASS}, count(*) FROM flows GROUP BY 1", any_dir)
     assert_same_rows([row[:3] for row in rows], counts)
     size = len(read_pools(any_dir)["malicious"])
@@ -185,7 +186,7 @@ def test_label_address_summary(spark, any_dir):
             assert abs(row.distinct_sources - expected) <= 3 * math.sqrt(expected) + 1
 
 
-def test_preview_addresses(spark, any_dir):
+def test_preview_addresses(rows_of, any_dir):
     stored = set(run_sql("SELECT flow_id, src_ip, dst_ip, label FROM stored_flows", any_dir))
-    rows = set(jobs.preview_addresses(spark, any_dir).collect())
+    rows = set(rows_of(jobs.preview_addresses))
     assert rows <= stored and len(rows) == min(10, len(stored))

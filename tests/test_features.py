@@ -171,8 +171,8 @@ def test_copies_of_a_keyless_row_are_sampled_separately(spark):
     assert len(rows) == 1000 and 400 < Counter(rows)[(0,)] < 600
 
 
-def test_sampled_flows_and_their_features(spark, any_dir):
-    rows = jobs.sample_flows_exact(spark, any_dir).collect()
+def test_sampled_flows_and_their_features(spark, rows_of, any_dir):
+    rows = rows_of(jobs.sample_flows_exact)
     assert len(rows) == math.ceil(run_sql("SELECT count(*) FROM flows", any_dir)[0][0] / 2)
     sample = f"(SELECT * FROM flows WHERE flow_id IN {[row.flow_id for row in rows]})"
     assert_same_rows(rows, run_sql(sample, any_dir))

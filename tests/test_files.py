@@ -80,8 +80,8 @@ def test_a_delivery_keeps_extra_columns_and_classifies_by_file(spark, raw):
     ]
 
 
-def test_csv_infer_scan_loses_no_value(spark, any_dir):
-    rows = csv_infer_scan(spark, any_dir).collect()
+def test_csv_infer_scan_loses_no_value(rows_of, any_dir):
+    rows = rows_of(csv_infer_scan)
     keys = run_sql(f"SELECT source_day, line_no FROM ({REQUESTED_RECORDS})", any_dir)
     assert_same_rows([row[:2] for row in rows], keys)
     filled = {row[:2]: sum(value is not None for value in row[2:-1]) + len(row[-1]) for row in rows}

@@ -22,7 +22,6 @@ from tests.awkward_tables import DAYS
 from tests.support import (
     INF,
     assert_drawn_from_pools,
-    assert_matches_sql,
     assert_same_rows,
     files_under,
     make_pools,
@@ -178,19 +177,19 @@ def assert_store_holds(rows, data_dir, written_days, other_days, other_origin):
     assert_same_rows([row for row in rows if row.origin != "written"], run_sql(untouched, data_dir))
 
 
-def test_ingest_missing_days(spark, any_dir):
-    rows = jobs.ingest_missing_days(spark, any_dir).collect()
+def test_ingest_missing_days(rows_of, any_dir):
+    rows = rows_of(jobs.ingest_missing_days)
     missing = f"{REQUESTED} INTERSECT {AVAILABLE} EXCEPT ({COMPLETE_DAYS})"
     assert_store_holds(rows, any_dir, missing, f"{REQUESTED} INTERSECT {COMPLETE_DAYS}", "reused")
 
 
-def test_force_refresh_days(spark, any_dir):
-    rows = jobs.force_refresh_days(spark, any_dir).collect()
+def test_force_refresh_days(rows_of, any_dir):
+    rows = rows_of(jobs.force_refresh_days)
     assert_store_holds(rows, any_dir, f"{REQUESTED} INTERSECT {AVAILABLE}", COMPLETE_DAYS, "kept")
 
 
-def test_readdress_stale_days(spark, any_dir):
-    rows = jobs.readdress_stale_days(spark, any_dir).collect()
+def test_readdress_stale_days(rows_of, any_dir):
+    rows = rows_of(jobs.readdress_stale_days)
     stale = f"""SELECT source_day FROM ({ATTACK_SOURCE_STANDING}) GROUP BY source_day
                 HAVING sum(day_share * (standing = 'listed')::INT) < 0.5"""
     expected = run_sql(
@@ -204,8 +203,8 @@ def test_readdress_stale_days(spark, any_dir):
     assert_drawn_from_pools([row for row in rows if row.origin == "written"], any_dir)
 
 
-def test_ingest_days_and_the_data_set_built_from_them(spark, any_dir):
-    rows = day_files.ingest_days(spark, any_dir).collect()
+def test_ingest_days_and_the_data_set_built_from_them(rows_of, any_dir):
+    rows = rows_of(day_files.ingest_days)
     expected = f"""WITH {DAY_FILE_VIEWS}
         SELECT source_day, line_no,
                CASE WHEN list_contains(header, 'Label') THEN {RECORD_CLASS} ELSE 'benign' END,
@@ -215,8 +214,8 @@ def test_ingest_days_and_the_data_set_built_from_them(spark, any_dir):
     assert_same_rows([row[2:] for row in rows], run_sql(expected, any_dir))
     assert_drawn_from_pools(rows, any_dir)
 
-    features = day_files.build_dataset_end_to_end(spark, any_dir)
-    assert {row[:4] for row in features.collect()} == {row[:4] for row in rows}
+    features = rows_of(day_files.build_dataset_end_to_end)
+    assert {row[:4] for row in features} == {row[:4] for row in rows}
     records = f"({REQUESTED_RECORDS})"
     scaled = feature_table(records, records, "source_day, line_no")
-    assert_matches_sql(features.drop("src_ip", "dst_ip"), scaled, any_dir)
+    assert_same_rows([row[2:] for row in features], run_sql(scaled, any_dir))

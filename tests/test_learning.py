@@ -61,8 +61,8 @@ def test_training_on_one_class_without_usable_measures(spark, label, score):
     assert {row.predicted_label for row in named.collect()} == {label and label.lower()}
 
 
-def test_cluster_flows(spark, any_dir):
-    rows = sorted(models.cluster_flows(spark, any_dir).collect())
+def test_cluster_flows(rows_of, any_dir):
+    rows = sorted(rows_of(models.cluster_flows))
     values = ", ".join(f"coalesce({name}, 0)" for name in MEASURES)
     points = np.array(run_sql(f"SELECT {values} FROM ({FEATURES}) ORDER BY flow_id", any_dir))
     assert len(rows) == len(points)
@@ -83,8 +83,8 @@ def test_equal_flows_form_one_cluster(spark):
     assert sorted(rows) == [(number, 0, 0.0) for number in range(5)]
 
 
-def test_train_address_embeddings(spark, any_dir):
-    rows = models.train_address_embeddings(spark, any_dir).collect()
+def test_train_address_embeddings(rows_of, any_dir):
+    rows = rows_of(models.train_address_embeddings)
     flows = run_sql("SELECT src_ip, dst_ip FROM stored_flows", any_dir)
     occurrences = Counter(ip for flow in flows for ip in flow if ip)
     assert_same_rows([row[:2] for row in rows], occurrences.items())
@@ -121,10 +121,10 @@ def assert_nearest(rows, vectors, k, tolerance):
         assert np.all(best - similarities <= tolerance + 1e-9)
 
 
-def test_similar_addresses(spark, any_dir):
-    embedded = models.train_address_embeddings(spark, any_dir).collect()
+def test_similar_addresses(rows_of, any_dir):
+    embedded = rows_of(models.train_address_embeddings)
     vectors = {row.ip: np.array(row.embedding) for row in embedded}
-    assert_nearest(models.similar_addresses(spark, any_dir).collect(), vectors, 10, 1e-3)
+    assert_nearest(rows_of(models.similar_addresses), vectors, 10, 1e-3)
 
 
 def search_clusters(spark, monkeypatch, count, **accuracy):

@@ -28,39 +28,39 @@ def assert_frequent(rows, flows):
         assert all(truth[ip] >= unit >= abs(count - truth[ip]) for ip, count in reported.items())
 
 
-def test_approx_column_distinct_counts(spark, any_dir):
+def test_approx_column_distinct_counts(rows_of, any_dir):
     exact = for_each(
         FLOW_NAMES,
         lambda name: f"SELECT source_day, '{name}', {distinct_count(name)} FROM flows GROUP BY 1",
     )
     truth = {(day, name): count for day, name, count in run_sql(exact, any_dir)}
-    rows = profiles.approx_column_distinct_counts(spark, any_dir).collect()
+    rows = rows_of(profiles.approx_column_distinct_counts)
     assert sorted(row[:2] for row in rows) == sorted(truth)
     for row in rows:
         assert is_close(row.distinct_estimate, truth[row[:2]])
         assert row.is_constant == (truth[row[:2]] == 1)
 
 
-def test_approx_distinct_addresses(spark, any_dir):
+def test_approx_distinct_addresses(rows_of, any_dir):
     exact = """
         SELECT CASE WHEN source_day IS NULL THEN 'store' ELSE 'day' END, coalesce(source_day, ''),
                record_class, count(*), count(DISTINCT src_ip), count(DISTINCT dst_ip),
                count(DISTINCT src_ip || '>' || dst_ip)
         FROM stored_flows GROUP BY record_class, ROLLUP (source_day)"""
     truth = {row[:4]: row[4:] for row in run_sql(exact, any_dir)}
-    rows = addresses.approx_distinct_addresses(spark, any_dir).collect()
+    rows = rows_of(addresses.approx_distinct_addresses)
     assert sorted(row[:4] for row in rows) == sorted(truth)
     assert all(all(map(is_close, row[4:], truth[row[:4]])) for row in rows)
 
 
-def test_approx_measure_quantiles(spark, any_dir):
+def test_approx_measure_quantiles(rows_of, any_dir):
     exact = for_each(
         MEASURES,
         lambda name: f"""SELECT {RECORD_CLASS}, '{name}', list_sort(list({name}::DOUBLE))
                          FROM flows WHERE isfinite({name}) GROUP BY 1""",
     )
     truth = {row[:2]: row[2] for row in run_sql(exact, any_dir)}
-    rows = sorted(profiles.approx_measure_quantiles(spark, any_dir).collect())
+    rows = sorted(rows_of(profiles.approx_measure_quantiles))
     expected = [(*key, pct) for key in sorted(truth) for pct in (1, 25, 50, 75, 99)]
     assert [row[:3] for row in rows] == expected
     for row in rows:
@@ -71,8 +71,8 @@ def test_approx_measure_quantiles(spark, any_dir):
         assert bisect.bisect_right(values, row.quantile_value) >= (share - 0.001) * count - 1
 
 
-def test_approx_frequent_addresses(spark, any_dir):
-    rows = addresses.approx_frequent_addresses(spark, any_dir).collect()
+def test_approx_frequent_addresses(rows_of, any_dir):
+    rows = rows_of(addresses.approx_frequent_addresses)
     flows = run_sql(f"SELECT edition, src_ip, dst_ip FROM ({BOTH_EDITIONS})", any_dir)
     assert_frequent(rows, flows)
 

@@ -52,8 +52,8 @@ def die_after(monkeypatch, target, method):
     monkeypatch.setattr(target, method, write_and_die)
 
 
-def test_stream_enrich_flows(spark, any_dir):
-    rows = streams.stream_enrich_flows(spark, any_dir).collect()
+def test_stream_enrich_flows(rows_of, any_dir):
+    rows = rows_of(streams.stream_enrich_flows)
     unchanged = f"SELECT flow_id, source_day, {RECORD_CLASS}, {FLOW_LIST} FROM flows"
     assert_same_rows([row[2:] for row in rows], run_sql(unchanged, any_dir))
     assert_drawn_from_pools(rows, any_dir, private_count=10_000)

@@ -40,7 +40,7 @@ def components(links):
         yield members
 
 
-def test_address_components(spark, any_dir):
+def test_address_components(rows_of, any_dir):
     flows = run_sql(f"SELECT edition, src_ip, dst_ip FROM ({BOTH_EDITIONS})", any_dir)
     expected = [
         (edition, ip, first, len(members))
@@ -49,7 +49,7 @@ def test_address_components(spark, any_dir):
         for first in [min(members)]
         for ip in members
     ]
-    assert sorted(addresses.address_components(spark, any_dir).collect()) == sorted(expected)
+    assert sorted(rows_of(addresses.address_components)) == sorted(expected)
 
 
 @pytest.mark.parametrize("shape", ["path", "star", "sparse"])
@@ -67,13 +67,13 @@ def test_components_that_span_many_tasks(spark, monkeypatch, shape):
     assert sorted(found.collect()) == sorted(expected)
 
 
-def test_attack_reach(spark, any_dir):
+def test_attack_reach(rows_of, any_dir):
     addressed = "lab_flows WHERE src_ip IS NOT NULL AND dst_ip IS NOT NULL"
     flows = run_sql(f"SELECT src_ip, dst_ip, {IS_ATTACK} FROM {addressed}", any_dir)
     inside = re.compile(r"10\.|192\.168\.|172\.(1[6-9]|2\d|30|31)\.")
     origins = {source for source, _, attack in flows if attack and not inside.match(source)}
     expected = [(ip, *way) for ip, way in search([flow[:2] for flow in flows], origins).items()]
-    assert sorted(addresses.attack_reach(spark, any_dir).collect()) == sorted(expected)
+    assert sorted(rows_of(addresses.attack_reach)) == sorted(expected)
 
 
 def test_hops_along_a_long_chain_with_a_hub_cycles_and_ties(spark, as_if_large, monkeypatch):
