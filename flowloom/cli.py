@@ -77,8 +77,8 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _list(options: argparse.Namespace) -> None:
-    for name, job in ready_made_jobs().items():
-        print(f"{name:31}{inspect.getdoc(job).splitlines()[0]}")
+    purposes = {name: job.__doc__.splitlines()[0] for name, job in ready_made_jobs().items()}
+    print("".join(f"{name:31}{purpose}\n" for name, purpose in purposes.items()), end="")
 
 
 def _parser() -> argparse.ArgumentParser:

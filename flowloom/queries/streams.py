@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from flowloom.operators.csv_records import file_headers
 from flowloom.operators.pools import build_pools
 from flowloom.operators.reshaping import conform
 from flowloom.queries.features import ID_TYPES
-from flowloom.schema import ADDRESS_TYPES, FLOW_TYPES
+from flowloom.schema import ADDRESS_TYPES, FLOW_TYPES, MEASURES
 from flowloom.session import scratch_folder
 from flowloom.sources.day_store import DayStore
 from flowloom.sources.deliveries import tag_days
@@ -63,33 +64,34 @@ def stream_ingest_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _keep_summary(rows: DataFrame, arrival: str, start: Callable[..., StreamingQuery]) -> DataFrame:
+    """Feed rows to a job that keeps a table, and return that table's final content."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "summary-stream")
+    table = SnapshotTable(spark, f"{folder}/table")
+    cores = spark.sparkContext.defaultParallelism
+    backfill(rows, arrival, folder, partial(start, table=table), state_partitions=cores)
+    return table.read()
+
+
 def stream_address_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pool table after all feed lines have arrived, with corrupt downloads withdrawn."""
-    folder = scratch_folder(spark, "pool-stream")
-    table = SnapshotTable(spark, f"{folder}/pools")
     feeds = read_feeds(spark, data_dir)
 
-    def job(lines: DataFrame, run: StreamRun) -> StreamingQuery:
+    def start(lines: DataFrame, run: StreamRun, table: SnapshotTable) -> StreamingQuery:
         arriving = dataclasses.replace(feeds, lines=lines)
         return summaries.start_address_pools(arriving, run, table=table)
 
-    backfill(feeds.lines, "line_no", folder, job)
-    return table.read()
+    return _keep_summary(feeds.lines, "line_no", start)
 
 
 def stream_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly flow counts per label after all flows have arrived, late ones included."""
-    folder = scratch_folder(spark, "label-count-stream")
-    table = SnapshotTable(spark, f"{folder}/counts")
-    job = partial(summaries.start_label_counts, table=table)
-    backfill(read_table(spark, data_dir, "flows"), "flow_id", folder, job)
-    return table.read()
+    flows = read_table(spark, data_dir, "flows").select("flow_id", "flow_time", "label")
+    return _keep_summary(flows, "flow_id", summaries.start_label_counts)
 
 
 def stream_scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure's scaling statistics and constant flag after all flows have arrived."""
-    folder = scratch_folder(spark, "scaler-stream")
-    table = SnapshotTable(spark, f"{folder}/statistics")
-    job = partial(summaries.start_scaler_statistics, table=table)
-    backfill(read_table(spark, data_dir, "flows"), "flow_id", folder, job)
-    return table.read()
+    flows = read_table(spark, data_dir, "flows").select("flow_id", *MEASURES)
+    return _keep_summary(flows, "flow_id", summaries.start_scaler_statistics)

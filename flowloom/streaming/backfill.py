@@ -20,7 +20,9 @@ def backfill(
     arrival: str,
     folder: str,
     start: Callable[[DataFrame, StreamRun], StreamingQuery],
+    *,
     deliveries: int = 3,
+    state_partitions: int | None = None,
 ) -> None:
     """Deliver a table in parts to ``<folder>/inbox`` and let a streaming job work off each.
 
@@ -29,7 +31,8 @@ def backfill(
     """
     spark = table.sparkSession
     _stage_deliveries(table, arrival, f"{folder}/staged", deliveries)
-    root, run = Folder(spark, folder), StreamRun(f"{folder}/checkpoint")
+    root = Folder(spark, folder)
+    run = StreamRun(f"{folder}/checkpoint", state_partitions=state_partitions)
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
     for delivery in sorted(root.partitions("delivery", "staged"), key=int):
         root.move(f"staged/delivery={delivery}", f"inbox/{delivery}")

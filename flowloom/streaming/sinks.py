@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import contextlib
+import threading
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flowloom.sources.filesystem import Folder
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
+
+@contextlib.contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, and has no option for this one."""
+    with _STARTING, contextlib.ExitStack() as undo:
+        if count is not None:
+            undo.callback(spark.conf.set, _SHUFFLE_PARTITIONS, spark.conf.get(_SHUFFLE_PARTITIONS))
+            spark.conf.set(_SHUFFLE_PARTITIONS, count)
+        yield
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -19,10 +34,14 @@ class StreamRun:
         checkpoint: A shared folder. A stream that is started with the same one resumes.
         interval: Time between batches, such as '1 minute'. With None, the stream works off what
             has arrived and then stops, which suits a scheduled job.
+        state_partitions: The number of tasks that hold an aggregate's state, fixed at the first
+            start. The default, the session's shuffle partitions, is often far too many, because
+            Spark cannot merge them in a stream and each writes files in every batch.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def append(self, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> StreamingQuery:
         """Pass each batch to ``write`` with a name that is the same if the batch is replayed."""
@@ -42,4 +61,5 @@ class StreamRun:
     ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(write).trigger(**trigger)
-        return writer.start(checkpointLocation=self.checkpoint)
+        with _shuffle_partitions(stream.sparkSession, self.state_partitions):
+            return writer.start(checkpointLocation=self.checkpoint)

@@ -16,9 +16,14 @@ from flowloom.sources.day_store import DayStore
 from flowloom.sources.tables import TABLE_SCHEMAS, read_feeds
 from flowloom.sources.text_lines import LINE_SCHEMA
 from flowloom.sources.versions import SnapshotTable
+from flowloom.streaming.backfill import backfill
 from flowloom.streaming.ingest import start_day_file_ingest, start_enrichment
 from flowloom.streaming.sinks import StreamRun
-from flowloom.streaming.summaries import start_address_pools, start_scaler_statistics
+from flowloom.streaming.summaries import (
+    start_address_pools,
+    start_label_counts,
+    start_scaler_statistics,
+)
 from tests.support import (
     assert_drawn_from_pools,
     assert_same_rows,
@@ -109,6 +114,17 @@ def test_a_replayed_batch_counts_once_in_an_aggregate(spark, tmp_path, deliver,
     assert_same_rows(table.read().collect(), [("id", False, 7, 3.0, 2.0)])
 
 
+def test_a_backfill_publishes_after_each_delivery(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path / "counts"))
+    flows = spark.range(90).selectExpr("id", "'01/01/1970 00:59:59' AS flow_time", "'Bot' AS label")
+    job = partial(start_label_counts, table=table)
+    backfill(flows, "id", str(tmp_path), job, state_partitions=2)
+    assert len(table.notes()) == 3
+    assert table.read().collect() == [(datetime(1970, 1, 1), "Bot", 90)]
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_late_invalid_line_withdraws_its_fetch(spark, tmp_path, deliver):
     tables = {
         "feed_registry": [(name, "malicious", "-", True) for name in "ab"],
