@@ -7,6 +7,7 @@ and all files are parsed in one scan without a shuffle, however large any one of
 
 from __future__ import annotations
 
+import dataclasses
 import itertools
 import re
 from collections import defaultdict
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from flowloom.functions import csv_fields
 from flowloom.functions.labels import record_class
 from flowloom.functions.values import quoted
-from flowloom.operators.sizing import Measured, materialize
+from flowloom.operators.sizing import Measured, look_up, materialize
 from flowloom.schema import (
     ADDRESS_HEADERS,
     ADDRESS_NAMES,
@@ -61,7 +62,7 @@ def under_headers(
     """
     wanted = F.lit([column.header for column in columns]).cast("array<string>")
     positions = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-    layouts = headers.for_join().withColumns(
+    layouts = headers.table.withColumns(
         {"positions": positions, "has_label": F.array_contains("header", LABEL_HEADER)}
     )
     fault = (
@@ -69,7 +70,8 @@ def under_headers(
         .when(~csv_fields.has_sound_quotes("line_text"), "bad_quotes")
         .when(csv_fields.count_fields("line_text") > F.size("header"), "too_many_fields")
     )
-    return lines.join(layouts, "file_name").where("line_no != header_no").withColumn("fault", fault)
+    joined = look_up(lines, dataclasses.replace(headers, table=layouts), ["file_name"], "inner")
+    return joined.where("line_no != header_no").withColumn("fault", fault)
 
 
 def parse_records(checked: DataFrame, columns: Sequence[CsvColumn]) -> DataFrame:

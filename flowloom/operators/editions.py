@@ -15,7 +15,7 @@ from flowloom.functions.times import parse_flow_time, start_of
 from flowloom.functions.values import finite_or_null, quoted
 from flowloom.operators.ordering import running_totals
 from flowloom.operators.reshaping import name_at, union_tagged, with_totals
-from flowloom.operators.sizing import materialize
+from flowloom.operators.sizing import look_up, materialize
 from flowloom.schema import LAB_MEASURES
 
 SIGNATURE = ("start_second", "dst_port", "protocol", "flow_duration")
@@ -30,8 +30,10 @@ def _on_shared_days(original: DataFrame, lab: DataFrame, *columns: Column | str)
     editions = {"original": original, "lab": lab}
     days = union_tagged(editions, "edition", "source_day").groupBy("source_day")
     shared = days.agg(*_rows_per_edition()).where("original_rows > 0 AND lab_rows > 0")
-    lookup = materialize(shared.select("source_day")).for_join()
-    kept = {name: rows.join(lookup, "source_day", "left_semi") for name, rows in editions.items()}
+    both = materialize(shared.select("source_day"))
+    kept = {
+        name: look_up(rows, both, ["source_day"], "left_semi") for name, rows in editions.items()
+    }
     return union_tagged(kept, "edition", "source_day", *columns)
 
 

@@ -36,7 +36,7 @@ def churn(fetches: DataFrame, lines: DataFrame) -> DataFrame:
         Window.partitionBy("feed_name", "ip").orderBy("step")
     )
     counts = (
-        fetch_addresses(lines, steps.for_join())
+        fetch_addresses(lines, steps)
         .withColumn("steps_since", steps_since)
         .groupBy("fetch_id")
         .agg(
@@ -70,7 +70,7 @@ def overlap(registry: DataFrame, fetches: DataFrame, lines: DataFrame) -> DataFr
     registered = fetches.join(registry, "feed_name", "left_semi")
     newest = materialize(newest_fetches(usable_fetches(registered, lines)))
     shared = (
-        fetch_addresses(lines, newest.for_join())
+        fetch_addresses(lines, newest)
         .groupBy("ip")
         .agg(F.sort_array(F.collect_list("feed_name")).alias("feed_names"))
         .groupBy("feed_names")
@@ -108,7 +108,7 @@ def pool_sizes_over_time(registry: DataFrame, fetches: DataFrame, lines: DataFra
 
     givers = F.sum("change").over(Window.partitionBy("kind", "ip").orderBy("as_of"))
     address_changes = (
-        fetch_addresses(lines, periods.for_join())
+        fetch_addresses(lines, periods)
         .select("kind", "ip", start_and_end)
         .where("as_of IS NOT NULL")
         .repartition("kind", "ip")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowloom.functions.addresses import find_addresses, is_blank_or_comment
-from flowloom.operators.sizing import collect_bounded, local_lookup, local_table
+from flowloom.operators.sizing import Measured, collect_bounded, local_lookup, local_table, look_up
 
 HTTP_OK = 200
 
@@ -81,17 +81,17 @@ def usable_fetches(fetches: DataFrame, lines: DataFrame) -> DataFrame:
     return answered.join(_corrupt_fetches(lines), "fetch_id", "left_anti")
 
 
-def fetch_addresses(lines: DataFrame, fetches: DataFrame) -> DataFrame:
+def fetch_addresses(lines: DataFrame, fetches: Measured) -> DataFrame:
     """One row per given fetch and distinct ``ip``, with the columns of ``fetches``.
 
     ``occurrences`` counts the address's matches and ``first_line_no`` is where it first appears.
     """
-    return (
-        with_addresses(lines.join(fetches, "fetch_id", "left_semi"))
+    counted = (
+        with_addresses(look_up(lines, fetches, ["fetch_id"], "left_semi"))
         .groupBy("fetch_id", "ip")
         .agg(F.count("*").alias("occurrences"), F.min("line_no").alias("first_line_no"))
-        .join(fetches, "fetch_id")
     )
+    return look_up(counted, fetches, ["fetch_id"], "inner")
 
 
 def download_statuses(registry: DataFrame, fetches: DataFrame) -> list[FeedStatus]:

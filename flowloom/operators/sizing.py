@@ -112,7 +112,8 @@ def collect_bounded(table: DataFrame, what: str, limit: int = CONTROL_ROW_LIMIT)
     return rows
 
 
-def _local(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Measured:
+def measured_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Measured:
+    """A table of a few given rows, which Spark reads without Python workers, and its size."""
     struct = T.StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     data = pa.Table.from_pylist(records, to_arrow_schema(struct))
@@ -121,10 +122,10 @@ def _local(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Measur
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A table of a few given rows, which Spark reads without starting Python workers."""
-    return _local(spark, rows, schema).table
+    """The table of :func:`measured_rows`."""
+    return measured_rows(spark, rows, schema).table
 
 
 def local_lookup(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """:func:`local_table` as the lookup side of a join."""
-    return _local(spark, rows, schema).for_join()
+    """The table of :func:`measured_rows` as the lookup side of a join."""
+    return measured_rows(spark, rows, schema).for_join()

@@ -10,7 +10,7 @@ from flowloom.functions.labels import record_class
 from flowloom.operators.feeds import Feeds, usable_fetches, with_addresses
 from flowloom.operators.pools import AddressPools, current_addresses, with_fallbacks
 from flowloom.operators.reshaping import endpoints
-from flowloom.operators.sizing import materialize
+from flowloom.operators.sizing import look_up, materialize
 from flowloom.schema import ATTACK, MALICIOUS, RECORD_CLASSES
 
 
@@ -52,8 +52,8 @@ def attack_source_standing(stored_flows: DataFrame, feeds: Feeds) -> DataFrame:
     pool = with_fallbacks(current_addresses(feeds)).where(F.col("kind") == MALICIOUS)
     blocklists = feeds.registry.where(F.col("kind") == MALICIOUS)
     fetches = feeds.fetches.join(blocklists, "feed_name", "left_semi")
-    usable = materialize(usable_fetches(fetches, feeds.lines)).for_join()
-    ever_listed = with_addresses(feeds.lines.join(usable, "fetch_id", "left_semi"))
+    usable = materialize(usable_fetches(fetches, feeds.lines))
+    ever_listed = with_addresses(look_up(feeds.lines, usable, ["fetch_id"], "left_semi"))
     listings = (
         ever_listed.selectExpr("ip AS src_ip", "false AS in_pool")
         .union(pool.selectExpr("ip AS src_ip", "true AS in_pool"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flowloom.operators.feed_history import HISTORY_SCHEMA, merge_listings
 from flowloom.operators.feeds import fetch_addresses, usable_fetches
-from flowloom.operators.sizing import collect_bounded, local_lookup, local_table
+from flowloom.operators.sizing import collect_bounded, local_lookup, local_table, measured_rows
 from flowloom.sources.versions import SnapshotTable
 
 logger = logging.getLogger(__name__)
@@ -43,7 +43,7 @@ def merge_new_fetches(
         newest = {feed_name: fetch_id for _, fetch_id, feed_name in sorted(merged)}
         listings = fetch_addresses(
             lines.where(F.col("fetch_id").isin([fetch.fetch_id for fetch in batch])),
-            local_lookup(spark, batch, _FETCH_SCHEMA),
+            measured_rows(spark, batch, _FETCH_SCHEMA),
         )
         newest_table = local_lookup(spark, newest.items(), "feed_name string, fetch_id bigint")
         history.publish(merge_listings(rows, listings, newest_table), note=note)

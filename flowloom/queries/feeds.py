@@ -43,7 +43,7 @@ def feed_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_feed_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct IPv4 addresses of every usable download, whatever its feed."""
     fetches, lines = _downloads(spark, data_dir)
-    found = fetch_addresses(lines, materialize(usable_fetches(fetches, lines)).for_join())
+    found = fetch_addresses(lines, materialize(usable_fetches(fetches, lines)))
     return found.select("fetch_id", "ip", "feed_name", "occurrences", "first_line_no")
 
 
