@@ -69,6 +69,7 @@ def _set_copies_aside(vectors: DataFrame, k: int) -> tuple[DataFrame, DataFrame]
     Those others have k perfect matches among their own copies, and no one needs them as a match.
     """
     vectors = vectors.withColumn("vector_id", F.xxhash64("embedding"))
+    # Spark applies the limit on the row number before the shuffle, so no crowd reaches one task.
     crowds = (
         vectors.withColumn("n", F.row_number().over(Window.partitionBy("vector_id").orderBy("ip")))
         .where(F.col("n") <= k + 1)

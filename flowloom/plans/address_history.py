@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowloom.operators.feed_history import HISTORY_SCHEMA, merge_listings
@@ -15,7 +16,7 @@ from flowloom.sources.versions import SnapshotTable
 
 logger = logging.getLogger(__name__)
 
-_FETCH_SCHEMA = "fetched_at timestamp_ntz, fetch_id bigint, feed_name string"
+_FETCH = "fetched_at timestamp_ntz, fetch_id bigint, feed_name string"
 
 
 def merge_new_fetches(
@@ -29,10 +30,7 @@ def merge_new_fetches(
     """
     spark = lines.sparkSession
     merged = [tuple(fetch) for note in history.notes() for fetch in note]
-    merged_ids = local_lookup(spark, [(fetch[1],) for fetch in merged], "fetch_id bigint")
-    unseen = usable_fetches(fetches.join(merged_ids, "fetch_id", "left_anti"), lines)
-    pending = collect_bounded(unseen.select("fetched_at", "fetch_id", "feed_name"), "new fetches")
-    pending.sort()
+    pending = _unmerged_usable(fetches, lines, [fetch_id for _, fetch_id, _ in merged])
 
     rows = history.read() if history.exists() else local_table(spark, [], HISTORY_SCHEMA)
     batch_size = max(1, math.ceil(len(pending) / batches))
@@ -41,12 +39,22 @@ def merge_new_fetches(
         note = [(time.isoformat(timespec="microseconds"), *rest) for time, *rest in batch]
         merged += note
         newest = {feed_name: fetch_id for _, fetch_id, feed_name in sorted(merged)}
-        listings = fetch_addresses(
-            lines.where(F.col("fetch_id").isin([fetch.fetch_id for fetch in batch])),
-            measured_rows(spark, batch, _FETCH_SCHEMA),
-        )
+        listings = fetch_addresses(_lines_of(lines, batch), measured_rows(spark, batch, _FETCH))
         newest_table = local_lookup(spark, newest.items(), "feed_name string, fetch_id bigint")
         history.publish(merge_listings(rows, listings, newest_table), note=note)
         rows = history.read()
         logger.info("Merged %d fetches into the address history", len(batch))
     return rows
+
+
+def _unmerged_usable(fetches: DataFrame, lines: DataFrame, merged_ids: Sequence[int]) -> list[Row]:
+    """The fetches that are still to be merged, oldest first."""
+    merged = local_lookup(fetches.sparkSession, zip(merged_ids), "fetch_id bigint")
+    unseen = fetches.join(merged, "fetch_id", "left_anti")
+    usable = usable_fetches(unseen, _lines_of(lines, collect_bounded(unseen, "new fetches")))
+    return sorted(collect_bounded(usable.select("fetched_at", "fetch_id", "feed_name"), "fetches"))
+
+
+def _lines_of(lines: DataFrame, fetches: Sequence[Row]) -> DataFrame:
+    """A filter that reaches the scan, so that a merge does not read the whole archive."""
+    return lines.where(F.col("fetch_id").isin([fetch.fetch_id for fetch in fetches]))
