@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowloom.operators.feeds import fetch_addresses, newest_fetches, usable_fetches
 from flowloom.operators.pools import FALLBACK_ADDRESSES
-from flowloom.operators.sizing import materialize
+from flowloom.operators.sizing import collect_bounded, materialize
 from flowloom.schema import POOL_KINDS
 
 HISTORY_SCHEMA = (
@@ -64,21 +64,28 @@ def churn(fetches: DataFrame, lines: DataFrame) -> DataFrame:
 def overlap(registry: DataFrame, fetches: DataFrame, lines: DataFrame) -> DataFrame:
     """Shared addresses and Jaccard similarity of the registered feeds' newest usable fetches.
 
-    Addresses are counted per set of feeds that lists them. Only those few sets, and never the
-    addresses, are then expanded into pairs of feeds.
+    Addresses are counted per set of feeds that lists them. Each feed then sums those few sets
+    into its row of the overlap matrix, so pairs of feeds first appear in the result.
     """
     registered = fetches.join(registry, "feed_name", "left_semi")
     newest = materialize(newest_fetches(usable_fetches(registered, lines)))
-    shared = (
+    feed_sets = (
         fetch_addresses(lines, newest)
         .groupBy("ip")
         .agg(F.sort_array(F.collect_list("feed_name")).alias("feed_names"))
         .groupBy("feed_names")
         .count()
-        .withColumn("feed_a", F.explode("feed_names"))
-        .withColumn("feed_b", F.explode("feed_names"))
-        .groupBy("feed_a", "feed_b")
-        .agg(F.sum("count").alias("shared_count"))
+    )
+    cells = []
+    for feed in collect_bounded(newest.table, "feeds"):
+        listed = F.array_contains("feed_names", feed.feed_name)
+        cells += [F.lit(feed.feed_name), F.sum(F.when(listed, F.col("count")))]
+    shared = (
+        feed_sets.withColumn("feed_a", F.explode("feed_names"))
+        .groupBy("feed_a")
+        .agg(F.create_map(*cells).cast("map<string, bigint>").alias("shared"))
+        .selectExpr("feed_a", "explode(shared) AS (feed_b, shared_count)")
+        .where("shared_count > 0")
     )
     # A feed shares all its addresses with itself, which is its largest count.
     sized = shared.selectExpr(

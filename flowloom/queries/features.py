@@ -87,13 +87,13 @@ def drop_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     constant_days = dict.fromkeys(columns, 0) | dict(collect_bounded(tallies, "columns"))
     # Only a column that, like the day itself, is constant on every day can be so throughout.
-    candidates = [name for name in columns if constant_days[name] == constant_days["source_day"]]
-    dropped = profiles.find_constants(flows, candidates)
+    varying = [name for name in columns if constant_days[name] < constant_days["source_day"]]
+    narrowed = profiles.drop_constants(flows, keep=["flow_id", *varying])
 
     path = scratch_folder(spark, "flows-without-constants")
-    flows.drop(*dropped).write.parquet(path)
-    logger.info("Wrote the flows without %s to %s", dropped, path)
-    report = [(name, name in dropped, days) for name, days in constant_days.items()]
+    narrowed.write.parquet(path)
+    logger.info("Wrote the flows without their constant columns to %s", path)
+    report = [(name, name not in narrowed.columns, days) for name, days in constant_days.items()]
     return local_table(spark, report, _CONSTANT_REPORT_SCHEMA)
 
 

@@ -86,7 +86,10 @@ class DayStore:
     def append(
         self, flows: DataFrame, batch: str, day_sizes: Mapping[str, int] | None = None
     ) -> None:
-        """Add flows to their days, unless a batch of this name has been added before."""
+        """Add flows to their days, unless a batch of this name has been added before.
+
+        The days then count as stored, so an ingest replaces them only if it is forced to.
+        """
         if day_sizes != {} and all(record["batch"] != batch for record in self._log.records()):
             self.commit(dataclasses.replace(self.stage(flows, day_sizes), batch=batch))
 

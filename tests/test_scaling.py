@@ -10,9 +10,9 @@ from flowloom.operators import days, sizing
 from flowloom.operators.ordering import number_groups, running_totals
 from flowloom.operators.reshaping import with_totals
 from flowloom.operators.sizing import collect_bounded, materialize
-from flowloom.queries import profiles
+from flowloom.queries import addresses, enrichment, profiles
 from flowloom.session import shared_folder
-from tests.support import final_plan
+from tests.support import assert_same_rows, final_plan
 
 
 def test_rows_are_numbered_across_partitions(spark, as_if_large):
@@ -53,6 +53,17 @@ def test_a_hot_key_is_salted_when_the_lookup_is_large(spark, as_if_large, monkey
     assert max(Counter(row.task for row in rows).values()) < 6000
 
 
+@pytest.mark.parametrize("job", [enrichment.replace_lab_addresses, addresses.address_components])
+def test_results_outlive_the_loss_of_all_shuffle_output(spark, awkward_dir, job):
+    result = job(spark, awkward_dir)
+    before = result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    host = environment.blockManager().blockManagerId().host()
+    environment.mapOutputTracker().removeOutputsOnHost(host)
+    assert spark._jsc.getPersistentRDDs().isEmpty()
+    assert_same_rows(result.collect(), before)
+
+
 def test_only_small_days_are_shuffled_for_writing(spark):
     flows = spark.range(10).selectExpr("id", "string(id % 2) AS source_day")
     small, large = {"0": 5, "1": 5}, {"0": 5, "1": days.SMALL_DAY_ROWS + 1}
