@@ -6,6 +6,8 @@ OR, within a file or across files, and the result names the narrowest type that
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from flowloom.operators.csv_records import add_extra_columns, parse_records, und
 from flowloom.operators.sizing import Measured, collect_bounded
 from flowloom.schema import FLOW_COLUMNS, LABEL_HEADER, CsvColumn
 
+logger = logging.getLogger(__name__)
+
 _BIGINT, _DOUBLE, _BOOLEAN, _STRING = 1, 2, 4, 8
 
 
@@ -136,6 +140,9 @@ def infer_columns(lines: DataFrame, headers: Measured) -> list[CsvColumn]:
         for _, header, sql_type in sorted(collect_bounded(united, "columns"))
     }
     standard = [column for column in FLOW_COLUMNS if column.header in types]
+    for column in standard:
+        if column.type != "string" and types[column.header] == "string":
+            logger.warning("%r has values that are no numbers, so it stays text", column.header)
     return [
         column._replace(type=types[column.header]) for column in add_extra_columns(standard, types)
     ]

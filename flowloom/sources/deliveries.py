@@ -15,7 +15,7 @@ from flowloom.operators.csv_schemas import infer_columns
 from flowloom.operators.days import count_days, distinct_days
 from flowloom.operators.sizing import Measured, collect_bounded, local_lookup
 from flowloom.schema import FLOW_COLUMNS, CsvColumn
-from flowloom.session import checkpoint
+from flowloom.session import checkpoint, concurrently
 from flowloom.sources.day_store import DayStore
 from flowloom.sources.text_lines import read_numbered_parts, read_text_files
 
@@ -128,45 +128,44 @@ class CsvSource:
 
     def deliver(self, days: Sequence[str]) -> Delivery:
         """The classified flows of the days, with any extra columns of the files as text."""
-        files, lines, headers = self._open(days)
-        if self.columns is None:
-            columns = infer_columns(lines, headers)
-        else:
-            columns = csv_records.add_extra_columns(self.columns, header_names(headers))
-        checked, day_sizes = self._check(files, lines, headers, columns)
+        checked, columns, day_sizes = self._read(days, extras_as_columns=True)
         return Delivery(csv_records.classified_flows(checked, columns), day_sizes)
 
     def scan(self, days: Sequence[str]) -> DataFrame:
         """The records of the days as they are, with all other fields in ``extra_fields``."""
         days = distinct_days(days)
-        files, lines, headers = self._open(days)
-        columns = infer_columns(lines, headers) if self.columns is None else self.columns
-        checked, day_sizes = self._check(files, lines, headers, columns)
+        checked, columns, day_sizes = self._read(days, extras_as_columns=False)
         if skipped := [day for day in days if day not in day_sizes]:
             logger.warning("Skipping unknown or unavailable days: %s", skipped)
         return csv_records.parse_records(checked, columns).select(
             "source_day", "line_no", *csv_records.typed_columns(columns), csv_records.extra_fields()
         )
 
-    def _open(self, days: Sequence[str]) -> tuple[dict[str, str], DataFrame, Measured]:
+    def _read(
+        self, days: Sequence[str], extras_as_columns: bool
+    ) -> tuple[DataFrame, Sequence[CsvColumn], dict[str, int]]:
+        """The days' checked lines, their columns and their sizes, with malformed ones set aside."""
         files = {day: self.catalog[day] for day in days if day in self.catalog}
         lines = self.read_lines(set(files.values()))
-        return files, lines, csv_records.file_headers(lines)
-
-    def _check(
-        self,
-        files: Mapping[str, str],
-        lines: DataFrame,
-        headers: Measured,
-        columns: Sequence[CsvColumn],
-    ) -> tuple[DataFrame, dict[str, int]]:
-        """Count each day's well-formed records and set the malformed ones aside."""
-        checked = csv_records.under_headers(lines, headers, columns)
-        if self.drop_repeated_headers:
-            checked = checked.where("line_text != header_line")
-        tally = tally_days(checked, headers, files)
-        self._set_aside(tally.malformed, tally.malformed_counts)
-        return tag_days(checked, files), tally.day_sizes
+        headers = csv_records.file_headers(lines)
+
+        def check(columns: Sequence[CsvColumn]) -> DataFrame:
+            rows = csv_records.under_headers(lines, headers, columns)
+            return rows.where("line_text != header_line") if self.drop_repeated_headers else rows
+
+        def choose_columns() -> Sequence[CsvColumn]:
+            if self.columns is None:
+                return infer_columns(lines, headers)
+            extras = header_names(headers) if extras_as_columns else ()
+            return csv_records.add_extra_columns(self.columns, extras)
+
+        def size_days() -> dict[str, int]:
+            tally = tally_days(check(columns=()), headers, files)
+            self._set_aside(tally.malformed, tally.malformed_counts)
+            return tally.day_sizes
+
+        columns, day_sizes = concurrently(lines.sparkSession, choose_columns, size_days)
+        return tag_days(check(columns), files), columns, day_sizes
 
     def _set_aside(self, malformed: DataFrame, counts: Mapping[str, int]) -> None:
         """Replace the days in the quarantine, which also clears those whose file was repaired."""

@@ -16,7 +16,7 @@ from flowloom.sources.tables import TABLE_SCHEMAS
 from flowloom.sources.text_lines import read_text_files
 
 # Besides CR and LF, these characters end a line of a feed too, and with it a comment.
-_OTHER_LINE_ENDS = r"[\x0b\x0c\x1c-\x1e\x85  ]"
+_OTHER_LINE_ENDS = r"[\x0b\x0c\x1c-\x1e\x85\u2028\u2029]"
 
 
 class FeedFile(NamedTuple):
@@ -46,11 +46,13 @@ def read_feed_files(
     lines = read_text_files(spark, {str(fetch_id): feed.path for fetch_id, feed in enabled.items()})
     # Splitting would repair invalid bytes, which have to stay so that the feed is rejected.
     pieces = F.when(F.is_valid_utf8("line_text"), F.split("line_text", _OTHER_LINE_ENDS))
+    split = lines.withColumn("piece", F.explode(pieces.otherwise(F.array("line_text"))))
     by_hand = [(kind, ip) for kind, ips in (static_addresses or {}).items() for ip in ips]
     return Feeds(
         registry=local_table(spark, feeds, TABLE_SCHEMAS["feed_registry"]),
         fetches=local_table(spark, fetches, TABLE_SCHEMAS["feed_fetches"]),
-        lines=lines.withColumn("piece", F.explode(pieces.otherwise(F.array("line_text"))))
-        .selectExpr("bigint(file_name) AS fetch_id", "line_no", "binary(piece) AS raw_line"),
+        lines=split.selectExpr(
+            "bigint(file_name) AS fetch_id", "line_no", "binary(piece) AS raw_line"
+        ),
         static_addresses=local_table(spark, by_hand, TABLE_SCHEMAS["static_addresses"]),
     )

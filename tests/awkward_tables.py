@@ -61,7 +61,7 @@ DAY_FILES = {
 }
 
 FEED_TEXTS = [
-    *["# 192.0.2.100", "  \t# 192.0.2.101", "", "　", "192.0.2.1", "192.0.2.1 192.0.2.1\r"],
+    *["# 192.0.2.100", "  \t# 192.0.2.101", "", "\u3000", "192.0.2.1", "192.0.2.1 192.0.2.1\r"],
     *["192.0.2.9 # 198.51.100.7", "999.1.1.1", "192.0.2.3.4", "host192.0.2.5", "é192.0.2.6"],
     *["\U0001d400192.0.2.7", "\U0001f600192.0.2.8", "192.0.2.10²", "1.2.3.4_", "1234.1.1.1.1"],
     *["::ffff:192.0.2.11", "2001:db8::1", "10.1.2.3,127.0.0.1;172.31.0.1", "01.2.3.4"],

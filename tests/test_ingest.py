@@ -153,7 +153,8 @@ def test_writes_with_other_columns_are_united_by_name(spark, store):
 
 
 def test_csv_keeps_every_value_and_has_both_classes(spark, tmp_path):
-    texts = [" a ", "\t", '"', '""', "\\", '\\"', "\r", "\n", "\r\n", "\0", "#", "﻿", "x" * 10**6]
+    texts = [" a ", "\t", '"', '""', "\\", '\\"', "\r", "\n", "\r\n", "\0", "#", "\ufeff"]
+    texts.append("x" * 10**6)
     numbers = [5e-324, 1.7976931348623157e308, 0.1 + 0.2, -0.0, INF, -INF, None]
     rows = [(text, number, "day", "benign") for text in [*texts, None] for number in numbers]
     schema = "text string, `a, b` double, source_day string, record_class string"
