@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from flowloom.functions.values import quoted
 
 
 def keyed_hash(seed: int, purpose: str, *keys: Column | str) -> Column:
@@ -13,3 +16,9 @@ def keyed_hash(seed: int, purpose: str, *keys: Column | str) -> Column:
     batched and however often a task is retried. Different purposes give independent numbers.
     """
     return F.xxhash64(F.lit(f"{seed}/{purpose}"), *keys)
+
+
+def row_salt(schema: T.StructType, shares: Column) -> Column:
+    """A number below ``shares`` that spreads rows by their content, the same on every retry."""
+    plain = [field.name for field in schema if isinstance(field.dataType, T.AtomicType)]
+    return F.pmod(F.expr(f"xxhash64({', '.join(map(quoted, plain))})"), shares)

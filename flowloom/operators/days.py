@@ -7,14 +7,18 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowloom.functions.hashing import row_salt
 from flowloom.functions.labels import is_attack
 from flowloom.operators.reshaping import union_tagged
 from flowloom.operators.sizing import collect_bounded
 from flowloom.schema import DEFAULT_SAMPLE_SIZE, RECORD_CLASSES
 
-# A day of up to this many rows is written by one task.
+# Days of up to this many rows are worth a shuffle that saves small files.
 SMALL_DAY_ROWS = 250_000
 
+# A day of up to this many rows is never split between tasks.
+_UNSPLIT_DAY_ROWS = 10_000
+
 
 def distinct_days(days: Iterable[str] | None) -> list[str]:
     """The requested days, each once and in their order. Asking for none is an error."""
@@ -41,14 +45,19 @@ def gather_small_days(
 ) -> DataFrame:
     """Prepare flows for a write that is partitioned by ``folders``.
 
-    If all days are small, each folder's rows are brought together to make one file. Otherwise
-    the rows stay where they are: nothing is shuffled, and a heavy day is written by many tasks.
+    If all days are small, each folder's rows are brought together to make one file, except that
+    a day with more than one task's share of the rows is salted. Otherwise the rows stay where
+    they are: nothing is shuffled, and a heavy day is written by many tasks.
     """
     if max(day_sizes.values(), default=SMALL_DAY_ROWS + 1) > SMALL_DAY_ROWS:
         return flows
     cores = flows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, len(day_sizes)), sum(day_sizes.values()) // SMALL_DAY_ROWS)
-    return flows.repartition(tasks, *folders)
+    total = sum(day_sizes.values())
+    tasks = max(cores, total // SMALL_DAY_ROWS)
+    heavy = [day for day, rows in day_sizes.items() if rows > max(_UNSPLIT_DAY_ROWS, total / tasks)]
+    shares = min(4 * tasks, max(day_sizes.values()) // _UNSPLIT_DAY_ROWS + 1)
+    salt = F.when(F.col("source_day").isin(heavy), row_salt(flows.schema, F.lit(shares)))
+    return flows.repartition(tasks, *folders, salt)
 
 
 def complete_days(store_files: DataFrame) -> DataFrame:

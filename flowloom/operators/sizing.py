@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from flowloom.functions.hashing import row_salt
 from flowloom.functions.values import quoted
 from flowloom.session import checkpoint
 
@@ -97,9 +98,7 @@ def look_up(rows: DataFrame, lookup: Measured, on: Sequence[str], how: str = "le
     def with_shares(table: DataFrame) -> DataFrame:
         return table.join(hot, keys, "left").fillna({"_shares": 1})
 
-    plain = [field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
-    salt = F.pmod(F.xxhash64(*map(quoted, plain)), "_shares")
-    salted = with_shares(rows).withColumn("_salt", salt)
+    salted = with_shares(rows).withColumn("_salt", row_salt(rows.schema, F.col("_shares")))
     copied = with_shares(lookup.table).selectExpr("*", "explode(sequence(0, _shares - 1)) AS _salt")
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_shares")
 

@@ -71,6 +71,14 @@ def test_only_small_days_are_shuffled_for_writing(spark):
     assert days.gather_small_days(flows, large, ["source_day"]) is flows
 
 
+def test_the_heaviest_of_small_days_is_split_for_writing(spark):
+    flows = spark.range(200_000).selectExpr("id", "IF(id < 10, 'light', 'heavy') AS source_day")
+    gathered = days.gather_small_days(flows, {"light": 10, "heavy": 199_990}, ["source_day"])
+    pieces = gathered.selectExpr("source_day", "spark_partition_id()").distinct().collect()
+    tasks = Counter(day for day, _ in pieces)
+    assert tasks["light"] == 1 and tasks["heavy"] >= min(4, spark.sparkContext.defaultParallelism)
+
+
 def test_a_long_list_is_an_error_and_never_cut_off(spark):
     assert len(collect_bounded(spark.range(5), "days", limit=5)) == 5
     with pytest.raises(ValueError, match="more than 5 days"):
