@@ -20,5 +20,11 @@ def keyed_hash(seed: int, purpose: str, *keys: Column | str) -> Column:
 
 def row_salt(schema: T.StructType, shares: Column) -> Column:
     """A number below ``shares`` that spreads rows by their content, the same on every retry."""
-    plain = [field.name for field in schema if isinstance(field.dataType, T.AtomicType)]
+    plain = [field.name for field in schema if _is_plain(field.dataType)]
     return F.pmod(F.expr(f"xxhash64({', '.join(map(quoted, plain))})"), shares)
+
+
+def _is_plain(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.StructType):
+        return all(_is_plain(field.dataType) for field in data_type)
+    return isinstance(data_type, T.AtomicType)

@@ -62,6 +62,9 @@ def _value_bytes(value: str, data_type: T.DataType) -> str:
         content = f"size({value}) * {_BYTES_PER_VALUE}"
         if isinstance(data_type.elementType, T.StringType):
             content += f" + octet_length(array_join({value}, ''))"
+    elif isinstance(data_type, T.StructType) and data_type.fields:
+        fields = [_value_bytes(f"{value}.{quoted(part.name)}", part.dataType) for part in data_type]
+        content = " + ".join(fields)
     else:
         content = "0"
     return f"{_BYTES_PER_VALUE}L + coalesce({content}, 0)"
