@@ -46,16 +46,17 @@ def format_chats(
     row. No task has to hold a huge one: each run of ``section_turns`` turn numbers is a section that
     may go to another task, and a section is cut between turns into parts of about ``part_chars``.
 
-    A null role or text is empty, and any role is allowed. Turns follow their integer ``order``,
-    nulls last, and ties go by role and then text. Repeated rows are repeated turns. Rows with a
-    null key are one conversation. Other columns are not read, and an empty table gives no rows.
+    A null role or text is empty, and any role is allowed. Turns follow their integer ``order``;
+    those without one end the first section, and ties go by role and then text. Repeated rows are
+    repeated turns. Rows with a null key are one conversation. Other columns are not read, and an
+    empty table gives no rows.
     """
     rows = turns.select(
         named(key).alias("conv_id"),
         named(order).cast("long").alias("order"),
         F.make_valid_utf8(text_or_empty(role)).alias("role"),
         F.make_valid_utf8(text_or_empty(text)).alias("text"),
-    ).withColumn("section", F.expr(f"`order` DIV {int(section_turns)}"))
+    ).withColumn("section", F.expr(f"coalesce(`order` DIV {int(section_turns)}, 0)"))
     schema = _keyed_schema(rows, _FORMATTED_FIELDS)
     render = partial(
         _render_sections,
@@ -66,7 +67,7 @@ def format_chats(
     )
     return (
         rows.repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("order"), "role", "text")
+        .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("order"), "role", "text")
         .select("conv_id", "section", "role", "text")
         .mapInArrow(render, schema)
     )
@@ -81,7 +82,7 @@ def digest_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate())
     schema = _keyed_schema(formatted, _DIGEST_FIELDS)
     return (
         formatted.repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+        .sortWithinPartitions("conv_id", "section", "part")
         .select("conv_id", "formatted", "loss_spans")
         .mapInArrow(partial(_digests, template=template, schema=to_arrow_schema(schema)), schema)
     )
