@@ -49,4 +49,6 @@ def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf
     threshold = values[feature, cut : cut + 2].mean()
     is_low = features[:, feature] <= threshold
     sides = [grow_tree(features[s], labels[s], max_depth - 1, min_leaf) for s in (is_low, ~is_low)]
+    if sides[0] == sides[1]:
+        return sides[0]
     return Tree(leaf.label, int(feature), float(threshold), *sides)

@@ -9,18 +9,22 @@ from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
+# A part of a page with less of its running text than this is not taken for its main part.
+FAIR_SHARE = 0.2
+
 
 def _names(listed: str) -> frozenset[str]:
     return frozenset(listed.split())
 
 
 # Elements by how HTML treats them.
-HEADINGS = _names("h1 h2 h3 h4 h5 h6")
-_BLOCK_TAGS = HEADINGS | _names(
+_HEADING_TAGS = _names("h1 h2 h3 h4 h5 h6")
+_BLOCK_TAGS = _HEADING_TAGS | _names(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form head header hgroup hr html legend li main menu nav ol p pre "
     "section summary table tbody td tfoot th thead tr ul"
 )
+_CONTAINER_TAGS = _names("article aside body div footer form main nav section td")
 _VOID_TAGS = _names("area base br col embed hr img input link meta param source track wbr")
 _RAW_TEXT_TAGS = _names("iframe noembed noframes noscript script style textarea title")
 _UNREAD_TAGS = _names("audio button canvas datalist object select svg template video")
@@ -59,26 +63,34 @@ class Zone(IntEnum):
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags."""
+    """A run of text between block-level tags. ``heading`` is its heading level, or 0."""
 
     text: str
     words: int
     linked_words: int
     zone: Zone
-    heading: bool
+    heading: int
 
 
 class _Element(NamedTuple):
+    """An open element and what it inherits.
+
+    ``box`` numbers the nearest container. ``inner_zone`` is what the nearest marked element says,
+    whereas ``zone`` stays furniture for everything inside furniture.
+    """
+
     tag: str
+    box: int = 0
     zone: Zone = Zone.UNMARKED
-    heading: bool = False
+    inner_zone: Zone = Zone.UNMARKED
+    heading: int = 0
     linked: bool = False
     hidden: bool = False
 
 
 def text_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space made single."""
-    blocks, parts, linked_words = [], [], 0
+    blocks, homes, parts, linked_words = [], [], [], 0
     home = None
     for text, element in _visible_runs(html):
         if element is not None:
@@ -90,8 +102,36 @@ def text_blocks(html: str) -> list[Block]:
             if words := "".join(parts).split():
                 linked = min(linked_words, len(words))
                 blocks.append(Block(" ".join(words), len(words), linked, home.zone, home.heading))
+                homes.append(home)
             parts, linked_words, home = [], 0, None
-    return blocks
+    return _zone_by_title(blocks, homes)
+
+
+def _zone_by_title(blocks: list[Block], homes: list[_Element]) -> list[Block]:
+    """Let the page's title show where its content is, if the markup has not marked it as such."""
+    titles = [home for home in homes if home.heading == 1]
+    if any(title.zone > Zone.UNMARKED for title in titles):
+        return blocks
+
+    # Furniture around a titled article, such as a form around the whole page, is only a wrapper.
+    if wrapped := [title for title in titles if title.inner_zone > Zone.UNMARKED]:
+        return [
+            block._replace(zone=home.inner_zone) if home.box >= wrapped[0].box else block
+            for block, home in zip(blocks, homes)
+        ]
+
+    # Otherwise the content is the title's container, if it holds a fair part of the running text.
+    words = Counter()
+    for block, home in zip(blocks, homes):
+        if block.zone > Zone.FURNITURE and not block.heading:
+            words[home.box] += block.words - block.linked_words
+    box = max((title.box for title in titles), key=words.__getitem__, default=None)
+    if words[box] <= FAIR_SHARE * words.total():
+        return blocks
+    return [
+        block._replace(zone=Zone.CONTENT) if (home.box, home.zone) == (box, Zone.UNMARKED) else block
+        for block, home in zip(blocks, homes)
+    ]
 
 
 def _visible_runs(html: str) -> Iterator[tuple[str, _Element | None]]:
@@ -105,7 +145,7 @@ def _visible_runs(html: str) -> Iterator[tuple[str, _Element | None]]:
             closed = stack.pop().tag
             open_tags[closed] -= 1
 
-    for text, closing, tag, attributes in _tokens(html):
+    for number, (text, closing, tag, attributes) in enumerate(_tokens(html), 1):
         if text and not stack[-1].hidden:
             yield unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)), stack[-1]
         if tag in _BLOCK_TAGS:
@@ -116,7 +156,7 @@ def _visible_runs(html: str) -> Iterator[tuple[str, _Element | None]]:
         if closing or (tag in _SELF_ENDING_TAGS and stack[-1].tag == tag):
             close(tag)
         if tag and not closing and tag not in _VOID_TAGS:
-            stack.append(_enter(stack[-1], tag, attributes))
+            stack.append(_enter(stack[-1], tag, attributes, number))
             open_tags[tag] += 1
     yield "", None
 
@@ -137,31 +177,39 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield html[at:], False, "", ""
 
 
-def _enter(parent: _Element, tag: str, attribute_text: str) -> _Element:
+def _enter(parent: _Element, tag: str, attribute_text: str, number: int) -> _Element:
     attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(attribute_text)}
     hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
-    marks = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
+    names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
+    mark = _mark(tag, set(map(str.lower, _NAME_PART.findall(names))), parent.inner_zone)
+    zone, inner_zone = parent.zone, parent.inner_zone
+    if mark == Zone.FURNITURE:
+        zone = inner_zone = mark
+    elif mark != Zone.UNMARKED:
+        inner_zone = max(inner_zone, mark)
+        zone = inner_zone if zone != Zone.FURNITURE or tag == "main" else zone
     return _Element(
         tag,
-        _zone(parent, tag, set(map(str.lower, _NAME_PART.findall(marks)))),
-        parent.heading or tag in HEADINGS,
+        number if tag in _CONTAINER_TAGS else parent.box,
+        zone,
+        inner_zone,
+        int(tag[1]) if tag in _HEADING_TAGS else parent.heading,
         parent.linked or (tag == "a" and "href" in attributes),
         parent.hidden or tag in _UNREAD_TAGS or bool(hidden),
     )
 
 
-def _zone(parent: _Element, tag: str, marks: set[str]) -> Zone:
+def _mark(tag: str, words: set[str], within: Zone) -> Zone:
+    """What an element's tag and the words of its class, id and role say about it."""
     if tag in ("html", "body"):
         return Zone.UNMARKED
-    if tag == "main":
-        return max(parent.zone, Zone.CONTENT)
-    furniture = set() if marks & _LAYOUT_WORDS else marks & _FURNITURE_WORDS
+    furniture = set() if tag == "main" or words & _LAYOUT_WORDS else words & _FURNITURE_WORDS
     furniture |= _FURNITURE_TAGS & {tag}
     # The header of an article holds its title.
-    if parent.zone == Zone.ARTICLE:
+    if within == Zone.ARTICLE:
         furniture.discard("header")
-    if furniture or parent.zone == Zone.FURNITURE:
+    if furniture:
         return Zone.FURNITURE
     if tag == "article":
         return Zone.ARTICLE
-    return max(parent.zone, Zone.CONTENT) if marks & _ARTICLE_WORDS else parent.zone
+    return Zone.CONTENT if tag == "main" or words & _ARTICLE_WORDS else Zone.UNMARKED

@@ -8,6 +8,7 @@ advert or a long comment from the article, so the tree also sees what the markup
 from __future__ import annotations
 
 import csv
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from importlib import resources
@@ -20,13 +21,12 @@ from pyspark.sql import DataFrame
 from flowloom.llm.batches import expand_counts, map_texts
 from flowloom.llm.columns import named
 from flowloom.llm.decision_tree import Tree, grow_tree
-from flowloom.llm.html_blocks import Block, Zone, text_blocks
+from flowloom.llm.html_blocks import FAIR_SHARE, Block, Zone, text_blocks
 from flowloom.operators.sizing import collect_bounded
 
 LABELLED_COLUMNS = ("page", "position", "zone", "heading", "words", "linked_words", "main")
 FEATURES = (
-    "below_best_zone",
-    "zone",
+    "standing",
     "heading",
     "words",
     "link_density",
@@ -38,13 +38,14 @@ FEATURES = (
 
 
 def fit_block_tree(
-    labelled: DataFrame | None = None, max_rows: int = 100_000, max_depth: int = 7, min_leaf: int = 3
+    labelled: DataFrame | None = None, max_rows: int = 100_000, max_depth: int = 5, min_leaf: int = 3
 ) -> Tree:
     """Learn which blocks are main text from a table of at most ``max_rows`` labelled blocks.
 
     It has the :data:`LABELLED_COLUMNS`; rows with a null in one are left out, and repeated rows
     count once. The default is ``labelled_blocks.csv``, a hand-made table of common page layouts.
-    Every page is also learned without its zones, for the sake of pages with plain markup.
+    Every page is also learned without its zones, for the sake of pages with plain markup. The tree
+    asks for a block's standing first, so that what it learns from those does not spoil the others.
     """
     if labelled is None:
         table = resources.files(__package__).joinpath("labelled_blocks.csv").read_text("utf-8")
@@ -54,7 +55,14 @@ def fit_block_tree(
         rows = [row.asDict() for row in collect_bounded(complete, "labelled blocks", max_rows)]
     pages, labels = _labelled_pages(rows)
     plain = [[block._replace(zone=Zone.UNMARKED) for block in page] for page in pages]
-    return grow_tree(block_features(pages + plain), np.tile(labels, 2), max_depth, min_leaf)
+    features, labels = block_features(pages + plain), np.tile(labels, 2)
+
+    def branch(standing: int) -> Tree:
+        own = features[:, 0] == standing
+        grown = grow_tree(features[own], labels[own], max_depth, min_leaf)
+        return grown if own.any() else Tree(standing >= 0)
+
+    return Tree(True, 0, -0.5, branch(-1), Tree(True, 0, 0.5, branch(0), branch(1)))
 
 
 def extract_main_text(
@@ -72,23 +80,39 @@ def extract_main_text(
 
 
 def block_features(pages: Sequence[Sequence[Block]]) -> np.ndarray:
-    """The :data:`FEATURES` of every block. Beyond a page's ends lie blocks without words."""
-    numbers = [(b.zone, b.heading, b.words, b.linked_words) for page in pages for b in page]
-    zone, heading, words, linked_words = np.array(numbers, float).reshape(-1, 4).T
-    owner, place = expand_counts(np.array([len(page) for page in pages], int))
-    best_zone = np.full(len(pages), float(Zone.UNMARKED))
-    np.maximum.at(best_zone, owner, zone)
+    """The :data:`FEATURES` of every block. Beyond a page's ends lie blocks without words.
 
+    ``standing`` is 1 in the zone that is marked as the page's main one, -1 in a lesser zone, and 0
+    where the markup says nothing.
+    """
+    numbers = [
+        (standing, block.heading, block.words, block.linked_words)
+        for page in pages
+        for block, standing in zip(page, _standings(page))
+    ]
+    standing, heading, words, linked_words = np.array(numbers, float).reshape(-1, 4).T
+    _, place = expand_counts(np.array([len(page) for page in pages], int))
     own = np.array([words, linked_words / np.maximum(words, 1)])
     before = np.roll(own, 1, axis=1) * (place > 0)
     after = np.roll(own * (place > 0), -1, axis=1)
-    return np.column_stack([zone < best_zone[owner], zone, heading, *own, *before, *after])
+    return np.column_stack([standing, heading, *own, *before, *after])
+
+
+def _standings(page: Sequence[Block]) -> list[int]:
+    """The main zone is the best one that has the title or a fair part of the running text."""
+    words = Counter()
+    for block in page:
+        words[block.zone] += block.words - block.linked_words
+    enough = FAIR_SHARE * (words.total() - words[Zone.FURNITURE])
+    eligible = [block.zone for block in page if block.heading == 1 or words[block.zone] > enough]
+    main = max([Zone.UNMARKED, *eligible])
+    return [-1 if block.zone < main else int(block.zone == main != Zone.UNMARKED) for block in page]
 
 
 def _labelled_pages(rows: Iterable[Mapping]) -> tuple[list[list[Block]], np.ndarray]:
     def block(row: Mapping) -> Block:
         counts = int(row["words"]), int(row["linked_words"])
-        return Block("", *counts, Zone[row["zone"].upper()], bool(int(row["heading"])))
+        return Block("", *counts, Zone[row["zone"].upper()], int(row["heading"]))
 
     rows = sorted(rows, key=lambda row: (row["page"], int(row["position"]), block(row)))
     pages = [list(map(block, page)) for _, page in groupby(rows, lambda row: row["page"])]
