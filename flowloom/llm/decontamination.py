@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from flowloom.llm.batches import expand_counts, map_texts, run_starts
 from flowloom.llm.cgk import Walk, infix_distances, walks_for_recall
 from flowloom.llm.columns import content_key, named, spare_name
-from flowloom.llm.staging import staged
-from flowloom.operators.sizing import look_up, measure
+from flowloom.llm.staging import staged, staged_lookup
+from flowloom.operators.sizing import look_up
 
 MATCHES_TYPE = "array<struct<item_id: long, edits: int>>"
 
@@ -81,7 +81,7 @@ def find_benchmark_items(
     benchmark all documents are clean.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    items = measure(staged(items.where("text IS NOT NULL").distinct(), "benchmark"))
+    items = staged_lookup(items.where("text IS NOT NULL").distinct(), "benchmark")
     blocks = max(1, math.ceil(items.size_bytes / block_bytes))
 
     def search(block: int) -> Column:
@@ -99,7 +99,7 @@ def find_benchmark_items(
     ]
     listed = reduce(DataFrame.union, hits).groupBy(link).agg(F.collect_list(found).alias(found))
     return (
-        look_up(keyed, measure(staged(listed, "leaks")), [link])
+        look_up(keyed, staged_lookup(listed, "leaks"), [link])
         .withColumn(output, F.coalesce(F.sort_array(found), F.array().cast(MATCHES_TYPE)))
         .drop(link, found)
     )

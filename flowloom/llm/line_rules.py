@@ -19,8 +19,8 @@ from flowloom.llm.columns import (
     spare_name,
     text_or_empty,
 )
-from flowloom.llm.staging import staged
-from flowloom.operators.sizing import look_up, measure
+from flowloom.llm.staging import staged, staged_lookup
+from flowloom.operators.sizing import look_up
 
 SYMBOL = r"[#*$%&|<>]"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -65,7 +65,7 @@ def apply_quality_rules(
     lines = docs.select(
         document.alias("document"), content_key(named(host)).alias("host"), content.alias("text")
     ).transform(_hashed_lines)
-    removals = staged(_boilerplate(staged(lines, "lines"), rules), "boilerplate")
+    removals = staged_lookup(_boilerplate(staged(lines, "lines"), rules), "boilerplate")
 
     link, counted, found = (spare_name(docs, name) for name in ("document", "counted", "removed"))
     counts, removed = F.col(counted), F.col(found)
@@ -85,7 +85,7 @@ def apply_quality_rules(
     }
     return (
         docs.withColumns({link: document, counted: text_statistics(content)})
-        .join(measure(removals.toDF(link, found)).for_join(), link, "left")
+        .join(removals.for_join().toDF(link, found), link, "left")
         .withColumns(verdict)
         .drop(link, counted, found)
     )
@@ -149,16 +149,16 @@ def _boilerplate(lines: DataFrame, rules: QualityRules) -> DataFrame:
     """For each document that has boilerplate, the numbers of those ``lines`` and their ``words``."""
     documents = F.count_distinct("document")
     hosts = lines.groupBy("host").agg(documents.alias("of_host"))
-    hosts = staged(hosts.where(F.col("of_host") > rules.max_line_documents), "hosts")
+    hosts = staged_lookup(hosts.where(F.col("of_host") > rules.max_line_documents), "hosts")
     common = lines.groupBy("host", "line").agg(documents.alias("with_line"))
     common = common.where(F.col("with_line") > rules.max_line_documents)
     frequent = (
-        look_up(common, measure(hosts), ["host"], "inner")
+        look_up(common, hosts, ["host"], "inner")
         .where(F.col("with_line") > rules.max_line_share * F.col("of_host"))
         .select("host", "line")
     )
     return (
-        look_up(lines, measure(staged(frequent, "frequent-lines")), ["host", "line"], "left_semi")
+        look_up(lines, staged_lookup(frequent, "frequent-lines"), ["host", "line"], "left_semi")
         .select("document", "at", "words")
         .distinct()
         .groupBy("document")

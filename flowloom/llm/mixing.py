@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.hashing import keyed_hash
 from flowloom.llm.columns import content_key, named, spare_name, text_or_empty, word_count
-from flowloom.llm.staging import staged
+from flowloom.llm.staging import staged, staged_lookup
 from flowloom.operators.ordering import running_totals
-from flowloom.operators.sizing import collect_bounded, local_lookup, measure
+from flowloom.operators.sizing import collect_bounded, local_lookup
 
 Source = str | None
 Weights = Mapping[Source, float]
@@ -58,7 +58,7 @@ class Mix:
         counts = self._taken().select(
             F.col("document").alias(link), F.expr("int(round(taken / size))").alias(times)
         )
-        chosen = measure(staged(counts.where(F.col(times) > 0), "chosen")).for_join()
+        chosen = staged_lookup(counts.where(F.col(times) > 0), "chosen").for_join()
         return (
             self.docs.withColumn(link, self.document)
             .join(chosen, link)
@@ -109,7 +109,7 @@ def mix_sources(
 
     slots = staged(source_slots(spark, [targets[name] for name in names], block_words), "slots")
     demand = slots.groupBy("source_no").agg((F.count("*") * block_words).alias("demand"))
-    demanded = sizes.join(measure(staged(demand, "demand")).for_join(), "source_no")
+    demanded = sizes.join(staged_lookup(demand, "demand").for_join(), "source_no")
     blocks = _shuffled_blocks(demanded, max_epochs, block_words, seed)
     schedule = blocks.join(slots, ["source_no", "block"]).drop("source_no", "block")
     return Mix(docs, document, sizes, schedule)

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from flowloom.llm.batches import PIECE_BYTES, Batches, expand_counts, piece_bounds, run_starts
 from flowloom.llm.columns import content_key, spare_name, text_or_empty
-from flowloom.llm.staging import staged
+from flowloom.llm.staging import staged, staged_lookup
 from flowloom.llm.suffix_ranks import MIN_LENGTH, double_prefixes, rank_seeds
-from flowloom.operators.sizing import look_up, measure
+from flowloom.operators.sizing import Measured, look_up
 
 SPANS_TYPE = "array<struct<start: int, stop: int>>"
 
@@ -44,7 +44,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> Da
     content = text_or_empty(text).cast("binary")
     texts = docs.select(content.alias("text")).where(F.length("text") >= length)
     link, found = (spare_name(docs, name) for name in ("text_key", "spans"))
-    removals = measure(_repeated_spans(texts, length).toDF(link, found))
+    removals = _repeated_spans(texts, length).renamed(text_key=link, spans=found)
     spans = F.coalesce(found, F.array().cast(SPANS_TYPE))
     return (
         look_up(docs.withColumn(link, content_key(content)), removals, [link])
@@ -55,7 +55,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> Da
     )
 
 
-def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, length: int) -> Measured:
     """The ``text_key`` and ``spans`` of each distinct text that has a repeat."""
     distinct = texts.groupBy("text").agg(F.count("*").alias("copies"))
     details = {
@@ -74,7 +74,7 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         .groupBy("text_no")
         .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
     )
-    return staged(spans.join(texts, "text_no").select("text_key", "spans"), "repeat-spans")
+    return staged_lookup(spans.join(texts, "text_no").select("text_key", "spans"), "repeat-spans")
 
 
 def _merge(ranges: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def _near_edges(seeds: DataFrame, bodies: DataFrame, length: int) -> DataFrame:
         .select("rank")
         .distinct()
     )
-    return look_up(seeds, measure(staged(unsettled, "unsettled-seeds")), ["rank"], "left_semi")
+    return look_up(seeds, staged_lookup(unsettled, "unsettled-seeds"), ["rank"], "left_semi")
 
 
 def _compare_windows(suffixes: DataFrame, texts: DataFrame, length: int) -> DataFrame:

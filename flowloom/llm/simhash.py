@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from flowloom.llm.batches import Batches, map_texts
 from flowloom.llm.columns import named, spare_name
-from flowloom.llm.staging import staged
-from flowloom.operators.sizing import look_up, measure
+from flowloom.llm.staging import staged, staged_lookup
+from flowloom.operators.sizing import look_up
 from flowloom.operators.topology import connected_components
 
 BITS = 64
@@ -69,9 +69,9 @@ def group_near_duplicates(
         .selectExpr("fingerprint", "first", "coalesce(root, fingerprint) AS root"),
         "group-members",
     )
-    ids = staged(members.groupBy("root").agg(F.min("first").alias("id")), "group-ids")
-    labels = look_up(members, measure(ids), ["root"], "inner").select("fingerprint", "id")
-    return look_up(rows, measure(staged(labels, "group-labels")), ["fingerprint"]).select(
+    ids = staged_lookup(members.groupBy("root").agg(F.min("first").alias("id")), "group-ids")
+    labels = look_up(members, ids, ["root"], "inner").select("fingerprint", "id")
+    return look_up(rows, staged_lookup(labels, "group-labels"), ["fingerprint"]).select(
         F.col("key").alias(key), "fingerprint", F.coalesce("id", "key").alias("component_id")
     )
 
@@ -87,7 +87,7 @@ def drop_near_duplicates(
     groups = group_near_duplicates(docs, key, text, shingle_words, radius)
     spare = spare_name(docs, "duplicate")
     later = groups.where(named(key) != F.col("component_id")).select(named(key).alias(spare))
-    duplicates = measure(staged(later, "duplicates")).for_join()
+    duplicates = staged_lookup(later, "duplicates").for_join()
     return docs.join(duplicates, named(key) == F.col(spare), "left_anti")
 
 
@@ -96,9 +96,9 @@ def covering_masks(free_bits: int, radius: int) -> list[int]:
 
     The bits are dealt the non-zero vectors of GF(2)^(radius + 1), and the mask of a vector holds
     the bits whose own vector has an odd inner product with it. Some non-zero vector is orthogonal
-    to any ``radius`` vectors.
+    to any ``radius`` vectors. Unit vectors come first, so no mask is empty if there are more bits.
     """
-    vectors = range(1, 2 ** (radius + 1))
+    vectors = sorted(range(1, 2 ** (radius + 1)), key=int.bit_count)
     bits = [_signed(1 << place) for place in range(BITS) if free_bits >> place & 1]
     dealt = [(bit, vectors[index % len(vectors)]) for index, bit in enumerate(bits)]
     masks = {sum(bit for bit, own in dealt if (own & vector).bit_count() % 2) for vector in vectors}
@@ -120,7 +120,7 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, max_bucket: int) ->
     while masks:
         members = _split_buckets(members, masks, radius)
         sizes = members.groupBy(*_BUCKET).count().where("count > 1")
-        shared = measure(staged(sizes, "buckets"))
+        shared = staged_lookup(sizes, "buckets")
         members = staged(look_up(members, shared, _BUCKET, "inner"), "bucket-members")
         crowded = F.col("count") > max_bucket
         buckets = members.where(~crowded).groupBy(*_BUCKET).agg(F.collect_set("fingerprint"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
+from flowloom.operators.sizing import Measured, row_bytes
 from flowloom.session import scratch_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -24,3 +26,11 @@ def staged(table: DataFrame, purpose: str) -> DataFrame:
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, earlier)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def staged_lookup(table: DataFrame, purpose: str) -> Measured:
+    """Stage a table and measure it in the same job, so that a join can tell if it is small."""
+    size = Observation()
+    total_bytes = F.coalesce(F.sum(row_bytes(table.schema)), F.lit(0))
+    observed = table.observe(size, F.count("*").alias("rows"), total_bytes.alias("size_bytes"))
+    return Measured(staged(observed, purpose), **size.get)
