@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from flowloom.operators.sizing import Measured, row_bytes
+from flowloom.operators.sizing import Measured, measure
 from flowloom.session import scratch_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -29,8 +28,6 @@ def staged(table: DataFrame, purpose: str) -> DataFrame:
 
 
 def staged_lookup(table: DataFrame, purpose: str) -> Measured:
-    """Stage a table and measure it in the same job, so that a join can tell if it is small."""
-    size = Observation()
-    total_bytes = F.coalesce(F.sum(row_bytes(table.schema)), F.lit(0))
-    observed = table.observe(size, F.count("*").alias("rows"), total_bytes.alias("size_bytes"))
-    return Measured(staged(observed, purpose), **size.get)
+    """Stage a table and measure it, so that a join can tell whether to broadcast it."""
+    # An Observation would save a job, but in Spark 4.1 it leaves a session unable to run ML models.
+    return measure(staged(table, purpose))
