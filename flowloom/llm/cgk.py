@@ -8,7 +8,7 @@ small edit distance becomes a small Hamming distance, which sampling a few coord
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,45 +19,45 @@ _TRIALS = 2000
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-@dataclass(frozen=True)
-class Walk:
-    """One random walk, and the coordinates of its output that each of its hash tables samples."""
+class Walks(NamedTuple):
+    """Random walks, one per row, and the coordinates that each of a walk's hash tables samples."""
 
     coins: np.ndarray
     samples: np.ndarray
     salts: np.ndarray
 
     @classmethod
-    def draw(cls, size: int, random: np.random.Generator) -> Walk:
-        """A walk for sequences of ``size`` symbols, with the steps that it takes to cross one."""
+    def draw(cls, count: int, size: int, random: np.random.Generator) -> Walks:
+        """Walks for sequences of ``size`` symbols, with the steps that it takes to cross one."""
         steps = 2 * size
         return cls(
-            random.integers(0, 1 << 32, (steps, 2), np.uint32) | np.uint32(1),
-            random.integers(0, steps, (TABLES_PER_WALK, SAMPLES_PER_TABLE)),
-            random.integers(0, 1 << 64, TABLES_PER_WALK, np.uint64),
+            random.integers(0, 1 << 32, (count, 2, steps), np.uint32) | np.uint32(1),
+            random.integers(0, steps, (count, TABLES_PER_WALK, SAMPLES_PER_TABLE)),
+            random.integers(0, 1 << 64, (count, TABLES_PER_WALK), np.uint64),
         )
 
     def embed(self, sequences: np.ndarray) -> np.ndarray:
-        """The walk's output, one row per step and one column per sequence; 0 beyond the end."""
+        """The symbol written at each step, by each walk, for each sequence; 0 beyond its end."""
         count, size = sequences.shape
         symbols = np.pad(sequences, ((0, 0), (0, size))).ravel()
-        places = np.arange(count) * 2 * size
-        output = np.empty((len(self.coins), count), np.uint32)
-        for step, (factor, offset) in enumerate(self.coins):
-            output[step] = symbols[places]
-            places += (output[step] * factor + offset) >> 31
+        places = np.tile(np.arange(count) * 2 * size, (len(self.coins), 1))
+        output = np.empty((2 * size, *places.shape), np.uint32)
+        for written, (factor, offset) in zip(output, self.coins.T[..., None]):
+            symbols.take(places, out=written, mode="clip")
+            places += (written * factor + offset) >> 31
         return output
 
     def keys(self, sequences: np.ndarray) -> np.ndarray:
         """Each sequence's bucket, one row per table."""
         output = self.embed(sequences)
-        keys = self.salts[:, None]
+        walk = np.arange(len(self.coins))
+        keys = self.salts.T[..., None]
         for steps in self.samples.T:
-            keys = (keys + output[steps]) * _HASH_FACTOR
-        return keys
+            keys = (keys + output[steps, walk]) * _HASH_FACTOR
+        return keys.reshape(-1, len(sequences))
 
 
-def walks_for_recall(size: int, edits: int, recall: float, seed: int) -> list[Walk]:
+def walks_for_recall(size: int, edits: int, recall: float, seed: int) -> Walks:
     """Enough walks for sequences that are ``edits`` apart to share a bucket with this probability.
 
     The known bounds on the embedding's distortion are far too loose to be of use, so the
@@ -68,10 +68,10 @@ def walks_for_recall(size: int, edits: int, recall: float, seed: int) -> list[Wa
     altered = _edit_at_random(originals, edits, random)
     walks = []
     while not walks or len(originals) > (1 - recall) * _TRIALS:
-        walks.append(walk := Walk.draw(size, random))
+        walks.append(walk := Walks.draw(1, size, random))
         missed = (walk.keys(originals) != walk.keys(altered)).all(axis=0)
         originals, altered = originals[missed], altered[missed]
-    return walks
+    return Walks(*map(np.concatenate, zip(*walks)))
 
 
 def infix_distances(patterns: np.ndarray, texts: np.ndarray) -> np.ndarray:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.llm.batches import expand_counts, map_texts, run_starts
-from flowloom.llm.cgk import Walk, infix_distances, walks_for_recall
+from flowloom.llm.cgk import Walks, infix_distances, walks_for_recall
 from flowloom.llm.columns import content_key, named, spare_name
 from flowloom.llm.staging import staged, staged_lookup
 from flowloom.operators.sizing import look_up
@@ -153,19 +153,18 @@ class SizeClass:
 
     size: int
     edits: int
-    walks: list[Walk]
+    walks: Walks
     keys: np.ndarray
     items: np.ndarray
     shifts: np.ndarray
 
-    def look_up(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each walk, the windows and table entries that share a bucket."""
-        for walk in self.walks:
-            keys = walk.keys(windows).ravel()
-            firsts = np.searchsorted(self.keys, keys)
-            hits = np.flatnonzero(self.keys.take(firsts, mode="clip") == keys)
-            hit, nth = expand_counts(np.searchsorted(self.keys, keys[hits], "right") - firsts[hits])
-            yield hits[hit] % len(windows), firsts[hits][hit] + nth
+    def look_up(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a window and a table entry that share a bucket."""
+        keys = self.walks.keys(windows).ravel()
+        firsts = np.searchsorted(self.keys, keys)
+        hits = np.flatnonzero(self.keys.take(firsts, mode="clip") == keys)
+        hit, nth = expand_counts(np.searchsorted(self.keys, keys[hits], "right") - firsts[hits])
+        return hits[hit] % len(windows), firsts[hits][hit] + nth
 
 
 class ItemIndex:
@@ -203,7 +202,7 @@ class ItemIndex:
         items = np.concatenate([members, longer]).astype(np.int32)
         shifts = np.concatenate([0 * members, self.lengths[longer] - size]).astype(np.int32)
         windows = self.words.windows(items, self.words.offsets[items] + shifts, size)
-        keys = np.concatenate([walk.keys(windows).ravel() for walk in walks])
+        keys = np.hstack(list(map(walks.keys, _steps(windows, size * len(walks.coins))))).ravel()
         order = np.argsort(keys)
         entries = order % len(items)
         return SizeClass(size, edits, walks, keys[order], items[entries], shifts[entries])
@@ -223,13 +222,13 @@ class ItemIndex:
             size, edits = group.size, group.edits
             starts = np.flatnonzero(pairs[size - 1 :][:count] - pairs[:count] >= size - 1 - 2 * edits)
             starts = starts[triples[starts + size - 2] - triples[starts] >= size - 2 - 3 * edits]
-            for some in _steps(starts, size):
+            for some in _steps(starts, size * len(group.walks.coins)):
                 yield from self._verify(words, self._candidates(words, group, some))
 
     def _candidates(self, words: Words, group: SizeClass, starts: np.ndarray) -> np.ndarray:
         """Distinct columns of text, item and the place at which the item would begin."""
         owners = words.owners(starts)
-        window, entry = np.hstack(list(group.look_up(words.windows(owners, starts, group.size))))
+        window, entry = group.look_up(words.windows(owners, starts, group.size))
         found = np.stack([owners[window], group.items[entry], starts[window] - group.shifts[entry]])
         found = found[:, np.lexsort(found)]
         return found[:, run_starts(*found)]

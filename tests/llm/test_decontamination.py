@@ -57,8 +57,8 @@ def test_the_embedding_turns_a_shift_into_a_small_hamming_distance():
     draw = np.random.default_rng(0)
     original, unrelated = draw.integers(1, 2**32, (2, 300), np.uint32)
     rows = np.array([original, np.roll(original, 1), unrelated])
-    outputs = [cgk.Walk.draw(300, draw).embed(rows) for _ in range(31)]
-    _, shifted, other = np.median([(out != out[:, :1]).sum(axis=0) for out in outputs], axis=0)
+    output = cgk.Walks.draw(31, 300, draw).embed(rows)
+    _, shifted, other = np.median((output != output[..., :1]).sum(axis=0), axis=0)
     assert shifted < 60 and other > 500
 
 
