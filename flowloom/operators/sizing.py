@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from flowloom.functions.hashing import row_salt
-from flowloom.functions.values import quoted
+from flowloom.functions.values import quoted, spare_name
 from flowloom.session import checkpoint
 
 BROADCAST_SETTING = "spark.flowloom.broadcastLimitBytes"
@@ -96,14 +96,16 @@ def look_up(rows: DataFrame, lookup: Measured, on: Sequence[str], how: str = "le
     keys = list(on)
     if lookup.is_small():
         return rows.join(lookup.for_join(), keys, how)
-    hot = materialize(hot_keys(rows, keys)).for_join()
+    salt, shares = spare_name(rows, "_salt"), spare_name(rows, "_shares")
+    hot = materialize(hot_keys(rows, keys)).renamed(_shares=shares).for_join()
 
     def with_shares(table: DataFrame) -> DataFrame:
-        return table.join(hot, keys, "left").fillna({"_shares": 1})
+        return table.join(hot, keys, "left").withColumn(shares, F.coalesce(shares, F.lit(1)))
 
-    salted = with_shares(rows).withColumn("_salt", row_salt(rows.schema, F.col("_shares")))
-    copied = with_shares(lookup.table).selectExpr("*", "explode(sequence(0, _shares - 1)) AS _salt")
-    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_shares")
+    salted = with_shares(rows).withColumn(salt, row_salt(rows.schema, F.col(shares)))
+    every_salt = F.expr(f"explode(sequence(0, {shares} - 1))")
+    copied = with_shares(lookup.table).withColumn(salt, every_salt)
+    return salted.join(copied.hint("merge"), [*keys, salt], how).drop(salt, shares)
 
 
 def collect_bounded(table: DataFrame, what: str, limit: int = CONTROL_ROW_LIMIT) -> list[Row]:
