@@ -18,16 +18,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
-# A set of the shards of one district is a mask of this many bits.
-SHARDS_PER_DISTRICT = 64
+# Within a shard, one member in so many becomes the pivot of a cell.
+_CELL_ROWS = 64
 
 # Rows that are turned into a dense matrix at a time, which bounds the memory that a task needs.
 _BLOCK_ROWS = 512
+_SEEKERS_PER_STEP = 8192
 
 # Bounds on distances are loosened by this much, so that floating-point error excludes nothing.
 _SLACK = 1e-6
 
-# A vector that is shorter than this is floating-point error and has no direction.
+# A length or a gain in similarity below this is floating-point error.
 _NOISE = 1e-12
 
 
@@ -63,12 +64,12 @@ def _blocks(batches: Batches) -> Batches:
 
 
 def _profiles(block: pa.RecordBatch, width: int) -> np.ndarray:
-    """The square roots of the shares of each row's sparse ``cells`` of counts."""
+    """The square roots of each row's sparse ``cells`` of counts, as shares of its ``total``."""
     cells = pc.list_flatten(block["cells"])
     rows = np.repeat(np.arange(len(block)), pc.list_value_length(block["cells"]))
     counts = np.zeros((len(block), width))
     counts[rows, cells.field("column").to_numpy()] = cells.field("count").to_numpy()
-    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
+    return np.sqrt(counts / block["total"].to_numpy()[:, None])
 
 
 def profile_products(width: int, batches: Batches) -> Batches:
@@ -82,14 +83,15 @@ def profile_products(width: int, batches: Batches) -> Batches:
 
 
 def project_profiles(directions: np.ndarray, batches: Batches) -> Batches:
-    """Replace ``cells`` by the profile's unit-length ``embedding`` along the given directions."""
-    width, dimensions = directions.shape
+    """Each profile along the given directions, then its ``sketch``, as a unit ``embedding``."""
     for block in _blocks(batches):
-        vectors = _profiles(block, width) @ directions
+        principal = _profiles(block, len(directions)) @ directions
+        vectors = np.hstack([principal, to_matrix(block["sketch"])])
+        dimensions = vectors.shape[1]
         vectors[np.linalg.norm(vectors, axis=1) < _NOISE] = np.eye(dimensions)[-1]
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
         embedding = _to_lists(vectors.ravel(), np.full(len(block), dimensions))
-        yield block.drop_columns("cells").append_column("embedding", embedding)
+        yield block.select(["ip", "occurrences"]).append_column("embedding", embedding)
 
 
 def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -97,37 +99,66 @@ def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * left @ right.T, 0))
 
 
-def assign_cells(pivots: Broadcast, batches: Batches) -> Batches:
-    """Add the number of each ``embedding``'s nearest pivot, ``cell``, and its ``distance``."""
+def _least_distances(distances: np.ndarray, pivots: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """How near the vectors of each pivot can come to rows at these ``distances`` from the pivots.
+
+    They lie within their pivot's radius, and beyond the plane midway to the row's nearest pivot.
+    """
+    apart = _distances(pivots[distances.argmin(axis=1)], pivots)
+    nearest = distances.min(axis=1, keepdims=True)
+    to_plane = (distances**2 - nearest**2) / (2 * apart + _SLACK)
+    return np.maximum(np.maximum(distances - radii, to_plane) - _SLACK, 0)
+
+
+def assign_districts(pivots: Broadcast, batches: Batches) -> Batches:
+    """Add the number of each ``embedding``'s nearest pivot, ``district``, and its ``distance``."""
     for block in _blocks(batches):
         distances = _distances(to_matrix(block["embedding"]), pivots.value)
-        placed = block.append_column("cell", pa.array(distances.argmin(axis=1)))
+        placed = block.append_column("district", pa.array(distances.argmin(axis=1)))
         yield placed.append_column("distance", pa.array(distances.min(axis=1)))
 
 
 def best_matches(k: int, seekers: pa.Table, members: pa.Table) -> pa.Table:
     """Each seeker's ``matches``: up to k other members above its ``to_beat``, best first.
 
-    The members are those of one district, and a seeker's ``mask`` says which shards it searches.
+    The members, those of one shard, are sorted into cells. A seeker searches the nearest cell and
+    then those that could still beat its k-th match. ``compared`` counts the members that it saw.
     """
     wanted, offered = to_matrix(seekers["embedding"]), to_matrix(members["embedding"])
-    masks, bits = seekers["mask"].to_numpy(), members["shard"].to_numpy() % SHARDS_PER_DISTRICT
+    pivots = offered[::_CELL_ROWS]
+    from_pivots = _distances(offered, pivots)
+    homes, radii = from_pivots.argmin(axis=1), np.full(len(pivots), -np.inf)
+    np.maximum.at(radii, homes, from_pivots.min(axis=1))
+    cells = {cell: np.flatnonzero(homes == cell) for cell in np.unique(homes)}
+
     itself = pc.index_in(seekers["ip"], members["ip"]).fill_null(-1).to_numpy()
     scores = np.repeat(seekers["to_beat"].to_numpy()[:, None], k, axis=1)
-    matches = np.full(scores.shape, -1)
-    for bit in np.unique(bits):
-        shard, visitors = np.flatnonzero(bits == bit), np.flatnonzero(masks >> bit & 1)
-        for rows in np.split(visitors, range(_BLOCK_ROWS, len(visitors), _BLOCK_ROWS)):
-            similarity = wanted[rows] @ offered[shard].T
-            gains = similarity.max(axis=1) > scores[rows].min(axis=1)
-            rows, similarity = rows[gains], similarity[gains]
-            similarity[shard == itself[rows, None]] = -np.inf
-            similarity = np.hstack([scores[rows], similarity])
-            candidates = np.hstack([matches[rows], np.tile(shard, (len(rows), 1))])
-            best = np.argpartition(similarity, -k, axis=1)[:, -k:]
-            scores[rows] = np.take_along_axis(similarity, best, axis=1)
-            matches[rows] = np.take_along_axis(candidates, best, axis=1)
-    return pa.table({"ip": seekers["ip"], "matches": _match_lists(members["ip"], matches, scores)})
+    matches, compared = np.full(scores.shape, -1), np.zeros(len(wanted), np.int64)
+
+    def search(rows: np.ndarray, cell: np.ndarray) -> None:
+        """Merge a cell into the matches of some seekers, leaving each one's worst score first."""
+        compared[rows] += len(cell)
+        similarity = wanted[rows] @ offered[cell].T
+        similarity[cell == itself[rows, None]] = -np.inf
+        gains = similarity.max(axis=1) > scores[rows, 0]
+        rows, similarity = rows[gains], np.hstack([scores[rows[gains]], similarity[gains]])
+        candidates = np.hstack([matches[rows], np.tile(cell, (len(rows), 1))])
+        best = np.argpartition(similarity, -k, axis=1)[:, -k:]
+        scores[rows] = np.take_along_axis(similarity, best, axis=1)
+        matches[rows] = np.take_along_axis(candidates, best, axis=1)
+
+    for first in range(0, len(wanted), _SEEKERS_PER_STEP):
+        rows = np.arange(first, min(first + _SEEKERS_PER_STEP, len(wanted)))
+        distances = _distances(wanted[rows], pivots)
+        at_best = 1 - _least_distances(distances, pivots, radii) ** 2 / 2
+        is_nearest = distances.argmin(axis=1)[:, None] == np.arange(len(pivots))
+        for its_turn in (is_nearest, ~is_nearest):
+            for number, cell in cells.items():
+                hopeful = its_turn[:, number] & (at_best[:, number] > scores[rows, 0] + _NOISE)
+                if hopeful.any():
+                    search(rows[hopeful], cell)
+    lists = _match_lists(members["ip"], matches, scores)
+    return pa.table({"ip": seekers["ip"], "matches": lists, "compared": compared})
 
 
 def _match_lists(names: pa.ChunkedArray, matches: np.ndarray, scores: np.ndarray) -> pa.Array:
@@ -141,26 +172,27 @@ def _match_lists(names: pa.ChunkedArray, matches: np.ndarray, scores: np.ndarray
     return _to_lists(pairs, found.sum(axis=1))
 
 
-def promising_shards(k: int, stretch: float, cells: Broadcast, batches: Batches) -> Batches:
-    """Add ``masks``, one per district, of the other shards that may beat a row's ``to_beat``.
+def plan_visits(k: int, stretch: float, districts: Broadcast, batches: Batches) -> Batches:
+    """A copy of each row for every other ``shard`` that may beat the row's ``to_beat``.
 
-    ``cells`` holds the cells' pivots, radii and numbers of shards. A cell lies within its radius
-    of its pivot and beyond the plane midway to the row's own pivot; both give a least distance.
-    Pivots are members, so the nearest k + 1 of them also limit the search.
+    ``districts`` holds the districts' pivots, radii and numbers of shards. Pivots are members, so
+    the nearest k + 1 of them also limit the search.
     """
-    pivots, radii, shard_counts = cells.value
-    padding = -shard_counts.sum() % SHARDS_PER_DISTRICT
+    pivots, radii, shard_counts = districts.value
+    first_shards = shard_counts.cumsum() - shard_counts
     for block in _blocks(batches):
         distances = _distances(to_matrix(block["embedding"]), pivots)
-        apart = _distances(pivots[distances.argmin(axis=1)], pivots)
-        nearest = distances.min(axis=1, keepdims=True)
-        to_plane = (distances**2 - nearest**2) / (2 * apart + _SLACK)
-        least = np.maximum(np.maximum(distances - radii, to_plane) - _SLACK, 0)
-        promising = 1 - (stretch * least) ** 2 / 2 > block["to_beat"].to_numpy()[:, None]
+        least = _least_distances(distances, pivots, radii)
+        promising = 1 - (stretch * least) ** 2 / 2 > block["to_beat"].to_numpy()[:, None] + _NOISE
         if len(pivots) > k:
             promising &= least <= np.partition(distances, k, axis=1)[:, [k]]
-        shards = np.pad(np.repeat(promising, shard_counts, axis=1), [(0, 0), (0, padding)])
-        shards[np.arange(len(block)), block["shard"].to_numpy()] = False
-        masks = np.packbits(shards.ravel(), bitorder="little").view("<i8")
-        districts = np.full(len(block), shards.shape[1] // SHARDS_PER_DISTRICT)
-        yield block.append_column("masks", _to_lists(masks, districts))
+        rows, district = np.nonzero(promising)
+        counts = shard_counts[district]
+        rows = np.repeat(rows, counts)
+        shifts = first_shards[district] - (counts.cumsum() - counts)
+        shards = np.repeat(shifts, counts) + np.arange(len(rows))
+        away = np.flatnonzero(shards != block["shard"].to_numpy()[rows])
+        for first in range(0, len(away), _SEEKERS_PER_STEP):
+            some = away[first : first + _SEEKERS_PER_STEP]
+            visitors = block.drop_columns("shard").take(rows[some])
+            yield visitors.append_column("shard", pa.array(shards[some]))

@@ -1,10 +1,11 @@
 """Vectors for addresses, learnt from the peers, ports and protocols that they occur with.
 
-An address's *profile* holds the square roots of its contexts' shares, and its vector is that
-profile projected onto the leading principal directions of all profiles (Hellinger PCA; Lebret and
-Collobert, 2014). The commonest contexts have a column each and the others share columns by hash,
-so a profile has a fixed width even for an address with a billion peers. Unlike MLlib's Word2Vec,
-this never holds the addresses or their vectors on one machine.
+An address's *profile* holds the square roots of its contexts' shares. Most of its vector is that
+profile projected onto the leading principal directions of the commonest contexts (Hellinger PCA;
+Lebret and Collobert, 2014), which tells what kind of host it is. The rest is a *sketch*, in which
+every context, however rare, has a random direction of its own, so that hosts with different peers
+differ. Both are sums of fixed width, even for an address with a billion peers. Unlike MLlib's
+Word2Vec, this never holds the addresses or their vectors on one machine.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.functions import kernels
@@ -23,8 +24,8 @@ from flowloom.schema import DEFAULT_SEED
 from flowloom.session import checkpoint
 
 DEFAULT_DIMENSIONS = 32
-OWN_COLUMNS = 256
-SHARED_COLUMNS = 256
+COMMON_CONTEXTS = 512
+SKETCH_SHARE = 0.2
 
 # Which of a flow's tokens is paired with which, as (token, context).
 CONTEXT_PAIRS = (
@@ -35,7 +36,8 @@ CONTEXT_PAIRS = (
     ("proto", "destination"),
 )
 
-_PROFILE_WIDTH = OWN_COLUMNS + SHARED_COLUMNS
+# Sketches are summed as integers of this many units, so the order of the rows cannot change them.
+_SKETCH_UNITS = 2**24
 
 
 def _tokens(flows: DataFrame) -> DataFrame:
@@ -71,12 +73,14 @@ def learn_embeddings(
     """Each address's ``occurrences`` and unit-length ``embedding``, however rare it is.
 
     Addresses are opaque tokens, and labels play no part. Those about which nothing could be
-    learnt share the last, least telling direction.
+    learnt share the last direction.
     """
-    if not 1 <= dimensions <= _PROFILE_WIDTH:
-        raise ValueError(f"An embedding has from 1 to {_PROFILE_WIDTH} dimensions")
-    profiles = checkpoint(_profiles(_sightings(flows, seed)))
-    project = partial(kernels.project_profiles, _principal_directions(profiles)[:, :dimensions])
+    if not 2 <= dimensions <= COMMON_CONTEXTS:
+        raise ValueError(f"An embedding has from 2 to {COMMON_CONTEXTS} dimensions")
+    sketch_width = max(1, round(SKETCH_SHARE * dimensions))
+    profiles = checkpoint(_profiles(_sightings(flows, seed), sketch_width))
+    directions = _principal_directions(profiles)[:, : dimensions - sketch_width]
+    project = partial(kernels.project_profiles, directions)
     return profiles.mapInArrow(project, "ip string, occurrences bigint, embedding array<double>")
 
 
@@ -94,38 +98,46 @@ def _sightings(flows: DataFrame, seed: int) -> DataFrame:
     return _tokens(flows).select(both_ends).where("ip IS NOT NULL")
 
 
-def _profiles(sightings: DataFrame) -> DataFrame:
-    """Each address's ``occurrences`` and the non-zero ``cells`` of its row of counts."""
+def _profiles(sightings: DataFrame, sketch_width: int) -> DataFrame:
+    """Each address's ``total`` of contexts, ``cells`` for the common ones and ``sketch`` of all."""
     seen = sightings.selectExpr("ip", "posexplode(contexts) AS (position, context)")
     commonest = (
         seen.where("context IS NOT NULL")
         .groupBy("context")
         .count()
         .orderBy(F.desc("count"), "context")
-        .take(OWN_COLUMNS)
+        .take(COMMON_CONTEXTS)
     )
-    own_columns = [(row.context, column) for column, row in enumerate(commonest)]
-    vocabulary = local_lookup(seen.sparkSession, own_columns, "context bigint, own_column bigint")
-    column = f"coalesce(own_column, {OWN_COLUMNS} + pmod(context, {SHARED_COLUMNS})) AS column"
+    columns = [(row.context, column) for column, row in enumerate(commonest)]
+    vocabulary = local_lookup(seen.sparkSession, columns, "context bigint, column bigint")
+
+    def along(axis: int) -> Column:
+        direction = F.xxhash64("context", F.lit(axis)) / 2.0**63
+        return F.sum((F.sqrt("count") * direction * _SKETCH_UNITS).cast("long"))
+
+    unit = F.sqrt(F.col("total") * sketch_width) * _SKETCH_UNITS
     return (
-        seen.join(vocabulary, "context", "left")
-        .groupBy("ip", F.expr(column))
+        seen.groupBy("ip", "context")
         .agg(F.count("context").alias("count"), F.expr("count_if(position = 0) AS occurrences"))
+        .join(vocabulary, "context", "left")
         .groupBy("ip")
         .agg(
             F.sum("occurrences").alias("occurrences"),
-            F.expr("collect_list(IF(count > 0, struct(column, count), NULL)) AS cells"),
+            F.expr("greatest(sum(count), 1) AS total"),
+            F.expr("collect_list(IF(column IS NULL, NULL, struct(column, count))) AS cells"),
+            F.array(*map(along, range(sketch_width))).alias("sketch"),
         )
+        .withColumn("sketch", F.transform("sketch", lambda value: value / unit))
     )
 
 
 def _principal_directions(profiles: DataFrame) -> np.ndarray:
     """The eigenvectors of the profiles' small matrix of inner products, strongest first."""
-    shares = profiles.select("cells").mapInArrow(
-        partial(kernels.profile_products, _PROFILE_WIDTH), "entry bigint, value double"
+    shares = profiles.select("cells", "total").mapInArrow(
+        partial(kernels.profile_products, COMMON_CONTEXTS), "entry bigint, value double"
     )
     entries = shares.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
-    products = np.zeros((_PROFILE_WIDTH, _PROFILE_WIDTH))
+    products = np.zeros((COMMON_CONTEXTS, COMMON_CONTEXTS))
     products.flat[entries["entry"].to_numpy()] = entries["value"].to_numpy()
     directions = np.linalg.eigh(products, UPLO="L").eigenvectors[:, ::-1]
     # An eigenvector's sign is arbitrary; fixing it makes runs comparable.

@@ -1,14 +1,15 @@
 """Each address's nearest others by the cosine of their embeddings.
 
-The search follows the pivot-based k-nearest-neighbour join of Lu, Shen, Chen and Ooi (2012).
-Vectors are put into the cell of their nearest pivot, and large cells are cut into shards. An
-address first searches its own shard. It then visits every other shard that distance bounds cannot
-rule out, so no candidate is ever passed over for lack of room. Shards are grouped into districts,
-and an address travels to a district once, however many of its shards it has to search.
+The search follows the pivot-based k-nearest-neighbour join of Lu, Shen, Chen and Ooi (2012), with
+two levels of pivots. Vectors are put into the district of their nearest pivot, and large districts
+are cut into shards. An address first searches its own shard. It then visits the shards of every
+district that distance bounds cannot rule out, so no candidate is ever passed over for lack of room.
+Within a shard, a second level of pivots rules out most members in the same way.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from functools import partial
 
@@ -23,29 +24,32 @@ from flowloom.operators.sampling import sample_exact
 from flowloom.operators.sizing import collect_bounded, local_lookup, look_up, materialize
 from flowloom.session import checkpoint
 
-# About the most members of a shard, and the most visitors that one task takes to a district.
-SHARD_ROWS = 2048
+logger = logging.getLogger(__name__)
+
+# About the most members of a shard, and the most visitors that one task takes to it.
+SHARD_ROWS = 8192
 LANE_ROWS = 32_768
 
 # One address in so many becomes a pivot. Their number is limited because they are broadcast.
-CELL_ROWS = 512
+DISTRICT_ROWS = 1024
 MAX_PIVOTS = 16_384
 _REGION_WIDTH = 0.25
 
-_MATCHES = "ip string, matches array<struct<neighbour: string, similarity: double>>"
-_SEEKER = f"{_MATCHES}, embedding array<double>, shard bigint, mask bigint, to_beat double"
+_MATCHES = "ip string, matches array<struct<neighbour: string, similarity: double>>, compared long"
+_SEEKER = "ip string, embedding array<double>, to_beat double, shard bigint"
 
 
 def nearest_addresses(
-    vectors: DataFrame, k: int = 10, *, tolerance: float = 1e-3, stretch: float = 1.0
+    vectors: DataFrame, k: int = 10, *, tolerance: float = 0.0, stretch: float = 1.0
 ) -> DataFrame:
     """Rows of ``ip``, ``rank``, ``neighbour`` and ``similarity``: k for each address.
 
+    The result is exact unless ``tolerance`` or ``stretch`` is given.
+
     Args:
         vectors: A stored table of each ``ip`` and its unit-length ``embedding``.
         k: The number of neighbours.
-        tolerance: At each rank, the true neighbour is at most this much more similar than the
-            reported one. It spares searching through crowds of all but equal vectors; 0 is exact.
+        tolerance: Accept a neighbour that is up to this much less similar than the true one.
         stretch: Also accept a neighbour up to this many times as far away as the true one. Where
             vectors form no clusters, bounds rule out little and the work nears all pairs. As the
             bounds are loose, 2 or 3 then saves most of it and seldom changes a neighbour.
@@ -90,10 +94,10 @@ def _set_copies_aside(vectors: DataFrame, k: int) -> tuple[DataFrame, DataFrame]
 def _choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
     """Draw half of the pivots among the addresses and half among the regions that they occupy.
 
-    The first half cuts crowded places into cells of even size. The second gives small, remote
-    groups cells of their own; without it they would be scattered over the cells of a crowd.
+    The first half cuts crowded places into districts of even size. The second gives small, remote
+    groups districts of their own; without it they would be scattered over those of a crowd.
     """
-    half = min(MAX_PIVOTS // 2, math.ceil(count / CELL_ROWS / 2))
+    half = min(MAX_PIVOTS // 2, math.ceil(count / DISTRICT_ROWS / 2))
     region = F.expr(f"xxhash64(transform(embedding, x -> rint(x / {_REGION_WIDTH}d))) AS region")
     regions = materialize(vectors.groupBy(region).agg(F.expr("min_by(embedding, ip) AS embedding")))
     by_address = sample_exact(vectors, half, ["ip"], row_count=count)
@@ -103,60 +107,62 @@ def _choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
 
 
 def _into_shards(vectors: DataFrame, pivots: np.ndarray) -> tuple[DataFrame, Broadcast]:
-    """The vectors with their ``shard``, and the cells' pivots, radii and numbers of shards."""
+    """The vectors with their ``shard``, and the districts' pivots, radii and numbers of shards."""
     spark = vectors.sparkSession
     placed = checkpoint(
         vectors.mapInArrow(
-            partial(kernels.assign_cells, spark.sparkContext.broadcast(pivots)),
-            "ip string, embedding array<double>, cell bigint, distance double",
+            partial(kernels.assign_districts, spark.sparkContext.broadcast(pivots)),
+            "ip string, embedding array<double>, district bigint, distance double",
         )
     )
     radii, shard_counts = np.full(len(pivots), -np.inf), np.zeros(len(pivots), int)
-    extents = placed.groupBy("cell").agg(F.count("*"), F.max("distance"))
-    for cell, rows, radius in collect_bounded(extents, "cells", MAX_PIVOTS):
-        radii[cell], shard_counts[cell] = radius, math.ceil(rows / SHARD_ROWS)
+    extents = placed.groupBy("district").agg(F.count("*"), F.max("distance"))
+    for district, rows, radius in collect_bounded(extents, "districts", MAX_PIVOTS):
+        radii[district], shard_counts[district] = radius, math.ceil(rows / SHARD_ROWS)
     layout = zip(range(len(pivots)), shard_counts.cumsum() - shard_counts, shard_counts)
-    shards = local_lookup(spark, layout, "cell bigint, first_shard bigint, shards bigint")
-    sharded = placed.join(shards, "cell").selectExpr(
+    shards = local_lookup(spark, layout, "district bigint, first_shard bigint, shards bigint")
+    sharded = placed.join(shards, "district").selectExpr(
         "ip", "embedding", "first_shard + pmod(xxhash64(ip), shards) AS shard"
     )
     return sharded, spark.sparkContext.broadcast((pivots, radii, shard_counts))
 
 
 def _search(vectors: DataFrame, count: int, k: int, tolerance: float, stretch: float) -> DataFrame:
-    members, cells = _into_shards(vectors, _choose_pivots(vectors, count))
+    members, districts = _into_shards(vectors, _choose_pivots(vectors, count))
 
     def search_own_shard(shard: pa.Table) -> pa.Table:
-        return shard.append_column("matches", kernels.best_matches(k, shard, shard)["matches"])
+        found = kernels.best_matches(k, shard, shard).append_column("shard", shard["shard"])
+        return found.append_column("embedding", shard["embedding"])
 
-    to_beat = F.coalesce(F.get("matches", k - 1).similarity + tolerance, "to_beat")
-    find_promising = partial(kernels.promising_shards, k, stretch, cells)
+    unbeaten = F.lit(-math.inf)
     at_home = checkpoint(
-        members.selectExpr("*", "-1L AS mask", "double('-inf') AS to_beat")
+        members.withColumn("to_beat", unbeaten)
         .groupBy("shard")
-        .applyInArrow(search_own_shard, _SEEKER)
-        .withColumn("to_beat", to_beat)
-        .mapInArrow(find_promising, f"{_SEEKER}, masks array<bigint>")
+        .applyInArrow(search_own_shard, f"{_MATCHES}, shard bigint, embedding array<double>")
     )
-    visits = at_home.selectExpr(
-        "ip", "embedding", "to_beat", "posexplode(masks) AS (district, mask)"
-    ).where("mask != 0")
-    return at_home.select("ip", "matches").union(_visit(visits, members, k))
+    to_beat = F.coalesce(F.get("matches", k - 1).similarity + tolerance, unbeaten)
+    visits = at_home.select("ip", "embedding", to_beat.alias("to_beat"), "shard").mapInArrow(
+        partial(kernels.plan_visits, k, stretch, districts), _SEEKER
+    )
+    # The many visits that found nothing are kept only as one sum of their comparisons.
+    fruitful = F.when(F.size("matches") > 0, F.col("ip")).alias("ip")
+    away = _visit(visits, members, k).groupBy(fruitful, "matches").sum("compared")
+    found = at_home.select("ip", "matches", "compared").union(checkpoint(away))
+    if logger.isEnabledFor(logging.INFO):
+        [pairs] = found.agg(F.sum("compared")).first()
+        logger.info("Compared %d pairs of %d vectors", pairs, count)
+    return found.drop("compared")
 
 
 def _visit(visits: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Match visitors with members. A district with many visitors is copied into several lanes."""
+    """Match visitors with members. A shard with many visitors is copied into several lanes."""
     lane_count = F.expr(f"ceil(count(*) / {LANE_ROWS}) AS lanes")
-    lanes = materialize(visits.groupBy("district").agg(lane_count)).for_join()
-    visitors = visits.join(lanes, "district").selectExpr("*", "pmod(hash(ip), lanes) AS lane")
-    hosts = (
-        members.withColumn("district", F.expr(f"int(shard DIV {kernels.SHARDS_PER_DISTRICT})"))
-        .join(lanes, "district")
-        .selectExpr("*", "explode(sequence(0L, lanes - 1)) AS lane")
-    )
+    lanes = materialize(visits.groupBy("shard").agg(lane_count)).for_join()
+    visitors = visits.join(lanes, "shard").selectExpr("*", "pmod(hash(ip), lanes) AS lane")
+    hosts = members.join(lanes, "shard").selectExpr("*", "explode(sequence(0L, lanes - 1)) AS lane")
 
     def search_lane(seekers: pa.Table, residents: pa.Table) -> pa.Table:
         return kernels.best_matches(k, seekers, residents) if len(seekers) else pa.table({})
 
-    lane = ["district", "lane"]
+    lane = ["shard", "lane"]
     return visitors.groupBy(*lane).cogroup(hosts.groupBy(*lane)).applyInArrow(search_lane, _MATCHES)
