@@ -2,18 +2,23 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
+from flowloom.functions import kernels
 from flowloom.learning import detectors, neighbours
 from flowloom.learning.clustering import cluster_by_behaviour
 from flowloom.learning.embeddings import learn_embeddings
 from flowloom.learning.evaluation import detection_quality
+from flowloom.learning.overfitting import split_network
 from flowloom.operators.sizing import local_table
 from flowloom.queries import models
 from flowloom.queries.features_sql import FEATURES
 from flowloom.schema import MEASURES
+from flowloom.sources.tables import read_table
 from tests.support import INF, NAN, assert_same_rows, run_sql, write_tables
 
 
@@ -61,6 +66,17 @@ def test_training_on_one_class_without_usable_measures(spark, label, score):
     assert {row.predicted_label for row in named.collect()} == {label and label.lower()}
 
 
+def test_thousands_of_junk_labels_do_not_stop_the_classifier(spark, tmp_path):
+    common = spark.range(15_000).selectExpr("id % 3 AS x", "'Kind ' || id % 3 AS label")
+    junk = spark.range(5000).selectExpr("id % 3 AS x", "'junk ' || id AS label")
+    flows = common.union(junk).union(local_table(spark, [(10**9, "Zany")], "x long, label string"))
+    flows = flows.union(spark.range(2000).selectExpr("1000 AS x", "'rare ' || id AS label"))
+    detectors.train_type_classifier(flows, ["x"]).save(str(tmp_path / "model"))
+    model = PipelineModel.load(str(tmp_path / "model"))
+    named = dict(detectors.name_attacks(model, flows.select("x").distinct()).collect())
+    assert named == {0: "kind 0", 1: "kind 1", 2: "kind 2", 1000: "rare 0", 10**9: "zany"}
+
+
 def test_cluster_flows(rows_of, any_dir):
     rows = sorted(rows_of(models.cluster_flows))
     values = ", ".join(f"coalesce({name}, 0)" for name in MEASURES)
@@ -105,9 +121,25 @@ def test_clients_of_one_service_lie_close(spark):
     centres = np.array([group[:300].mean(axis=0) for group in groups])
     for number, group in enumerate(groups):
         assert np.mean((group[300:] @ centres.T).argmax(axis=1) == number) > 0.99
+        # No two of these clients share a server, so no two may get the same vector.
+        assert np.triu(group @ group.T, 1).max() < 1 - 1e-6
+
+
+def test_sample_sources_of_one_port_lie_close(spark, sample_dir):
+    flows = read_table(spark, str(Path(sample_dir).with_name("sf0.1")), "stored_flows")
+    vectors = {row.ip: row.embedding for row in learn_embeddings(flows).collect()}
+    frame = flows.select("src_ip", "dst_ip", "dst_port").toPandas()
+    ports = frame[~frame.src_ip.isin([*frame.dst_ip, ""])].groupby("src_ip").dst_port
+    only_port = ports.first()[ports.nunique(dropna=False) == 1].dropna()
+    largest = [only_port[only_port == port].index for port in only_port.value_counts().index[:4]]
+    groups = [np.array([vectors[ip] for ip in members]) for members in largest]
+    centres = np.array([group.mean(axis=0) for group in groups])
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    for number, group in enumerate(groups):
+        assert np.mean((group @ centres.T).argmax(axis=1) == number) > 0.9
 
 
-def assert_nearest(rows, vectors, k, tolerance):
+def assert_nearest(rows, vectors, k):
     found = defaultdict(list)
     for row in sorted(rows):
         found[row.ip].append(row)
@@ -118,19 +150,20 @@ def assert_nearest(rows, vectors, k, tolerance):
         assert len({ip, *(row.neighbour for row in found[ip])}) == len(best) + 1
         similarities = [np.dot(vector, vectors[row.neighbour]) for row in found[ip]]
         assert np.allclose([row.similarity for row in found[ip]], similarities, rtol=0, atol=1e-9)
-        assert np.all(best - similarities <= tolerance + 1e-9)
+        assert np.all(best - similarities <= 1e-9)
 
 
 def test_similar_addresses(rows_of, any_dir):
     embedded = rows_of(models.train_address_embeddings)
     vectors = {row.ip: np.array(row.embedding) for row in embedded}
-    assert_nearest(rows_of(models.similar_addresses), vectors, 10, 1e-3)
+    assert_nearest(rows_of(models.similar_addresses), vectors, 10)
 
 
 def search_clusters(spark, monkeypatch, count, **accuracy):
     """Search tight and loose clusters, a third of all in one point, over several districts."""
-    monkeypatch.setattr(neighbours, "SHARD_ROWS", 8)
-    monkeypatch.setattr(neighbours, "CELL_ROWS", 12)
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 20)
+    monkeypatch.setattr(neighbours, "DISTRICT_ROWS", 25)
+    monkeypatch.setattr(kernels, "_CELL_ROWS", 4)
     monkeypatch.setattr(neighbours, "LANE_ROWS", 100)
     chance = np.random.default_rng(3)
     points = chance.normal(size=(12, 6))[chance.integers(12, size=count)]
@@ -143,12 +176,12 @@ def search_clusters(spark, monkeypatch, count, **accuracy):
 
 
 @pytest.mark.parametrize("count", [1, 4, 900])
-def test_the_search_is_exact_without_tolerance(spark, monkeypatch, count):
-    assert_nearest(*search_clusters(spark, monkeypatch, count, tolerance=0), 5, 0)
+def test_the_search_is_exact(spark, monkeypatch, count):
+    assert_nearest(*search_clusters(spark, monkeypatch, count), 5)
 
 
 def test_a_stretched_search_keeps_its_promise(spark, monkeypatch):
-    rows, vectors = search_clusters(spark, monkeypatch, 900, tolerance=0, stretch=3)
+    rows, vectors = search_clusters(spark, monkeypatch, 900, stretch=3)
     assert len(rows) == 5 * 900
     matrix = np.array(list(vectors.values()))
     for row in rows:
@@ -194,10 +227,16 @@ def test_the_experiment_exposes_a_detector_that_memorises_hosts(spark, tmp_path)
     recall = {(row.addresses, row.test_set): row.recall for row in rows}
     assert len(recall) == 12
     assert recall["lab", "later_days"] > 0.95 and recall["lab", "other_network"] < 0.2
-    assert recall["injected", "other_network"] > 0.85
+    assert recall["injected", "other_network"] > 0.85 and recall["injected", "later_days"] < 0.5
     assert recall["none", "other_network"] == recall["none", "insiders"] > 0.85
 
 
+def test_no_tested_host_lends_its_address_for_training(spark, sample_dir):
+    lent, tested = split_network(read_table(spark, sample_dir, "stored_flows"))
+    pooled, sources = {row.ip for row in lent.collect()}, {row.src_ip for row in tested.collect()}
+    assert pooled and sources and not pooled & sources
+
+
 @pytest.mark.parametrize("folder, row_count", [("awkward_dir", 12), ("empty_dir", 0)])
 def test_the_experiment_runs_on_odd_tables(spark, request, folder, row_count):
     rows = models.topology_overfit_experiment(spark, request.getfixturevalue(folder)).collect()
