@@ -13,7 +13,7 @@ from flowloom.functions import kernels
 from flowloom.functions.addresses import is_present, is_private
 from flowloom.functions.labels import is_attack
 from flowloom.operators.reshaping import union_tagged, with_totals
-from flowloom.operators.sizing import Measured, hot_keys, look_up, materialize, measure
+from flowloom.operators.sizing import Measured, hot_keys, look_up, materialize
 from flowloom.session import checkpoint
 
 # A task that merges links gets about this many: fewer are not worth a task, more take much memory.
@@ -23,6 +23,9 @@ MAX_LINKS_PER_TASK = 2_000_000
 # The most hops that are explored between two checkpoints.
 MAX_STRIDE = 9
 
+# Steps are pruned once there is a newly reached address for every so many of them.
+STEPS_PER_REACHED = 16
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` at either end, ``a`` or ``b``, of a link the smallest one it is joined to.
@@ -101,28 +104,35 @@ def reach_from_attackers(flows: DataFrame) -> DataFrame:
 def shortest_hops(steps: DataFrame, origins: DataFrame) -> DataFrame:
     """Search breadth first along steps from ``ip`` to ``next_ip``, from all origins at once.
 
-    Steps into addresses already reached are dropped as the search goes on. The first levels are
-    wide and the later ones thin, so ever more hops are taken between two checkpoints. As long as
-    a hub remains, hops are taken one by one, because only the first of a stride can be salted.
+    The steps are stored once, those of hubs salted into shares, and each level is joined to them.
+    The first levels are wide and the later ones thin, so ever more hops are taken between two
+    checkpoints. Steps into reached addresses are dropped only when many have been reached.
     """
-    starts = origins.distinct().selectExpr("ip", "0 AS hops", "ip AS nearest_origin")
-    newest = frontier = materialize(starts)
-    reached = [newest.table]
-    open_steps = steps.distinct()
-    depth, stride, has_hub = 0, 1, True
-    while frontier.rows:
-        closed = newest.renamed(ip="next_ip")
-        open_steps = checkpoint(look_up(open_steps, closed, ["next_ip"], "left_anti"))
-        has_hub = has_hub and not hot_keys(open_steps, ["ip"]).isEmpty()
-        stride = 1 if has_hub else min(3 * stride, MAX_STRIDE)
-        levels = [_arrivals(look_up(open_steps, frontier, ["ip"], "inner"))]
-        while len(levels) < stride:
-            levels.append(_arrivals(open_steps.join(levels[-1], "ip")))
-        newest = materialize(_nearest(reduce(DataFrame.union, levels)))
-        reached.append(newest.table)
-        depth += stride
-        frontier = measure(newest.table.where(F.col("hops") == depth))
-    return reduce(DataFrame.union, reached)
+    distinct = checkpoint(steps.distinct())
+    hubs = materialize(hot_keys(distinct, ["ip"]))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        if not hubs.rows:
+            return rows.withColumn("_salt", F.lit(0))
+        shared = rows.join(hubs.for_join(), "ip", "left").fillna({"_shares": 1})
+        return shared.withColumn("_salt", F.expr(salt)).drop("_shares")
+
+    open_steps = materialize(salted(distinct, "pmod(xxhash64(next_ip), _shares)"))
+    recent = materialize(origins.distinct().selectExpr("ip", "0 AS hops", "ip AS nearest_origin"))
+    settled, depth, stride = [], 0, 1
+    while not (frontier := recent.table.where(F.col("hops") == depth)).isEmpty():
+        found = [recent.table]
+        if recent.rows * STEPS_PER_REACHED >= open_steps.rows:
+            closed = recent.renamed(ip="next_ip")
+            open_steps = materialize(look_up(open_steps.table, closed, ["next_ip"], "left_anti"))
+            settled.append(found.pop())
+        for _ in range(stride):
+            leaving = salted(frontier, "explode(sequence(0, _shares - 1))")
+            frontier = _arrivals(leaving.join(open_steps.for_join(), ["ip", "_salt"]))
+            found.append(frontier)
+        recent = materialize(_nearest(reduce(DataFrame.union, found)))
+        depth, stride = depth + stride, min(3 * stride, MAX_STRIDE)
+    return reduce(DataFrame.union, settled, recent.table)
 
 
 def _arrivals(steps_taken: DataFrame) -> DataFrame:

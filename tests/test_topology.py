@@ -88,3 +88,22 @@ def test_hops_along_a_long_chain_with_a_hub_cycles_and_ties(spark, as_if_large,
     )
     expected = [(ip, *way) for ip, way in search(steps, origins).items()]
     assert sorted(found.collect()) == sorted(expected)
+
+
+def test_a_chain_beside_an_unreached_hub_stores_its_steps_once(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_SALT", 100)
+    stored = []
+
+    def record(rows):
+        stored.append(rows.columns)
+        return sizing.materialize(rows)
+
+    monkeypatch.setattr(topology, "materialize", record)
+    steps = [(f"n{number}", f"n{number + 1}") for number in range(25)]
+    steps += [("hub", f"leaf{number}") for number in range(1000)]
+    found = topology.shortest_hops(
+        local_table(spark, steps, "ip string, next_ip string"),
+        local_table(spark, [("n0",)], "ip string"),
+    )
+    assert set(found.collect()) == {(f"n{number}", number, "n0") for number in range(26)}
+    assert sum("next_ip" in columns for columns in stored) == 1 and len(stored) < 10
