@@ -13,6 +13,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowloom.functions.labels import label_text
 from flowloom.functions.values import FLOATING_TYPES, quoted, zero_filled
@@ -20,15 +21,22 @@ from flowloom.operators.ordering import number_rows
 from flowloom.operators.profiles import find_constants, numeric_columns, summarise_measures
 from flowloom.operators.sampling import sample_exact
 from flowloom.operators.sizing import Measured, collect_bounded, look_up
-from flowloom.schema import DEFAULT_SEED
+from flowloom.schema import DEFAULT_SEED, names_in
 from flowloom.session import columnar_copy, concurrently
 
+# With a mean of so many deviations, doubles no longer resolve the differences between integers.
+_BLURRING_RATIO = 2**24
+
 
 class Scale(NamedTuple):
-    """The mean and population standard deviation of a zero-filled column."""
+    """The mean and population standard deviation of a zero-filled column, less its ``origin``.
+
+    The origin is 0 unless the column holds integers too large for doubles to tell apart.
+    """
 
     mean: float
     std: float
+    origin: int = 0
 
 
 @dataclass(frozen=True)
@@ -40,18 +48,22 @@ class FeatureFit:
         dropped: The columns that were constant.
         scales: How each numeric feature is standardised.
         labels: The ``label_code`` of each ``label_text``; None if the label is no feature.
+        label: The name of the label column.
     """
 
     columns: tuple[str, ...]
     dropped: tuple[str, ...]
     scales: Mapping[str, Scale]
     labels: Measured | None
+    label: str = "label"
 
     def apply(self, flows: DataFrame) -> DataFrame:
         """The feature table of ``flows``. A label that the fit has not seen becomes null."""
         names = [quoted(name) for name in self.columns]
         features = standardise(clean(flows.selectExpr(*names)), self.scales)
-        return features if self.labels is None else encode_labels(features, self.labels)
+        if self.labels is None:
+            return features
+        return encode_labels(features, self.labels, label=self.label)
 
 
 def clean(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -73,21 +85,23 @@ def count_repairs(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _label_as_text() -> Column:
-    return label_text(F.col("label").cast("string"))
+def _label_as_text(label: str) -> Column:
+    return label_text(F.col(quoted(label)).cast("string"))
 
 
-def fit_labels(flows: DataFrame) -> Measured:
+def fit_labels(flows: DataFrame, label: str = "label") -> Measured:
     """Number the distinct labels from 0 in code point order. A null label counts as '0'."""
-    labels = flows.select(_label_as_text().alias("label_text")).distinct()
+    labels = flows.select(_label_as_text(label).alias("label_text")).distinct()
     return number_rows(labels, "label_text", "label_code")
 
 
-def encode_labels(flows: DataFrame, labels: Measured, into: str = "label") -> DataFrame:
+def encode_labels(
+    flows: DataFrame, labels: Measured, into: str | None = None, label: str = "label"
+) -> DataFrame:
     """Put the code of each flow's label into a column, by default in place of the label."""
-    texts = flows.withColumn("_text", _label_as_text())
+    texts = flows.withColumn("_text", _label_as_text(label))
     coded = look_up(texts, labels.renamed(label_text="_text", label_code="_code"), ["_text"])
-    return coded.withColumn(into, F.col("_code")).drop("_text", "_code")
+    return coded.withColumn(into or label, F.col("_code")).drop("_text", "_code")
 
 
 def scaler_statistics(flows: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -105,42 +119,67 @@ def fit_scales(flows: DataFrame, measures: Sequence[str]) -> dict[str, Scale]:
     """The scale of each of the measures that is not constant."""
     rows = collect_bounded(scaler_statistics(flows, measures), "columns") if measures else []
     varying = {row.measure_name: row for row in rows if not row.is_constant}
-    return {
+    scales = {
         name: Scale(varying[name].mean_value, varying[name].std_value)
         for name in measures
         if name in varying
     }
+    blurred = [
+        name
+        for name, scale in scales.items()
+        if isinstance(flows.schema[name].dataType, T.LongType)
+        and abs(scale.mean) > _BLURRING_RATIO * scale.std
+    ]
+    return scales | _scales_from_lowest(flows, blurred) if blurred else scales
+
+
+def _scales_from_lowest(flows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
+    """Fit integer columns again on their exact distance from their lowest value."""
+    cleaned = clean(flows, columns)
+    lowest = dict(zip(columns, cleaned.select(*map(F.min, map(quoted, columns))).first()))
+    shifted = cleaned.withColumns({name: F.col(quoted(name)) - lowest[name] for name in columns})
+    return {
+        row.measure_name: Scale(row.mean_value, row.std_value, lowest[row.measure_name])
+        for row in collect_bounded(scaler_statistics(shifted, columns), "columns")
+    }
 
 
 def standardise(cleaned: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     """Subtract each column's mean and divide by its deviation, or by 1 if that is 0."""
-    return cleaned.withColumns(
-        {
-            name: F.expr(f"({quoted(name)} - double('{mean!r}')) / double('{std or 1.0!r}')")
-            for name, (mean, std) in scales.items()
-        }
-    )
+
+    def scaled(name: str, scale: Scale) -> Column:
+        value = f"({quoted(name)} - {scale.origin}L)" if scale.origin else quoted(name)
+        # Halving is exact, and it keeps the difference of two huge values finite.
+        centred = f"{value} * 0.5d - double('{scale.mean / 2!r}')"
+        return F.expr(f"({centred}) / double('{(scale.std or 1.0) / 2!r}')")
+
+    return cleaned.withColumns({name: scaled(name, scale) for name, scale in scales.items()})
 
 
-def fit_features(flows: DataFrame, keep: Sequence[str] = ()) -> FeatureFit:
+def fit_features(
+    flows: DataFrame, keep: Sequence[str] = (), label: str | None = None
+) -> FeatureFit:
     """Find the constant columns, the label codes and the scale of every other numeric column.
 
-    The ``keep`` columns, such as keys, are cleaned but never dropped, scaled or encoded.
+    The ``keep`` columns, such as keys, are cleaned but never dropped, scaled or encoded. The
+    ``label`` column is by default the one named ``label`` or ``Label``.
     """
-    measures = numeric_columns(flows, exclude=[*keep, "label"])
+    label = label or names_in(flows.columns).label
+    measures = numeric_columns(flows, exclude=[*keep, label])
     others = [name for name in flows.columns if name not in keep and name not in measures]
     scales, constant_others, labels = concurrently(
         flows.sparkSession,
         lambda: fit_scales(flows, measures),
         lambda: find_constants(flows, others),
-        lambda: fit_labels(flows) if "label" in others else None,
+        lambda: fit_labels(flows, label) if label in others else None,
     )
     dropped = (set(measures) - set(scales)) | set(constant_others)
     return FeatureFit(
         columns=tuple(name for name in flows.columns if name not in dropped),
         dropped=tuple(name for name in flows.columns if name in dropped),
         scales=scales,
-        labels=None if "label" in dropped else labels,
+        labels=None if label in dropped else labels,
+        label=label,
     )
 
 
@@ -150,16 +189,18 @@ def fit_and_apply(
     sample_size: int | None = None,
     keys: Sequence[str] = (),
     keep: Sequence[str] = (),
+    label: str | None = None,
     seed: int = DEFAULT_SEED,
     row_count: int | None = None,
 ) -> tuple[DataFrame, FeatureFit | None]:
     """The feature table of ``flows`` and its fit. A table without rows stays as it is, unfitted.
 
     Args:
-        flows: Any table; a column named ``label`` is encoded and other numbers are scaled.
+        flows: Any table; its label is encoded and other numbers are scaled.
         sample_size: Keep exactly this many rows; None or 0 keeps all.
         keys: Columns that identify a row. They make sampling cheaper, and are kept.
         keep: More columns that are never dropped, scaled or encoded.
+        label: The label column; by default the one named ``label`` or ``Label``.
         seed: Chooses the sample.
         row_count: The number of rows, if known.
     """
@@ -168,7 +209,7 @@ def fit_and_apply(
         sample = columnar_copy(sample)
     elif not row_count and flows.isEmpty():
         return flows, None
-    fit = fit_features(sample, keep=[*keys, *keep])
+    fit = fit_features(sample, [*keys, *keep], label)
     return fit.apply(sample), fit
 
 

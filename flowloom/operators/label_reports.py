@@ -13,7 +13,8 @@ from flowloom.operators.reshaping import with_totals
 def rank_labels(flows: DataFrame) -> DataFrame:
     """Flows per non-null label, largest first. Labels of equal size share a ``size_rank``.
 
-    Ranks are worked out on the distinct sizes, of which n flows can have at most sqrt(2n).
+    Ranks are worked out on the distinct sizes, of which n flows can have at most sqrt(2n). That is
+    23 MB for a trillion flows, so they are broadcast, and labels of one size meet in no one task.
     """
     labels = flows.where("label IS NOT NULL").groupBy("label").agg(F.count("*").alias("flow_count"))
     as_large = F.sum("count").over(Window.orderBy(F.desc("flow_count")))
@@ -22,8 +23,8 @@ def rank_labels(flows: DataFrame) -> DataFrame:
         .count()
         .select("flow_count", (as_large - F.col("count") + 1).alias("size_rank"))
     )
-    ranked = labels.join(ranks, "flow_count").select("label", "flow_count", "size_rank")
-    return ranked.orderBy("size_rank", "label")
+    ranked = labels.join(F.broadcast(ranks), "flow_count")
+    return ranked.select("label", "flow_count", "size_rank").orderBy("size_rank", "label")
 
 
 def sources_per_label(enriched: DataFrame) -> DataFrame:

@@ -15,10 +15,15 @@ from flowloom.operators.reshaping import name_at
 from flowloom.operators.sizing import collect_bounded, local_table
 
 # Spark compiles an aggregation into one tight loop only if it keeps at most 100 running values;
-# a larger one is several times slower. A summary keeps up to 11 per column, a constant check 3.
-_SUMMARIES_PER_SCAN = 8
+# a larger one is several times slower. A constant check keeps 3 per column, and a summary these.
+_RUNNING_VALUES_PER_SCAN = 96
+_RUNNING_VALUES = {"exact": 9, "floating": 16}
 _CONSTANT_CHECKS_PER_SCAN = 30
 
+# Squares overflow above 1e154. A column with values over _HUGE is therefore summarised in larger
+# units, in which values under _NEGLIGIBLE lie far below the precision of the others.
+_HUGE, _NEGLIGIBLE, _HUGE_UNIT = "1e140d", "1e100d", f"{2.0**600!r}d"
+
 
 def numeric_columns(table: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     """The names of a table's numeric columns, in their order."""
@@ -63,13 +68,31 @@ def has_one_value(field: T.StructField) -> str:
 def _measure_aggregates(field: T.StructField) -> str:
     name, value = quoted(field.name), finite(field)
     nans = plus_infinities = "0L"
+    mean, std = f"avg(double({value}))", f"stddev_pop({value})"
     if isinstance(field.dataType, FLOATING_TYPES):
         nans, plus_infinities = f"count_if(isnan({name}))", f"count_if({name} = double('inf'))"
+        is_huge = f"greatest(max({value}), -min({value})) > {_HUGE}"
+        shrunk = f"IF(abs({value}) < {_NEGLIGIBLE}, 0d, {value} / {_HUGE_UNIT})"
+        mean = f"IF({is_huge}, avg({shrunk}) * {_HUGE_UNIT}, {mean})"
+        std = f"IF({is_huge}, stddev_pop({shrunk}) * {_HUGE_UNIT}, {std})"
     return f"""count(*) AS row_count, count({name}) AS present_count, {nans} AS nan_count,
                {plus_infinities} AS plus_infinite_count, count({value}) AS finite_count,
                double(min({value})) AS min_value, double(max({value})) AS max_value,
                min({value}) = max({value}) AS all_equal,
-               avg(double({value})) AS mean, stddev_pop({value}) AS std"""
+               {mean} AS mean, {std} AS std"""
+
+
+def _scan_sets(table: DataFrame, measures: Sequence[str]) -> list[list[str]]:
+    sets, room = [], 0
+    for name in measures:
+        is_floating = isinstance(table.schema[name].dataType, FLOATING_TYPES)
+        needed = _RUNNING_VALUES["floating" if is_floating else "exact"]
+        if needed > room:
+            sets.append([])
+            room = _RUNNING_VALUES_PER_SCAN
+        sets[-1].append(name)
+        room -= needed
+    return sets
 
 
 def summarise_measures(
@@ -83,8 +106,7 @@ def summarise_measures(
     are those of the population and exactly 0 for equal values. ``is_constant`` is as in
     :func:`constant_flags`.
     """
-    per_scan = len(measures) if table.isStreaming else _SUMMARIES_PER_SCAN
-    sets = list(itertools.batched(measures, per_scan))
+    sets = [measures] if table.isStreaming else _scan_sets(table, measures)
     described = describe_columns(table, sets, _measure_aggregates, by).selectExpr(
         "*",
         "row_count - present_count AS null_count",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 
@@ -45,6 +46,27 @@ ADDRESS_TYPES = dict.fromkeys(ADDRESS_NAMES, "string")
 ADDRESS_HEADERS = ("Src IP", "Dst IP")
 LABEL_HEADER = "Label"
 
+
+class FlowNames(NamedTuple):
+    """What a table or a file calls its label and its two addresses."""
+
+    label: str
+    source: str
+    destination: str
+
+
+TABLE_NAMES = FlowNames("label", *ADDRESS_NAMES)
+CAPTURE_NAMES = FlowNames(LABEL_HEADER, *ADDRESS_HEADERS)
+
+
+def names_in(columns: Collection[str]) -> FlowNames:
+    """The names of capture tools if the columns follow those, and else this library's own."""
+    for own, captured in zip(TABLE_NAMES, CAPTURE_NAMES):
+        if own in columns or captured in columns:
+            return TABLE_NAMES if own in columns else CAPTURE_NAMES
+    return TABLE_NAMES
+
+
 # A flow is benign or an attack; a feed or an address pool is benign or malicious.
 BENIGN = "benign"
 ATTACK = "attack"
