@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.functions.hashing import row_salt
@@ -13,11 +16,9 @@ from flowloom.operators.reshaping import union_tagged
 from flowloom.operators.sizing import collect_bounded
 from flowloom.schema import DEFAULT_SAMPLE_SIZE, RECORD_CLASSES
 
-# Days of up to this many rows are worth a shuffle that saves small files.
-SMALL_DAY_ROWS = 250_000
-
-# A day of up to this many rows is never split between tasks.
-_UNSPLIT_DAY_ROWS = 10_000
+# A task writes no fewer and no more rows of a day than about this, however many cores there are.
+MIN_ROWS_PER_WRITER = 10_000
+MAX_ROWS_PER_WRITER = 2_000_000
 
 
 def distinct_days(days: Iterable[str] | None) -> list[str]:
@@ -40,24 +41,36 @@ def count_days(flows: DataFrame) -> dict[str, int]:
     return dict(collect_bounded(rows_per_day(flows), "days"))
 
 
-def gather_small_days(
+class WriteShares(NamedTuple):
+    """The number of ``tasks`` for a write, and the ``shares`` of each day that needs several."""
+
+    tasks: int
+    shares: dict[str, int]
+
+    @classmethod
+    def of(cls, spark: SparkSession, day_sizes: Mapping[str, int]) -> WriteShares:
+        """Cut each day into shares in proportion to its rows."""
+        cores, total = spark.sparkContext.defaultParallelism, sum(day_sizes.values())
+        size = min(max(total // (4 * cores), MIN_ROWS_PER_WRITER), MAX_ROWS_PER_WRITER)
+        shares = {day: math.ceil(rows / size) for day, rows in day_sizes.items() if rows > size}
+        return cls(max(cores, total // size), shares)
+
+    def of_day(self) -> Column:
+        """The number of shares of a row's ``source_day``."""
+        listed = F.from_json(F.lit(json.dumps(self.shares)), "map<string, int>")
+        return F.coalesce(listed[F.col("source_day")], F.lit(1))
+
+
+def gather_days(
     flows: DataFrame, day_sizes: Mapping[str, int], folders: Sequence[str]
 ) -> DataFrame:
     """Prepare flows for a write that is partitioned by ``folders``.
 
-    If all days are small, each folder's rows are brought together to make one file, except that
-    a day with more than one task's share of the rows is salted. Otherwise the rows stay where
-    they are: nothing is shuffled, and a heavy day is written by many tasks.
+    However the rows lie beforehand, a small day makes one file per folder and a large one is
+    written by many tasks.
     """
-    if max(day_sizes.values(), default=SMALL_DAY_ROWS + 1) > SMALL_DAY_ROWS:
-        return flows
-    cores = flows.sparkSession.sparkContext.defaultParallelism
-    total = sum(day_sizes.values())
-    tasks = max(cores, total // SMALL_DAY_ROWS)
-    heavy = [day for day, rows in day_sizes.items() if rows > max(_UNSPLIT_DAY_ROWS, total / tasks)]
-    shares = min(4 * tasks, max(day_sizes.values()) // _UNSPLIT_DAY_ROWS + 1)
-    salt = F.when(F.col("source_day").isin(heavy), row_salt(flows.schema, F.lit(shares)))
-    return flows.repartition(tasks, *folders, salt)
+    plan = WriteShares.of(flows.sparkSession, day_sizes)
+    return flows.repartition(plan.tasks, *folders, row_salt(flows.schema, plan.of_day()))
 
 
 def complete_days(store_files: DataFrame) -> DataFrame:

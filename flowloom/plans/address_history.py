@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.operators.feed_history import HISTORY_SCHEMA, merge_listings
-from flowloom.operators.feeds import fetch_addresses, usable_fetches
-from flowloom.operators.sizing import collect_bounded, local_lookup, local_table, measured_rows
+from flowloom.operators.feeds import fetch_addresses, newest_fetches, usable_fetches
+from flowloom.operators.sizing import local_table, materialize
+from flowloom.session import checkpoint
 from flowloom.sources.versions import SnapshotTable
 
 logger = logging.getLogger(__name__)
 
-_FETCH = "fetched_at timestamp_ntz, fetch_id bigint, feed_name string"
+_LEDGER_FOLDER = "_fetches"
+_LEDGER_SCHEMA = "fetch_id bigint, feed_name string, fetched_at timestamp_ntz, merged boolean"
 
 
 def merge_new_fetches(
@@ -24,37 +25,40 @@ def merge_new_fetches(
 ) -> DataFrame:
     """Merge the usable fetches that ``history`` has not seen into it, and return its rows.
 
-    The work is done in up to ``batches`` steps. Each publishes the table together with the list
-    of its fetches, so a restart neither repeats nor misses one. Fetches that were merged earlier
-    need no longer be among the input, and delisted addresses stay in the table.
+    The work is done in up to ``batches`` ranges of fetch ids. Each publishes the table together
+    with its :func:`read_ledger`, so a restart neither repeats nor misses a fetch. Fetches that were
+    seen earlier need no longer be among the input, and delisted addresses stay in the table.
     """
     spark = lines.sparkSession
-    merged = [tuple(fetch) for note in history.notes() for fetch in note]
-    pending = _unmerged_usable(fetches, lines, [fetch_id for _, fetch_id, _ in merged])
-
-    rows = history.read() if history.exists() else local_table(spark, [], HISTORY_SCHEMA)
-    batch_size = max(1, math.ceil(len(pending) / batches))
-    for start in range(0, len(pending), batch_size):
-        batch = pending[start : start + batch_size]
-        note = [(time.isoformat(timespec="microseconds"), *rest) for time, *rest in batch]
-        merged += note
-        newest = {feed_name: fetch_id for _, fetch_id, feed_name in sorted(merged)}
-        listings = fetch_addresses(_lines_of(lines, batch), measured_rows(spark, batch, _FETCH))
-        newest_table = local_lookup(spark, newest.items(), "feed_name string, fetch_id bigint")
-        history.publish(merge_listings(rows, listings, newest_table), note=note)
-        rows = history.read()
-        logger.info("Merged %d fetches into the address history", len(batch))
-    return rows
-
-
-def _unmerged_usable(fetches: DataFrame, lines: DataFrame, merged_ids: Sequence[int]) -> list[Row]:
-    """The fetches that are still to be merged, oldest first."""
-    merged = local_lookup(fetches.sparkSession, zip(merged_ids), "fetch_id bigint")
-    unseen = fetches.join(merged, "fetch_id", "left_anti")
-    usable = usable_fetches(unseen, _lines_of(lines, collect_bounded(unseen, "new fetches")))
-    return sorted(collect_bounded(usable.select("fetched_at", "fetch_id", "feed_name"), "fetches"))
-
-
-def _lines_of(lines: DataFrame, fetches: Sequence[Row]) -> DataFrame:
-    """A filter that reaches the scan, so that a merge does not read the whole archive."""
-    return lines.where(F.col("fetch_id").isin([fetch.fetch_id for fetch in fetches]))
+    unseen = checkpoint(fetches.join(read_ledger(spark, history), "fetch_id", "left_anti"))
+    lowest, highest = unseen.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+    if lowest is not None:
+        cuts = {lowest + (highest - lowest + 1) * step // batches for step in range(batches + 1)}
+        for first, end in pairwise(sorted(cuts)):
+            # This filter reaches the scan, so that a merge does not read the whole archive.
+            in_range = F.col("fetch_id").between(first, end - 1)
+            _merge_batch(unseen.where(in_range), lines.where(in_range), history)
+    return _read_history(spark, history)
+
+
+def read_ledger(spark: SparkSession, history: SnapshotTable) -> DataFrame:
+    """Every fetch that a history has seen, and whether it was usable and so was ``merged``."""
+    if not history.exists():
+        return local_table(spark, [], _LEDGER_SCHEMA)
+    return spark.read.schema(_LEDGER_SCHEMA).parquet(f"{history.current_folder()}/{_LEDGER_FOLDER}")
+
+
+def _read_history(spark: SparkSession, history: SnapshotTable) -> DataFrame:
+    return history.read() if history.exists() else local_table(spark, [], HISTORY_SCHEMA)
+
+
+def _merge_batch(fetches: DataFrame, lines: DataFrame, history: SnapshotTable) -> None:
+    spark = lines.sparkSession
+    usable = materialize(usable_fetches(fetches, lines))
+    merged = usable.table.selectExpr("fetch_id", "true AS merged")
+    verdicts = fetches.drop("http_status").join(merged, "fetch_id", "left").fillna(False)
+    ledger = read_ledger(spark, history).unionByName(verdicts)
+    newest = materialize(newest_fetches(ledger.where("merged"))).for_join()
+    rows = merge_listings(_read_history(spark, history), fetch_addresses(lines, usable), newest)
+    history.publish(rows, attach=lambda path: ledger.write.parquet(f"{path}/{_LEDGER_FOLDER}"))
+    logger.info("Merged %d fetches into the address history", usable.rows)

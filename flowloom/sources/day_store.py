@@ -19,16 +19,26 @@ from pyspark.sql import types as T
 
 from flowloom.functions.csv_fields import typed_value
 from flowloom.functions.values import FLOATING_TYPES, nan_as_null, quoted
-from flowloom.operators.days import count_days, gather_small_days
+from flowloom.operators.days import count_days, gather_days
 from flowloom.operators.reshaping import union_widened
 from flowloom.operators.sizing import local_table
 from flowloom.schema import RECORD_CLASSES
 from flowloom.sources.filesystem import Folder
-from flowloom.sources.versions import CommitLog, new_version, restore_columns, versions_other_than
+from flowloom.sources.versions import (
+    CommitLog,
+    new_version,
+    restore_columns,
+    short_names,
+    swap_values,
+    versions_other_than,
+)
 
 FOLDER_COLUMNS = ("source_day", "record_class")
 
-_CSV_DIALECT = {
+# One commit record in so many sums up all earlier ones, so that no reader has to go further back.
+COMMITS_PER_SUMMARY = 32
+
+CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
@@ -37,23 +47,48 @@ _CSV_DIALECT = {
 }
 # CSV files may hold line breaks within quotes. Such a file is read by one task, so it is kept
 # to a moderate number of rows.
-_WRITE_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "maxRecordsPerFile": 1_000_000}}
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": True}}
+_WRITE_OPTIONS = {"parquet": {}, "csv": {**CSV_DIALECT, "maxRecordsPerFile": 1_000_000}}
+_READ_OPTIONS = {"parquet": {}, "csv": {**CSV_DIALECT, "multiLine": True}}
 
 
 @dataclasses.dataclass(frozen=True)
 class Write:
-    """The files of one version. With a ``batch`` they add to their days; else they replace them."""
+    """The files of one version. With a ``batch`` they add to their days; else they replace them.
+
+    A day is complete once it holds a write that ``completes`` it.
+    """
 
     version: str
     file_format: str
     schema: str
     day_sizes: dict[str, int]
     batch: str | None = None
+    completes: bool = True
+
+
+@dataclasses.dataclass
+class _Contents:
+    """What the first so many ``commits`` of a store come to."""
+
+    commits: int = 0
+    writes_by_day: dict[str, list[Write]] = dataclasses.field(default_factory=dict)
+    last_batches: dict[str, str] = dataclasses.field(default_factory=dict)
+
+    def add(self, write: Write) -> None:
+        for day in write.day_sizes:
+            if write.batch is None or day not in self.writes_by_day:
+                self.writes_by_day[day] = []
+            self.writes_by_day[day].append(write)
+        if write.batch is not None:
+            self.last_batches[_stream_of(write.batch)] = write.batch
+
+
+def _stream_of(batch: str) -> str:
+    return batch.rsplit("/", 1)[0]
 
 
 class DayStore:
-    """A folder of flows in which each day is either complete or not there.
+    """A folder of flows in which each day is complete, still open for a stream, or not there.
 
     ``file_format`` is 'parquet' or 'csv' and applies to new writes. Writes may differ in format
     and in columns.
@@ -66,6 +101,7 @@ class DayStore:
         self._root = Folder(spark, root)
         self._log = CommitLog(self._root)
         self._file_format = file_format
+        self._seen = _Contents()
 
     @property
     def path(self) -> str:
@@ -73,12 +109,17 @@ class DayStore:
         return self._root.path
 
     def day_sizes(self) -> dict[str, int]:
-        """The complete days and their numbers of rows, known without reading any flow."""
+        """The days, open ones included, and their numbers of rows, known without reading any."""
         return {
             day: sum(write.day_sizes[day] for write in writes)
-            for day, writes in self._writes_by_day().items()
+            for day, writes in self._contents().writes_by_day.items()
         }
 
+    def complete_days(self) -> set[str]:
+        """The days that were written whole, or were appended to and then sealed."""
+        stored = self._contents().writes_by_day
+        return {day for day, writes in stored.items() if any(write.completes for write in writes)}
+
     def replace(self, flows: DataFrame, day_sizes: Mapping[str, int] | None = None) -> None:
         """Store whole days in place of whatever they held; see :meth:`stage` for the arguments."""
         self.commit(self.stage(flows, day_sizes))
@@ -86,19 +127,25 @@ class DayStore:
     def append(
         self, flows: DataFrame, batch: str, day_sizes: Mapping[str, int] | None = None
     ) -> None:
-        """Add flows to their days, unless a batch of this name has been added before.
+        """Add a stream's flows to their days, unless this ``batch`` was its last one.
 
-        The days then count as stored, so an ingest replaces them only if it is forced to.
+        A batch is named ``<stream>/<number>``. Days that were not complete stay open until they
+        are sealed, so an ingest does not mistake their first flows for all of them.
         """
-        if day_sizes != {} and all(record["batch"] != batch for record in self._log.records()):
-            self.commit(dataclasses.replace(self.stage(flows, day_sizes), batch=batch))
+        if day_sizes != {} and self._contents().last_batches.get(_stream_of(batch)) != batch:
+            write = self.stage(flows, day_sizes)
+            self.commit(dataclasses.replace(write, batch=batch, completes=False))
+
+    def seal(self, days: Iterable[str]) -> None:
+        """Declare open days complete, and rewrite each as a few large files."""
+        self._rewrite(set(days) - self.complete_days(), completes=True)
 
     def compact(self) -> None:
-        """Rewrite the days that many appends have left in many small files."""
-        days = {day for day, writes in self._writes_by_day().items() if len(writes) > 1}
-        if days:
-            sizes = {day: rows for day, rows in self.day_sizes().items() if day in days}
-            self.replace(self.read(days), sizes)
+        """Rewrite the days that many appends have left in many small files. Open ones stay open."""
+        days = {day for day, writes in self._contents().writes_by_day.items() if len(writes) > 1}
+        complete = self.complete_days()
+        self._rewrite(days & complete, completes=True)
+        self._rewrite(days - complete, completes=False)
 
     def stage(self, flows: DataFrame, day_sizes: Mapping[str, int] | None = None) -> Write:
         """Write flows with a ``source_day`` and a ``record_class``, unseen by readers as yet.
@@ -108,8 +155,9 @@ class DayStore:
         """
         day_sizes = count_days(flows) if day_sizes is None else dict(day_sizes)
         version = new_version()
+        gathered = gather_days(flows, day_sizes, FOLDER_COLUMNS)
         (
-            gather_small_days(flows, day_sizes, FOLDER_COLUMNS)
+            swap_values(gathered, ["source_day"], short_names(day_sizes))
             .write.format(self._file_format)
             .options(**_WRITE_OPTIONS[self._file_format])
             .partitionBy(*FOLDER_COLUMNS)
@@ -121,48 +169,77 @@ class DayStore:
 
     def commit(self, write: Write) -> None:
         """Make the days of a staged write visible, all at once."""
-        self._log.append(dataclasses.asdict(write))
+        record = dataclasses.asdict(write)
+        contents = self._contents()
+        if contents.commits % COMMITS_PER_SUMMARY == 0:
+            live = [
+                {**dataclasses.asdict(held), "day_sizes": {d: held.day_sizes[d] for d in days}}
+                for held, days in self._current_writes()
+            ]
+            live.sort(key=lambda held: held["batch"] is not None)
+            record["earlier"] = {"writes": live, "last_batches": contents.last_batches}
+        self._log.append(record)
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """Both classes of the given days, or of all, united by column name.
 
-        Days that are not complete give nothing, and the folders of other days are not opened.
+        An open day gives what has arrived so far. The folders of other days are not opened.
         """
         paths: dict[tuple[str, str], list[str]] = defaultdict(list)
+        stand_ins: dict[str, str] = {}
         for write, its_days in self._current_writes(days):
-            folders = self._root.partitions("source_day", write.version)
+            folders = self._day_folders(write)
+            stand_ins |= short_names(its_days)
             filled = [day for day in its_days if write.day_sizes[day]]
             if lost := [day for day in filled if day not in folders]:
                 raise FileNotFoundError(f"{self.path} has lost the files of {lost}; refresh them")
             paths[write.file_format, write.schema] += [folders[day] for day in filled]
         if not paths:
             return local_table(self.spark, [], "source_day string, record_class string")
-        return union_widened([self._scan(*layout, found) for layout, found in paths.items()])
+        scans = [self._scan(*layout, found, stand_ins) for layout, found in paths.items()]
+        return union_widened(scans)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced days and unfinished writes, which a retention job may remove."""
-        days_in_use = {write.version: set(days) for write, days in self._current_writes()}
+        current = self._current_writes()
         replaced = [
             path
-            for version, days in days_in_use.items()
-            for day, path in self._root.partitions("source_day", version).items()
+            for write, days in current
+            for day, path in self._day_folders(write).items()
             if day not in days
         ]
-        return sorted(replaced + versions_other_than(self._root, set(days_in_use)))
-
-    def _writes_by_day(self) -> dict[str, list[Write]]:
-        current: dict[str, list[Write]] = {}
-        for record in self._log.records():
-            write = Write(**record)
-            for day in write.day_sizes:
-                if write.batch is None or day not in current:
-                    current[day] = []
-                current[day].append(write)
-        return current
+        in_use = {write.version for write, _ in current}
+        return sorted(replaced + versions_other_than(self._root, in_use))
+
+    def _rewrite(self, days: set[str], completes: bool) -> None:
+        if sizes := {day: rows for day, rows in self.day_sizes().items() if day in days}:
+            write = self.stage(self.read(sizes), sizes)
+            self.commit(dataclasses.replace(write, completes=completes))
+
+    def _contents(self) -> _Contents:
+        """Catch up with the new commits, reading back no further than the last summary."""
+        commits, records = self._log.count(), []
+        for number in reversed(range(self._seen.commits, commits)):
+            records.append(self._log.read(number))
+            if earlier := records[-1].pop("earlier", None):
+                self._seen = _Contents()
+                for write in earlier["writes"]:
+                    self._seen.add(Write(**write))
+                self._seen.last_batches = earlier["last_batches"]
+                break
+        for record in reversed(records):
+            self._seen.add(Write(**record))
+        self._seen.commits = commits
+        return self._seen
+
+    def _day_folders(self, write: Write) -> dict[str, str]:
+        originals = {short: day for day, short in short_names(write.day_sizes).items()}
+        folders = self._root.partitions("source_day", write.version)
+        return {originals.get(name, name): path for name, path in folders.items()}
 
     def _current_writes(self, days: Iterable[str] | None = None) -> list[tuple[Write, list[str]]]:
         """The writes that hold the given days, or all, each with those of them that it holds."""
-        stored = self._writes_by_day()
+        stored = self._contents().writes_by_day
         found: dict[str, tuple[Write, list[str]]] = {}
         for day in sorted(stored if days is None else stored.keys() & set(days)):
             for write in stored[day]:
@@ -180,7 +257,9 @@ class DayStore:
                 if not self._root.exists(folder):
                     self._root.create_text(f"{folder}/part-empty.csv", header.getvalue())
 
-    def _scan(self, file_format: str, ddl: str, paths: list[str]) -> DataFrame:
+    def _scan(
+        self, file_format: str, ddl: str, paths: list[str], stand_ins: Mapping[str, str]
+    ) -> DataFrame:
         if not paths:
             return local_table(self.spark, [], ddl)
         schema = T.StructType.fromDDL(ddl)
@@ -188,7 +267,7 @@ class DayStore:
         flows = reader.options(basePath=self.path, **_READ_OPTIONS[file_format]).load(paths)
         if file_format == "csv":
             flows = _missing_as_null(flows)
-        return restore_columns(flows, schema, FOLDER_COLUMNS)
+        return restore_columns(flows, schema, FOLDER_COLUMNS, stand_ins)
 
 
 def _missing_as_null(flows: DataFrame) -> DataFrame:

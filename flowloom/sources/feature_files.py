@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowloom.operators.days import count_days, gather_small_days
+from flowloom.operators.days import count_days, gather_days
 from flowloom.operators.features import FeatureFit, Scale
 from flowloom.operators.sizing import measure
 from flowloom.sources.filesystem import Folder
@@ -23,16 +23,18 @@ def write_features(
 
     All earlier snapshots are replaced, because features scaled in different runs do not mix.
     Returns the folder of the new ones. The ``fit``, which says what the label codes mean, is
-    saved in its subfolder ``_fit``.
+    saved in its subfolder ``_fit`` before they are published.
     """
-    if "source_day" in features.columns and len(features.columns) > 1:
-        gathered = gather_small_days(features, count_days(features), ["source_day"])
-        path = target.publish(gathered, folders=["source_day"])
-    else:
-        path = target.publish(features)
-    if fit is not None:
-        save_fit(features.sparkSession, fit, f"{path}/{FIT_FOLDER}")
-    return path
+
+    def attach_fit(path: str) -> None:
+        if fit is not None:
+            save_fit(features.sparkSession, fit, f"{path}/{FIT_FOLDER}")
+
+    if "source_day" not in features.columns or len(features.columns) == 1:
+        return target.publish(features, attach=attach_fit)
+    days = count_days(features)
+    gathered = gather_days(features, days, ["source_day"])
+    return target.publish(gathered, folders=["source_day"], folder_values=days, attach=attach_fit)
 
 
 def save_fit(spark: SparkSession, fit: FeatureFit, path: str) -> None:
@@ -44,6 +46,7 @@ def save_fit(spark: SparkSession, fit: FeatureFit, path: str) -> None:
         "dropped": fit.dropped,
         "scales": {name: scale._asdict() for name, scale in fit.scales.items()},
         "has_labels": fit.labels is not None,
+        "label": fit.label,
     }
     Folder(spark, path).create_json(_FIT_FILE, description)
 
@@ -59,4 +62,5 @@ def load_fit(spark: SparkSession, path: str) -> FeatureFit:
         dropped=tuple(description["dropped"]),
         scales={name: Scale(**scale) for name, scale in description["scales"].items()},
         labels=labels,
+        label=description.get("label", "label"),
     )

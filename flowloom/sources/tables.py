@@ -9,6 +9,11 @@ from flowloom.operators.sizing import collect_bounded
 from flowloom.schema import FLOW_COLUMNS
 
 _FLOW_FIELDS = ", ".join(f"{column.name} {column.type}" for column in FLOW_COLUMNS)
+_RECORDED_FIELDS = (
+    "source_day string, started_at timestamp_ntz, src_ip string, src_port bigint, "
+    "dst_ip string, dst_port bigint, protocol bigint, flow_duration bigint, "
+    "fwd_pkts bigint, bwd_pkts bigint, flow_byts_s double, label string"
+)
 
 TABLE_SCHEMAS = {
     "flows": f"flow_id bigint, source_day string, {_FLOW_FIELDS}",
@@ -20,11 +25,8 @@ TABLE_SCHEMAS = {
         f"{_FLOW_FIELDS}"
     ),
     "store_files": "source_day string, record_class string, written_at timestamp_ntz",
-    "lab_flows": (
-        "source_day string, started_at timestamp_ntz, src_ip string, src_port bigint, "
-        "dst_ip string, dst_port bigint, protocol bigint, flow_duration bigint, "
-        "fwd_pkts bigint, bwd_pkts bigint, flow_byts_s double, label string"
-    ),
+    "lab_flows": _RECORDED_FIELDS,
+    "campus_flows": f"flow_id bigint, {_RECORDED_FIELDS}",
     "feed_registry": "feed_name string, kind string, feed_url string, enabled boolean",
     "feed_fetches": "fetch_id bigint, feed_name string, fetched_at timestamp_ntz, http_status int",
     "feed_lines": "fetch_id bigint, line_no bigint, raw_line binary",
@@ -48,9 +50,10 @@ def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
 
 
 def read_requested_days(spark: SparkSession, data_dir: str) -> list[str]:
-    """The days that a run is asked for, in the order of the requests."""
-    requests = collect_bounded(read_table(spark, data_dir, "day_requests"), "requested days")
-    return [request.source_day for request in sorted(requests)]
+    """The days that a run is asked for, each once, in the order of their first requests."""
+    requests = read_table(spark, data_dir, "day_requests").groupBy("source_day").min("request_no")
+    first_requests = dict(collect_bounded(requests, "requested days"))
+    return sorted(first_requests, key=first_requests.get)
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> dict[str, str]:

@@ -7,9 +7,11 @@ half of the old files and half of the new, and no day name or mistyped path can
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,27 +22,52 @@ from flowloom.sources.filesystem import Folder
 
 VERSION_COLUMN = "store_version"
 
+# File systems allow names of 255 bytes, and a folder's name also holds that of its column.
+_LONGEST_FOLDER_VALUE = 200
+
 
 class CommitLog:
     """Numbered JSON records in ``<root>/_commits``, for one writer at a time."""
 
     def __init__(self, root: Folder) -> None:
         self._root = root
-        self._records: list[dict[str, Any]] = []
-
-    def _next_name(self) -> str:
-        return f"_commits/{len(self._records):08d}.json"
-
-    def records(self) -> list[dict[str, Any]]:
-        """All records, oldest first. They never change, so each is read once."""
-        while self._root.exists(self._next_name()):
-            self._records.append(self._root.read_json(self._next_name()))
-        return list(self._records)
+        self._known = 0
+
+    def count(self) -> int:
+        """The number of records. Probing in growing strides finds it without listing them."""
+        stride = 1
+        while stride:
+            if self._root.exists(self._name(self._known + stride - 1)):
+                self._known, stride = self._known + stride, 2 * stride
+            else:
+                stride //= 2
+        return self._known
+
+    def read(self, number: int) -> dict[str, Any]:
+        """The record of this number, counted from 0."""
+        return self._root.read_json(self._name(number))
 
     def append(self, record: dict[str, Any]) -> None:
         """Add a record after the last one."""
-        self.records()
-        self._root.create_json(self._next_name(), record)
+        self._root.create_json(self._name(self.count()), record)
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"_commits/{number:08d}.json"
+
+
+def short_names(values: Iterable[str]) -> dict[str, str]:
+    """A stand-in for each of the values that is too long for the name of a folder."""
+    return {
+        value: f"{value[:16]}~{hashlib.sha256(value.encode()).hexdigest()}"
+        for value in values
+        if len(quote(value, safe="")) > _LONGEST_FOLDER_VALUE
+    }
+
+
+def swap_values(table: DataFrame, columns: Sequence[str], swaps: Mapping[str, str]) -> DataFrame:
+    """Replace values of text columns by others."""
+    return table.replace(dict(swaps), subset=list(columns)) if swaps else table
 
 
 def new_version() -> str:
@@ -54,10 +81,16 @@ def versions_other_than(root: Folder, in_use: set[str]) -> list[str]:
     return [f"{root.path}/{name}" for name in sorted(versions - in_use)]
 
 
-def restore_columns(table: DataFrame, schema: T.StructType, folders: Sequence[str]) -> DataFrame:
-    """Undo what partitioning by text columns does: it moves them last and turns '' into null."""
+def restore_columns(
+    table: DataFrame, schema: T.StructType, folders: Sequence[str], stand_ins: Mapping[str, str]
+) -> DataFrame:
+    """Undo partitioning by text columns, which moves them last and turns '' into null.
+
+    ``stand_ins`` are the :func:`short_names` under which long values were written.
+    """
     filled = table.withColumns({name: F.coalesce(quoted(name), F.lit("")) for name in folders})
-    return filled.selectExpr(*map(quoted, schema.names))
+    originals = {short: value for value, short in stand_ins.items()}
+    return swap_values(filled, folders, originals).selectExpr(*map(quoted, schema.names))
 
 
 class SnapshotTable:
@@ -68,39 +101,54 @@ class SnapshotTable:
         self._root = Folder(spark, root)
         self._log = CommitLog(self._root)
 
+    def versions(self) -> int:
+        """How many times the table has been published."""
+        return self._log.count()
+
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return bool(self._log.records())
-
-    def publish(self, table: DataFrame, *, folders: Sequence[str] = (), note: Any = None) -> str:
+        return self.versions() > 0
+
+    def publish(
+        self,
+        table: DataFrame,
+        *,
+        folders: Sequence[str] = (),
+        folder_values: Iterable[str] = (),
+        attach: Callable[[str], object] | None = None,
+    ) -> str:
         """Make ``table`` the current content and return the folder that holds it.
 
-        ``folders`` are non-null text columns to partition by. ``note`` is any JSON value; it is
-        committed together with the rows, so a job can record there how far it has come.
+        ``folders`` are non-null text columns to partition by; list their ``folder_values`` if any
+        may be very long. ``attach`` is given the new folder before the commit, to add subfolders
+        whose names begin with an underscore. Readers then never see the rows without those.
         """
-        version = new_version()
+        version, stand_ins = new_version(), short_names(folder_values)
         path = f"{self._root.path}/{version}"
-        table.write.partitionBy(*folders).parquet(path)
-        schema = table.schema.jsonValue()
-        self._log.append(
-            {"version": version, "schema": schema, "folders": list(folders), "note": note}
-        )
+        swap_values(table, folders, stand_ins).write.partitionBy(*folders).parquet(path)
+        if attach is not None:
+            attach(path)
+        layout = {"schema": table.schema.jsonValue(), "folders": list(folders)}
+        self._log.append({"version": version, **layout, "stand_ins": stand_ins})
         return path
 
-    def notes(self) -> list[Any]:
-        """The notes of all writes so far, oldest first."""
-        return [record["note"] for record in self._log.records()]
+    def current_folder(self) -> str:
+        """The folder of the current content and of what is attached to it."""
+        return f"{self._root.path}/{self._latest()['version']}"
 
     def read(self) -> DataFrame:
         """The current content."""
-        if not self.exists():
-            raise FileNotFoundError(f"Nothing has been published in {self._root.path}")
-        record = self._log.records()[-1]
+        record = self._latest()
         schema = T.StructType.fromJson(record["schema"])
         rows = self._spark.read.schema(schema).parquet(f"{self._root.path}/{record['version']}")
-        return restore_columns(rows, schema, record["folders"])
+        return restore_columns(rows, schema, record["folders"], record.get("stand_ins", {}))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which a retention job may remove."""
-        current = {record["version"] for record in self._log.records()[-1:]}
+        current = {self._latest()["version"]} if self.exists() else set()
         return versions_other_than(self._root, current)
+
+    def _latest(self) -> dict[str, Any]:
+        if not (count := self._log.count()):
+            raise FileNotFoundError(f"Nothing has been published in {self._root.path}")
+        return self._log.read(count - 1)

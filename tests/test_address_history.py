@@ -1,6 +1,6 @@
 """Merging downloads into the address history."""
 
-from flowloom.plans.address_history import merge_new_fetches
+from flowloom.plans.address_history import merge_new_fetches, read_ledger
 from flowloom.queries.feeds_sql import ADDRESS_HISTORY
 from flowloom.sources.tables import read_feeds
 from flowloom.sources.versions import SnapshotTable
@@ -22,3 +22,5 @@ def test_order_batching_and_repeats_do_not_matter(spark, awkward_dir, tmp_path):
     before = files_under(tmp_path)
     assert_matches_sql(merge("true").drop("last_fetch_id"), ADDRESS_HISTORY, awkward_dir)
     assert files_under(tmp_path) == before
+    ledger = read_ledger(spark, SnapshotTable(spark, str(tmp_path))).collect()
+    assert len(ledger) == feeds.fetches.count() and {row.merged for row in ledger} == {True, False}

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowloom.operators import sampling
-from flowloom.operators.features import fit_features, preprocess
+from flowloom.operators.features import fit_and_apply, fit_features, preprocess
 from flowloom.operators.profiles import distinct_counts, drop_constants, summarise_measures
 from flowloom.operators.sampling import sample_exact
 from flowloom.operators.sizing import local_table
 from flowloom.queries import features as jobs
 from flowloom.queries.features_sql import feature_table
+from flowloom.sources import feature_files
 from flowloom.sources.feature_files import load_fit, save_fit, write_features
 from flowloom.sources.versions import SnapshotTable
 from tests.support import INF, NAN, assert_matches_sql, assert_same_rows, final_plan, run_sql
@@ -178,3 +179,23 @@ def test_sampled_flows_and_their_features(spark, rows_of, any_dir):
     assert_same_rows(rows, run_sql(sample, any_dir))
     expected = feature_table(sample, sample, "flow_id, source_day")
     assert_matches_sql(jobs.preprocess_sampled_flows(spark, any_dir), expected, any_dir)
+
+
+def test_extreme_values_scale_to_mean_zero_and_deviation_one(spark):
+    rows = [(1e200, 1.7e308, 2**60), (1.0, -1.7e308, 2**60 + 1), (None, 1.7e308, 2**60 + 5)]
+    flows = local_table(spark, rows, "outlier double, widest double, close bigint")
+    features = preprocess(flows).toPandas()
+    assert list(features.mean()) == pytest.approx([0, 0, 0], abs=1e-12)
+    assert list(features.std(ddof=0)) == pytest.approx([1, 1, 1])
+
+
+def test_features_are_never_published_without_their_fit(spark, tmp_path, monkeypatch):
+    flows = spark.range(4).selectExpr("id", "repeat('long', 80 * int(id % 2)) AS source_day")
+    features, fit = fit_and_apply(flows)
+    table = SnapshotTable(spark, str(tmp_path))
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(feature_files, "save_fit", lambda *_: 1 / 0)
+        write_features(features, table, fit)
+    assert not table.exists()
+    write_features(features, table, fit)
+    assert sorted(table.read().collect()) == sorted(features.collect())

@@ -6,13 +6,16 @@ from types import SimpleNamespace
 
 import pytest
 
-from flowloom.operators import days, sizing
+from flowloom.operators import sizing
+from flowloom.operators.enrichment import enrich
 from flowloom.operators.ordering import number_groups, running_totals
 from flowloom.operators.reshaping import with_totals
 from flowloom.operators.sizing import collect_bounded, materialize
 from flowloom.queries import addresses, enrichment, profiles
 from flowloom.session import shared_folder
-from tests.support import assert_same_rows, final_plan
+from flowloom.sources.day_store import DayStore
+from flowloom.sources.tables import read_requested_days
+from tests.support import assert_same_rows, final_plan, make_pools, write_tables
 
 
 def test_rows_are_numbered_across_partitions(spark, as_if_large):
@@ -64,19 +67,22 @@ def test_results_outlive_the_loss_of_all_shuffle_output(spark, awkward_dir, job)
     assert_same_rows(result.collect(), before)
 
 
-def test_only_small_days_are_shuffled_for_writing(spark):
-    flows = spark.range(10).selectExpr("id", "string(id % 2) AS source_day")
-    small, large = {"0": 5, "1": 5}, {"0": 5, "1": days.SMALL_DAY_ROWS + 1}
-    assert "Exchange" in final_plan(days.gather_small_days(flows, small, ["source_day"]))
-    assert days.gather_small_days(flows, large, ["source_day"]) is flows
+def test_a_huge_day_is_split_and_small_ones_make_one_file_per_class(spark, as_if_large, tmp_path):
+    flows = spark.range(0, 330_000, 1, 8).selectExpr(
+        "id",
+        "IF(id % 11 = 0, string(id % 20), 'huge') AS source_day",
+        "IF(id % 7 = 0, 'Bot', 'Benign') AS label",
+    )
+    DayStore(spark, str(tmp_path)).replace(enrich(flows, make_pools(spark), ["id"]))
+    files = Counter(path.parts[-3] for path in tmp_path.rglob("*.parquet"))
+    assert files.pop("source_day=huge") >= 4
+    assert list(files.values()) == [2] * 20
 
 
-def test_the_heaviest_of_small_days_is_split_for_writing(spark):
-    flows = spark.range(200_000).selectExpr("id", "IF(id < 10, 'light', 'heavy') AS source_day")
-    gathered = days.gather_small_days(flows, {"light": 10, "heavy": 199_990}, ["source_day"])
-    pieces = gathered.selectExpr("source_day", "spark_partition_id()").distinct().collect()
-    tasks = Counter(day for day, _ in pieces)
-    assert tasks["light"] == 1 and tasks["heavy"] >= min(4, spark.sparkContext.defaultParallelism)
+def test_repeated_requests_add_nothing_however_many(spark, tmp_path):
+    requests = enumerate(["b", *["a", "b"] * (sizing.CONTROL_ROW_LIMIT // 2)])
+    folder = write_tables(tmp_path, {"day_requests": requests})
+    assert read_requested_days(spark, folder) == ["b", "a"]
 
 
 def test_a_long_list_is_an_error_and_never_cut_off(spark):
