@@ -1,14 +1,14 @@
 """Tables that are kept current from a stream.
 
-Each is a streaming aggregate, so Spark keeps its state and no earlier input is read again. There
-is no watermark: a flow counts however late it is, and the state is only as large as the result.
+No earlier input is read again. The counts and statistics are streaming aggregates without a
+watermark: a flow counts however late it is, and the state is only as large as the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,12 +17,14 @@ from flowloom.operators.features import scaler_statistics
 from flowloom.operators.feeds import Feeds, download_statuses, line_text, loaded_lines
 from flowloom.operators.label_reports import hourly_label_counts
 from flowloom.operators.pools import unite_addresses, with_fallbacks
-from flowloom.operators.sizing import collect_bounded
+from flowloom.operators.sizing import collect_bounded, local_table, look_up, materialize
 from flowloom.schema import MEASURES
-from flowloom.session import checkpoint
+from flowloom.sources.filesystem import Folder
 from flowloom.sources.versions import SnapshotTable
 from flowloom.streaming.sinks import StreamRun
 
+_LISTING_SCHEMA = "ip string, fetch_id bigint"
+
 
 def start_label_counts(flows: DataFrame, run: StreamRun, *, table: SnapshotTable) -> StreamingQuery:
     """Keep the number of flows per clock hour and label."""
@@ -39,25 +41,40 @@ def start_scaler_statistics(
 def start_address_pools(feeds: Feeds, run: StreamRun, *, table: SnapshotTable) -> StreamingQuery:
     """Keep both address pools while ``feeds.lines``, a stream, brings the newest fetches.
 
-    The state is the distinct addresses of each fetch, and a null address for a fetch with an
-    invalid line. The pools are derived from it after each batch, so such a line withdraws all
-    that its fetch gave before.
+    Each batch appends its distinct addresses by fetch to a table beside the checkpoint, with a null
+    address for an invalid line. A replayed batch only repeats rows there, which changes nothing.
+    The pools are then derived from the newest fetches alone. So a newer fetch replaces an older
+    one, and an invalid line withdraws all that its fetch gave before.
     """
+    spark = feeds.registry.sparkSession
+    listings = Folder(spark, f"{run.checkpoint}/listings")
     text = line_text()
     found = F.when(~F.is_valid_utf8(text), F.array(F.lit(None).cast("string"))).when(
         ~is_blank_or_comment(text), find_addresses(text)
     )
-    seen = (
-        loaded_lines(feeds.lines, download_statuses(feeds.registry, feeds.fetches))
-        .withColumn("ip", F.explode(found))
-        .groupBy("kind", "fetch_id", "ip")
-        .count()
-    )
 
-    def publish_pools(state: DataFrame) -> None:
-        state = checkpoint(state)
-        corrupt = [row.fetch_id for row in collect_bounded(state.where("ip IS NULL"), "feeds")]
-        listings = state.where(~F.col("fetch_id").isin(corrupt))
-        table.publish(with_fallbacks(unite_addresses(listings, feeds.static_addresses)))
+    def update_pools(lines: DataFrame, _: str) -> None:
+        statuses = download_statuses(feeds.registry, feeds.fetches)
+        current = [feed.fetch_id for feed in statuses if feed.status == "loaded"]
+        # Lines may come before their fetch is recorded, so only fetches known to be void are left.
+        void = materialize(feeds.fetches.select("fetch_id").where(~F.col("fetch_id").isin(current)))
+        wanted = look_up(lines, void, ["fetch_id"], "left_anti")
+        listed = wanted.select("fetch_id", F.explode(found).alias("ip")).distinct()
+        listed.write.partitionBy("fetch_id").parquet(listings.path, mode="append")
+
+        seen = _read_listings(spark, listings, current)
+        invalid = collect_bounded(seen.where("ip IS NULL").select("fetch_id").distinct(), "feeds")
+        sound = [feed for feed in statuses if (feed.fetch_id,) not in invalid]
+        addresses = unite_addresses(loaded_lines(seen, sound), feeds.static_addresses)
+        table.publish(with_fallbacks(addresses))
+
+    return run.append(feeds.lines, update_pools)
+
 
-    return run.publish(seen, publish_pools)
+def _read_listings(spark: SparkSession, listings: Folder, fetch_ids: Sequence[int]) -> DataFrame:
+    """The stored addresses of some fetches; the folders of all others are not even listed."""
+    names = [name for fetch_id in fetch_ids if listings.exists(name := f"fetch_id={fetch_id}")]
+    if not names:
+        return local_table(spark, [], _LISTING_SCHEMA)
+    reader = spark.read.schema(_LISTING_SCHEMA).option("basePath", listings.path)
+    return reader.parquet(*[f"{listings.path}/{name}" for name in names])

@@ -119,13 +119,13 @@ def test_a_backfill_publishes_after_each_delivery(spark, tmp_path):
     flows = spark.range(90).selectExpr("id", "'01/01/1970 00:59:59' AS flow_time", "'Bot' AS label")
     job = partial(start_label_counts, table=table)
     backfill(flows, "id", str(tmp_path), job, state_partitions=2)
-    assert len(table.notes()) == 3
+    assert table.versions() == 3
     assert table.read().collect() == [(datetime(1970, 1, 1), "Bot", 90)]
     assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_a_late_invalid_line_withdraws_its_fetch(spark, tmp_path, deliver):
+def test_an_invalid_line_or_a_newer_fetch_withdraws_a_fetch(spark, tmp_path, deliver):
     tables = {
         "feed_registry": [(name, "malicious", "-", True) for name in "ab"],
         "feed_fetches": [(*fetch, datetime(2025, 1, 1), 200) for fetch in enumerate("ab")],
@@ -145,3 +145,9 @@ def test_a_late_invalid_line_withdraws_its_fetch(spark, tmp_path, deliver):
     assert pool_after(*first_lines) == {"1.1.1.1": 1, "2.2.2.2": 2}
     assert pool_after((0, 2, b"\xff"), (1, 2, b"2.2.2.2")) == {"2.2.2.2": 1}
     assert pool_after((0, 3, b"3.3.3.3"), (1, 3, b"\xff")) == {"198.51.100.1": 0}
+
+    newer = [(2, "a", datetime(2025, 1, 2), 200), (3, "a", datetime(2025, 1, 3), 200)]
+    for fetch, listed in zip(newer, [b"4.4.4.4 5.5.5.5", b"5.5.5.5"]):
+        added = local_table(spark, [fetch], TABLE_SCHEMAS["feed_fetches"])
+        feeds = dataclasses.replace(feeds, fetches=feeds.fetches.union(added))
+        assert pool_after((fetch[0], 1, listed)) == dict.fromkeys(listed.decode().split(), 1)
