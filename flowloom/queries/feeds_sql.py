@@ -135,3 +135,27 @@ SELECT feed_name, ip, min(fetched_at) AS first_seen, max(fetched_at) AS last_see
        count(*) AS fetch_count,
        bool_or(fetch_id IN (SELECT fetch_id FROM newest_usable)) AS is_listed
 FROM usable JOIN listed USING (fetch_id) GROUP BY feed_name, ip"""
+
+FLOWS_AGAINST_BLOCKLISTS = f"""WITH {FEED_VIEWS},
+blocklists AS (
+    SELECT * FROM feed_fetches
+    WHERE feed_name IN (SELECT feed_name FROM feed_registry WHERE enabled AND kind = 'malicious')
+    QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY feed_name, fetched_at)),
+in_force AS (
+    SELECT flow_id, src_ip, dst_ip, feed_name, arg_max(fetch_id, fetched_at) AS fetch_id
+    FROM campus_flows JOIN blocklists ON fetched_at <= started_at GROUP BY ALL),
+hits AS (
+    SELECT flow_id, list(feed_name ORDER BY feed_name) FILTER (s.ip NOT NULL) AS sources,
+           list(feed_name ORDER BY feed_name) FILTER (d.ip NOT NULL) AS destinations
+    FROM in_force f
+    LEFT JOIN listed s ON s.fetch_id = f.fetch_id AND s.ip = src_ip
+    LEFT JOIN listed d ON d.fetch_id = f.fetch_id AND d.ip = dst_ip GROUP BY flow_id),
+later AS (
+    SELECT flow_id, min(fetched_at) AS listed_at
+    FROM campus_flows JOIN listed ON ip = src_ip JOIN blocklists USING (fetch_id)
+    WHERE fetched_at > started_at GROUP BY flow_id)
+SELECT flow_id,
+       CASE WHEN started_at NOT NULL THEN coalesce(sources, []) END AS src_feeds,
+       CASE WHEN started_at NOT NULL THEN coalesce(destinations, []) END AS dst_feeds,
+       CASE WHEN sources IS NULL THEN listed_at END AS src_listed_later
+FROM campus_flows LEFT JOIN hits USING (flow_id) LEFT JOIN later USING (flow_id)"""
