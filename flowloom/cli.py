@@ -1,4 +1,4 @@
-"""The command line: ``build`` makes a data set from files; ``query`` runs a ready-made job."""
+"""The command line: build, publish and inspect data sets, or run a ready-made job."""
 
 from __future__ import annotations
 
@@ -10,7 +10,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowloom.operators.pools import build_pools
 from flowloom.plans.dataset import build_dataset
+from flowloom.plans.inspection import inspect_store
+from flowloom.plans.publishing import publish_capture
 from flowloom.queries import (
     addresses,
     day_files,
@@ -22,9 +25,8 @@ from flowloom.queries import (
     store,
     streams,
 )
-from flowloom.schema import FLOW_COLUMNS
 from flowloom.session import build_session
-from flowloom.settings import load_settings
+from flowloom.settings import Settings, load_settings
 from flowloom.sources.day_store import DayStore
 from flowloom.sources.deliveries import CsvSource, plain_files
 from flowloom.sources.feed_files import read_feed_files
@@ -43,33 +45,55 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _build(options: argparse.Namespace) -> None:
-    settings = load_settings(options.settings)
-    spark = build_session()
-    source = CsvSource(
+def _day_files(spark: SparkSession, settings: Settings) -> CsvSource:
+    return CsvSource(
         settings.catalog,
         plain_files(spark, settings.day_files),
         DayStore(spark, f"{settings.output}/quarantine"),
-        columns=None if settings.infer_types else FLOW_COLUMNS,
+        infer_types=settings.infer_types,
         drop_repeated_headers=settings.drop_repeated_headers,
     )
+
+
+def _build(options: argparse.Namespace) -> None:
+    settings = load_settings(options.settings)
+    spark = build_session()
     writes = settings.write_features if options.features is None else options.features
     dataset = build_dataset(
         options.days or settings.days,
-        source,
+        _day_files(spark, settings),
         read_feed_files(spark, settings.feeds, settings.static_addresses),
         DayStore(spark, f"{settings.output}/store", settings.store_format),
         force=options.force,
         sample_size=settings.sample_size if options.sample is None else options.sample,
         feature_table=SnapshotTable(spark, f"{settings.output}/features") if writes else None,
+        leave_out=settings.leave_out,
+        keep_text=settings.keep_text,
         seed=settings.seed,
         days_per_commit=settings.days_per_commit,
     )
     print(json.dumps(dataset.summary(), indent=2))
 
 
+def _publish(options: argparse.Namespace) -> None:
+    settings = load_settings(options.settings)
+    spark = build_session()
+    pools = build_pools(read_feed_files(spark, settings.feeds, settings.static_addresses))
+    days, source = options.days or settings.days, _day_files(spark, settings)
+    day_sizes = publish_capture(days, source, pools, options.folder, seed=settings.seed)
+    print(json.dumps(day_sizes, indent=2))
+
+
+def _inspect(options: argparse.Namespace) -> None:
+    print(json.dumps(inspect_store(DayStore(build_session(), options.store)), indent=2))
+
+
 def _query(options: argparse.Namespace) -> None:
-    result = ready_made_jobs()[options.name](build_session(), options.data_dir)
+    job = ready_made_jobs()[options.name]
+    saving = {"output_dir": options.save_in} if options.save_in else {}
+    if saving and "output_dir" not in inspect.signature(job).parameters:
+        raise ValueError(f"{options.name} saves nothing besides its result; use --output")
+    result = job(build_session(), options.data_dir, **saving)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -95,10 +119,21 @@ def _parser() -> argparse.ArgumentParser:
     )
     build.set_defaults(run=_build)
 
+    publish = commands.add_parser("publish", help="write enriched days under their own CSV headers")
+    publish.add_argument("settings", help="a TOML file of paths, days and feeds")
+    publish.add_argument("folder", help="a new folder for the CSV files")
+    publish.add_argument("--days", nargs="+", help="the days, if not the configured ones")
+    publish.set_defaults(run=_publish)
+
+    look = commands.add_parser("inspect", help="show a store's days, labels and some of its flows")
+    look.add_argument("store", help="the folder of a day store, such as <output>/store")
+    look.set_defaults(run=_inspect)
+
     query = commands.add_parser("query", help="run a ready-made job on a folder of tables")
     query.add_argument("name", choices=ready_made_jobs(), metavar="name", help="see 'list'")
     query.add_argument("data_dir", help="the folder of the Parquet tables")
     query.add_argument("--output", help="a new folder for the result; by default it is shown")
+    query.add_argument("--save-in", help="a folder for the stores and models that the job saves")
     query.set_defaults(run=_query)
 
     commands.add_parser("list", help="describe the ready-made jobs").set_defaults(run=_list)

@@ -80,3 +80,9 @@ def typed_value(field: str, sql_type: str) -> str:
     if sql_type == "string":
         return f"IF({is_missing(field)}, NULL, {field})"
     return f"IF({field} RLIKE r'{_SPELLINGS[sql_type]}', try_cast({field} AS {sql_type}), NULL)"
+
+
+def quoted_if_needed(field: str) -> str:
+    """SQL for a field as a line holds it: in quotes if it has a comma, a quote or a line end."""
+    in_quotes = f"""'"' || replace({field}, '"', '""') || '"'"""
+    return rf"""IF({field} RLIKE r'[,"\r\n]', {in_quotes}, {field})"""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flowloom.functions import csv_fields
 from flowloom.functions.labels import record_class
 from flowloom.functions.values import quoted
-from flowloom.operators.sizing import Measured, look_up, materialize
+from flowloom.operators.sizing import Measured, collect_bounded, local_lookup, look_up, materialize
 from flowloom.schema import (
     ADDRESS_HEADERS,
     ADDRESS_NAMES,
@@ -45,8 +45,11 @@ def file_headers(lines: DataFrame) -> Measured:
 
     A file whose first line is empty or badly quoted has no row, and so counts as absent.
     """
-    first_lines = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header_line")
+    # Aggregating the text along with the line number would make Spark sort every line.
+    lowest = collect_bounded(lines.groupBy("file_name").min("line_no"), "files")
+    firsts = local_lookup(lines.sparkSession, lowest, "file_name string, line_no bigint")
+    first_lines = lines.join(firsts, ["file_name", "line_no"]).selectExpr(
+        "file_name", "line_no AS header_no", "line_text AS header_line"
     )
     sound = first_lines.where("header_line != ''").where(csv_fields.has_sound_quotes("header_line"))
     return materialize(sound.withColumn("header", csv_fields.split_fields("header_line")))

@@ -7,6 +7,8 @@ OR, within a file or across files, and the result names the narrowest type that
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -146,3 +148,25 @@ def infer_columns(lines: DataFrame, headers: Measured) -> list[CsvColumn]:
     return [
         column._replace(type=types[column.header]) for column in add_extra_columns(standard, types)
     ]
+
+
+def infer_extra_columns(
+    lines: DataFrame, headers: Measured, columns: Sequence[CsvColumn]
+) -> dict[str, list[CsvColumn]]:
+    """For each file, ``columns`` and then its other ones, typed by that file's values alone.
+
+    Repeated headers are left out of account.
+    """
+    evidence = _named_columns(lines, headers).select(
+        "file_name", "position", "column_name", _type_name("clean_bits")
+    )
+    types: dict[str, dict[str, str]] = defaultdict(dict)
+    for file_name, _, header, sql_type in sorted(collect_bounded(evidence, "columns")):
+        types[file_name][header] = sql_type
+    return {
+        file_name: [
+            column if column in columns else column._replace(type=own[column.header])
+            for column in add_extra_columns(columns, own)
+        ]
+        for file_name, own in types.items()
+    }

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,13 @@ from flowloom.operators.features import fit_and_apply
 from flowloom.operators.feeds import Feeds
 from flowloom.operators.sampling import check_sample_size
 from flowloom.plans.ingest import DEFAULT_DAYS_PER_COMMIT, IngestResult, ingest
-from flowloom.schema import ADDRESS_NAMES, DEFAULT_SAMPLE_SIZE, DEFAULT_SEED
+from flowloom.schema import (
+    ADDRESS_NAMES,
+    CAPTURE_NAMES,
+    DEFAULT_SAMPLE_SIZE,
+    DEFAULT_SEED,
+    FLOW_NAMES,
+)
 from flowloom.sources.day_store import DayStore
 from flowloom.sources.deliveries import DaySource
 from flowloom.sources.feature_files import write_features
@@ -51,6 +57,8 @@ def build_dataset(
     force: bool = False,
     sample_size: int | None = DEFAULT_SAMPLE_SIZE,
     feature_table: SnapshotTable | None = None,
+    leave_out: Collection[str] = (),
+    keep_text: Collection[str] = (),
     seed: int = DEFAULT_SEED,
     days_per_commit: int = DEFAULT_DAYS_PER_COMMIT,
 ) -> Dataset:
@@ -64,6 +72,9 @@ def build_dataset(
         force: Recompute days that the store already has.
         sample_size: The most rows that the feature table may have; None or 0 keeps all.
         feature_table: Where to write the features, by day. With None they are not written.
+        leave_out: Stored columns that are not to become features.
+        keep_text: Extra text columns that are to stay. The others are left out, because they often
+            repeat the label or name the capture's own addresses. The store keeps all columns.
         seed: Chooses the addresses and the sample.
         days_per_commit: How many days are ingested together.
     """
@@ -72,8 +83,12 @@ def build_dataset(
         days, source, feeds, store, force=force, seed=seed, days_per_commit=days_per_commit
     )
     # The class is left out because it would give the label away.
+    flows = ingested.flows.drop("record_class", *leave_out)
+    wanted = {"source_day", *source.keys, *ADDRESS_NAMES, *FLOW_NAMES, *CAPTURE_NAMES, *keep_text}
+    if texts := [name for name, kind in flows.dtypes if kind == "string" and name not in wanted]:
+        logger.warning("Leaving extra text columns out of the features: %s", texts)
     features, fit = fit_and_apply(
-        ingested.flows.drop("record_class"),
+        flows.drop(*texts),
         sample_size=sample_size,
         keys=["source_day", *source.keys] if source.keys else (),
         keep=["source_day", *ADDRESS_NAMES],

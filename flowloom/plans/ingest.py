@@ -53,8 +53,9 @@ def ingest(
     """Enrich and store the requested days that the store lacks, then read all of them back.
 
     A complete day is reused with the addresses it has, even if the source no longer knows it.
-    A day that is neither stored nor available is skipped. Running the job again after a stop
-    therefore finishes it, and running it again after that writes nothing.
+    A day that a stream has left open is replaced, and one that is neither complete nor available
+    is skipped. Running the job again after a stop therefore finishes it, and running it again
+    after that writes nothing.
 
     Args:
         days: At least one day. Repeats count once; names compare exactly.
@@ -67,7 +68,7 @@ def ingest(
             loses the work on at most this many, so lower it if days are large.
     """
     days = distinct_days(days)
-    complete = store.day_sizes()
+    complete = store.complete_days()
     pending = [day for day in days if force or day not in complete]
 
     @functools.cache
@@ -77,14 +78,16 @@ def ingest(
     written: set[str] = set()
     for group in itertools.batched(pending, days_per_commit):
         deliver = functools.partial(source.deliver, group)
-        pools, (flows, sizes) = concurrently(store.spark, prepare_pools, deliver)
-        if sizes:
-            store.replace(enrich(flows, pools, source.keys, seed=seed, day_sizes=sizes), sizes)
-            written.update(sizes)
-
-    stored = store.day_sizes()
+        pools, deliveries = concurrently(store.spark, prepare_pools, deliver)
+        for flows, sizes in deliveries:
+            if sizes:
+                store.replace(enrich(flows, pools, source.keys, seed=seed, day_sizes=sizes), sizes)
+                written.update(sizes)
+
+    complete |= written
+    stored = {day: rows for day, rows in store.day_sizes().items() if day in complete}
     result = IngestResult(
-        flows=store.read(days),
+        flows=store.read(day for day in days if day in stored),
         total_rows=sum(stored.get(day, 0) for day in days),
         written=tuple(day for day in days if day in written),
         reused=tuple(day for day in days if day in stored and day not in written),
@@ -109,9 +112,9 @@ def readdress_stale(
     A day is stale if less than ``min_listed_share`` of its attacks come from the current malicious
     pool. Its stored flows are the input, so this works long after the raw files are gone.
     """
-    if not store.day_sizes():
+    if not (complete := store.complete_days()):
         return ()
-    flows, pools = store.read(), build_pools(feeds)
+    flows, pools = store.read(complete), build_pools(feeds)
     stale = listed_shares(flows, pools).where(F.col("listed_share") < min_listed_share)
     days = sorted(row.source_day for row in collect_bounded(stale, "stale days"))
     if not days:

@@ -1,7 +1,7 @@
 """Ready-made jobs over a data folder.
 
 Each takes a session and the folder that holds the tables of :mod:`flowloom.sources.tables`, and
-returns a DataFrame. A job that stores something on the way does so in a new folder under
-``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in DuckDB's SQL, as an
-independent specification that the tests compare with.
+returns a DataFrame. A job that saves a store, a table or a model takes an ``output_dir`` for it;
+without one it uses a new folder under ``spark.checkpoint.dir``. The ``*_sql`` modules state the
+same results in DuckDB's SQL, as an independent specification that the tests compare with.
 """

@@ -2,68 +2,104 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowloom.operators.csv_records import file_headers
 from flowloom.operators.csv_schemas import infer_file_schemas, unite_schemas
+from flowloom.operators.pools import build_pools
 from flowloom.operators.reshaping import conform
 from flowloom.plans.dataset import build_dataset
 from flowloom.plans.ingest import ingest
+from flowloom.plans.inspection import inspect_store, verify_store
+from flowloom.plans.publishing import publish_capture, read_published
 from flowloom.plans.validation import load_strictly
 from flowloom.queries.features import FEATURE_TYPES
 from flowloom.schema import ADDRESS_TYPES, FLOW_TYPES
-from flowloom.session import scratch_folder
+from flowloom.session import output_folder
 from flowloom.sources.day_store import DayStore
-from flowloom.sources.deliveries import CsvSource, archived_lines, numbered_parts
+from flowloom.sources.deliveries import CsvSource, archived_lines, restored_files
 from flowloom.sources.tables import read_catalog, read_feeds, read_requested_days, read_table
-from flowloom.sources.text_lines import write_numbered_parts
 from flowloom.sources.versions import SnapshotTable
 
+logger = logging.getLogger(__name__)
+
 _LINE_KEY_TYPES = {"source_day": "string", "line_no": "bigint"}
 
 
-def _restored_day_files(spark: SparkSession, data_dir: str) -> CsvSource:
-    """Restore the archived lines to CSV files, and read days from those."""
-    root = scratch_folder(spark, "day-files")
-    write_numbered_parts(read_table(spark, data_dir, "flow_csv_lines"), root)
-    quarantine = DayStore(spark, scratch_folder(spark, "quarantine"))
-    return CsvSource(read_catalog(spark, data_dir), numbered_parts(spark, root), quarantine)
+def _restored_day_files(spark: SparkSession, data_dir: str, output_dir: str | None) -> CsvSource:
+    """A source that restores the days it is asked for to CSV files, and reads those."""
+    files = restored_files(read_table(spark, data_dir, "flow_csv_lines"))
+    quarantine = DayStore(spark, output_folder(spark, output_dir, "quarantine"))
+    return CsvSource(read_catalog(spark, data_dir), files, quarantine)
+
+
+def _archived_day_files(spark: SparkSession, data_dir: str) -> CsvSource:
+    lines = archived_lines(read_table(spark, data_dir, "flow_csv_lines"))
+    return CsvSource(read_catalog(spark, data_dir), lines)
 
 
-def build_dataset_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dataset_end_to_end(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the whole job, from feeds and day files to the day store and the feature table."""
     dataset = build_dataset(
         read_requested_days(spark, data_dir),
-        _restored_day_files(spark, data_dir),
+        _restored_day_files(spark, data_dir, output_dir),
         read_feeds(spark, data_dir),
-        DayStore(spark, scratch_folder(spark, "day-store")),
-        feature_table=SnapshotTable(spark, scratch_folder(spark, "features")),
+        DayStore(spark, output_folder(spark, output_dir, "day-store")),
+        feature_table=SnapshotTable(spark, output_folder(spark, output_dir, "features")),
     )
     return conform(dataset.features, ADDRESS_TYPES | _LINE_KEY_TYPES | FEATURE_TYPES)
 
 
-def ingest_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the requested days' files, give each flow addresses, store the days and unite them."""
     result = ingest(
         read_requested_days(spark, data_dir),
-        _restored_day_files(spark, data_dir),
+        _restored_day_files(spark, data_dir, output_dir),
         read_feeds(spark, data_dir),
-        DayStore(spark, scratch_folder(spark, "day-store")),
+        DayStore(spark, output_folder(spark, output_dir, "day-store")),
     )
     layout = ADDRESS_TYPES | _LINE_KEY_TYPES | {"record_class": "string"} | FLOW_TYPES
     return conform(result.flows, layout)
 
 
-def scan_selected_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_built_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build a day store, and count by label the flows whose values and addresses are in order."""
+    days, pools = read_requested_days(spark, data_dir), build_pools(read_feeds(spark, data_dir))
+    store = DayStore(spark, output_folder(spark, output_dir, "day-store"))
+    ingest(days, _restored_day_files(spark, data_dir, output_dir), pools, store)
+    logger.info("The store holds: %s", inspect_store(store))
+    return verify_store(store, _archived_day_files(spark, data_dir).scan(days), pools).by_label
+
+
+def publish_capture_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the enriched days as CSV under their files' own headers, and read them back."""
+    days = read_requested_days(spark, data_dir)
+    root = output_folder(spark, output_dir, "capture")
+    source = _restored_day_files(spark, data_dir, output_dir)
+    publish_capture(days, source, build_pools(read_feeds(spark, data_dir)), root)
+    return read_published(spark, root)
+
+
+def scan_selected_days(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The requested days' records as one typed table, although their files' headers differ."""
-    return _restored_day_files(spark, data_dir).scan(read_requested_days(spark, data_dir))
+    days = read_requested_days(spark, data_dir)
+    return _restored_day_files(spark, data_dir, output_dir).scan(days)
 
 
 def csv_infer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested days' records with every column of their files, each typed by its values."""
-    lines = archived_lines(read_table(spark, data_dir, "flow_csv_lines"))
-    source = CsvSource(read_catalog(spark, data_dir), lines, columns=None)
-    return source.scan(read_requested_days(spark, data_dir))
+    days = read_requested_days(spark, data_dir)
+    return _archived_day_files(spark, data_dir).scan(days, infer_all=True)
 
 
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +114,9 @@ def unite_day_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return unite_schemas(lines, file_headers(lines))
 
 
-def validate_flow_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_flow_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load all day files strictly, and return the quarantined lines with their reasons."""
     lines = read_table(spark, data_dir, "flow_csv_lines")
-    return load_strictly(lines, scratch_folder(spark, "strict-load")).rejected
+    return load_strictly(lines, output_folder(spark, output_dir, "strict-load")).rejected

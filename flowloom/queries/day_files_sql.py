@@ -1,6 +1,7 @@
 """The results of :mod:`flowloom.queries.day_files`, stated in DuckDB's SQL."""
 
 from flowloom.functions.csv_fields import MISSING_TOKEN_LIST
+from flowloom.queries.common_sql import RECORD_CLASS
 from flowloom.schema import FLOW_COLUMNS
 
 _DECLARED = ", ".join(f"('{column.header}', '{column.type}')" for column in FLOW_COLUMNS)
@@ -63,6 +64,14 @@ SELECT source_day, line_no, {_TYPED_VALUES},
 FROM cells JOIN day_catalog USING (file_name)
 WHERE source_day IN (SELECT source_day FROM day_requests) GROUP BY source_day, line_no"""
 
+SOUND_STORE_COUNTS = f"""WITH {DAY_FILE_VIEWS}
+SELECT CASE WHEN list_contains(header, 'Label') THEN {RECORD_CLASS} ELSE 'benign' END
+           AS record_class,
+       label, count(*) AS flow_count, count(DISTINCT source_day) AS day_count,
+       count(*) AS intact_flows, count(*) AS well_addressed_flows
+FROM ({REQUESTED_RECORDS}) JOIN day_catalog USING (source_day) JOIN headers USING (file_name)
+GROUP BY 1, 2"""
+
 FILE_SCHEMAS = f"""WITH {DAY_FILE_VIEWS}
 SELECT file_name, column_no, column_name, {_fitting_type("true")} AS inferred_type,
        {_fitting_type("clean")} AS clean_type, count(line_no) - count(value) AS missing_count

@@ -13,7 +13,7 @@ from flowloom.operators.reshaping import conform
 from flowloom.operators.sampling import sample_exact
 from flowloom.operators.sizing import collect_bounded, local_table
 from flowloom.schema import DEFAULT_SAMPLE_SIZE, FLOW_NAMES, MEASURES
-from flowloom.session import scratch_folder
+from flowloom.session import output_folder
 from flowloom.sources.feature_files import load_fit, save_fit
 from flowloom.sources.tables import read_table
 
@@ -51,10 +51,10 @@ def preprocess_sampled_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(table, ID_TYPES | FEATURE_TYPES)
 
 
-def scale_new_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_new_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """New flows preprocessed with a fit saved from the stored days, so that features agree."""
     stored = read_table(spark, data_dir, "stored_flows").select(*ID_TYPES, *FLOW_NAMES)
-    path = scratch_folder(spark, "feature-fit")
+    path = output_folder(spark, output_dir, "feature-fit")
     save_fit(spark, features.fit_features(stored, keep=list(ID_TYPES)), path)
     table = load_fit(spark, path).apply(read_table(spark, data_dir, "flows"))
     return conform(table, ID_TYPES | FEATURE_TYPES)
@@ -73,7 +73,9 @@ def column_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.distinct_counts(flows, ["source_day", *FLOW_NAMES])
 
 
-def drop_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_constant_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the flows without their constant columns, and report on every column.
 
     ``constant_days`` counts the days on which a run over that day alone would lose the column.
@@ -90,7 +92,7 @@ def drop_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     varying = [name for name in columns if constant_days[name] < constant_days["source_day"]]
     narrowed = profiles.drop_constants(flows, keep=["flow_id", *varying])
 
-    path = scratch_folder(spark, "flows-without-constants")
+    path = output_folder(spark, output_dir, "flows-without-constants")
     narrowed.write.parquet(path)
     logger.info("Wrote the flows without their constant columns to %s", path)
     report = [(name, name not in narrowed.columns, days) for name, days in constant_days.items()]

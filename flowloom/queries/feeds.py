@@ -16,10 +16,11 @@ from flowloom.operators.feeds import (
     usable_fetches,
 )
 from flowloom.operators.pools import current_addresses, with_fallbacks
+from flowloom.operators.screening import screen_flows
 from flowloom.operators.sizing import materialize
 from flowloom.plans.address_history import merge_new_fetches
 from flowloom.schema import BENIGN, MALICIOUS
-from flowloom.session import scratch_folder
+from flowloom.session import output_folder
 from flowloom.sources.tables import read_feeds, read_table
 from flowloom.sources.versions import SnapshotTable
 
@@ -83,7 +84,16 @@ def replay_pool_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_history.pool_sizes_over_time(registry, *_downloads(spark, data_dir))
 
 
-def merge_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_address_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """When each feed listed each address, merged into a new history table in two batches."""
-    history = SnapshotTable(spark, scratch_folder(spark, "address-history"))
+    history = SnapshotTable(spark, output_folder(spark, output_dir, "address-history"))
     return merge_new_fetches(*_downloads(spark, data_dir), history, batches=2).drop("last_fetch_id")
+
+
+def screen_flows_by_blocklists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocklists that named each campus flow's ends when it began, or its source only later."""
+    flows = read_table(spark, data_dir, "campus_flows")
+    screened = screen_flows(flows, read_feeds(spark, data_dir))
+    return screened.select("flow_id", "src_feeds", "dst_feeds", "src_listed_later")

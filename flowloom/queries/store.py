@@ -15,7 +15,7 @@ from flowloom.operators.reshaping import conform
 from flowloom.plans.ingest import import_store, ingest, readdress_stale
 from flowloom.queries.features import FEATURE_TYPES, ID_TYPES
 from flowloom.schema import ADDRESS_TYPES, FLOW_TYPES
-from flowloom.session import scratch_folder
+from flowloom.session import output_folder, scratch_folder
 from flowloom.sources.day_store import DayStore
 from flowloom.sources.deliveries import TableSource
 from flowloom.sources.feature_files import write_features
@@ -75,18 +75,22 @@ def read_day_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(flows, leading | FLOW_TYPES | {"source_day": "string"})
 
 
-def write_features_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_features_by_day(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Preprocess the requested stored days together, save a snapshot of each and read them."""
     flows = _existing_store(spark, data_dir).read(read_requested_days(spark, data_dir))
     passed_through = ADDRESS_TYPES | ID_TYPES
-    snapshots = SnapshotTable(spark, scratch_folder(spark, "features"))
+    snapshots = SnapshotTable(spark, output_folder(spark, output_dir, "features"))
     write_features(preprocess(flows.drop("record_class"), keep=list(passed_through)), snapshots)
     return conform(snapshots.read(), passed_through | FEATURE_TYPES)
 
 
-def export_class_split_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_class_split_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish each day as a benign and an attack CSV data set, and return what reads back."""
-    export = DayStore(spark, scratch_folder(spark, "csv-export"), file_format="csv")
+    export = DayStore(spark, output_folder(spark, output_dir, "csv-export"), file_format="csv")
     export.replace(classify(read_table(spark, data_dir, "flows")))
     return conform(export.read(), ID_TYPES | {"record_class": "string"} | FLOW_TYPES)
 

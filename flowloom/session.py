@@ -53,6 +53,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a job saves its result ``name``: under ``output_dir``, or else in a scratch folder."""
+    return f"{output_dir}/{name}" if output_dir else scratch_folder(spark, name)
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, where it outlives any executor."""
     shared_folder(table.sparkSession)

@@ -24,11 +24,13 @@ class Settings:
         feeds: The downloaded blocklists and allowlists.
         static_addresses: Addresses added by hand, under 'malicious' and 'benign'.
         store_format: 'parquet' or 'csv'.
-        infer_types: Type all columns by their values, instead of just the standard ones.
+        infer_types: Type the columns beyond the standard ones by their values; else they are text.
         drop_repeated_headers: Leave out header lines in the middle of a file.
         days_per_commit: How many days are ingested together, and so lost if the run stops.
         sample_size: The most rows that the feature table may have; 0 keeps all.
         write_features: Whether the feature table is stored.
+        leave_out: Stored columns that are not to become features.
+        keep_text: Extra text columns that stay in the features; other such columns do not.
         seed: Chooses the addresses and the sample.
     """
 
@@ -44,6 +46,8 @@ class Settings:
     days_per_commit: int = DEFAULT_DAYS_PER_COMMIT
     sample_size: int = DEFAULT_SAMPLE_SIZE
     write_features: bool = True
+    leave_out: Sequence[str] = ()
+    keep_text: Sequence[str] = ()
     seed: int = DEFAULT_SEED
 
 

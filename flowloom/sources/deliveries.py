@@ -4,26 +4,30 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import ClassVar, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.operators import csv_records
-from flowloom.operators.csv_schemas import infer_columns
+from flowloom.operators.csv_schemas import infer_columns, infer_extra_columns
 from flowloom.operators.days import count_days, distinct_days
 from flowloom.operators.sizing import Measured, collect_bounded, local_lookup
-from flowloom.schema import FLOW_COLUMNS, CsvColumn
-from flowloom.session import checkpoint, concurrently
+from flowloom.schema import FLOW_COLUMNS, LABEL_HEADER, CsvColumn
+from flowloom.session import checkpoint, concurrently, scratch_folder
 from flowloom.sources.day_store import DayStore
-from flowloom.sources.text_lines import read_numbered_parts, read_text_files
+from flowloom.sources.text_lines import read_numbered_parts, read_text_files, write_numbered_parts
 
 logger = logging.getLogger(__name__)
 
 # Takes file names and gives the lines of those files that exist.
 LineReader = Callable[[Collection[str]], DataFrame]
 
+# The names of some files, and the columns into which all of them are parsed.
+Layout = tuple[set[str], Sequence[CsvColumn]]
+
 
 class Delivery(NamedTuple):
     """Raw flows with their ``source_day``, and the size of each day that was found, even if 0."""
@@ -39,8 +43,8 @@ class DaySource(Protocol):
     def keys(self) -> Sequence[str]:
         """The columns that identify a flow within its day; there may be none."""
 
-    def deliver(self, days: Sequence[str]) -> Delivery:
-        """The flows of those of the days that are available."""
+    def deliver(self, days: Sequence[str]) -> Sequence[Delivery]:
+        """The flows of those of the days that are available. Each day is in one delivery."""
 
 
 @dataclass(frozen=True)
@@ -51,11 +55,11 @@ class TableSource:
     keys: Sequence[str] = ()
     catalog: Collection[str] | None = None
 
-    def deliver(self, days: Sequence[str]) -> Delivery:
+    def deliver(self, days: Sequence[str]) -> list[Delivery]:
         """The flows of those of the days that have any."""
         known = [day for day in days if self.catalog is None or day in self.catalog]
         flows = self.flows.where(F.col("source_day").isin(known))
-        return Delivery(flows, count_days(flows))
+        return [Delivery(flows, count_days(flows))]
 
 
 def plain_files(spark: SparkSession, root: str) -> LineReader:
@@ -63,16 +67,22 @@ def plain_files(spark: SparkSession, root: str) -> LineReader:
     return lambda names: read_text_files(spark, {name: f"{root}/{name}" for name in names})
 
 
-def numbered_parts(spark: SparkSession, root: str) -> LineReader:
-    """Read day files that lie under ``root`` as folders of parts with numbered lines."""
-    return lambda names: read_numbered_parts(spark, root, names)
-
-
 def archived_lines(lines: DataFrame) -> LineReader:
     """Read day files from a table of their lines."""
     return lambda names: lines.where(F.col("file_name").isin(sorted(names)))
 
 
+def restored_files(lines: DataFrame) -> LineReader:
+    """Restore just the wanted day files from a table of their lines, and read those CSV files."""
+
+    def restore(names: Collection[str]) -> DataFrame:
+        root = scratch_folder(lines.sparkSession, "day-files")
+        write_numbered_parts(archived_lines(lines)(names), root)
+        return read_numbered_parts(lines.sparkSession, root, names)
+
+    return restore
+
+
 def tag_days(lines: DataFrame, catalog: Mapping[str, str]) -> DataFrame:
     """The rows of catalogued files, with the ``source_day`` that each file stands for."""
     days = local_lookup(lines.sparkSession, catalog.items(), "source_day string, file_name string")
@@ -107,6 +117,25 @@ def header_names(headers: Measured) -> list[str]:
     return sorted(positions, key=lambda name: (positions[name], name))
 
 
+@dataclass(frozen=True)
+class DayFiles:
+    """The ``lines`` and ``headers`` of the ``files`` that stand for some days."""
+
+    files: Mapping[str, str]
+    lines: DataFrame
+    headers: Measured
+    drop_repeated_headers: bool
+
+    def check(self, columns: Sequence[CsvColumn]) -> DataFrame:
+        """The lines under their headers, ready to be parsed into ``columns``."""
+        rows = csv_records.under_headers(self.lines, self.headers, columns)
+        return rows.where("line_text != header_line") if self.drop_repeated_headers else rows
+
+    def by_day(self, columns: Sequence[CsvColumn]) -> DataFrame:
+        """The lines of :meth:`check` with their ``source_day``."""
+        return tag_days(self.check(columns), self.files)
+
+
 @dataclass(frozen=True)
 class CsvSource:
     """Days in CSV files, each with a header of its own.
@@ -115,57 +144,82 @@ class CsvSource:
         catalog: The name of each day's file; names cannot be derived from days.
         read_lines: How the files are read.
         quarantine: Where each day's malformed records are kept. The log counts them in any case.
-        columns: The typed columns. If None, all columns are typed by their values.
+        columns: The columns whose types are known. A value of another type is null in them.
+        infer_types: Deliver other columns typed by their values, file by file, and not as text.
         drop_repeated_headers: By default such a line is a record and, by its label, an attack.
     """
 
     catalog: Mapping[str, str]
     read_lines: LineReader
     quarantine: DayStore | None = None
-    columns: Sequence[CsvColumn] | None = FLOW_COLUMNS
+    columns: Sequence[CsvColumn] = FLOW_COLUMNS
+    infer_types: bool = False
     drop_repeated_headers: bool = False
     keys: ClassVar[Sequence[str]] = ("line_no",)
 
-    def deliver(self, days: Sequence[str]) -> Delivery:
-        """The classified flows of the days, with any extra columns of the files as text."""
-        checked, columns, day_sizes = self._read(days, extras_as_columns=True)
-        return Delivery(csv_records.classified_flows(checked, columns), day_sizes)
-
-    def scan(self, days: Sequence[str]) -> DataFrame:
-        """The records of the days as they are, with all other fields in ``extra_fields``."""
+    def deliver(self, days: Sequence[str]) -> list[Delivery]:
+        """The classified flows of the days, with every column of their files.
+
+        Files that disagree on the type of a column come in different deliveries, so a day's values
+        never depend on which other days are read with it.
+        """
+
+        def choose_layouts(found: DayFiles) -> list[Layout]:
+            if self.infer_types:
+                return _share_layouts(infer_extra_columns(found.lines, found.headers, self.columns))
+            columns = csv_records.add_extra_columns(self.columns, header_names(found.headers))
+            return [(set(found.files.values()), columns)]
+
+        found, day_sizes, layouts = self.open(days, choose_layouts)
+        deliveries = []
+        for file_names, columns in layouts:
+            sizes = {day: rows for day, rows in day_sizes.items() if found.files[day] in file_names}
+            own = replace(found, lines=self.read_lines(file_names)) if len(layouts) > 1 else found
+            flows = csv_records.classified_flows(own.by_day(columns), columns)
+            deliveries.append(Delivery(flows, sizes))
+        return deliveries
+
+    def scan(self, days: Sequence[str], infer_all: bool = False) -> DataFrame:
+        """The records of the days as they are, with all other fields in ``extra_fields``.
+
+        With ``infer_all``, every column gets the type that fits its values in all these files.
+        """
         days = distinct_days(days)
-        checked, columns, day_sizes = self._read(days, extras_as_columns=False)
+
+        def choose_columns(found: DayFiles) -> Sequence[CsvColumn]:
+            return infer_columns(found.lines, found.headers) if infer_all else self.columns
+
+        found, day_sizes, columns = self.open(days, choose_columns)
         if skipped := [day for day in days if day not in day_sizes]:
             logger.warning("Skipping unknown or unavailable days: %s", skipped)
-        return csv_records.parse_records(checked, columns).select(
+        return csv_records.parse_records(found.by_day(columns), columns).select(
             "source_day", "line_no", *csv_records.typed_columns(columns), csv_records.extra_fields()
         )
 
-    def _read(
-        self, days: Sequence[str], extras_as_columns: bool
-    ) -> tuple[DataFrame, Sequence[CsvColumn], dict[str, int]]:
-        """The days' checked lines, their columns and their sizes, with malformed ones set aside."""
+    def open[Finding](
+        self, days: Sequence[str], examine: Callable[[DayFiles], Finding], label: str = LABEL_HEADER
+    ) -> tuple[DayFiles, dict[str, int], Finding]:
+        """The days' files, each day's size, and what ``examine`` finds while they are counted.
+
+        Malformed records are set aside, and the log warns of each file without a ``label`` column.
+        """
         files = {day: self.catalog[day] for day in days if day in self.catalog}
         lines = self.read_lines(set(files.values()))
-        headers = csv_records.file_headers(lines)
-
-        def check(columns: Sequence[CsvColumn]) -> DataFrame:
-            rows = csv_records.under_headers(lines, headers, columns)
-            return rows.where("line_text != header_line") if self.drop_repeated_headers else rows
-
-        def choose_columns() -> Sequence[CsvColumn]:
-            if self.columns is None:
-                return infer_columns(lines, headers)
-            extras = header_names(headers) if extras_as_columns else ()
-            return csv_records.add_extra_columns(self.columns, extras)
+        found = DayFiles(files, lines, csv_records.file_headers(lines), self.drop_repeated_headers)
 
         def size_days() -> dict[str, int]:
-            tally = tally_days(check(columns=()), headers, files)
+            tally = tally_days(found.check(columns=()), found.headers, files)
             self._set_aside(tally.malformed, tally.malformed_counts)
             return tally.day_sizes
 
-        columns, day_sizes = concurrently(lines.sparkSession, choose_columns, size_days)
-        return tag_days(check(columns), files), columns, day_sizes
+        def warn_of_missing_labels() -> None:
+            unlabelled = found.headers.table.where(~F.array_contains("header", label))
+            for row in sorted(collect_bounded(unlabelled.select("file_name"), "files")):
+                logger.warning("%s has no %r column, so its flows count as benign", *row, label)
+
+        steps = size_days, partial(examine, found), warn_of_missing_labels
+        day_sizes, finding, _ = concurrently(lines.sparkSession, *steps)
+        return found, day_sizes, finding
 
     def _set_aside(self, malformed: DataFrame, counts: Mapping[str, int]) -> None:
         """Replace the days in the quarantine, which also clears those whose file was repaired."""
@@ -175,3 +229,15 @@ class CsvSource:
             earlier = self.quarantine.day_sizes()
             if changed := {day: rows for day, rows in counts.items() if rows or earlier.get(day)}:
                 self.quarantine.replace(malformed, changed)
+
+
+def _share_layouts(by_file: Mapping[str, Sequence[CsvColumn]]) -> list[Layout]:
+    """Group files that agree on every column name that they share, so that they are read as one."""
+    groups: list[tuple[set[str], dict[str, CsvColumn]]] = []
+    for file_name, columns in by_file.items():
+        fitting = (g for g in groups if all(g[1].get(own.name, own) == own for own in columns))
+        if (group := next(fitting, None)) is None:
+            groups.append(group := (set(), {}))
+        group[0].add(file_name)
+        group[1].update((column.name, column) for column in columns)
+    return [(file_names, list(columns.values())) for file_names, columns in groups]

@@ -9,55 +9,61 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowloom.operators.sizing import local_lookup, local_table, materialize
-from flowloom.session import columnar_copy
 from flowloom.sources.filesystem import Folder, locate_file
 
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 
 _LINE_END = "\r\n"
+_LEAST_BLOCKS = "spark.sql.files.minPartitionNum"
 
 
 def read_text_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """The lines of plain text files, numbered from 1. ``paths`` gives each ``file_name`` a path.
 
-    Absent files give no lines. A large file is read as many blocks in parallel; the lines are
-    kept in the shared folder, and each block's are numbered on from the blocks before it.
+    Absent files give no lines. A large file is read as many blocks in parallel, where it lies. One
+    pass counts each block's lines, so that later ones can number them on from the blocks before.
     """
     located = [(name, locate_file(spark, path)) for name, path in paths.items()]
     present = [(name, uri) for name, uri in located if uri]
     if not present:
         return local_table(spark, [], LINE_SCHEMA)
+    # By default the blocks follow the number of cores, which changes when executors come or go.
+    if spark.conf.get(_LEAST_BLOCKS, None) is None:
+        spark.conf.set(_LEAST_BLOCKS, spark.sparkContext.defaultParallelism)
     unglobbed = sorted({re.sub(r"[][{}*?\\]", r"\\\g<0>", uri) for _, uri in present})
-    raw = spark.read.text(unglobbed).selectExpr(
+    lines = spark.read.text(unglobbed).selectExpr(
         "_metadata.file_path",
         "_metadata.file_block_start",
+        "xxhash64(_metadata, spark_partition_id()) AS block",
         "monotonically_increasing_id() AS id",
         "value AS line_text",
     )
-    lines = columnar_copy(raw)
 
-    block = ["file_path", "file_block_start"]
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     blocks = (
-        lines.groupBy(*block)
+        lines.groupBy("block", "file_path", "file_block_start")
         .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
         .withColumn("shift", lines_so_far - F.col("last_id"))
         .withColumn("uri", F.expr("url_decode(replace(file_path, '+', '%2B'))"))
         .join(local_lookup(spark, present, "file_name string, uri string"), "uri")
-        .select(*block, "file_name", "shift")
+        .select("block", "file_name", "shift")
+    )
+    return lines.join(materialize(blocks).for_join(), "block", "left").selectExpr(
+        "coalesce(file_name, raise_error('A file changed while it was being read')) AS file_name",
+        "id + shift AS line_no",
+        "line_text",
     )
-    numbered = lines.join(materialize(blocks).for_join(), block)
-    return numbered.selectExpr("file_name", "id + shift AS line_no", "line_text")
 
 
 def write_numbered_parts(lines: DataFrame, root: str) -> None:
     """Write each CSV file as a new folder of parts, with the line number as an added first field.
 
-    Because every line says where it belongs, many tasks can write one file at once.
+    Because every line says where it belongs, many tasks can write one file at once. A line that
+    itself holds a line end is percent-encoded, and marked by a '%' before its number.
     """
-    one_line = F.when(
-        F.col("line_text").contains(_LINE_END), F.raise_error("A line must not hold a line end")
-    ).otherwise(F.concat_ws(",", "line_no", "line_text"))
+    encoded = F.expr("'%' || line_no || ',' || url_encode(line_text)")
+    plain = F.concat_ws(",", "line_no", "line_text")
+    one_line = F.when(F.col("line_text").contains(_LINE_END), encoded).otherwise(plain)
     lines.select("file_name", one_line).write.partitionBy("file_name").text(root, lineSep=_LINE_END)
 
 
@@ -68,8 +74,9 @@ def read_numbered_parts(spark: SparkSession, root: str, file_names: Collection[s
     if not paths:
         return local_table(spark, [], LINE_SCHEMA)
     reader = spark.read.schema("value string, file_name string").option("basePath", root)
+    rest = "substr(value, instr(value, ',') + 1)"
     return reader.text(paths, lineSep=_LINE_END).selectExpr(
         "coalesce(file_name, '') AS file_name",
-        "bigint(substring_index(value, ',', 1)) AS line_no",
-        "substr(value, instr(value, ',') + 1) AS line_text",
+        "bigint(replace(substring_index(value, ',', 1), '%')) AS line_no",
+        f"IF(startswith(value, '%'), url_decode({rest}), {rest}) AS line_text",
     )

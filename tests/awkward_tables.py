@@ -38,6 +38,7 @@ DAY_FILES = {
         "1d,0x1F,2f,Bot,x",
         " 80,6 ,+Infinity,BENIGN\r",
         "80.0,６,NaN",
+        '53,17,1,Bot,"100% + a\r\nline end"',
         "Dst Port,Protocol,Flow Byts/s,Label,Note",
         "",
         " ",
@@ -147,7 +148,7 @@ def build(seed=7):
     chance.shuffle(lines)
     finished = [(day, "benign") for day in DAYS[2:]] + [(day, "attack") for day in DAYS[5:]]
     finished += [("no rows", "benign"), ("no rows", "attack")]
-    return _feed_tables(chance) | {
+    tables = _feed_tables(chance) | {
         "flows": [_flow(chance, flow_id) for flow_id in [-(2**63), 2**63 - 1, *range(-9, 400)]],
         "lab_flows": lab + lab[:3] * 20,
         "stored_flows": stored,
@@ -157,3 +158,9 @@ def build(seed=7):
         + [("no flows", "absent.csv")],
         "day_requests": list(enumerate([*DAYS[1:], DAYS[1], "no flows", "no rows", "unknown"])),
     }
+    starts += [datetime(2025, 3, 30, hour, minute) for hour in range(6) for minute in (0, 30)]
+    tables["campus_flows"] = [
+        _flow(chance, flow_id) | _ends(chance) | {"started_at": chance.choice(starts)}
+        for flow_id in range(400)
+    ]
+    return tables

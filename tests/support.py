@@ -38,17 +38,18 @@ def write_tables(folder, tables):
     return str(folder)
 
 
-def _connect(data_dir):
+def _connect(data_dir, sql):
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
+    for path in Path(data_dir).glob("*.parquet"):
         # Parquet statistics leave NaN out, so DuckDB is given the rows rather than the files.
-        connection.from_arrow(pq.read_table(f"{data_dir}/{name}.parquet")).create(name)
+        if path.stem in sql:
+            connection.from_arrow(pq.read_table(path)).create(path.stem)
     return connection
 
 
 def run_sql(sql, data_dir):
     """The rows that DuckDB gives over the tables of a folder."""
-    return _connect(data_dir).sql(sql).fetchall()
+    return _connect(data_dir, sql).sql(sql).fetchall()
 
 
 def _sort_key(row):
@@ -73,7 +74,7 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_sql(table, sql, data_dir):
     """A DataFrame has the columns and rows that DuckDB gives."""
-    relation = _connect(data_dir).sql(sql)
+    relation = _connect(data_dir, sql).sql(sql)
     assert table.columns == relation.columns
     assert_same_rows(table.collect(), relation.fetchall())
 

@@ -178,12 +178,20 @@ def test_label_address_summary(rows_of, any_dir):
     rows = rows_of(jobs.label_address_summary)
     counts = run_sql(f"SELECT label, {RECORD_CLASS}, count(*) FROM flows GROUP BY 1", any_dir)
     assert_same_rows([row[:3] for row in rows], counts)
-    size = len(read_pools(any_dir)["malicious"])
+    size, public = (len(read_pools(any_dir)[kind]) for kind in ("malicious", "benign"))
+    daily = """SELECT label, count(*), least(sum(count(*)) OVER (PARTITION BY source_day), 10000)
+               FROM flows GROUP BY source_day, label"""
+    draws = run_sql(daily, any_dir)
     for row in rows:
         assert 1 <= row.distinct_sources <= row.flow_count
         if row.record_class == "attack":
             expected = size * (1 - (1 - 1 / size) ** row.flow_count)
-            assert abs(row.distinct_sources - expected) <= 3 * math.sqrt(expected) + 1
+        else:
+            days = [(count, private) for label, count, private in draws if label == row.label]
+            missed = [(1 - 1 / (public + private)) ** count for count, private in days]
+            expected = public * (1 - math.prod(missed))
+            expected += sum(private * (1 - miss) for (_, private), miss in zip(days, missed))
+        assert abs(row.distinct_sources - expected) <= 3 * math.sqrt(expected) + 1
 
 
 def test_preview_addresses(rows_of, any_dir):

@@ -5,21 +5,25 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from flowloom import cli
 from flowloom.operators.feeds import feed_statuses
 from flowloom.operators.pools import build_pools
+from flowloom.plans.dataset import build_dataset
+from flowloom.plans.ingest import ingest
 from flowloom.plans.validation import load_strictly
 from flowloom.queries.day_files import csv_infer_scan
 from flowloom.queries.day_files_sql import DAY_FILE_VIEWS, REQUESTED_RECORDS
 from flowloom.settings import load_settings
+from flowloom.sources import deliveries
 from flowloom.sources.day_store import DayStore
 from flowloom.sources.deliveries import CsvSource, plain_files
 from flowloom.sources.feature_files import FIT_FOLDER, load_fit
 from flowloom.sources.feed_files import FeedFile, read_feed_files
-from flowloom.sources.tables import read_table
+from flowloom.sources.tables import read_feeds, read_table
 from flowloom.sources.text_lines import read_text_files
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, make_pools, run_sql
 
 # Both files are made up for the tests, as are the broken quote and the repeated header.
 MONDAY = """Dst Port,Tot Bytes,Is Retry,Label
@@ -50,9 +54,62 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configu
     assert sorted(read_text_files(spark, paths).collect()) == expected
 
 
+def test_files_are_read_where_they_lie_and_never_misnumbered(spark, tmp_path, configure):
+    (tmp_path / "day").write_text("line\n" * 2000)
+    lines = read_text_files(spark, {"day": str(tmp_path / "day")})
+    assert lines.inputFiles() == [(tmp_path / "day").as_uri()]
+    configure({"spark.sql.files.maxPartitionBytes": "3000"})
+    with pytest.raises(PySparkException, match="changed"):
+        lines.collect()
+
+
+def test_only_requested_files_are_restored(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "scratch_folder", lambda *_: str(tmp_path / "restored"))
+    files = deliveries.restored_files(read_table(spark, awkward_dir, "flow_csv_lines"))
+    source = CsvSource({"a": "plain.csv", "b": "no label.csv"}, files)
+    with pytest.raises(ValueError, match="one day"):
+        source.scan([])
+    assert not list(tmp_path.iterdir())
+    extras = [row.extra_fields for row in source.scan(["a"]).collect()]
+    assert ["Note=100% + a\r\nline end"] in extras
+    assert [path.name for path in tmp_path.glob("restored/file*")] == ["file_name=plain.csv"]
+
+
+def test_stored_values_do_not_depend_on_the_days_read_together(spark, tmp_path):
+    files = {"a": "Code\n007\n1e3", "b": "Code,Count\nx7,5", "c": "Count\n6"}
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    source = CsvSource(dict(zip(files, files)), plain_files(spark, tmp_path), infer_types=True)
+    for together in (1, 50):
+        store = DayStore(spark, str(tmp_path / f"store{together}"))
+        flows = ingest(files, source, make_pools(spark), store, days_per_commit=together).flows
+        assert_same_rows(
+            flows.select("source_day", "code", "count").collect(),
+            [("a", "7.0", None), ("a", "1000.0", None), ("b", "x7", 5), ("c", None, 6)],
+        )
+
+
+def test_a_dirty_wide_file_gives_features_fit_for_training(spark, tmp_path, empty_dir):
+    extras = [f"Extra {number}" for number in range(75)]
+    lines = [["Flow ID", "Flow Duration", "Label", "label", "Vlan", *extras]]
+    for row, (duration, label) in enumerate([("1", "Benign"), ("junk", "Bot"), ("5", "Bot")]):
+        numbers = [str(row * (place + 0.5)) for place in range(75)]
+        lines.append([f"10.0.0.{row}-10.0.0.9", duration, label, label, str(row), *numbers])
+    (tmp_path / "wide").write_text("\n".join(map(",".join, [*lines, lines[0]])))
+    source = CsvSource({"day": "wide"}, plain_files(spark, tmp_path), infer_types=True)
+    store = DayStore(spark, str(tmp_path / "store"))
+    built = build_dataset(["day"], source, read_feeds(spark, empty_dir), store, leave_out=["vlan"])
+
+    scaled = ["flow_duration", *(f"extra_{number}" for number in range(75))]
+    features = built.features.toPandas()
+    assert set(features) == {"src_ip", "dst_ip", "source_day", "line_no", "label", *scaled}
+    assert list(features[scaled].std(ddof=0)) == pytest.approx([1] * 76)
+    assert {"flow_id", "label_2", "vlan"} <= set(store.read().columns)
+
+
 def test_types_are_inferred_across_files(spark, raw, caplog):
-    source = CsvSource(CATALOG, plain_files(spark, raw), columns=None, drop_repeated_headers=True)
-    records = source.scan(["Mon", "Tue", "Wed", "Thu"]).drop("extra_fields")
+    source = CsvSource(CATALOG, plain_files(spark, raw), drop_repeated_headers=True)
+    records = source.scan(["Mon", "Tue", "Wed", "Thu"], infer_all=True).drop("extra_fields")
     assert records.dtypes[2:] == [
         ("dst_port", "bigint"),
         ("label", "string"),
@@ -68,9 +125,10 @@ def test_types_are_inferred_across_files(spark, raw, caplog):
     assert "['Wed', 'Thu']" in caplog.text and "1 malformed" in caplog.text
 
 
-def test_a_delivery_keeps_extra_columns_and_classifies_by_file(spark, raw):
-    delivery = CsvSource(CATALOG, plain_files(spark, raw)).deliver(list(CATALOG))
+def test_a_delivery_keeps_extra_columns_and_classifies_by_file(spark, raw, caplog):
+    [delivery] = CsvSource(CATALOG, plain_files(spark, raw)).deliver(list(CATALOG))
     assert delivery.day_sizes == {"Mon": 3, "Tue": 2}
+    assert f"{CATALOG['Tue']} has no 'Label'" in caplog.text and "mon.csv has" not in caplog.text
     assert sorted(delivery.flows.select("source_day", "record_class", "tot_bytes").collect()) == [
         ("Mon", "attack", "3"),
         ("Mon", "attack", "Tot Bytes"),
@@ -167,6 +225,14 @@ def test_a_build_from_the_command_line(spark, raw, capsys):
     assert (report["written_days"], attackers) == (["Mon"], {"192.0.2.3"})
     assert (report["total_rows"], quarantine.read().count()) == (4, 0)
 
+    cli.main(["inspect", f"{raw}/out/store"])
+    report = json.loads(capsys.readouterr().out)
+    assert list(report["largest_labels"].items()) == [("Bot", 2), ("Benign", 1), ("Label", 1)]
+    assert report["total_rows"] == len(report["preview"]) == 6
+
+    cli.main(["publish", str(settings), f"{raw}/published"])
+    assert json.loads(capsys.readouterr().out) == {"Mon": 4}
+
 
 def test_ready_made_jobs_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
     cli.main(["list"])
@@ -174,6 +240,8 @@ def test_ready_made_jobs_from_the_command_line(spark, awkward_dir, tmp_path, cap
     cli.main(["query", "encode_labels", awkward_dir, "--output", str(tmp_path / "codes")])
     flows = read_table(spark, awkward_dir, "flows")
     assert spark.read.parquet(str(tmp_path / "codes")).count() == flows.count()
+    cli.main(["query", "export_class_split_csv", awkward_dir, "--save-in", str(tmp_path)])
+    assert DayStore(spark, str(tmp_path / "csv-export")).read().count() == flows.count()
 
 
 @pytest.mark.parametrize("old, new", [("sample_size", "sampel_size"), ('"benign"', '"good"')])

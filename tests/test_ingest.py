@@ -16,8 +16,9 @@ from flowloom.queries.common_sql import COMPLETE_DAYS, FLOW_LIST, RECORD_CLASS
 from flowloom.queries.day_files_sql import DAY_FILE_VIEWS, REQUESTED_RECORDS
 from flowloom.queries.features_sql import feature_table
 from flowloom.queries.store_sql import ATTACK_SOURCE_STANDING
-from flowloom.sources.day_store import DayStore
+from flowloom.sources.day_store import COMMITS_PER_SUMMARY, DayStore, Write
 from flowloom.sources.deliveries import TableSource
+from flowloom.sources.versions import CommitLog
 from tests.awkward_tables import DAYS
 from tests.support import (
     INF,
@@ -118,6 +119,36 @@ def test_staged_files_are_unseen_until_committed(flows, store):
     assert store.read().count() == 400 and store.unused_folders() == []
 
 
+def test_a_partly_streamed_day_is_not_reused_until_it_is_sealed(flows, pools, store):
+    early = enrich(flows.where("id < 40"), pools, ["id"])
+    store.append(early.where("id < 20"), "stream/0")
+    store.append(early.where("id >= 20"), "stream/1")
+    store.compact()
+    store.seal(["day1"])
+    result = ingest(WEEK[:3], TableSource(flows, ["id"], catalog=WEEK[:2]), pools, store)
+    assert (result.written, result.reused, result.skipped) == (("day0",), ("day1",), ("day2",))
+    assert result.total_rows == result.flows.count() == 110
+
+
+def test_opening_a_store_reads_only_its_last_commits(spark, store, monkeypatch):
+    def commit(version, days, batch=None):
+        store.commit(Write(f"v{version}", "parquet", "", days, batch, completes=batch is None))
+
+    commit("first", {"old": 7, "day0": 1})
+    commit("rare", {"open": 2}, "rare stream/0")
+    for number in range(100):
+        commit(number, {f"day{number % 3}": 1}, f"busy stream/{number}" if number % 40 else None)
+    expected, read, original = store.day_sizes(), [], CommitLog.read
+    monkeypatch.setattr(CommitLog, "read", lambda log, n: read.append(n) or original(log, n))
+
+    reopened = DayStore(spark, store.path)
+    assert reopened.day_sizes() == expected
+    assert expected == {"old": 7, "open": 2, "day0": 34, "day1": 20, "day2": 7}
+    assert reopened.complete_days() == expected.keys() - {"open"}
+    reopened.append(spark.range(0), "rare stream/0")
+    assert len(read) == 102 % COMMITS_PER_SUMMARY
+
+
 def test_a_day_whose_files_are_gone_is_an_error(flows, store):
     write = store.stage(flows.withColumn("record_class", F.lit("benign")))
     store.commit(dataclasses.replace(write, day_sizes={"day0": 100, "gone": 5}))
@@ -135,6 +166,7 @@ def test_only_requested_days_are_opened(flows, pools, store):
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_no_day_name_leads_out_of_the_store(spark, tmp_path, file_format):
     days = [*DAYS, "..", "/etc", "_hidden", ".", "a\nb", "a:b", "__HIVE_DEFAULT_PARTITION"]
+    days += ["long " * 60, "long " * 61]
     rows = [(day, "attack", index) for index, day in enumerate(days)]
     store = DayStore(spark, str(tmp_path / "my store"), file_format)
     store.replace(local_table(spark, rows, "source_day string, record_class string, id bigint"))
