@@ -43,7 +43,7 @@ def format_chats(
 
     Returns ``conv_id``, ``section``, ``part``, ``formatted`` and ``loss_spans``: the ``start`` and
     ``stop``, in code points, of each text of the ``trained_roles``. An ordinary conversation is one
-    row. No task has to hold a huge one: each run of ``section_turns`` turn numbers is a section that
+    row. No task has to hold a huge one: every ``section_turns`` turn numbers are a section that
     may go to another task, and a section is cut between turns into parts of about ``part_chars``.
 
     A null role or text is empty, and any role is allowed. Turns follow their integer ``order``;
@@ -61,7 +61,7 @@ def format_chats(
     render = partial(
         _render_sections,
         template=template,
-        trained_roles=frozenset(trained_roles),
+        trained=frozenset(trained_roles),
         part_chars=part_chars,
         schema=to_arrow_schema(schema),
     )
@@ -117,7 +117,7 @@ def _gather[Item](sized: Iterable[tuple[Item, int]], limit: int) -> Iterator[lis
 def _render_sections(
     batches: Batches,
     template: ChatTemplate,
-    trained_roles: Collection[str],
+    trained: Collection[str],
     part_chars: int,
     schema: pa.Schema,
 ) -> Batches:
@@ -126,7 +126,7 @@ def _render_sections(
             sized = ((Turn(*row[2:]), len(row[3]) + _MARKER_CHARS) for row in rows)
             for part, turns in enumerate(_gather(sized, part_chars)):
                 chat, parsed = template.render(turns)
-                spans = [(start, stop) for turn, start, stop in parsed if turn.role in trained_roles]
+                spans = [(each.start, each.stop) for each in parsed if each.turn.role in trained]
                 yield (*section, part, chat, spans), len(chat)
 
     return (_batch(rows, schema) for rows in _gather(parts(), PIECE_BYTES))

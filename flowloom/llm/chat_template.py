@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 ROLE_MARKERS = {
@@ -54,11 +55,12 @@ class ChatTemplate:
     ) -> None:
         self.begin, self.roles, self.other_role = begin, dict(roles), other_role
         self._role_by_opening = {opening: role for role, (opening, _) in roles.items()}
-        self.controls = {begin, *other_role, *(marker for pair in roles.values() for marker in pair)}
+        self.controls = {begin, *other_role, *chain.from_iterable(roles.values())}
         if any(not control or control[0] in "&#;0123456789" for control in self.controls):
             raise ValueError("A control string must not be empty or begin like part of an escape")
 
-        control = "|".join(map(re.escape, sorted(self.controls, key=lambda text: (-len(text), text))))
+        longest_first = sorted(self.controls, key=lambda text: (-len(text), text))
+        control = "|".join(map(re.escape, longest_first))
         codes = sorted({ord("&"), *(ord(text[0]) for text in self.controls)})
         reference = f"&#({'|'.join(map(str, codes))});"
         self._control = re.compile(control)

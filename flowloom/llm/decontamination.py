@@ -6,8 +6,8 @@ if some stretch of it is within a few word insertions, deletions and replacement
 1. Items are sorted into size classes, and a window of each size is laid at every word of every
    document. Windows with too few of the benchmark's word pairs and triples to be that close to any
    item are skipped, which loses nothing.
-2. The windows are embedded and hashed (see :mod:`flowloom.llm.cgk`) into as many tables as the target
-   recall needs, and looked up among the first and last windows of the items.
+2. The windows are embedded and hashed (see :mod:`flowloom.llm.cgk`) into as many tables as the
+   target recall needs, and looked up among the first and last windows of the items.
 3. Each item found that way is compared with the text around the window by exact edit distance, so
    no clean document is ever reported. An unchanged item is always found.
 """
@@ -25,9 +25,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowloom.functions.values import spare_name
 from flowloom.llm.batches import expand_counts, map_texts, run_starts
 from flowloom.llm.cgk import Walks, infix_distances, walks_for_recall
-from flowloom.llm.columns import content_key, named, spare_name
+from flowloom.llm.columns import content_key, named
 from flowloom.llm.staging import staged, staged_lookup
 from flowloom.operators.sizing import look_up
 
@@ -116,7 +117,7 @@ def drop_contaminated(
 
 @dataclass(frozen=True)
 class Words:
-    """Texts as one row of word numbers, 0 for a word that no item has, and where each text begins."""
+    """Texts as one row of word numbers, 0 for words that no item has, and where each begins."""
 
     symbols: np.ndarray
     offsets: np.ndarray
@@ -180,7 +181,7 @@ class ItemIndex:
         self.words = Words.number(words, self.vocabulary)
         self.lengths = np.diff(self.words.offsets)
         sizes = _window_sizes(self.lengths)
-        self.classes = [self._index(size, np.flatnonzero(sizes == size)) for size in np.unique(sizes)]
+        self.classes = [self._index(n, np.flatnonzero(sizes == n)) for n in np.unique(sizes)]
         self.known_grams = [_bit_set(grams) for grams in self.words.grams()] if len(words) else []
 
     def search(self, texts: pa.Array) -> pa.ListArray:
@@ -220,7 +221,8 @@ class ItemIndex:
         for group in self.classes:
             # An edit spoils at most two of a window's pairs and three of its triples.
             size, edits = group.size, group.edits
-            starts = np.flatnonzero(pairs[size - 1 :][:count] - pairs[:count] >= size - 1 - 2 * edits)
+            known_pairs = pairs[size - 1 :][:count] - pairs[:count]
+            starts = np.flatnonzero(known_pairs >= size - 1 - 2 * edits)
             starts = starts[triples[starts + size - 2] - triples[starts] >= size - 2 - 3 * edits]
             for some in _steps(starts, size * len(group.walks.coins)):
                 yield from self._verify(words, self._candidates(words, group, some))

@@ -128,9 +128,10 @@ def _zone_by_title(blocks: list[Block], homes: list[_Element]) -> list[Block]:
     box = max((title.box for title in titles), key=words.__getitem__, default=None)
     if words[box] <= FAIR_SHARE * words.total():
         return blocks
+    inside = (home.box == box and home.zone == Zone.UNMARKED for home in homes)
     return [
-        block._replace(zone=Zone.CONTENT) if (home.box, home.zone) == (box, Zone.UNMARKED) else block
-        for block, home in zip(blocks, homes)
+        block._replace(zone=Zone.CONTENT) if is_inside else block
+        for block, is_inside in zip(blocks, inside)
     ]
 
 

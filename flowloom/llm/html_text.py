@@ -38,7 +38,10 @@ FEATURES = (
 
 
 def fit_block_tree(
-    labelled: DataFrame | None = None, max_rows: int = 100_000, max_depth: int = 5, min_leaf: int = 3
+    labelled: DataFrame | None = None,
+    max_rows: int = 100_000,
+    max_depth: int = 5,
+    min_leaf: int = 3,
 ) -> Tree:
     """Learn which blocks are main text from a table of at most ``max_rows`` labelled blocks.
 

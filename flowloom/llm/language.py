@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowloom.functions.hashing import keyed_hash
+from flowloom.functions.values import spare_name
 from flowloom.llm.batches import Batches, map_texts
-from flowloom.llm.columns import named, spare_name
+from flowloom.llm.columns import named
 from flowloom.llm.staging import staged
 from flowloom.operators.sizing import look_up, materialize
 

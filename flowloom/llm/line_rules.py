@@ -10,15 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.llm.columns import (
-    WHITE_SPACE,
-    WORD,
-    content_key,
-    let,
-    named,
-    spare_name,
-    text_or_empty,
-)
+from flowloom.functions.values import spare_name
+from flowloom.llm.columns import WHITE_SPACE, WORD, content_key, let, named, text_or_empty
 from flowloom.llm.staging import staged, staged_lookup
 from flowloom.operators.sizing import look_up
 
@@ -146,7 +139,7 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
 
 
 def _boilerplate(lines: DataFrame, rules: QualityRules) -> DataFrame:
-    """For each document that has boilerplate, the numbers of those ``lines`` and their ``words``."""
+    """For each document with boilerplate, the numbers of those ``lines`` and their ``words``."""
     documents = F.count_distinct("document")
     hosts = lines.groupBy("host").agg(documents.alias("of_host"))
     hosts = staged_lookup(hosts.where(F.col("of_host") > rules.max_line_documents), "hosts")

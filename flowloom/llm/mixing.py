@@ -8,7 +8,6 @@ n-th slot takes the n-th block of its documents, which are shuffled anew for eve
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
@@ -20,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.functions.hashing import keyed_hash
-from flowloom.llm.columns import content_key, named, spare_name, text_or_empty, word_count
+from flowloom.functions.values import spare_name
+from flowloom.llm.columns import content_key, named, text_or_empty, word_count
 from flowloom.llm.staging import staged, staged_lookup
 from flowloom.operators.ordering import running_totals
 from flowloom.operators.sizing import collect_bounded, local_lookup
@@ -30,7 +30,8 @@ Weights = Mapping[Source, float]
 
 _GOLDEN = (Decimal(5).sqrt() - 1) / 2
 _SLOTS_PER_LAP = 1 << 20
-_SLOTS_PER_TASK = 1 << 22
+_SLOTS_PER_TASK = 1 << 20
+_PLAN_SCHEMA = "name string, source_no int, source_size long, target double"
 
 
 @dataclass(frozen=True)
@@ -102,9 +103,10 @@ def mix_sources(
     totals = dict(collect_bounded(sizes.groupBy("source").sum("size"), "sources"))
     names = sorted(totals, key=lambda name: (name is None, name))
     wanted = sum(totals.values()) if total_words is None else total_words
-    targets = share_out(wanted, totals, weights(names) if callable(weights) else weights, max_epochs)
+    weights = weights(names) if callable(weights) else weights
+    targets = share_out(wanted, totals, weights, max_epochs)
     plan = [(name, number, totals[name], targets[name]) for number, name in enumerate(names)]
-    sources = local_lookup(spark, plan, "name string, source_no int, source_size long, target double")
+    sources = local_lookup(spark, plan, _PLAN_SCHEMA)
     sizes = sizes.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
     slots = staged(source_slots(spark, [targets[name] for name in names], block_words), "slots")
@@ -148,7 +150,7 @@ def source_slots(spark: SparkSession, targets: Sequence[float], block_words: int
     lap, step = float(_GOLDEN * _SLOTS_PER_LAP % 1), float(_GOLDEN)
     slot = F.col("slot")
     point = (F.floor(slot / _SLOTS_PER_LAP) * lap + slot % _SLOTS_PER_LAP * step + 0.5) % 1
-    slots = spark.range(count, numPartitions=max(1, math.ceil(count / _SLOTS_PER_TASK))).toDF("slot")
+    slots = spark.range(count, numPartitions=count // _SLOTS_PER_TASK + 1).toDF("slot")
     slots = slots.withColumns({"source_no": source_at(point), "slots": F.lit(1)})
     ranked = running_totals(slots, ["source_no"], "slot", ["slots"])
     return ranked.selectExpr("slot", "source_no", "slots_so_far - 1 AS block")

@@ -114,7 +114,8 @@ def score_quality(docs: DataFrame, model: AdditiveModel, text: str = "text") ->
     A null text is scored as the empty one. Every row is scored by its whole text alone and without
     a shuffle, so equal texts tie, repeated rows and other columns stay, and no rows give no rows.
     """
-    return docs.withColumn("quality_score", map_texts(named(text), partial(_score, model), "double"))
+    score = map_texts(named(text), partial(_score, model), "double")
+    return docs.withColumn("quality_score", score)
 
 
 def _features(texts: pa.Array) -> np.ndarray:

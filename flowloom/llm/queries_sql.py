@@ -25,7 +25,8 @@ line_counts AS (
     FROM judged_lines GROUP BY doc_id
 ),
 windows AS (
-    SELECT doc_id, place, word || ' ' || lead(word) OVER later || ' ' || lead(word, 2) OVER later AS w
+    SELECT doc_id, place,
+           word || ' ' || lead(word) OVER later || ' ' || lead(word, 2) OVER later AS w
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)
     WINDOW later AS (PARTITION BY doc_id ORDER BY place)
 ),

@@ -1,8 +1,8 @@
 """Remove every passage that occurs more than once in a corpus, to the byte.
 
-Prefix doubling (see :mod:`flowloom.llm.suffix_ranks`) finds the body of each repeat. A repeat seldom
-begins or ends at a ranked suffix, so its edges are then found by comparing the bytes around the
-suffixes that tie on their seed.
+Prefix doubling (see :mod:`flowloom.llm.suffix_ranks`) finds the body of each repeat. A repeat
+seldom begins or ends at a ranked suffix, so its edges are then found by comparing the bytes around
+the suffixes that tie on their seed.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowloom.functions.values import spare_name
 from flowloom.llm.batches import PIECE_BYTES, Batches, expand_counts, piece_bounds, run_starts
-from flowloom.llm.columns import content_key, spare_name, text_or_empty
+from flowloom.llm.columns import content_key, text_or_empty
 from flowloom.llm.staging import staged, staged_lookup
 from flowloom.llm.suffix_ranks import MIN_LENGTH, double_prefixes, rank_seeds
 from flowloom.operators.sizing import Measured, look_up
@@ -170,7 +171,8 @@ def _compare_step(step: pa.RecordBatch, length: int) -> Batches:
     # A window is known by its seed's rank, where the seed lies in it, and its other bytes.
     sizes = pc.binary_length(step["flanks"]).to_numpy()
     data = np.frombuffer(b"".join(step["flanks"].to_pylist()), np.uint8)
-    rest = sliding_window_view(data, length - length // 2)[(np.cumsum(sizes) - sizes)[owner] + shift]
+    places = (np.cumsum(sizes) - sizes)[owner] + shift
+    rest = sliding_window_view(data, length - length // 2)[places]
     keys = np.hstack([np.column_stack([rank[owner], back[owner] - shift]).view(np.uint8), rest])
     packed = pa.Array.from_buffers(pa.binary(keys.shape[1]), len(keys), [None, pa.py_buffer(keys)])
     codes = pc.dictionary_encode(packed).indices.to_numpy()

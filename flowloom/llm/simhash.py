@@ -16,8 +16,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowloom.functions.values import spare_name
 from flowloom.llm.batches import Batches, map_texts
-from flowloom.llm.columns import named, spare_name
+from flowloom.llm.columns import named
 from flowloom.llm.staging import staged, staged_lookup
 from flowloom.operators.sizing import look_up
 from flowloom.operators.topology import connected_components
@@ -77,7 +78,11 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3, radius: int = 2
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    shingle_words: int = 3,
+    radius: int = 2,
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest key in each group.
 

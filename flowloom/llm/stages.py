@@ -26,7 +26,9 @@ TOKENIZER_NAME = "byte_bpe_50k.json"
 END_ID = 2
 
 
-def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str) -> DataFrame:
+def run_stages(
+    spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str
+) -> DataFrame:
     """Apply named stages to a folder's documents, writing each result as Parquet for the next."""
     docs = read_text_table(spark, data_dir, "documents")
     for name, stage in stages:

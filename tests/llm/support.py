@@ -13,7 +13,7 @@ from flowloom.llm.tables import TEXT_TABLES
 from flowloom.operators.sizing import local_table
 
 # Texts that have broken text code before: nothing, only white space, odd spaces and wide letters.
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two WORDS", "É a b c \x1c😀 \x00 ß İ"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two WORDS", "É a\u00a0b\u2003c \x1c😀 \x00 ß İ"]
 
 
 def prose(seed, words, letters="abcdefghijklmnopqrstuvwxyz"):

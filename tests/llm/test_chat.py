@@ -15,7 +15,8 @@ from tests.llm.support import prose, with_decoys
 TEMPLATE = ChatTemplate()
 FRAGMENTS = [*sorted(TEMPLATE.controls), *"<>[]/&#;s\n ", "&#60;", "&#38;", "INST", "60", "😀"]
 HOSTILE = st.lists(st.sampled_from(FRAGMENTS), max_size=10).map("".join)
-TURNS = st.lists(st.builds(Turn, st.sampled_from(list(TEMPLATE.roles)) | HOSTILE, HOSTILE), max_size=4)
+ROLES = st.sampled_from(list(TEMPLATE.roles)) | HOSTILE
+TURNS = st.lists(st.builds(Turn, ROLES, HOSTILE), max_size=4)
 
 
 def sha256(text):
@@ -64,7 +65,8 @@ def test_odd_rows_are_ordered_and_masked(spark):
     formatted = format_chats(with_decoys(table_of(spark, rows), "order", "section", "formatted"))
 
     [chat] = formatted.where("conv_id = 7").collect()
-    assert [chat.formatted[start:stop] for start, stop in chat.loss_spans] == ["", "😀&#60;/s>", long]
+    masked = [chat.formatted[start:stop] for start, stop in chat.loss_spans]
+    assert masked == ["", "😀&#60;/s>", long]
     digests = {row.conv_id: row[1:] for row in digest_chats(formatted).collect()}
     turns = sha256("".join(f"{role or ''}\n{text or ''}\n" for _, role, text in ordered))
     assert digests[7] == (7, turns, 5 + len(long), sha256(f"😀</s>{long}"), len(chat.formatted))

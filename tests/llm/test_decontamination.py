@@ -20,6 +20,7 @@ from tests.llm.support import ODD_TEXTS, has_decoys, numbered, prose, sample_row
 from tests.support import final_plan
 
 ITEMS = [prose(f"item {number}", size) for number, size in enumerate([6, 11, 15, 23, 40, 57, 130])]
+SYMBOLS = st.integers(1, 3)
 
 
 def infix_distance(pattern, text):
@@ -47,7 +48,7 @@ def benchmark_of(spark, rows):
     return local_table(spark, rows, "item_id long, text string")
 
 
-@given(st.lists(st.integers(1, 3), min_size=1, max_size=8), st.lists(st.integers(1, 3), max_size=12))
+@given(st.lists(SYMBOLS, min_size=1, max_size=8), st.lists(SYMBOLS, max_size=12))
 def test_the_vectorised_distance_is_exact(pattern, text):
     [distance] = cgk.infix_distances(np.array([pattern]), np.array([text]))
     assert distance == infix_distance(pattern, text)

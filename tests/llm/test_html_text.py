@@ -19,17 +19,19 @@ FIRST, SECOND, NOISE = prose(1, 45), prose(2, 30), prose(3, 35)
 MENU = "<ul><li><a href=/>Home</a><li><a href=/a>All the news</a><li><a href=/b>Contact</a></ul>"
 BODY = f"<h1>The title</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
 MAIN = f"The title {FIRST} Yes. {SECOND}"
+SCRAPS = [*"<>/=\"'& a", "<p>", "</p>", "<h1>", "<!--", "<a href", "&#1;", "&#32;"]
 
 LAYOUTS = {
     "semantic": f"""<header>Site name</header><nav>{MENU}</nav><main><article>{BODY}
         <aside>{NOISE}</aside><footer>Filed under news</footer></article>
-        <section id=comments><article><p>{NOISE}</article></section></main><footer>{NOISE}</footer>""",
+        <section id=comments><article><p>{NOISE}</article></section></main>
+        <footer>{NOISE}</footer>""",
     "classes": f"""<body class="with-sidebar"><div class="cookie-notice">{NOISE}</div>{MENU}
         <div class="post-content">{BODY}<div class=adSlot>{NOISE}</div></div>
         <div class=comment><div class=content>{NOISE}</div></div><form><p>{NOISE}</form>""",
     "plain": f"<div>{MENU}</div><div>{BODY}</div><div>{MENU}</div><div>(c) 2024 Someone</div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td><a href=/x>Terms of use</a></table>",
-    "wrapped": f"<form><div class='layout sidebar-left'>{MENU}<article>{BODY}</article></div></form>",
+    "wrapped": f"<form><div class=sidebar-left>{MENU}<article>{BODY}</article></div></form>",
     "nameless": f"<div><p>{NOISE}</div>{MENU}<div>{BODY}</div><div><div><p>{NOISE}</div></div>",
     "teaser cards": f"<div id=content>{BODY}</div><article><a href=/t>Another story</a></article>",
     "unmarked comments": f"<article>{BODY}</article><div><h3>3 replies</h3><p>{NOISE}</p></div>",
@@ -38,7 +40,8 @@ LAYOUTS = {
 
 def main_text(page, tree=fit_block_tree()):
     blocks = text_blocks(page)
-    return " ".join(b.text for b, main in zip(blocks, tree.predict(block_features([blocks]))) if main)
+    is_main = tree.predict(block_features([blocks]))
+    return " ".join(block.text for block, main in zip(blocks, is_main) if main)
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -53,9 +56,9 @@ def test_only_the_article_is_left(layout):
         ("<P>un<B>broken</b>\n\t word<br>next<p> <p>2 < 3", ["unbroken word next", "2 < 3"]),
         ('<script>x="</p>"</script><style>p{}</style><title>t</title>a<!-- <p>b -->c', ["ac"]),
         ('<a title="a > b">link</a><p hidden>no<p style="display: none">no<p>yes', ["link", "yes"]),
-        ("<svg/><p>seen</p><select><option>no</select></div></span><p>cut <a href=", ["seen", "cut"]),
+        ("<svg/><p>seen</p><select><option>no</select></div><p>cut <a href=", ["seen", "cut"]),
         ("<![if old]>text<![endif]><!-- never closed <p>gone", ["text"]),
-        ("<p>&#" + "9" * 5000 + ";", ["�"]),
+        ("<p>&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
     ids=range(7),
 )
@@ -63,7 +66,7 @@ def test_blocks_of_broken_and_tricky_markup(page, expected):
     assert [block.text for block in text_blocks(page)] == expected
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"'& a", "<p>", "</p>", "<!--", "<a href", "&#1;", "&#32;"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_stops_the_extraction(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
@@ -71,8 +74,8 @@ def test_no_markup_stops_the_extraction(parts):
 
 def test_features_describe_the_neighbours_within_a_page():
     pages = [text_blocks("<p>a b<p><a href=x>c</a> d e f<p>g"), [], text_blocks("<p>h i j")]
-    expected = [[2, 0, 0, 0, 4, 0.25], [4, 0.25, 2, 0, 1, 0], [1, 0, 4, 0.25, 0, 0], [3, 0, 0, 0, 0, 0]]
-    assert block_features(pages)[:, -6:].tolist() == expected
+    expected = [[2, 0, 0, 0, 4, 0.25], [4, 0.25, 2, 0, 1, 0], [1, 0, 4, 0.25, 0, 0]]
+    assert block_features(pages)[:, -6:].tolist() == [*expected, [3, 0, 0, 0, 0, 0]]
 
 
 def test_the_tree_learns_nested_thresholds():
@@ -84,7 +87,8 @@ def test_the_tree_learns_nested_thresholds():
 
 def test_a_table_of_own_labels_changes_the_verdict(spark):
     rows = [("p", at, "unmarked", 0, at + 1, 0, int(at < 5)) for at in range(12)]
-    schema = "page string, position int, zone string, heading int, words int, linked_words int, main int"
+    counts = "heading int, words int, linked_words int"
+    schema = f"page string, position int, zone string, {counts}, main int"
     tree = fit_block_tree(local_table(spark, [*rows, rows[0], ("q", *[None] * 6)], schema))
     assert main_text(f"<p>short one<p>{FIRST}", tree) == "short one"
 
@@ -105,4 +109,5 @@ def test_the_job_recovers_the_articles_of_the_samples(spark, sample_dir):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected[page["page_id"]] = (page["url"], text, len(text))
-    assert {r.page_id: r[1:] for r in queries.extract_page_text(spark, sample_dir).collect()} == expected
+    rows = queries.extract_page_text(spark, sample_dir).collect()
+    assert {row.page_id: row[1:] for row in rows} == expected

@@ -19,7 +19,7 @@ def test_counts_worked_out_by_hand(spark):
         "a a a": (3, 3, 0, 0, 0),
         "a a a a": (4, 4, 0, 0, 4),
         "x a b c y a b\nc #<😀>": (9, 12, 3, 0, 6),
-        "one\ntwo\none\n\n\none \none ": (5, 16, 0, 1, 0),
+        "one\ntwo\none\n\n\none \none\u00a0": (5, 16, 0, 1, 0),
         "word " * 100_000: (100_000, 400_000, 0, 0, 100_000),
     }
     judged = apply_quality_rules(local_table(spark, [(1, "a", text) for text in expected], SCHEMA))

@@ -93,7 +93,8 @@ def test_documents_are_dropped_or_repeated_whole(mix):
 
 
 def test_the_order_and_partitions_of_the_input_do_not_matter(spark, mix, as_if_large):
-    again = mix_sources(local_table(spark, ROWS[::-1], SCHEMA).repartition(3), WEIGHTS, block_words=16)
+    reordered = local_table(spark, ROWS[::-1], SCHEMA).repartition(3)
+    again = mix_sources(reordered, WEIGHTS, block_words=16)
     assert Counter(again.usage().collect()) == Counter(mix.usage().collect())
 
 
@@ -107,6 +108,7 @@ def test_the_job_meets_its_targets_on_the_samples(spark, sample_dir):
         sizes[doc["source"]] += len(words_of(doc["text"]))
     targets = reshared_targets(sizes.total(), sizes, stepped_weights(sorted(sizes)))
     for row in queries.mix_to_weights(spark, sample_dir).collect():
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         taken[row.source] += row.taken
     assert taken == pytest.approx(targets, rel=0.03)

@@ -37,7 +37,7 @@ def test_a_pair_table_learns_what_no_single_feature_shows():
 def test_measures_worked_out_by_hand():
     surface = measure_surface(b"Buy buy NOW!!\n\n$$$ 1234.\nBuy buy NOW!!")
     assert surface.log_words == pytest.approx(math.log(9))
-    assert (surface.distinct_words, surface.commonest_word, surface.doubled_words) == (0.5, 0.5, 0.25)
+    assert surface.distinct_words == surface.commonest_word == 2 * surface.doubled_words == 0.5
     assert (surface.distinct_lines, surface.symbols) == pytest.approx((2 / 3, 3 / 38))
     assert not any(measure_surface(b""))
 

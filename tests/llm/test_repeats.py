@@ -75,7 +75,8 @@ def test_doubling_alone_ranks_repeats_past_the_threshold(spark):
     texts = [f"{prose(i, 90)}{i}{shared}{i}{prose(i + 9, 90)}{i}{nearly}{i}" for i in range(2)]
     table = local_table(spark, enumerate(map(str.encode, texts)), "text_no long, text binary")
     ties = suffix_ranks.double_prefixes(suffix_ranks.rank_seeds(table, 200), 200).collect()
-    assert all(t.covered >= 200 and texts[t.text_no][t.start :][: t.covered] in shared for t in ties)
+    for text_no, start, covered in ties:
+        assert covered >= 200 and texts[text_no][start : start + covered] in shared
     covered = {at for t in ties if t.text_no == 0 for at in range(t.start, t.start + t.covered)}
     assert len(covered) > len(shared) - 400
 

@@ -70,7 +70,8 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark):
 
 
 def test_the_job_matches_brute_force_on_the_samples(spark, sample_dir):
-    prints = {doc["doc_id"]: fingerprint(doc["text"]) for doc in sample_rows(sample_dir, "documents")}
+    docs = sample_rows(sample_dir, "documents")
+    prints = {doc["doc_id"]: fingerprint(doc["text"]) for doc in docs}
     groups = components(prints, close_pairs(prints, 2))
     expected = [(key, f"{prints[key]:016x}", groups[key]) for key in sorted(prints)]
     assert sorted(map(tuple, queries.group_by_simhash(spark, sample_dir).collect())) == expected
@@ -84,7 +85,7 @@ def test_a_chain_of_near_copies_is_one_group(spark):
         if 0 < (fingerprint(longer) ^ fingerprint(texts[-1])).bit_count() <= 2:
             texts.append(longer)
     assert (fingerprint(texts[0]) ^ fingerprint(texts[-1])).bit_count() > 2
-    rows = sorted(simhash.group_near_duplicates(numbered(spark, [*texts, "another text"])).collect())
+    rows = sorted(simhash.group_near_duplicates(numbered(spark, [*texts, "other"])).collect())
     assert [row.component_id for row in rows] == [0] * len(texts) + [len(texts)]
 
 
