@@ -19,5 +19,5 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the stages on a folder's documents; returns a row for each document in the token files."""
+    """Run the stages on a folder's documents; returns a row for each encoded document."""
     return stages.run_stages(spark, STAGES, sf_dir)
