@@ -36,9 +36,9 @@ from tokenizers import Tokenizer
 
 from flowloom.llm.batches import Batches, piece_bounds, text_pieces
 from flowloom.llm.columns import named, text_or_empty
-from flowloom.llm.tokenizing import encode_texts
+from flowloom.llm.tokenizing import TextEncoder
 
-_TEXT_BYTES_PER_STEP = 16 << 20
+_TEXT_BYTES_PER_STEP = 6 << 20
 _IDS_PER_BATCH = 1 << 20
 _SHARD_SCHEMA = "shard int, name string, id_type string, documents long, tokens long"
 
@@ -127,11 +127,7 @@ def _write_shard(
     first = next(batches, None)
     if first is None:
         return
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = special_as_text
-
+    encoder = TextEncoder(definition, special_as_text)
     shard = TaskContext.get().partitionId()
     name = f"{shard:06d}-{uuid.uuid4().hex}"
     system, root = _file_system(folder)
@@ -148,7 +144,7 @@ def _write_shard(
             keys.write_batch(batch.select(["key"]))
             documents += len(batch)
             for piece in text_pieces(batch["text"], _TEXT_BYTES_PER_STEP):
-                ids, ends = encode_texts(tokenizer, piece)
+                ids, ends = encoder.encode(piece)
                 id_file.write(np.insert(ids.astype(id_type), ends, end_id))
                 offset_file.write((tokens + ends + np.arange(1, len(ends) + 1)).astype("<u8"))
                 tokens += len(ids) + len(ends)

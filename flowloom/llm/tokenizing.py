@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from itertools import chain
 
 import numpy as np
@@ -11,26 +12,59 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from flowloom.llm.batches import text_pieces
 
-_BYTES_PER_CALL = 1 << 16
+_BYTES_PER_CALL = 1 << 12
+_WORDS_PER_CALL = 256
+_REMEMBERED_BYTES = 16 << 20
+_PUNCTUATION = ",.;:!?"
+_PLAIN_WORD = r"^ ?[^\pZ\pC]+$"
 
-# UTF-8 lead bytes of characters that cannot be white space.
-_OPENS_WORD = np.zeros(256, bool)
-_OPENS_WORD[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
+# What a byte of UTF-8 is. _WIDE ones begin characters of several bytes that are never white space.
+_UNSURE, _SPACE, _NEWLINE, _WIDE, _SIGN, _LETTER, _PAUSE = range(7)
+_KINDS = np.full(256, _UNSURE, np.uint8)
+_KINDS[[ord(" "), ord("\n")]] = _SPACE, _NEWLINE
+_KINDS[[*range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = _WIDE
+_KINDS[0x21:0x7F] = [_LETTER if chr(byte).isalnum() else _SIGN for byte in range(0x21, 0x7F)]
+_KINDS[list(_PUNCTUATION.encode())] = _PAUSE
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of non-null texts, end to end and without added special tokens, and where each ends.
+class TextEncoder:
+    """One task's tokenizer, which neither cuts nor pads texts and keeps to the task's one core.
 
-    Where the tokenizer allows it, every distinct word of the batch is encoded only once. The ids
-    are the same, and come several times faster.
+    Where the tokenizer allows it, a word is encoded once and then remembered. The ids are the
+    same, and come several times faster.
     """
-    if not encodes_words_apart(tokenizer):
-        encoded = _encode_each(tokenizer, texts)
-        return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[1:]
-    words, text_ends = _cut_before_spaces(texts)
-    distinct = pc.dictionary_encode(words)
-    encoded = _encode_each(tokenizer, distinct.dictionary).take(distinct.indices)
-    return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[text_ends]
+
+    def __init__(self, definition: str, special_as_text: bool = False) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = special_as_text
+        self._words = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.large_list(pa.uint32()))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of non-null texts, end to end and with none added, and where each text ends."""
+        if encodes_words_apart(self._tokenizer):
+            words, text_ends = _cut_into_words(texts)
+            words = pc.dictionary_encode(words)
+            encoded = self._ids_of(words.dictionary).take(words.indices)
+        else:
+            encoded, text_ends = _encode_each(self._tokenizer, texts), np.arange(len(texts)) + 1
+        return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[text_ends]
+
+    def _ids_of(self, distinct: pa.Array) -> pa.LargeListArray:
+        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        is_plain = pc.match_substring_regex(distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words, ids = self._words, self._ids
+        for kind, encode in ((is_plain, _encode_together), (~is_plain, _encode_each)):
+            new = np.flatnonzero(kind & (places < 0))
+            places[new] = len(words) + np.arange(len(new))
+            words = pa.concat_arrays([words, distinct.take(new)])
+            ids = pa.concat_arrays([ids, encode(self._tokenizer, distinct.take(new))])
+        if words.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._ids = words, ids
+        return ids.take(places)
 
 
 def encodes_words_apart(tokenizer: Tokenizer) -> bool:
@@ -42,10 +76,8 @@ def encodes_words_apart(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(
-            token.lstrip or token.rstrip or token.single_word or " " in token.content
-            for token in added
-        )
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(set(token.content) & set(f" \n{_PUNCTUATION}") for token in added)
     )
 
 
@@ -59,18 +91,33 @@ def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeListArray:
     return pa.LargeListArray.from_arrays(np.cumsum(lengths), np.concatenate(ids))
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each lone space between words; also count the parts up to each text's end."""
+def _encode_together(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
+    """Encode plain words one to a line, many at a time, and part the ids at the line ends."""
+    cuts = [*range(0, len(words), _WORDS_PER_CALL), len(words)]
+    runs = pc.binary_join(pa.ListArray.from_arrays(cuts, words.cast(pa.string())), "\n")
+    ended = pa.array([f"{run}\n" for run in ["", *runs.to_pylist()]])
+    ids = _encode_each(tokenizer, ended).flatten().to_numpy()
+    line_ends = np.flatnonzero(ids == ids[0])
+    offsets = line_ends - np.arange(len(line_ends))
+    return pa.LargeListArray.from_arrays(offsets, np.delete(ids, line_ends))
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where the tokenizer surely would, and count the parts up to each text's end.
+
+    That is before a lone space or newline, after such a newline, and before a word's punctuation.
+    """
     texts = texts.cast(pa.large_string())
     _, offset_buffer, data_buffer = texts.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset :][: len(texts) + 1]
-    data = np.frombuffer(data_buffer, np.uint8)[offsets[0] : offsets[-1]]
-
-    # The character before a space is known by its last byte, or by the lead byte before that.
-    opens = _OPENS_WORD[data]
-    closes = opens[1:-2] | (opens[:-3] & (data[:-3] >= 0xC3))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[2:-2] = closes & (data[2:-1] == ord(" ")) & opens[3:]
+    kinds = _KINDS[np.frombuffer(data_buffer, np.uint8)[offsets[0] : offsets[-1]]]
+
+    earlier, before, here, after = kinds[:-3], kinds[1:-2], kinds[2:-1], kinds[3:]
+    is_lone = ((before > _WIDE) | (earlier == _WIDE)) & (after >= _WIDE)
+    is_cut = np.zeros(len(kinds) + 1, bool)
+    is_cut[3:-1] = is_line_end = is_lone & (here == _NEWLINE)
+    is_cut[2:-2] |= is_line_end | is_lone & (here == _SPACE)
+    is_cut[2:-2] |= (before == _LETTER) & (here == _PAUSE)
     is_cut[offsets - offsets[0]] = True
     cuts = np.flatnonzero(is_cut) + offsets[0]
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data_buffer)

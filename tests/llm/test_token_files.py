@@ -13,11 +13,12 @@ from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from flowloom.llm import queries, token_files
-from flowloom.llm.tokenizing import encode_texts, encodes_words_apart
+from flowloom.llm.tokenizing import TextEncoder, encodes_words_apart
 from flowloom.operators.sizing import local_table
 from tests.llm.support import ODD_TEXTS, numbered, prose, sample_rows, with_decoys
 
-FRAGMENTS = [*"ab1é.'\n\t \u0085 　ü中😀", " ", " ", "  ", "'s", "<|endoftext|>"]
+FRAGMENTS = [*"ab1é.,!×'\n\n\r\x1c\t\u00a0\u0085\u2003\u3000ü中😀"]
+FRAGMENTS += [" ", " ", "  ", "'s", "<|endoftext|>"]
 
 
 def tokenizer_file(name="byte_bpe_50k.json"):
@@ -29,27 +30,32 @@ def tokenizer():
     return Tokenizer.from_file(tokenizer_file())
 
 
+@pytest.fixture(scope="module")
+def encoder(tokenizer):
+    return TextEncoder(tokenizer.to_str())
+
+
 def ids_of(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-def assert_encoded_whole(tokenizer, texts):
-    ids, ends = encode_texts(tokenizer, pa.array(["skipped", *texts], pa.string())[1:])
+def assert_encoded_whole(encoder, tokenizer, texts):
+    ids, ends = encoder.encode(pa.array(["skipped", *texts], pa.string())[1:])
     parts = [part.tolist() for part in np.split(ids, ends)[:-1]]
     assert parts == [ids_of(tokenizer, text) for text in texts]
 
 
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=4))
-def test_encoding_word_by_word_changes_no_id(tokenizer, texts):
+def test_encoding_word_by_word_changes_no_id(encoder, tokenizer, texts):
     assert encodes_words_apart(tokenizer)
-    assert_encoded_whole(tokenizer, texts)
+    assert_encoded_whole(encoder, tokenizer, texts)
 
 
 def test_other_tokenizers_get_whole_texts():
     normalising = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     assert not encodes_words_apart(normalising)
-    assert_encoded_whole(normalising, ["Some  Words here", "", "x"])
+    assert_encoded_whole(TextEncoder(normalising.to_str()), normalising, ["Some  Words", "", "x"])
 
 
 @pytest.mark.parametrize(("end_id", "id_type"), [(2, "<u2"), (70_000, "<u4")])
@@ -61,7 +67,7 @@ def test_shards_hold_all_ids_in_key_order(spark, tokenizer, tmp_path, as_if_larg
     folder = f"{tmp_path}/with space"
     shards = sorted(token_files.write_token_files(docs, folder, tokenizer_file(), end_id).collect())
 
-    stored = sorted(token_files.read_token_files(spark, folder).collect(), key=lambda row: row.start)
+    stored = token_files.read_token_files(spark, folder).orderBy("start").collect()
     found = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in stored]
     expected = [(key, [*ids_of(tokenizer, text), end_id]) for key, text in rows]
     assert sorted(found, key=str) == sorted(expected, key=str)
@@ -75,12 +81,13 @@ def test_shards_hold_all_ids_in_key_order(spark, tokenizer, tmp_path, as_if_larg
 
 
 def test_a_task_that_dies_while_writing_leaves_no_trace(spark, tokenizer, tmp_path, monkeypatch):
-    def fail_once(*arguments):
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("the executor was lost")
-        return encode_texts(*arguments)
+    class FailingOnce(TextEncoder):
+        def encode(self, texts):
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("the executor was lost")
+            return super().encode(texts)
 
-    monkeypatch.setattr(token_files, "encode_texts", fail_once)
+    monkeypatch.setattr(token_files, "TextEncoder", FailingOnce)
     token_files.write_token_files(numbered(spark, ["a text"]), str(tmp_path), tokenizer_file(), 2)
     [row] = token_files.read_token_files(spark, str(tmp_path)).collect()
     assert np.frombuffer(row.ids, "<u4").tolist() == [*ids_of(tokenizer, "a text"), 2]
@@ -88,8 +95,9 @@ def test_a_task_that_dies_while_writing_leaves_no_trace(spark, tokenizer, tmp_pa
 
 
 def test_an_empty_table_gives_no_shards(spark, tmp_path):
-    manifest = token_files.write_token_files(numbered(spark, []), str(tmp_path), tokenizer_file(), 2)
-    assert manifest.count() == token_files.read_token_files(spark, str(tmp_path)).count() == 0
+    folder = str(tmp_path)
+    manifest = token_files.write_token_files(numbered(spark, []), folder, tokenizer_file(), 2)
+    assert manifest.count() == token_files.read_token_files(spark, folder).count() == 0
 
 
 def test_the_job_matches_the_tokenizer_on_the_samples(spark, tokenizer, sample_dir):
