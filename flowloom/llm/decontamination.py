@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.functions.values import spare_name
-from flowloom.llm.batches import expand_counts, map_texts, run_starts
+from flowloom.llm.batches import expand_counts, map_texts, piece_bounds, run_starts
 from flowloom.llm.cgk import Walks, infix_distances, walks_for_recall
 from flowloom.llm.columns import content_key, named
 from flowloom.llm.staging import staged, staged_lookup
@@ -159,13 +159,26 @@ class SizeClass:
     items: np.ndarray
     shifts: np.ndarray
 
-    def look_up(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a window and a table entry that share a bucket."""
+    def may_match(
+        self, pairs: np.ndarray, triples: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """Whether windows have enough known grams, of which these are the running counts.
+
+        An edit spoils at most two of a window's pairs and three of its triples.
+        """
+        enough = pairs[ends - 1] - pairs[starts] >= self.size - 1 - 2 * self.edits
+        known_triples = triples[np.maximum(ends - 2, starts)] - triples[starts]
+        return enough & (known_triples >= self.size - 2 - 3 * self.edits)
+
+    def look_up(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All pairs of a window and a table entry that share a bucket, a bounded lot at a time."""
         keys = self.walks.keys(windows).ravel()
         firsts = np.searchsorted(self.keys, keys)
         hits = np.flatnonzero(self.keys.take(firsts, mode="clip") == keys)
-        hit, nth = expand_counts(np.searchsorted(self.keys, keys[hits], "right") - firsts[hits])
-        return hits[hit] % len(windows), firsts[hits][hit] + nth
+        sizes = np.searchsorted(self.keys, keys[hits], "right") - firsts[hits]
+        for first, end in piece_bounds(sizes, _CELLS_PER_STEP):
+            hit, nth = expand_counts(sizes[first:end])
+            yield hits[first + hit] % len(windows), firsts[hits[first + hit]] + nth
 
 
 class ItemIndex:
@@ -219,21 +232,24 @@ class ItemIndex:
         )
         count = len(words.symbols)
         for group in self.classes:
-            # An edit spoils at most two of a window's pairs and three of its triples.
-            size, edits = group.size, group.edits
-            known_pairs = pairs[size - 1 :][:count] - pairs[:count]
-            starts = np.flatnonzero(known_pairs >= size - 1 - 2 * edits)
-            starts = starts[triples[starts + size - 2] - triples[starts] >= size - 2 - 3 * edits]
-            for some in _steps(starts, size * len(group.walks.coins)):
-                yield from self._verify(words, self._candidates(words, group, some))
-
-    def _candidates(self, words: Words, group: SizeClass, starts: np.ndarray) -> np.ndarray:
+            # A first look at every place ignores the ends of the texts, which only adds windows.
+            known_pairs = pairs[group.size - 1 :][:count] - pairs[:count]
+            starts = np.flatnonzero(known_pairs >= group.size - 1 - 2 * group.edits)
+            ends = np.minimum(starts + group.size, words.offsets[words.owners(starts) + 1])
+            starts = starts[group.may_match(pairs, triples, starts, ends)]
+            for candidates in self._candidates(words, group, starts):
+                yield from self._verify(words, candidates)
+
+    @staticmethod
+    def _candidates(words: Words, group: SizeClass, starts: np.ndarray) -> Iterator[np.ndarray]:
         """Distinct columns of text, item and the place at which the item would begin."""
-        owners = words.owners(starts)
-        window, entry = group.look_up(words.windows(owners, starts, group.size))
-        found = np.stack([owners[window], group.items[entry], starts[window] - group.shifts[entry]])
-        found = found[:, np.lexsort(found)]
-        return found[:, run_starts(*found)]
+        for some in _steps(starts, group.size * len(group.walks.coins)):
+            owners = words.owners(some)
+            for window, entry in group.look_up(words.windows(owners, some, group.size)):
+                begins = some[window] - group.shifts[entry]
+                found = np.stack([owners[window], group.items[entry], begins])
+                found = found[:, np.lexsort(found)]
+                yield found[:, run_starts(*found)]
 
     def _verify(self, words: Words, candidates: np.ndarray) -> Iterator[np.ndarray]:
         lengths = self.lengths[candidates[1]]
