@@ -19,6 +19,7 @@ reader sees.
 
 from __future__ import annotations
 
+import re
 import uuid
 from functools import partial
 from itertools import chain
@@ -79,7 +80,9 @@ def write_token_files(
         for unit in ("document", "token")
     }
     rows = docs.select(named(key).cast("long"), F.make_valid_utf8(text_or_empty(text)))
-    ordered = rows.toDF("key", "text").orderBy("key", F.xxhash64("text"))
+    # The last sort key only lets a huge run of equal rows be cut into several ranges.
+    rows = rows.toDF("key", "text").withColumn("origin", F.spark_partition_id())
+    ordered = rows.orderBy("key", F.xxhash64("text"), "origin")
     ordered.mapInArrow(write, _SHARD_SCHEMA).withColumns(bases).write.parquet(f"{folder}/manifest")
     return read_manifest(docs.sparkSession, folder)
 
@@ -115,9 +118,8 @@ def open_shard(folder: str, name: str, id_type: str) -> tuple[pa.Array, np.ndarr
 
 
 def _file_system(folder: str) -> tuple[FileSystem, str]:
-    location = urlsplit(folder)
-    if location.scheme in ("", "file"):
-        return LocalFileSystem(use_mmap=True), location.path
+    if urlsplit(folder).scheme in ("", "file"):
+        return LocalFileSystem(use_mmap=True), re.sub("^file:(//)?", "", folder)
     return FileSystem.from_uri(folder)
 
 
