@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from flowloom.functions.values import quoted
 
 WORD = r"[^\x20\x09-\x0D]+"
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
 def named(name: str) -> Column:

@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.functions.values import spare_name
-from flowloom.llm.columns import WHITE_SPACE, WORD, content_key, let, named, text_or_empty
+from flowloom.llm.columns import WORD, content_key, let, named, text_or_empty
 from flowloom.llm.staging import staged, staged_lookup
 from flowloom.operators.sizing import look_up
 
 SYMBOL = r"[#*$%&|<>]"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+_IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -128,7 +130,7 @@ def _repeat_words(words: Column) -> Column:
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
     """Every line with a word, hashed without regard to case, spacing and the value of numbers."""
-    spaced = F.trim(F.regexp_replace(F.lower("line"), WHITE_SPACE, " "))
+    spaced = F.trim(F.regexp_replace(F.lower("line"), _IRREGULAR_SPACE, " "))
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
     return (
         docs.select("document", "host", F.posexplode(F.split("text", "\n")).alias("at", "line"))
