@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
-# Within a shard, one member in so many becomes the pivot of a cell.
-_CELL_ROWS = 64
+# The members of a shard are halved into cells until there are no more than this in each.
+_CELL_ROWS = 40
 
 # Rows that are turned into a dense matrix at a time, which bounds the memory that a task needs.
 _BLOCK_ROWS = 512
-_SEEKERS_PER_STEP = 8192
+_VISITS_PER_BATCH = 8192
 
 # Bounds on distances are loosened by this much, so that floating-point error excludes nothing.
 _SLACK = 1e-6
@@ -118,19 +119,48 @@ def assign_districts(pivots: Broadcast, batches: Batches) -> Batches:
         yield placed.append_column("distance", pa.array(distances.min(axis=1)))
 
 
+@dataclass
+class _Cell:
+    """Some members of a shard, the box around their vectors, and the halves of a large cell."""
+
+    members: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    halves: list[_Cell] = field(default_factory=list)
+
+    def best_similarity(self, vectors: np.ndarray) -> np.ndarray:
+        """The most that each of some unit vectors can resemble a unit vector in the box."""
+        gaps = vectors.clip(self.low, self.high) - vectors
+        return 1 - np.einsum("ij,ij->i", gaps, gaps) / 2
+
+
+def _nested_cells(vectors: np.ndarray) -> _Cell:
+    """Halve vectors again and again, across about the direction in which they spread most."""
+
+    def cell_of(members: np.ndarray) -> _Cell:
+        return _Cell(members, vectors[members].min(axis=0), vectors[members].max(axis=0))
+
+    unsplit = [whole := cell_of(np.arange(len(vectors)))]
+    while unsplit:
+        cell = unsplit.pop()
+        if len(cell.members) > _CELL_ROWS:
+            centred = vectors[cell.members] - vectors[cell.members].mean(axis=0)
+            along = centred @ centred[np.abs(centred).sum(axis=1).argmax()]
+            along = centred @ (along @ centred)
+            if 0 < (upper := along > 0).sum() < len(upper):
+                cell.halves = [cell_of(cell.members[upper]), cell_of(cell.members[~upper])]
+                unsplit += cell.halves
+    return whole
+
+
 def best_matches(k: int, seekers: pa.Table, members: pa.Table) -> pa.Table:
     """Each seeker's ``matches``: up to k other members above its ``to_beat``, best first.
 
-    The members, those of one shard, are sorted into cells. A seeker searches the nearest cell and
-    then those that could still beat its k-th match. ``compared`` counts the members that it saw.
+    The members, those of one shard, are sorted into nested cells. A seeker without a score to beat
+    searches the nearest cell first. All then search the cells that could still beat their k-th
+    match. ``compared`` counts the members that each saw.
     """
     wanted, offered = to_matrix(seekers["embedding"]), to_matrix(members["embedding"])
-    pivots = offered[::_CELL_ROWS]
-    from_pivots = _distances(offered, pivots)
-    homes, radii = from_pivots.argmin(axis=1), np.full(len(pivots), -np.inf)
-    np.maximum.at(radii, homes, from_pivots.min(axis=1))
-    cells = {cell: np.flatnonzero(homes == cell) for cell in np.unique(homes)}
-
     itself = pc.index_in(seekers["ip"], members["ip"]).fill_null(-1).to_numpy()
     scores = np.repeat(seekers["to_beat"].to_numpy()[:, None], k, axis=1)
     matches, compared = np.full(scores.shape, -1), np.zeros(len(wanted), np.int64)
@@ -147,16 +177,25 @@ def best_matches(k: int, seekers: pa.Table, members: pa.Table) -> pa.Table:
         scores[rows] = np.take_along_axis(similarity, best, axis=1)
         matches[rows] = np.take_along_axis(candidates, best, axis=1)
 
-    for first in range(0, len(wanted), _SEEKERS_PER_STEP):
-        rows = np.arange(first, min(first + _SEEKERS_PER_STEP, len(wanted)))
-        distances = _distances(wanted[rows], pivots)
-        at_best = 1 - _least_distances(distances, pivots, radii) ** 2 / 2
-        is_nearest = distances.argmin(axis=1)[:, None] == np.arange(len(pivots))
-        for its_turn in (is_nearest, ~is_nearest):
-            for number, cell in cells.items():
-                hopeful = its_turn[:, number] & (at_best[:, number] > scores[rows, 0] + _NOISE)
-                if hopeful.any():
-                    search(rows[hopeful], cell)
+    whole, begun = _nested_cells(offered), np.full(len(wanted), -1)
+    ahead = [(whole, np.flatnonzero(scores[:, 0] == -np.inf))]
+    while ahead:
+        cell, rows = ahead.pop()
+        if len(rows) and cell.halves:
+            nearer = np.argmax([half.best_similarity(wanted[rows]) for half in cell.halves], axis=0)
+            ahead += [(half, rows[nearer == side]) for side, half in enumerate(cell.halves)]
+        elif len(rows):
+            begun[rows] = cell.members[0]
+            search(rows, cell.members)
+
+    ahead = [(whole, np.arange(len(wanted)))]
+    while ahead:
+        cell, rows = ahead.pop()
+        rows = rows[cell.best_similarity(wanted[rows]) > scores[rows, 0] + _NOISE]
+        if len(rows) and cell.halves:
+            ahead += [(half, rows) for half in cell.halves]
+        elif len(rows):
+            search(rows[begun[rows] != cell.members[0]], cell.members)
     lists = _match_lists(members["ip"], matches, scores)
     return pa.table({"ip": seekers["ip"], "matches": lists, "compared": compared})
 
@@ -192,7 +231,7 @@ def plan_visits(k: int, stretch: float, districts: Broadcast, batches: Batches)
         shifts = first_shards[district] - (counts.cumsum() - counts)
         shards = np.repeat(shifts, counts) + np.arange(len(rows))
         away = np.flatnonzero(shards != block["shard"].to_numpy()[rows])
-        for first in range(0, len(away), _SEEKERS_PER_STEP):
-            some = away[first : first + _SEEKERS_PER_STEP]
+        for first in range(0, len(away), _VISITS_PER_BATCH):
+            some = away[first : first + _VISITS_PER_BATCH]
             visitors = block.drop_columns("shard").take(rows[some])
             yield visitors.append_column("shard", pa.array(shards[some]))

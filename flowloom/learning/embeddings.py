@@ -25,7 +25,11 @@ from flowloom.session import checkpoint
 
 DEFAULT_DIMENSIONS = 32
 COMMON_CONTEXTS = 512
+
+# The sketch takes this share of the dimensions. Its low weight makes it order the hosts of one kind
+# rather than mix up the kinds.
 SKETCH_SHARE = 0.2
+SKETCH_WEIGHT = 0.15
 
 # Which of a flow's tokens is paired with which, as (token, context).
 CONTEXT_PAIRS = (
@@ -115,7 +119,7 @@ def _profiles(sightings: DataFrame, sketch_width: int) -> DataFrame:
         direction = F.xxhash64("context", F.lit(axis)) / 2.0**63
         return F.sum((F.sqrt("count") * direction * _SKETCH_UNITS).cast("long"))
 
-    unit = F.sqrt(F.col("total") * sketch_width) * _SKETCH_UNITS
+    unit = F.sqrt(F.col("total") * sketch_width) * _SKETCH_UNITS / SKETCH_WEIGHT
     return (
         seen.groupBy("ip", "context")
         .agg(F.count("context").alias("count"), F.expr("count_if(position = 0) AS occurrences"))

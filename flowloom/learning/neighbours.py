@@ -1,10 +1,10 @@
 """Each address's nearest others by the cosine of their embeddings.
 
-The search follows the pivot-based k-nearest-neighbour join of Lu, Shen, Chen and Ooi (2012), with
-two levels of pivots. Vectors are put into the district of their nearest pivot, and large districts
-are cut into shards. An address first searches its own shard. It then visits the shards of every
-district that distance bounds cannot rule out, so no candidate is ever passed over for lack of room.
-Within a shard, a second level of pivots rules out most members in the same way.
+The search follows the pivot-based k-nearest-neighbour join of Lu, Shen, Chen and Ooi (2012).
+Vectors are put into the district of their nearest pivot, and large districts are cut into shards.
+An address first searches its own shard. It then visits the shards of every district that distance
+bounds cannot rule out, so no candidate is ever passed over for lack of room. Within a shard,
+nested cells rule out most members in the same way.
 """
 
 from __future__ import annotations
