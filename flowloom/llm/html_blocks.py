@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from enum import IntEnum
 from html import unescape
@@ -75,8 +75,8 @@ class Block(NamedTuple):
 class _Element(NamedTuple):
     """An open element and what it inherits.
 
-    ``box`` numbers the nearest container. ``inner_zone`` is what the nearest marked element says,
-    whereas ``zone`` stays furniture for everything inside furniture.
+    ``box`` stands for the nearest container and its siblings of the same class. ``inner_zone`` is
+    what the nearest marked element says, whereas ``zone`` stays furniture for all inside furniture.
     """
 
     tag: str
@@ -84,6 +84,7 @@ class _Element(NamedTuple):
     zone: Zone = Zone.UNMARKED
     inner_zone: Zone = Zone.UNMARKED
     heading: int = 0
+    paragraph: bool = False
     linked: bool = False
     hidden: bool = False
 
@@ -109,30 +110,35 @@ def text_blocks(html: str) -> list[Block]:
 
 def _zone_by_title(blocks: list[Block], homes: list[_Element]) -> list[Block]:
     """Let the page's title show where its content is, if the markup has not marked it as such."""
-    titles = [home for home in homes if home.heading == 1]
-    if any(title.zone > Zone.UNMARKED for title in titles):
+    titles = [place for place, block in enumerate(blocks) if block.heading == 1]
+    if not titles or any(blocks[title].zone > Zone.UNMARKED for title in titles):
         return blocks
-
-    # Furniture around a titled article, such as a form around the whole page, is only a wrapper.
-    if wrapped := [title for title in titles if title.inner_zone > Zone.UNMARKED]:
-        return [
-            block._replace(zone=home.inner_zone) if home.box >= wrapped[0].box else block
-            for block, home in zip(blocks, homes)
-        ]
-
-    # Otherwise the content is the title's container, if it holds a fair part of the running text.
-    words = Counter()
-    for block, home in zip(blocks, homes):
-        if block.zone > Zone.FURNITURE and not block.heading:
-            words[home.box] += block.words - block.linked_words
-    box = max((title.box for title in titles), key=words.__getitem__, default=None)
-    if words[box] <= FAIR_SHARE * words.total():
-        return blocks
-    inside = (home.box == box and home.zone == Zone.UNMARKED for home in homes)
-    return [
-        block._replace(zone=Zone.CONTENT) if is_inside else block
-        for block, is_inside in zip(blocks, inside)
+    title = max(titles, key=lambda place: (homes[place].inner_zone, not blocks[place].linked_words))
+    zones = {}
+    if homes[title].inner_zone > Zone.UNMARKED:
+        # Furniture around a titled article, such as a form around the whole page, only wraps it.
+        zones = {place: homes[place].inner_zone for place in range(title, len(blocks))}
+    elif homes[title].zone == Zone.UNMARKED:
+        zones = dict.fromkeys(_text_under(title, blocks, homes), Zone.CONTENT)
+    return [block._replace(zone=zones.get(place, block.zone)) for place, block in enumerate(blocks)]
+
+
+def _text_under(title: int, blocks: list[Block], homes: list[_Element]) -> list[int]:
+    """The title and the first container from there on with a fair part of the running text."""
+    words = [
+        block.words - block.linked_words if block.zone > Zone.FURNITURE and not block.heading else 0
+        for block in blocks
     ]
+    unmarked = [place for place in range(title, len(blocks)) if blocks[place].zone == Zone.UNMARKED]
+    boxes = defaultdict(list)
+    for place in unmarked:
+        boxes[homes[place].box].append(place)
+    enough = FAIR_SHARE * sum(words)
+    for places in boxes.values():
+        if len(places) > 1 and sum(words[place] for place in places) > enough:
+            among = (place for place in unmarked if title <= place < places[-1])
+            return [*places, *(place for place in among if homes[place].paragraph)]
+    return []
 
 
 def _visible_runs(html: str) -> Iterator[tuple[str, _Element | None]]:
@@ -189,12 +195,14 @@ def _enter(parent: _Element, tag: str, attribute_text: str, number: int) -> _Ele
     elif mark != Zone.UNMARKED:
         inner_zone = max(inner_zone, mark)
         zone = inner_zone if zone != Zone.FURNITURE or tag == "main" else zone
+    kind = attributes.get("class", "" if tag == "section" else number)
     return _Element(
         tag,
-        number if tag in _CONTAINER_TAGS else parent.box,
+        hash((parent.box, tag, kind)) if tag in _CONTAINER_TAGS else parent.box,
         zone,
         inner_zone,
         int(tag[1]) if tag in _HEADING_TAGS else parent.heading,
+        tag not in ("div", "body") if tag in _BLOCK_TAGS else parent.paragraph,
         parent.linked or (tag == "a" and "href" in attributes),
         parent.hidden or tag in _UNREAD_TAGS or bool(hidden),
     )

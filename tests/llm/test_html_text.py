@@ -33,6 +33,9 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td><a href=/x>Terms of use</a></table>",
     "wrapped": f"<form><div class=sidebar-left>{MENU}<article>{BODY}</article></div></form>",
     "nameless": f"<div><p>{NOISE}</div>{MENU}<div>{BODY}</div><div><div><p>{NOISE}</div></div>",
+    "body apart": f"""<div class=a>{NOISE}</div><div class=b><h1>The title</h1>
+        <div class=c><p>{FIRST}<p>Yes.</div><div class=d>{NOISE}</div><div class=c><p>{SECOND}</div>
+        <div class=e><div class=f>{NOISE}</div><div class=f>{NOISE}</div></div></div>""",
     "teaser cards": f"<div id=content>{BODY}</div><article><a href=/t>Another story</a></article>",
     "unmarked comments": f"<article>{BODY}</article><div><h3>3 replies</h3><p>{NOISE}</p></div>",
 }
