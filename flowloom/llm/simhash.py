@@ -7,6 +7,7 @@ of its bit masks hides all the bits in which they differ, so they share that mas
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial, reduce
 from itertools import islice, repeat
 
@@ -84,16 +85,27 @@ def drop_near_duplicates(
     shingle_words: int = 3,
     radius: int = 2,
 ) -> DataFrame:
-    """Keep, with all its columns, the document with the smallest key in each group.
+    """Keep one unchanged row of each group of :func:`group_near_duplicates`.
 
-    See :func:`group_near_duplicates`. Rows that share a key are one document and stay or go
-    together. Rows with a null key cannot be told apart and stay.
+    It is the one with the smallest key, nulls last. A tie goes by a hash of the text, and of rows
+    equal in key and text any one stays.
     """
-    groups = group_near_duplicates(docs, key, text, shingle_words, radius)
-    spare = spare_name(docs, "duplicate")
-    later = groups.where(named(key) != F.col("component_id")).select(named(key).alias(spare))
-    duplicates = staged_lookup(later, "duplicates").for_join()
-    return docs.join(duplicates, named(key) == F.col(spare), "left_anti")
+    link = spare_name(docs, "document")
+    order = [named(key).isNull(), named(key), F.xxhash64(named(text))]
+    docs = docs.withColumn(link, F.struct(*map(Column.alias, order, ["keyless", "key", "text"])))
+    surplus = (
+        group_near_duplicates(docs, link, text, shingle_words, radius)
+        .groupBy(link, (F.col(link) == F.col("component_id")).alias("is_first"))
+        .count()
+        .where("count > 1 OR NOT is_first")
+    )
+    surplus = staged_lookup(surplus, "duplicates")
+    kept = docs.join(surplus.for_join(), link, "left_anti")
+    repeated = replace(surplus, table=surplus.table.where("is_first"))
+    if not repeated.table.isEmpty():
+        firsts = look_up(docs, repeated, [link], "left_semi").dropDuplicates([link])
+        kept = kept.unionByName(firsts)
+    return kept.drop(link)
 
 
 def covering_masks(free_bits: int, radius: int) -> list[int]:

@@ -94,12 +94,12 @@ def test_the_first_document_of_each_group_stays(spark, as_if_large):
     near = f"{text} indeed"
     assert (fingerprint(text) ^ fingerprint(near)).bit_count() <= 2
     rows = [(5, text.upper()), (3, text), (3, text), (9, near), (None, text), (1, "something else")]
-    rows += [(7, None), (8, " ")]
-    decoys = ("fingerprint", "component_id", "duplicate", "key")
+    rows += [(7, None), (8, " "), (5, "shares only its key"), *[(None, "has no key")] * 2]
+    decoys = ("fingerprint", "component_id", "document", "key", "count", "is_first", "_salt")
     docs = with_decoys(local_table(spark, rows, "doc_id long, text string"), *decoys)
     kept = simhash.drop_near_duplicates(docs).collect()
-    assert sorted((row.doc_id for row in kept), key=str) == [1, 3, 3, 7, None]
-    assert has_decoys(kept, *decoys)
+    assert sorted((row.doc_id for row in kept), key=str) == [1, 3, 5, 7, None]
+    assert set(kept) <= set(docs.collect()) and has_decoys(kept, *decoys)
 
 
 def test_an_empty_table_gives_no_rows(spark):
