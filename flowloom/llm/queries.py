@@ -89,9 +89,11 @@ def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def encode_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_token_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and read each one's place and checksum back."""
-    return write_tokens(spark, read_text_table(spark, data_dir, "documents"), data_dir)
+    return write_tokens(spark, read_text_table(spark, data_dir, "documents"), data_dir, output_dir)
 
 
 def group_by_simhash(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Ready-made steps from raw documents to token files, and a runner that chains them.
 
-A stage takes a session, the documents that the stage before it kept, and the data folder.
+A stage takes a session, the documents that the stage before it kept, and the data folder. Every
+stage reads whole texts of any length and gives no rows for an empty table. All but the last return
+their rows unchanged, with any extra columns, whatever those are called.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from flowloom.llm.simhash import drop_near_duplicates
 from flowloom.llm.staging import staged
 from flowloom.llm.tables import read_text_table
 from flowloom.llm.token_files import read_token_files, write_token_files
-from flowloom.session import scratch_folder
+from flowloom.session import output_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -39,7 +41,8 @@ def run_stages(
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with, and drop texts in none of them.
 
-    Null texts and texts without letters go; a null ``lang`` alone does no harm.
+    Null texts and texts without letters go; a null ``lang`` alone does no harm. Each row is judged
+    by its text, so repeated rows stay or go together.
     """
     return keep_identified(docs, fit_language_model(docs))
 
@@ -47,20 +50,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of fingerprints that are within two bits.
 
-    Rows that share a ``doc_id`` stay or go together, and rows without one stay.
+    A null ``doc_id`` comes last, repeated rows become one, and all texts without words are a group.
     """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Null texts stay."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_text_table(spark, data_dir, "benchmark"))
 
 
 def resample_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop or repeat whole documents until the sources have their :func:`stepped_weights`.
 
-    Texts without words go, and a repeated document keeps its ``doc_id``.
+    Texts without words go, the null source is the last source, and repeated rows all count. A
+    document that the mix repeats keeps its ``doc_id``.
     """
     return mix_sources(docs, stepped_weights).documents()
 
@@ -74,10 +81,11 @@ def write_tokens(
 ) -> DataFrame:
     """Write token files and return each document's place and checksum as read back from them.
 
-    Every row is a document, and a null text is empty. The files go to ``output_dir``, or else to
-    the shared folder. ``tokenizer_dir`` defaults to the environment's ``TOKENIZER_DIR``.
+    Every row is a document, repeated or not; a null text is empty and a null ``doc_id`` comes
+    first. The files go to ``<output_dir>/tokens``, or else to the shared folder. ``tokenizer_dir``
+    defaults to the environment's ``TOKENIZER_DIR``.
     """
-    folder = output_dir or scratch_folder(spark, "tokens")
+    folder = output_folder(spark, output_dir, "tokens")
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     write_token_files(docs, folder, tokenizer_file, END_ID)
     stored = read_token_files(spark, folder)

@@ -14,7 +14,7 @@ A token folder holds one shard for each range of document keys, and a manifest:
 
 Every task attempt writes under a name of its own, and the manifest is written last and names
 only the attempts that succeeded. Lost executors and speculative tasks thus leave nothing that a
-reader sees.
+reader sees, and a job that was stopped can be run again on the same folder.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ from tokenizers import Tokenizer
 from flowloom.llm.batches import Batches, piece_bounds, text_pieces
 from flowloom.llm.columns import named, text_or_empty
 from flowloom.llm.tokenizing import TextEncoder
+from flowloom.sources.filesystem import Folder
 
 _TEXT_BYTES_PER_STEP = 6 << 20
 _IDS_PER_BATCH = 1 << 20
@@ -63,6 +64,9 @@ def write_token_files(
     are ordered by a hash of their text. A null or empty text gives only the end id. Other columns
     are not read, and an empty table gives a manifest without shards.
     """
+    root = Folder(docs.sparkSession, folder)
+    if root.exists("manifest"):
+        raise FileExistsError(f"{folder} already holds token files")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     write = partial(
@@ -83,7 +87,9 @@ def write_token_files(
     # The last sort key only lets a huge run of equal rows be cut into several ranges.
     rows = rows.toDF("key", "text").withColumn("origin", F.spark_partition_id())
     ordered = rows.orderBy("key", F.xxhash64("text"), "origin")
-    ordered.mapInArrow(write, _SHARD_SCHEMA).withColumns(bases).write.parquet(f"{folder}/manifest")
+    draft = f"draft-{uuid.uuid4().hex}"
+    ordered.mapInArrow(write, _SHARD_SCHEMA).withColumns(bases).write.parquet(f"{folder}/{draft}")
+    root.move(draft, "manifest")
     return read_manifest(docs.sparkSession, folder)
 
 

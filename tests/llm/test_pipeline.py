@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from flowloom.llm.staging import staged
 from flowloom.llm.tables import read_text_table
+from flowloom.llm.token_files import read_token_files
 from tests.llm.support import has_decoys, prose, with_decoys, write_text_tables
 
 ITEM = prose("item", 25)
@@ -42,7 +43,7 @@ def results(spark, corpus_dir):
 
 def test_each_filter_drops_its_own_cases_and_nothing_else(results):
     assert keys(results[0]) == keys(CLEAN + COPIES + LEAKS)
-    assert keys(results[1]) == keys(CLEAN + LEAKS)
+    assert keys(results[1]) == keys(CLEAN + LEAKS[:1])
     assert Counter(row[:5] for row in results[2]) == Counter(CLEAN)
 
 
@@ -53,8 +54,10 @@ def test_the_mix_takes_effect_and_is_what_gets_encoded(results):
     assert keys(encoded) == keys(mixed)
 
 
-def test_a_run_chains_the_stages(spark, corpus_dir, results):
-    assert Counter(corpus_pipeline.run(spark, corpus_dir).collect()) == Counter(results[-1])
+def test_a_run_chains_the_stages(spark, corpus_dir, results, tmp_path):
+    encoded = corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+    assert Counter(encoded.collect()) == Counter(results[-1])
+    assert read_token_files(spark, f"{tmp_path}/tokens").count() == len(results[-1])
 
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
