@@ -1,13 +1,19 @@
 """From raw documents to the token files of a training mix, in five stages.
 
 Each stage works on all that the one before it kept, and all but the last return documents.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_DIR corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowloom.llm import stages
+from flowloom.session import build_session
 
 STAGES = [
     ("language_id", stages.keep_known_languages),
@@ -18,6 +24,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the stages on a folder's documents; returns a row for each encoded document."""
-    return stages.run_stages(spark, STAGES, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the stages on a folder's documents; returns a row for each encoded document.
+
+    The token files go to ``<output_dir>/tokens``, or else to the shared folder.
+    """
+    *filters, (name, write) = STAGES
+    last = name, partial(write, output_dir=output_dir)
+    return stages.run_stages(spark, [*filters, last], sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token files.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a shared folder for the token files")
+    options = parser.parse_args()
+    encoded = run(build_session("corpus-pipeline"), options.data_dir, options.output_dir)
+    encoded.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
