@@ -13,6 +13,8 @@ adds up the two jumps. A suffix leaves once it is unique or is ranked on ``lengt
 from __future__ import annotations
 
 from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from flowloom.llm.batches import Batches, piece_bounds, run_starts
 from flowloom.llm.staging import staged
+from flowloom.operators.sizing import local_lookup
 
 MIN_LENGTH = 16
 
@@ -97,36 +100,49 @@ def _rerank(pairs: DataFrame, pass_number: int) -> DataFrame:
     """Sort suffixes by their key and keep those that tie, ranked by where their run begins.
 
     The position is part of the sort, so the suffixes of a very common key spread over many tasks.
-    A run that touches the border of a batch may go on in the next; such runs keep their key and
-    are put together afterwards, from one row each.
+    Each task's first and last row keep their key, from which those runs are put together again.
     """
     carried = [name for name in pairs.columns if name not in _SORT_KEY]
-    ordered = pairs.orderBy(*_SORT_KEY, "text_no", "start").withColumn(
-        "rank", F.monotonically_increasing_id() * _PASS_CODES + pass_number
+    ordered = pairs.orderBy(*_SORT_KEY, "text_no", "start").withColumns(
+        {"rank": F.monotonically_increasing_id() * _PASS_CODES + pass_number, "tied": F.lit(False)}
     )
     runs = staged(ordered.mapInArrow(_tied_runs, ordered.schema.toNullable()), "suffix-ranks")
-    bordering = runs.where("head IS NOT NULL")
-    parts = bordering.groupBy(*_SORT_KEY, "rank").count()
-    whole = parts.groupBy(*_SORT_KEY).agg(F.min("rank").alias("first"), F.sum("count").alias("size"))
-    merged = parts.join(whole.where("size > 1"), _SORT_KEY).select("rank", "first")
-    mended = bordering.join(staged(merged, "border-runs"), "rank").select(*carried, "first")
-    return runs.where("head IS NULL").select(*carried, "rank").union(mended)
+
+    borders = sorted(runs.where("head IS NOT NULL").select(*_SORT_KEY, "rank").collect())
+    mended = {}
+    for _, run in groupby(borders, itemgetter(*_SORT_KEY)):
+        if len(ranks := {row.rank for row in run}) > 1:
+            mended |= dict.fromkeys(ranks, min(ranks))
+    if not mended:
+        return runs.where("tied").select(*carried, "rank")
+    firsts = local_lookup(pairs.sparkSession, mended.items(), "rank long, first long")
+    return (
+        runs.join(firsts, "rank", "left")
+        .where("tied OR first IS NOT NULL")
+        .select(*carried, F.coalesce("first", "rank").alias("rank"))
+    )
 
 
 def _tied_runs(batches: Batches) -> Batches:
+    """Rank one task's sorted rows. The last of each batch waits for the next, in case they tie."""
+    waiting, is_first = None, True
     for batch in batches:
-        columns = {name: batch[name].to_numpy() for name in batch.schema.names}
-        starts = run_starts(*(columns[name] for name in _SORT_KEY))
+        rows = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+        if waiting:
+            rows = {name: np.append(waiting[name], values) for name, values in rows.items()}
+        starts = run_starts(*(rows[name] for name in _SORT_KEY))
         run = np.cumsum(starts) - 1
-        inside = (run > 0) & (run < run[-1])
-        kept = ~inside | (np.bincount(run)[run] > 1)
-        columns["rank"] = columns["rank"][starts][run]
-        yield pa.record_batch(
-            {
-                name: pa.array(values[kept], mask=inside[kept] if name in _SORT_KEY else None)
-                for name, values in columns.items()
-            }
-        )
+        rows["rank"] = rows["rank"][starts][run]
+        rows["tied"] = rows["tied"] | (np.bincount(run)[run] > 1)
+        inner = np.flatnonzero(rows["tied"][:-1])
+        if is_first and len(run) > 1:
+            yield pa.record_batch({name: values[:1] for name, values in rows.items()})
+            inner, is_first = inner[inner > 0], False
+        keyless = {name: pa.nulls(len(inner), batch[name].type) for name in _SORT_KEY}
+        yield pa.record_batch({name: values[inner] for name, values in rows.items()} | keyless)
+        waiting = {name: values[-1:] for name, values in rows.items()}
+    if waiting:
+        yield pa.record_batch(waiting)
 
 
 def _seeds(batches: Batches, length: int) -> Batches:
