@@ -8,13 +8,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
 
 PIECE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have a session send texts to Python a few pieces at a time, unless it says otherwise.
+
+    Both the JVM and the worker hold several copies of a batch, which by default may take 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * PIECE_BYTES)
+
 
 def piece_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut rows into ranges whose sizes add up to at most ``limit`` plus that of one row."""

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowloom.llm.batches import use_small_batches
 from flowloom.llm.decontamination import drop_contaminated
 from flowloom.llm.language import fit_language_model, keep_identified
 from flowloom.llm.mixing import Source, Weights, mix_sources
@@ -44,6 +45,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Null texts and texts without letters go; a null ``lang`` alone does no harm. Each row is judged
     by its text, so repeated rows stay or go together.
     """
+    use_small_batches(spark)
     return keep_identified(docs, fit_language_model(docs))
 
 
@@ -52,6 +54,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     A null ``doc_id`` comes last, repeated rows become one, and all texts without words are a group.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -60,6 +63,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Null and empty texts stay, and repeated rows stay or go together.
     """
+    use_small_batches(spark)
     return drop_contaminated(docs, read_text_table(spark, data_dir, "benchmark"))
 
 
@@ -85,6 +89,7 @@ def write_tokens(
     first. The files go to ``<output_dir>/tokens``, or else to the shared folder. ``tokenizer_dir``
     defaults to the environment's ``TOKENIZER_DIR``.
     """
+    use_small_batches(spark)
     folder = output_folder(spark, output_dir, "tokens")
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     write_token_files(docs, folder, tokenizer_file, END_ID)

@@ -23,13 +23,12 @@ import re
 import uuid
 from functools import partial
 from itertools import chain
-from pathlib import Path
 from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,7 +39,7 @@ from flowloom.llm.columns import named, text_or_empty
 from flowloom.llm.tokenizing import TextEncoder
 from flowloom.sources.filesystem import Folder
 
-_TEXT_BYTES_PER_STEP = 6 << 20
+_TEXT_BYTES_PER_STEP = 5 << 20
 _IDS_PER_BATCH = 1 << 20
 _SHARD_SCHEMA = "shard int, name string, id_type string, documents long, tokens long"
 
@@ -67,12 +66,13 @@ def write_token_files(
     root = Folder(docs.sparkSession, folder)
     if root.exists("manifest"):
         raise FileExistsError(f"{folder} already holds token files")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    largest_id = max(end_id, *tokenizer.get_vocab().values())
+    # A worker loads a broadcast once. A tokenizer for each task would leave its word cache behind.
     write = partial(
         _write_shard,
         folder=folder,
-        definition=definition,
+        tokenizer=docs.sparkSession.sparkContext.broadcast(tokenizer),
         special_as_text=special_as_text,
         end_id=end_id,
         id_type="<u2" if largest_id < 1 << 16 else "<u4",
@@ -130,12 +130,17 @@ def _file_system(folder: str) -> tuple[FileSystem, str]:
 
 
 def _write_shard(
-    batches: Batches, folder: str, definition: str, special_as_text: bool, end_id: int, id_type: str
+    batches: Batches,
+    folder: str,
+    tokenizer: Broadcast,
+    special_as_text: bool,
+    end_id: int,
+    id_type: str,
 ) -> Batches:
     first = next(batches, None)
     if first is None:
         return
-    encoder = TextEncoder(definition, special_as_text)
+    encoder = TextEncoder(tokenizer.value, special_as_text)
     shard = TaskContext.get().partitionId()
     name = f"{shard:06d}-{uuid.uuid4().hex}"
     system, root = _file_system(folder)
@@ -156,6 +161,8 @@ def _write_shard(
                 id_file.write(np.insert(ids.astype(id_type), ends, end_id))
                 offset_file.write((tokens + ends + np.arange(1, len(ends) + 1)).astype("<u8"))
                 tokens += len(ids) + len(ends)
+    del encoder
+    pa.default_memory_pool().release_unused()
     counts = {"documents": [documents], "tokens": [tokens]}
     yield pa.record_batch(
         {"shard": pa.array([shard], pa.int32()), "name": [name], "id_type": [id_type], **counts}

@@ -28,15 +28,15 @@ _KINDS[list(_PUNCTUATION.encode())] = _PAUSE
 
 
 class TextEncoder:
-    """One task's tokenizer, which neither cuts nor pads texts and keeps to the task's one core.
+    """Sets a tokenizer up for one task: it neither cuts nor pads texts and keeps to one core.
 
     Where the tokenizer allows it, a word is encoded once and then remembered. The ids are the
     same, and come several times faster.
     """
 
-    def __init__(self, definition: str, special_as_text: bool = False) -> None:
+    def __init__(self, tokenizer: Tokenizer, special_as_text: bool = False) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = tokenizer
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_as_text

@@ -31,8 +31,8 @@ def tokenizer():
 
 
 @pytest.fixture(scope="module")
-def encoder(tokenizer):
-    return TextEncoder(tokenizer.to_str())
+def encoder():
+    return TextEncoder(Tokenizer.from_file(tokenizer_file()))
 
 
 def ids_of(tokenizer, text):
@@ -55,7 +55,7 @@ def test_encoding_word_by_word_changes_no_id(encoder, tokenizer, texts):
 def test_other_tokenizers_get_whole_texts():
     normalising = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     assert not encodes_words_apart(normalising)
-    assert_encoded_whole(TextEncoder(normalising.to_str()), normalising, ["Some  Words", "", "x"])
+    assert_encoded_whole(TextEncoder(normalising), normalising, ["Some  Words", "", "x"])
 
 
 @pytest.mark.parametrize(("end_id", "id_type"), [(2, "<u2"), (70_000, "<u4")])
