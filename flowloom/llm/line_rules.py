@@ -5,6 +5,7 @@ Everything here is built from Spark's own functions; no Python runs on the execu
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ SYMBOL = r"[#*$%&|<>]"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+_PLACE_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -109,23 +111,40 @@ def text_statistics(text: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort the three-word windows, so that equal ones meet, and count the words under those."""
+    """Count the words under three-word windows that occur more than once.
 
-    def window(at: Column) -> Column:
-        joined = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
-        return F.struct(joined.alias("words"), at.alias("at"))
+    Sorting one number per window, its hash above its place, finds those that may be repeats.
+    Only these few are then sorted by their words, so a hash collision changes nothing.
+    """
 
-    def covered(ordered: Column) -> Column:
-        ties = F.filter(
-            F.sequence(F.lit(1), F.size(ordered) - 1),
-            lambda i: ordered[i]["words"] == ordered[i - 1]["words"],
-        )
-        places = F.transform(
-            ties, lambda i: F.array(*[ordered[j]["at"] + n for j in (i - 1, i) for n in range(3)])
-        )
-        return F.size(F.array_distinct(F.flatten(places)))
+    def window(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
+
+    def hashed(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(at)), _PLACE_BITS).bitwiseOR(at)
+
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
+
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
+    suspects = _tied(numbers, lambda number: F.shiftright(number, _PLACE_BITS))
+    repeats = _tied(F.transform(suspects, spelled), lambda suspect: suspect["words"])
+    places = F.transform(repeats, lambda repeat: F.sequence(repeat["at"], repeat["at"] + 2))
+    return F.size(F.array_distinct(F.flatten(places)))
+
+
+def _tied(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key with another. Sorting them must bring equal keys together."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        def is_tied(value: Column, i: Column) -> Column:
+            before, after = (key(F.get(ordered, i + step)) == key(value) for step in (-1, 1))
+            return before | after
+
+        return F.filter(ordered, is_tied)
 
-    return let(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)), covered)
+    return let(F.sort_array(values), beside_an_equal)
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ def test_counts_worked_out_by_hand(spark):
         "x a b c y a b\nc #<😀>": (9, 12, 3, 0, 6),
         "one\ntwo\none\n\n\none \none\u00a0": (5, 16, 0, 1, 0),
         "word " * 100_000: (100_000, 400_000, 0, 0, 100_000),
+        # So many different windows that some share a hash.
+        " ".join(f"{n:06}" for n in range(400_000)): (400_000, 2_400_000, 0, 0, 0),
     }
     judged = apply_quality_rules(local_table(spark, [(1, "a", text) for text in expected], SCHEMA))
     assert {row.text: row[1:] for row in judged.select("text", *STATISTICS).collect()} == expected
