@@ -7,27 +7,26 @@ need NumPy and PyArrow but no copy of the package.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
 # The members of a shard are halved into cells until there are no more than this in each.
-_CELL_ROWS = 40
+_CELL_ROWS = 384
 
 # Rows that are turned into a dense matrix at a time, which bounds the memory that a task needs.
 _BLOCK_ROWS = 512
-_VISITS_PER_BATCH = 8192
 
-# Bounds on distances are loosened by this much, so that floating-point error excludes nothing.
-_SLACK = 1e-6
+# Candidates are screened in single precision. Bounds are loosened by this much for each dimension,
+# so that its error excludes nothing.
+_SLACK = 2.5e-7
 
 # A length or a gain in similarity below this is floating-point error.
 _NOISE = 1e-12
@@ -95,111 +94,168 @@ def project_profiles(directions: np.ndarray, batches: Batches) -> Batches:
         yield block.select(["ip", "occurrences"]).append_column("embedding", embedding)
 
 
-def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Euclidean distances between the rows of two matrices of unit vectors."""
-    return np.sqrt(np.maximum(2 - 2 * left @ right.T, 0))
+def _row_blocks(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[start : start + _BLOCK_ROWS] for start in range(0, len(rows), _BLOCK_ROWS)]
 
 
-def _least_distances(distances: np.ndarray, pivots: np.ndarray, radii: np.ndarray) -> np.ndarray:
-    """How near the vectors of each pivot can come to rows at these ``distances`` from the pivots.
+def _cut_between(values: np.ndarray) -> float:
+    """Where 2-means parts values that are not all equal. Some, but not all, lie above the cut."""
+    limits = values.min(), np.nextafter(values.max(), -np.inf)
+    cut = values.mean().clip(*limits)
+    for _ in range(3):
+        upper = values > cut
+        cut = ((values[upper].mean() + values[~upper].mean()) / 2).clip(*limits)
+    return cut
 
-    They lie within their pivot's radius, and beyond the plane midway to the row's nearest pivot.
-    """
-    apart = _distances(pivots[distances.argmin(axis=1)], pivots)
-    nearest = distances.min(axis=1, keepdims=True)
-    to_plane = (distances**2 - nearest**2) / (2 * apart + _SLACK)
-    return np.maximum(np.maximum(distances - radii, to_plane) - _SLACK, 0)
-
-
-def assign_districts(pivots: Broadcast, batches: Batches) -> Batches:
-    """Add the number of each ``embedding``'s nearest pivot, ``district``, and its ``distance``."""
-    for block in _blocks(batches):
-        distances = _distances(to_matrix(block["embedding"]), pivots.value)
-        placed = block.append_column("district", pa.array(distances.argmin(axis=1)))
-        yield placed.append_column("distance", pa.array(distances.min(axis=1)))
-
-
-@dataclass
-class _Cell:
-    """Some members of a shard, the box around their vectors, and the halves of a large cell."""
-
-    members: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-    halves: list[_Cell] = field(default_factory=list)
 
-    def best_similarity(self, vectors: np.ndarray) -> np.ndarray:
-        """The most that each of some unit vectors can resemble a unit vector in the box."""
-        gaps = vectors.clip(self.low, self.high) - vectors
-        return 1 - np.einsum("ij,ij->i", gaps, gaps) / 2
+class CellTree:
+    """A k-d tree: space halved into numbered cells until none has over ``most`` of the vectors.
 
+    Cell 0 is the whole space. The halves of a cell have higher numbers than the cell itself.
+    """
 
-def _nested_cells(vectors: np.ndarray) -> _Cell:
-    """Halve vectors again and again, across about the direction in which they spread most."""
-
-    def cell_of(members: np.ndarray) -> _Cell:
-        return _Cell(members, vectors[members].min(axis=0), vectors[members].max(axis=0))
-
-    unsplit = [whole := cell_of(np.arange(len(vectors)))]
-    while unsplit:
-        cell = unsplit.pop()
-        if len(cell.members) > _CELL_ROWS:
-            centred = vectors[cell.members] - vectors[cell.members].mean(axis=0)
-            along = centred @ centred[np.abs(centred).sum(axis=1).argmax()]
-            along = centred @ (along @ centred)
-            if 0 < (upper := along > 0).sum() < len(upper):
-                cell.halves = [cell_of(cell.members[upper]), cell_of(cell.members[~upper])]
-                unsplit += cell.halves
-    return whole
+    def __init__(self, vectors: np.ndarray, most: int) -> None:
+        self.cuts: dict[int, tuple[int, float]] = {}
+        self.halves: dict[int, tuple[int, int]] = {}
+        unsplit = [(0, np.arange(len(vectors)))]
+        while unsplit:
+            cell, rows = unsplit.pop()
+            if len(rows) <= most:
+                continue
+            some = vectors[rows[:: 1 + len(rows) // _BLOCK_ROWS]]
+            axis = (some - some[0]).var(axis=0).argmax()
+            if np.ptp(along := vectors[rows, axis]) > 0:
+                self.cuts[cell] = axis, (cut := _cut_between(along))
+                self.halves[cell] = 2 * len(self.cuts) - 1, 2 * len(self.cuts)
+                unsplit += zip(self.halves[cell], (rows[along <= cut], rows[along > cut]))
+        shape = 2 * len(self.cuts) + 1, vectors.shape[1]
+        self.low, self.high = (np.full(shape, end, np.float32) for end in (-np.inf, np.inf))
+        self.slack = _SLACK * vectors.shape[1]
+
+    def enclose(self, contents: Mapping[int, np.ndarray]) -> None:
+        """Draw every cell's box tightly around the vectors given for the innermost cells."""
+        for cell, vectors in contents.items():
+            self.low[cell], self.high[cell] = vectors.min(axis=0), vectors.max(axis=0)
+        for cell in sorted(self.halves, reverse=True):
+            halves = list(self.halves[cell])
+            self.low[cell] = self.low[halves].min(axis=0)
+            self.high[cell] = self.high[halves].max(axis=0)
+
+    def place(self, vectors: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
+        """Which of these rows of ``vectors`` lie in each cell, for the cells that have any."""
+        placed, ahead = {}, [(0, rows)]
+        while ahead:
+            cell, rows = ahead.pop()
+            if len(rows):
+                placed[cell] = rows
+            if len(rows) and cell in self.halves:
+                axis, cut = self.cuts[cell]
+                upper = vectors[rows, axis] > cut
+                ahead += zip(self.halves[cell], (rows[~upper], rows[upper]))
+        return placed
+
+    def innermost(self, vectors: np.ndarray) -> dict[int, np.ndarray]:
+        """The rows of ``vectors`` in each cell that is not halved."""
+        placed = self.place(vectors, np.arange(len(vectors)))
+        return {cell: rows for cell, rows in placed.items() if cell not in self.halves}
+
+    def promising(
+        self,
+        vectors: np.ndarray,
+        to_beat: np.ndarray,
+        rows: np.ndarray,
+        within: int = 0,
+        stretch: float = 1.0,
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Innermost cells, with the rows whose ``to_beat`` a unit vector in the box could beat.
+
+        The caller may raise ``to_beat`` in place between cells, which rules out more of the rest.
+        """
+
+        def squared_gaps(cell: int, block: np.ndarray) -> np.ndarray:
+            gaps = vectors.take(block, axis=0)
+            gaps -= np.minimum(np.maximum(gaps, self.low[cell]), self.high[cell])
+            return np.einsum("ij,ij->i", gaps, gaps)
+
+        ahead = [(within, rows)] if len(rows) else []
+        while ahead:
+            cell, rows = ahead.pop()
+            squares = np.concatenate([squared_gaps(cell, block) for block in _row_blocks(rows)])
+            least = np.maximum(np.sqrt(squares, dtype=float) - self.slack, 0)
+            rows = rows[1 - (stretch * least) ** 2 / 2 > to_beat[rows] + _NOISE]
+            if len(rows) and cell in self.halves:
+                ahead += [(half, rows) for half in self.halves[cell]]
+            elif len(rows):
+                yield cell, rows
+
+
+def assign_districts(districts: CellTree, batches: Batches) -> Batches:
+    """Add the number of the innermost cell in which each ``embedding`` lies, its ``district``."""
+    for batch in filter(len, batches):
+        numbers = np.empty(len(batch), np.int64)
+        for district, rows in districts.innermost(to_matrix(batch["embedding"])).items():
+            numbers[rows] = district
+        yield batch.append_column("district", pa.array(numbers))
 
 
 def best_matches(k: int, seekers: pa.Table, members: pa.Table) -> pa.Table:
     """Each seeker's ``matches``: up to k other members above its ``to_beat``, best first.
 
-    The members, those of one shard, are sorted into nested cells. A seeker without a score to beat
-    searches the nearest cell first. All then search the cells that could still beat their k-th
-    match. ``compared`` counts the members that each saw.
+    The members, those of one shard, are sorted into nested cells. Seekers search the cells that
+    could still beat their k-th match, and one without a score to beat works outwards from its own
+    cell. Of members with equal vectors, the first by name are taken. ``compared`` counts the
+    members that each seeker saw.
     """
+    members = members.select(["ip", "embedding"]).sort_by("ip")
     wanted, offered = to_matrix(seekers["embedding"]), to_matrix(members["embedding"])
     itself = pc.index_in(seekers["ip"], members["ip"]).fill_null(-1).to_numpy()
-    scores = np.repeat(seekers["to_beat"].to_numpy()[:, None], k, axis=1)
+    to_beat = seekers["to_beat"].to_numpy().copy()
+    scores = np.repeat(to_beat[:, None], k, axis=1)
     matches, compared = np.full(scores.shape, -1), np.zeros(len(wanted), np.int64)
-
-    def search(rows: np.ndarray, cell: np.ndarray) -> None:
-        """Merge a cell into the matches of some seekers, leaving each one's worst score first."""
-        compared[rows] += len(cell)
-        similarity = wanted[rows] @ offered[cell].T
-        similarity[cell == itself[rows, None]] = -np.inf
-        gains = similarity.max(axis=1) > scores[rows, 0]
-        rows, similarity = rows[gains], np.hstack([scores[rows[gains]], similarity[gains]])
-        candidates = np.hstack([matches[rows], np.tile(cell, (len(rows), 1))])
-        best = np.argpartition(similarity, -k, axis=1)[:, -k:]
+    cells = CellTree(offered, _CELL_ROWS)
+    residents = cells.innermost(offered)
+    contents = {cell: offered[rows].astype(np.float32) for cell, rows in residents.items()}
+    cells.enclose(contents)
+    rough = wanted.astype(np.float32)
+
+    def merge(rows: np.ndarray, candidates: np.ndarray) -> None:
+        similarity = wanted[rows] @ offered[candidates].T
+        similarity[candidates == itself[rows, None]] = -np.inf
+        similarity = np.hstack([scores[rows], similarity])
+        best = _best_columns(similarity, k)
+        earlier = np.take_along_axis(matches[rows], np.minimum(best, k - 1), axis=1)
+        matches[rows] = np.where(best < k, earlier, candidates[np.maximum(best - k, 0)])
         scores[rows] = np.take_along_axis(similarity, best, axis=1)
-        matches[rows] = np.take_along_axis(candidates, best, axis=1)
-
-    whole, begun = _nested_cells(offered), np.full(len(wanted), -1)
-    ahead = [(whole, np.flatnonzero(scores[:, 0] == -np.inf))]
-    while ahead:
-        cell, rows = ahead.pop()
-        if len(rows) and cell.halves:
-            nearer = np.argmax([half.best_similarity(wanted[rows]) for half in cell.halves], axis=0)
-            ahead += [(half, rows[nearer == side]) for side, half in enumerate(cell.halves)]
-        elif len(rows):
-            begun[rows] = cell.members[0]
-            search(rows, cell.members)
-
-    ahead = [(whole, np.arange(len(wanted)))]
-    while ahead:
-        cell, rows = ahead.pop()
-        rows = rows[cell.best_similarity(wanted[rows]) > scores[rows, 0] + _NOISE]
-        if len(rows) and cell.halves:
-            ahead += [(half, rows) for half in cell.halves]
-        elif len(rows):
-            search(rows[begun[rows] != cell.members[0]], cell.members)
+        to_beat[rows] = scores[rows, -1]
+
+    def search(seeking: np.ndarray, within: int) -> None:
+        for cell, hopeful in cells.promising(rough, to_beat, seeking, within):
+            compared[hopeful] += len(residents[cell])
+            for rows in _row_blocks(hopeful):
+                closest = (contents[cell] @ rough.take(rows, axis=0).T).max(axis=0)
+                if len(gaining := rows[closest > to_beat[rows] - cells.slack]):
+                    merge(gaining, residents[cell])
+
+    unscored = to_beat == -np.inf
+    homes = cells.place(wanted, np.flatnonzero(unscored))
+    for cell in homes.keys() & residents.keys():
+        search(homes[cell], cell)
+    for lower, upper in sorted(cells.halves.values(), reverse=True):
+        for home, other in ((lower, upper), (upper, lower)):
+            if home in homes:
+                search(homes[home], other)
+    search(np.flatnonzero(~unscored), 0)
     lists = _match_lists(members["ip"], matches, scores)
     return pa.table({"ip": seekers["ip"], "matches": lists, "compared": compared})
 
 
+def _best_columns(values: np.ndarray, k: int) -> np.ndarray:
+    """The columns of each row's k highest values, the lowest last. Ties go to earlier columns."""
+    last = np.partition(values, -k, axis=1)[:, [-k]]
+    standing = (values <= last + _NOISE).astype(np.int8) + (values < last - _NOISE)
+    return np.argsort(standing, axis=1, kind="stable")[:, :k]
+
+
 def _match_lists(names: pa.ChunkedArray, matches: np.ndarray, scores: np.ndarray) -> pa.Array:
     order = np.argsort(-scores, axis=1)
     matches, scores = (np.take_along_axis(values, order, axis=1) for values in (matches, scores))
@@ -211,27 +267,18 @@ def _match_lists(names: pa.ChunkedArray, matches: np.ndarray, scores: np.ndarray
     return _to_lists(pairs, found.sum(axis=1))
 
 
-def plan_visits(k: int, stretch: float, districts: Broadcast, batches: Batches) -> Batches:
+def plan_visits(
+    stretch: float, districts: CellTree, shards: Mapping[int, range], batches: Batches
+) -> Batches:
     """A copy of each row for every other ``shard`` that may beat the row's ``to_beat``.
 
-    ``districts`` holds the districts' pivots, radii and numbers of shards. Pivots are members, so
-    the nearest k + 1 of them also limit the search.
+    ``shards`` holds the numbers of each district's shards.
     """
-    pivots, radii, shard_counts = districts.value
-    first_shards = shard_counts.cumsum() - shard_counts
-    for block in _blocks(batches):
-        distances = _distances(to_matrix(block["embedding"]), pivots)
-        least = _least_distances(distances, pivots, radii)
-        promising = 1 - (stretch * least) ** 2 / 2 > block["to_beat"].to_numpy()[:, None] + _NOISE
-        if len(pivots) > k:
-            promising &= least <= np.partition(distances, k, axis=1)[:, [k]]
-        rows, district = np.nonzero(promising)
-        counts = shard_counts[district]
-        rows = np.repeat(rows, counts)
-        shifts = first_shards[district] - (counts.cumsum() - counts)
-        shards = np.repeat(shifts, counts) + np.arange(len(rows))
-        away = np.flatnonzero(shards != block["shard"].to_numpy()[rows])
-        for first in range(0, len(away), _VISITS_PER_BATCH):
-            some = away[first : first + _VISITS_PER_BATCH]
-            visitors = block.drop_columns("shard").take(rows[some])
-            yield visitors.append_column("shard", pa.array(shards[some]))
+    for batch in filter(len, batches):
+        vectors, to_beat = to_matrix(batch["embedding"]), batch["to_beat"].to_numpy()
+        homes, everyone = batch["shard"].to_numpy(), np.arange(len(batch))
+        for district, rows in districts.promising(vectors, to_beat, everyone, stretch=stretch):
+            for shard in shards[district]:
+                if len(away := rows[homes[rows] != shard]):
+                    visitors = batch.drop_columns("shard").take(away)
+                    yield visitors.append_column("shard", pa.array(np.full(len(away), shard)))

@@ -1,22 +1,22 @@
 """Each address's nearest others by the cosine of their embeddings.
 
-The search follows the pivot-based k-nearest-neighbour join of Lu, Shen, Chen and Ooi (2012).
-Vectors are put into the district of their nearest pivot, and large districts are cut into shards.
-An address first searches its own shard. It then visits the shards of every district that distance
-bounds cannot rule out, so no candidate is ever passed over for lack of room. Within a shard,
-nested cells rule out most members in the same way.
+A k-d tree, fitted on a bounded sample, parts the space into districts, and a district that turns
+out too large is cut into shards. An address first searches its own shard. It then visits the shards
+of every district whose box, drawn around all its members, could hold a better match. So the sample
+only shares out the work, and no candidate is ever passed over. Within a shard, nested cells rule
+out most members in the same way.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Mapping
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from flowloom.functions import kernels
@@ -27,13 +27,17 @@ from flowloom.session import checkpoint
 logger = logging.getLogger(__name__)
 
 # About the most members of a shard, and the most visitors that one task takes to it.
-SHARD_ROWS = 8192
-LANE_ROWS = 32_768
+SHARD_ROWS = 163_840
+LANE_ROWS = 131_072
 
-# One address in so many becomes a pivot. Their number is limited because they are broadcast.
-DISTRICT_ROWS = 1024
-MAX_PIVOTS = 16_384
-_REGION_WIDTH = 0.25
+# The size that districts are meant to stay under. Every visit copies a vector, so they are as large
+# as a task can hold, unless that would leave cores idle.
+DISTRICT_ROWS = 131_072
+_SMALL_DISTRICT_ROWS = 4096
+
+# The driver fits the districts on so many vectors for each full one, up to a limit.
+_SAMPLE_PER_DISTRICT = 256
+MAX_SAMPLE = 65_536
 
 _MATCHES = "ip string, matches array<struct<neighbour: string, similarity: double>>, compared long"
 _SEEKER = "ip string, embedding array<double>, to_beat double, shard bigint"
@@ -51,8 +55,8 @@ def nearest_addresses(
         k: The number of neighbours.
         tolerance: Accept a neighbour that is up to this much less similar than the true one.
         stretch: Also accept a neighbour up to this many times as far away as the true one. Where
-            vectors form no clusters, bounds rule out little and the work nears all pairs. As the
-            bounds are loose, 2 or 3 then saves most of it and seldom changes a neighbour.
+            vectors form no clusters, bounds rule out little and the work nears all pairs. A stretch
+            then saves visits to other districts.
     """
     if k < 1 or tolerance < 0 or stretch < 1:
         raise ValueError("k and stretch must be at least 1, and tolerance at least 0")
@@ -91,78 +95,100 @@ def _set_copies_aside(vectors: DataFrame, k: int) -> tuple[DataFrame, DataFrame]
     )
 
 
-def _choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
-    """Draw half of the pivots among the addresses and half among the regions that they occupy.
+def _fit_districts(vectors: DataFrame, count: int) -> kernels.CellTree:
+    per_core = math.ceil(count / vectors.sparkSession.sparkContext.defaultParallelism)
+    share = min(DISTRICT_ROWS, max(_SMALL_DISTRICT_ROWS, per_core)) / count
+    size = min(MAX_SAMPLE, math.ceil(_SAMPLE_PER_DISTRICT / share))
+    sample = sample_exact(vectors, size, ["ip"], row_count=count).toArrow().sort_by("ip")
+    return kernels.CellTree(kernels.to_matrix(sample["embedding"]), math.ceil(share * len(sample)))
 
-    The first half cuts crowded places into districts of even size. The second gives small, remote
-    groups districts of their own; without it they would be scattered over those of a crowd.
-    """
-    half = min(MAX_PIVOTS // 2, math.ceil(count / DISTRICT_ROWS / 2))
-    region = F.expr(f"xxhash64(transform(embedding, x -> rint(x / {_REGION_WIDTH}d))) AS region")
-    regions = materialize(vectors.groupBy(region).agg(F.expr("min_by(embedding, ip) AS embedding")))
-    by_address = sample_exact(vectors, half, ["ip"], row_count=count)
-    by_region = sample_exact(regions.table, half, ["region"], row_count=regions.rows)
-    chosen = by_address.select("embedding").union(by_region.select("embedding")).toArrow()
-    return np.unique(kernels.to_matrix(chosen["embedding"]), axis=0)
-
-
-def _into_shards(vectors: DataFrame, pivots: np.ndarray) -> tuple[DataFrame, Broadcast]:
-    """The vectors with their ``shard``, and the districts' pivots, radii and numbers of shards."""
-    spark = vectors.sparkSession
+
+def _number_parts(sizes: Mapping[int, int], part_rows: int) -> dict[int, range]:
+    """The numbers, from 0 across all groups, of the parts that each group's rows are cut into."""
+    parts, first = {}, 0
+    # Spark starts tasks in the order of their numbers, and the long ones should start early.
+    for group in sorted(sizes, key=lambda group: (-sizes[group], group)):
+        parts[group] = range(first, first + math.ceil(sizes[group] / part_rows))
+        first = parts[group].stop
+    return parts
+
+
+def _with_parts(table: DataFrame, group: str, parts: Mapping[int, range]) -> DataFrame:
+    """The rows of the groups that have parts, with their ``first_part`` and number of ``parts``."""
+    layout = [(number, span.start, len(span)) for number, span in parts.items()]
+    schema = f"{group} bigint, first_part int, parts int"
+    return table.join(local_lookup(table.sparkSession, layout, schema), group)
+
+
+def _task_per_part(table: DataFrame, part: str, parts: Mapping[int, range]) -> GroupedData:
+    return table.repartitionById(sum(map(len, parts.values())), part).groupBy(part)
+
+
+def _into_shards(
+    vectors: DataFrame, districts: kernels.CellTree
+) -> tuple[DataFrame, dict[int, range]]:
+    """The vectors with their ``shard``, and each district's shards. Draws the districts' boxes."""
     placed = checkpoint(
         vectors.mapInArrow(
-            partial(kernels.assign_districts, spark.sparkContext.broadcast(pivots)),
-            "ip string, embedding array<double>, district bigint, distance double",
+            partial(kernels.assign_districts, districts),
+            "ip string, embedding array<double>, district bigint",
         )
     )
-    radii, shard_counts = np.full(len(pivots), -np.inf), np.zeros(len(pivots), int)
-    extents = placed.groupBy("district").agg(F.count("*"), F.max("distance"))
-    for district, rows, radius in collect_bounded(extents, "districts", MAX_PIVOTS):
-        radii[district], shard_counts[district] = radius, math.ceil(rows / SHARD_ROWS)
-    layout = zip(range(len(pivots)), shard_counts.cumsum() - shard_counts, shard_counts)
-    shards = local_lookup(spark, layout, "district bigint, first_shard bigint, shards bigint")
-    sharded = placed.join(shards, "district").selectExpr(
-        "ip", "embedding", "first_shard + pmod(xxhash64(ip), shards) AS shard"
+    axes = range(districts.low.shape[1])
+    corners = [
+        F.expr(f"array({', '.join(f'{end}(embedding[{i}])' for i in axes)}) AS {end}")
+        for end in ("min", "max")
+    ]
+    extents = placed.groupBy("district").agg(F.count("*").alias("rows"), *corners)
+    found = collect_bounded(extents, "districts", MAX_SAMPLE)
+    districts.enclose({row.district: np.array([row.min, row.max]) for row in found})
+    shards = _number_parts({row.district: row.rows for row in found}, SHARD_ROWS)
+    sharded = _with_parts(placed, "district", shards).selectExpr(
+        "ip", "embedding", "first_part + int(pmod(xxhash64(ip), parts)) AS shard"
     )
-    return sharded, spark.sparkContext.broadcast((pivots, radii, shard_counts))
+    return sharded, shards
 
 
 def _search(vectors: DataFrame, count: int, k: int, tolerance: float, stretch: float) -> DataFrame:
-    members, districts = _into_shards(vectors, _choose_pivots(vectors, count))
+    districts = _fit_districts(vectors, count)
+    members, shards = _into_shards(vectors, districts)
 
     def search_own_shard(shard: pa.Table) -> pa.Table:
         found = kernels.best_matches(k, shard, shard).append_column("shard", shard["shard"])
         return found.append_column("embedding", shard["embedding"])
 
     unbeaten = F.lit(-math.inf)
+    by_shard = _task_per_part(members.withColumn("to_beat", unbeaten), "shard", shards)
     at_home = checkpoint(
-        members.withColumn("to_beat", unbeaten)
-        .groupBy("shard")
-        .applyInArrow(search_own_shard, f"{_MATCHES}, shard bigint, embedding array<double>")
+        by_shard.applyInArrow(search_own_shard, f"{_MATCHES}, shard int, embedding array<double>")
     )
     to_beat = F.coalesce(F.get("matches", k - 1).similarity + tolerance, unbeaten)
     visits = at_home.select("ip", "embedding", to_beat.alias("to_beat"), "shard").mapInArrow(
-        partial(kernels.plan_visits, k, stretch, districts), _SEEKER
+        partial(kernels.plan_visits, stretch, districts, shards), _SEEKER
     )
-    # The many visits that found nothing are kept only as one sum of their comparisons.
-    fruitful = F.when(F.size("matches") > 0, F.col("ip")).alias("ip")
-    away = _visit(visits, members, k).groupBy(fruitful, "matches").sum("compared")
-    found = at_home.select("ip", "matches", "compared").union(checkpoint(away))
+    found = at_home.select("ip", "matches", "compared")
+    if visitors := dict(collect_bounded(visits.groupBy("shard").count(), "shards")):
+        away = _visit(visits, members, _number_parts(visitors, LANE_ROWS), k)
+        # The many visits that found nothing are kept only as one sum of their comparisons.
+        fruitful = F.when(F.size("matches") > 0, F.col("ip")).alias("ip")
+        found = found.union(checkpoint(away.groupBy(fruitful, "matches").sum("compared")))
     if logger.isEnabledFor(logging.INFO):
         [pairs] = found.agg(F.sum("compared")).first()
         logger.info("Compared %d pairs of %d vectors", pairs, count)
     return found.drop("compared")
 
 
-def _visit(visits: DataFrame, members: DataFrame, k: int) -> DataFrame:
+def _visit(visits: DataFrame, members: DataFrame, lanes: Mapping[int, range], k: int) -> DataFrame:
     """Match visitors with members. A shard with many visitors is copied into several lanes."""
-    lane_count = F.expr(f"ceil(count(*) / {LANE_ROWS}) AS lanes")
-    lanes = materialize(visits.groupBy("shard").agg(lane_count)).for_join()
-    visitors = visits.join(lanes, "shard").selectExpr("*", "pmod(hash(ip), lanes) AS lane")
-    hosts = members.join(lanes, "shard").selectExpr("*", "explode(sequence(0L, lanes - 1)) AS lane")
+    visitors = _with_parts(visits, "shard", lanes).selectExpr(
+        "ip", "embedding", "to_beat", "first_part + pmod(hash(ip), parts) AS lane"
+    )
+    hosts = _with_parts(members, "shard", lanes).selectExpr(
+        "ip", "embedding", "explode(sequence(first_part, first_part + parts - 1)) AS lane"
+    )
 
     def search_lane(seekers: pa.Table, residents: pa.Table) -> pa.Table:
         return kernels.best_matches(k, seekers, residents) if len(seekers) else pa.table({})
 
-    lane = ["shard", "lane"]
-    return visitors.groupBy(*lane).cogroup(hosts.groupBy(*lane)).applyInArrow(search_lane, _MATCHES)
+    met = _task_per_part(visitors, "lane", lanes).cogroup(_task_per_part(hosts, "lane", lanes))
+    return met.applyInArrow(search_lane, _MATCHES)

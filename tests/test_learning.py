@@ -189,6 +189,34 @@ def test_a_stretched_search_keeps_its_promise(spark, monkeypatch):
         assert np.linalg.norm(vectors[row.neighbour] - vectors[row.ip]) <= 3 * true_distance + 1e-6
 
 
+def test_users_of_several_services_visit_few_districts(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "DISTRICT_ROWS", 400)
+    chance = np.random.default_rng(7)
+    services = np.eye(26)[chance.integers(26, size=(6000, 2))].sum(axis=1)
+    points = np.hstack([services, chance.uniform(-0.05, 0.05, size=(6000, 6))])
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = {f"host{number}": point for number, point in enumerate(points)}
+    table = local_table(spark, vectors.items(), "ip string, embedding array<double>")
+    visit, visit_counts = neighbours._visit, []
+
+    def counted_visit(visits, *others):
+        visit_counts.append(visits.count())
+        return visit(visits, *others)
+
+    monkeypatch.setattr(neighbours, "_visit", counted_visit)
+    assert_nearest(neighbours.nearest_addresses(table, 5).collect(), vectors, 5)
+    assert sum(visit_counts) < len(vectors) / 2
+
+
+def test_vectors_too_close_for_single_precision_are_ranked_exactly(spark, monkeypatch):
+    monkeypatch.setattr(kernels, "_CELL_ROWS", 8)
+    points = 1 + np.random.default_rng(9).normal(size=(300, 8)) * 3e-4
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = {f"host{number}": point for number, point in enumerate(points)}
+    table = local_table(spark, vectors.items(), "ip string, embedding array<double>")
+    assert_nearest(neighbours.nearest_addresses(table, 5).collect(), vectors, 5)
+
+
 def test_detection_quality(spark, as_if_large):
     chance = np.random.default_rng(5)
     truth = chance.random(500) < 0.3
