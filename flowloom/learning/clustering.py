@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,9 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.functions.values import quoted
-from flowloom.operators.features import clean, fit_scales, standardise
+from flowloom.operators.features import Scale, clean, fit_scales, standardise
 from flowloom.operators.sizing import collect_bounded, local_lookup
 from flowloom.schema import DEFAULT_SEED, MEASURES
+from flowloom.session import checkpoint
+
+# About the most flows in one task of k-means. It caches its points at several times their size in
+# a compressed file, so the partitions of a scan can be far too large for it.
+TASK_ROWS = 250_000
 
 _MEAN_SCHEMA = "cluster_id int, prediction int, mean array<double>"
 
@@ -34,13 +40,9 @@ def cluster_by_behaviour(
         return flows.selectExpr(*keys, "0 AS cluster_id", "0d AS squared_distance")
     # A constant measure adds nothing to any distance.
     measures = list(scales)
-    points = (
-        standardise(clean(flows, measures), scales)
-        .select(*keys, F.array(*map(quoted, measures)).alias("point"))
-        .withColumn("features", array_to_vector(F.col("point")))
-    )
-    model = KMeans(k=clusters, maxIter=100, tol=0.02, solver="row", seed=seed).fit(points)
-    assigned = model.transform(points)
+    training = _points(_in_bounded_partitions(flows.select(*map(quoted, measures))), scales)
+    model = KMeans(k=clusters, maxIter=100, tol=0.02, solver="row", seed=seed).fit(training)
+    assigned = model.transform(_points(flows, scales, keys))
 
     # The model's centres lag one step behind its assignment, so the means are taken afresh.
     axes = range(len(measures))
@@ -52,3 +54,23 @@ def cluster_by_behaviour(
     return assigned.join(means, "prediction", "left").selectExpr(
         *keys, "cluster_id", f"{squared_distance} AS squared_distance"
     )
+
+
+def _points(flows: DataFrame, scales: Mapping[str, Scale], keys: Sequence[str] = ()) -> DataFrame:
+    return (
+        standardise(clean(flows, list(scales)), scales)
+        .select(*keys, F.array(*map(quoted, scales)).alias("point"))
+        .withColumn("features", array_to_vector(F.col("point")))
+    )
+
+
+def _in_bounded_partitions(table: DataFrame) -> DataFrame:
+    """All rows, dealt evenly over more partitions if any partition holds over ``TASK_ROWS``."""
+    sizes = table.groupBy(F.spark_partition_id()).count()
+    rows, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    if largest <= TASK_ROWS:
+        return table
+    dealt = table.repartition(math.ceil(rows / TASK_ROWS))
+    # The first centres are drawn by position, and a shuffle delivers rows in no fixed order.
+    columns = [quoted(name) for name in table.columns]
+    return checkpoint(dealt.sortWithinPartitions(F.xxhash64(*columns), *columns))

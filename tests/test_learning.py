@@ -7,6 +7,8 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
 
 from flowloom.functions import kernels
 from flowloom.learning import detectors, neighbours
@@ -99,6 +101,22 @@ def test_equal_flows_form_one_cluster(spark):
     assert sorted(rows) == [(number, 0, 0.0) for number in range(5)]
 
 
+def test_a_huge_partition_is_clustered_whole_in_bounded_tasks(spark, monkeypatch):
+    fit, task_rows = KMeans.fit, []
+
+    def observed_fit(means, points):
+        task_rows.extend(row[1] for row in points.groupBy(F.spark_partition_id()).count().collect())
+        return fit(means, points)
+
+    monkeypatch.setattr(KMeans, "fit", observed_fit)
+    flows = spark.range(0, 300_000, 1, 1).selectExpr("0 AS key", "IF(id % 10 = 0, 5, NULL) AS x")
+    clustered = cluster_by_behaviour(flows, ["key"], 2, ["x"])
+    found = clustered.groupBy("cluster_id").agg(F.count("*"), F.max("squared_distance")).collect()
+    assert sorted(row[1] for row in found) == [30_000, 270_000]
+    assert all(row[2] < 1e-12 for row in found)
+    assert sum(task_rows) == 300_000 and max(task_rows) <= 250_000
+
+
 def test_train_address_embeddings(rows_of, any_dir):
     rows = rows_of(models.train_address_embeddings)
     flows = run_sql("SELECT src_ip, dst_ip FROM stored_flows", any_dir)
