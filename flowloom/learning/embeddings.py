Shuffle ordinary sources once in address_context_pairs

Symptom: address_context_pairs shuffled 56.6 MB for 20 MB of stored flows and broadcast a total for every source address.
Evidence: Each flow became five pairs before the shuffle and few merged (377,930 flows, 1,586,258 rows, 47 MB); each source's pairs were then scattered over tasks, so their totals took another 10 MB and a join.
Fix: Shuffle one row per flow by source and get the counts and totals from one sort; ports, protocols and busy or repetitive sources keep the spread aggregation and its size-checked lookup.
Effect: at 1 GB of input CPU 261 -> 251 s, shuffle 0.51 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.13 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 201 -> 84 MB; at 6 GB of input CPU 854 -> 693 s, shuffle 5.07 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.77 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 436 -> 168 MB; with hot keys, at 1 GB of input CPU 205 -> 247 s, shuffle 0.51 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.13 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 201 -> 84 MB.

@@ -13,7 +13,7 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowloom.functions import kernels
@@ -39,6 +39,10 @@ CONTEXT_PAIRS = (
     ("port", "destination"),
     ("proto", "destination"),
 )
+_SOURCE_CONTEXTS = [context for token, context in CONTEXT_PAIRS if token == "source"]
+
+# A shuffle by source uses no more than one task for this many flows.
+FLOWS_PER_TASK = 50_000
 
 # Sketches are summed as integers of this many units, so the order of the rows cannot change them.
 _SKETCH_UNITS = 2**24
@@ -57,11 +61,72 @@ def context_pairs(flows: DataFrame) -> DataFrame:
     """How often each ``token`` occurs with each ``context``, and what share of its pairs that is.
 
     Null and empty values give no token.
+
+    Where that is cheaper, a source's flows are gathered in one task, which finds all its pairs and
+    their total from one shuffled row per flow. The pairs of ports, protocols and the remaining
+    sources are spread over all tasks, as there may be too many for one.
+    """
+    tokens = _tokens(flows)
+    is_gathered, tasks = _plan_gathering(tokens)
+    gathered = tokens.where(is_gathered).repartition(tasks, "source")
+    # Without its source, a flow gives only the pairs of its port and protocol.
+    remaining = tokens.withColumn("source", F.when(~is_gathered, F.col("source")))
+    return _gathered_pairs(gathered).unionByName(_spread_pairs(remaining))
+
+
+def _plan_gathering(tokens: DataFrame) -> tuple[Column, int]:
+    """Which flows to shuffle by source, and into how many tasks. No result depends on the choice.
+
+    Sources are judged in hash buckets, so what is collected grows with the session's shuffle
+    partitions and not with the addresses. A bucket is left out if it has more flows than distinct
+    pairs, as counting before the shuffle then moves fewer rows, or more flows than the mean bucket
+    has pairs, as its task would then hold more rows than if the pairs were spread.
+    """
+    partitions = int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A gathered flow becomes one row per context, so it takes that many times the tasks.
+    buckets = len(_SOURCE_CONTEXTS) * partitions
+    bucket = F.pmod(F.hash("source"), F.lit(buckets))
+    pairs = [F.approx_count_distinct(F.xxhash64("source", name), 0.1) for name in _SOURCE_CONTEXTS]
+    sizes = (
+        tokens.where("source IS NOT NULL")
+        .groupBy(bucket.alias("bucket"))
+        .agg(F.count("*").alias("flows"), sum(pairs).alias("pairs"))
+        .collect()
+    )
+    mean_pairs = sum(size.pairs for size in sizes) / buckets
+    chosen = [size for size in sizes if size.flows <= min(size.pairs, mean_pairs)]
+    tasks = min(buckets, 1 + sum(size.flows for size in chosen) // FLOWS_PER_TASK)
+    return F.isnotnull("source") & bucket.isin([size.bucket for size in chosen]), tasks
+
+
+def _gathered_pairs(tokens: DataFrame) -> DataFrame:
+    """The counts and shares of the sources' pairs, for flows that are partitioned by source.
+
+    One sort gives both the counts and the totals; grouping first would add two hash tables to it.
     """
+    contexts = f"stack({len(_SOURCE_CONTEXTS)}, {', '.join(_SOURCE_CONTEXTS)}) AS context"
+    pairs = tokens.selectExpr("source AS token", contexts).dropna()
+    by_context = Window.partitionBy("token").orderBy("context")
+    whole_token = by_context.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The copies of a pair share a rank, and the number of the last copy is the pair's count.
+    copy_number = F.row_number().over(by_context) - F.rank().over(by_context) + 1
+    return (
+        pairs.select(
+            "*",
+            copy_number.cast("long").alias("pair_count"),
+            F.count("*").over(whole_token).alias("token_count"),
+            F.lead("context").over(by_context).alias("next_context"),
+        )
+        .where("next_context IS DISTINCT FROM context")
+        .selectExpr(*pairs.columns, "pair_count", "pair_count / token_count AS token_share")
+    )
+
+
+def _spread_pairs(tokens: DataFrame) -> DataFrame:
+    """The counts and shares of all pairs, however many of them one token has."""
     pairs = ", ".join(name for pair in CONTEXT_PAIRS for name in pair)
     counts = (
-        _tokens(flows)
-        .selectExpr(f"stack({len(CONTEXT_PAIRS)}, {pairs}) AS (token, context)")
+        tokens.selectExpr(f"stack({len(CONTEXT_PAIRS)}, {pairs}) AS (token, context)")
         .dropna()
         .groupBy("token", "context")
         .agg(F.count("*").alias("pair_count"))
